@@ -6,6 +6,7 @@ Any number of models share one pass over the points, and only their totals leave
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,13 @@ from tillwise.clustering import arrays
 from tillwise.clustering.model import Fit, Model
 from tillwise.functions.distance import array_literal, squared_distances
 from tillwise.operators.features import assemble_features
+from tillwise.sources.scratch import cached
+
+
+def cached_features(points: DataFrame, features: Sequence[str]) -> AbstractContextManager[DataFrame]:
+    """Cache the features alone for repeated passes, spread over all cores even if they came in few files."""
+    bare, cores = points.select(*features), points.sparkSession.sparkContext.defaultParallelism
+    return cached(bare.repartition(cores) if bare.rdd.getNumPartitions() < cores // 2 else bare)
 
 
 def nearest_centre(points: DataFrame, features: Sequence[str], count: int) -> DataFrame:
@@ -26,7 +34,7 @@ def nearest_centre(points: DataFrame, features: Sequence[str], count: int) -> Da
     """
     least = F.array_min("distances")
     return (
-        points.withColumn("distances", squared_distances(features, F.col("centres"), count))
+        points.withColumn("distances", squared_distances(features, "centres", count))
         .withColumns({"position": F.array_position("distances", least).cast("int") - 1, "squared_distance": least})
         .drop("centres")
     )

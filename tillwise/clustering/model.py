@@ -63,6 +63,11 @@ class Fit:
         """The squared distance from each centre to its points' mean."""
         return ((self.means - self.model.centres) ** 2).sum(axis=1)
 
+    def has_settled(self, tolerance: float) -> bool:
+        """Whether every centre has points and another iteration would hardly move it; see :class:`FitSettings`."""
+        small_step = self.shifts @ self.sizes <= tolerance**2 * self.inertia / self.model.width
+        return self.sizes.all() and (small_step or not self.inertia)
+
     def next_model(self) -> Model:
         return self.model.moved_to(self.means)
 
@@ -71,14 +76,14 @@ class Fit:
 class FitSettings:
     """How hard to search: the best of ``starts`` seeded starts, each of at most ``max_iterations``.
 
-    A fit has settled when the centres' mean squared movement is below ``tolerance`` times the variance that
-    remains within clusters. Measuring against the total variance would let one outlier end the fit early.
+    A fit has settled when a point's centre typically moves less than ``tolerance`` times the standard deviation
+    within clusters. Measuring against the spread of all points would let one outlier end the fit early.
     """
 
     seed: int = 42
     starts: int = 10
     max_iterations: int = 300
-    tolerance: float = 1e-4
+    tolerance: float = 0.02
 
     def __post_init__(self) -> None:
         if self.starts < 1 or self.max_iterations < 1:

@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.clustering import arrays
 from tillwise.clustering.kmeans import fit_model, search_starts
-from tillwise.clustering.lloyd import assign_clusters, nearest_per_model
+from tillwise.clustering.lloyd import assign_clusters, cached_features, nearest_per_model
 from tillwise.clustering.model import FitSettings, Model
 from tillwise.clustering.summary import grid_cells
-from tillwise.functions.distance import array_literal, squared_distances
-from tillwise.sources.scratch import cached
+from tillwise.functions.distance import array_literal
+from tillwise.operators.features import assemble_features
 
 
 def membership_stability(
@@ -26,7 +28,7 @@ def membership_stability(
     above 0.85 the cluster is solid, below 0.6 an accident of the sample. ``membership_stability`` is the share
     of refits that put the point into its cluster's counterpart.
     """
-    with cached(points.select(*features)) as bare:
+    with cached_features(points, features) as bare:
         fit = fit_model(bare, features, k, settings)
         if fit is None:
             blank = {"cluster": "int", "membership_stability": "double", "cluster_stability": "double"}
@@ -34,22 +36,20 @@ def membership_stability(
         refits = _refits(bare, features, k, resamples, settings)
         similarity = _similarities(assign_clusters(bare, fit.model), refits, k)
 
-    trials = [
-        {"centres": refit.centres.ravel().tolist(), "counterparts": overlaps.argmax(axis=1).tolist()}
-        for refit, overlaps in zip(refits, similarity, strict=True)
-    ]
-    trials = array_literal(trials, "array<struct<centres: array<double>, counterparts: array<int>>>")
+    trials = [(refit.centres, overlaps.argmax(axis=1)) for refit, overlaps in zip(refits, similarity, strict=True)]
 
-    def stays(trial):
-        distances = squared_distances(features, trial["centres"], k)
-        return F.get(distances, F.get(trial["counterparts"], "cluster")) == F.array_min(distances)
+    @F.arrow_udf("double")
+    def share_kept(point: pa.Array, cluster: pa.Array) -> pa.Array:
+        block, own = arrays.matrix(point), cluster.to_numpy()
+        kept = [arrays.squared_distances(centres, block).argmin(axis=0) == match[own] for centres, match in trials]
+        return pa.array(np.mean(kept, axis=0))
 
     per_cluster = array_literal(similarity.max(axis=2).mean(axis=0).tolist(), "array<double>")
-    return assign_clusters(points, fit.model).withColumns(
-        {
-            "membership_stability": F.size(F.filter(trials, stays)) / resamples,
-            "cluster_stability": F.get(per_cluster, "cluster"),
-        }
+    return assemble_features(assign_clusters(points, fit.model), features).select(
+        *points.columns,
+        "cluster",
+        share_kept("point", "cluster").alias("membership_stability"),
+        F.get(per_cluster, "cluster").alias("cluster_stability"),
     )
 
 

@@ -59,7 +59,12 @@ def grid_cells(
     slots = [F.when(edge > 0, F.rint(F.col(axis) / edge)).otherwise(F.col(axis)).alias(f"{axis}_slot") for axis in axes]
 
     whole = points.groupBy(*by).agg(F.count("*").alias("weight"), *variances)
-    first_edge = F.when(F.col("weight") > aim, _edge_for(axes, aim)).otherwise(0.0)
+    spread = add_up(F.col(f"{axis}_variance") for axis in axes)
+    first_edge = (
+        F.when(spread >= float("inf"), F.raise_error("The features are too large to square"))
+        .when(F.col("weight") > aim, _edge_for(axes, aim))
+        .otherwise(0.0)
+    )
     trial = Lookup(whole.select(*by, first_edge.alias("_edge"), F.lit(False).alias("_coarsened")), by)
 
     finished = []
@@ -73,7 +78,6 @@ def grid_cells(
         finished.append(trial.without(cells))
         if not trial.groups:
             break
-    spread = add_up(F.col(f"{axis}_variance") for axis in axes)
     return reduce(DataFrame.unionByName, finished).select(
         *by, F.array(*axes).alias("point"), "weight", spread.alias("spread")
     )
@@ -86,8 +90,7 @@ def _edge_for(axes: Sequence[str], cells: Column) -> Column:
     for cut in range(len(axes)):
         volume = volume * sides[cut]
         edges.append(F.pow(volume / cells, 1 / (cut + 1)))
-    edge = F.array_max(F.array(*edges))
-    return F.when(edge < float("inf"), edge).otherwise(F.raise_error("The features are too large to square"))
+    return F.array_max(F.array(*edges))
 
 
 def _next_edges(

@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwise.functions.identifiers import quoted
+
 
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of several columns of one row."""
@@ -26,16 +28,16 @@ def array_literal(values: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
-def squared_distances(features: Sequence[str], centres: Column, count: int) -> Column:
+def squared_distances(features: Sequence[str], centres: str, count: int) -> Column:
     """An array with the row's squared distance to each of ``count`` centres.
 
-    ``centres`` holds their coordinates end to end. Entries are null beyond its last centre, and all are null
-    if a feature is. The sums are unrolled because Spark does not compile array lambdas.
+    The column ``centres`` holds their coordinates end to end. Entries are null beyond its last centre, and all
+    are null if a feature is. The sums are written out because Spark does not compile array lambdas.
     """
-    columns = [F.col(name) for name in features]
 
-    def to_centre(position: int) -> Column:
-        coordinates = enumerate(columns, position * len(columns))
-        return squared_length(column - F.get(centres, at) for at, column in coordinates)
+    def to_centre(position: int) -> str:
+        coordinates = enumerate(features, position * len(features))
+        offsets = (f"({quoted(name)} - get({quoted(centres)}, {at}))" for at, name in coordinates)
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
-    return F.array(*map(to_centre, range(count)))
+    return F.expr(f"array({', '.join(map(to_centre, range(count)))})")

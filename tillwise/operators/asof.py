@@ -35,11 +35,11 @@ def _by_periods(events: DataFrame, history: DataFrame, key: str, time: str, valu
 
 
 def _by_merging(events: DataFrame, history: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    changes = history.select(key, time, F.struct(time, value).alias("_change"))
-    moments = (
-        changes.unionByName(events.select(key, time), allowMissingColumns=True)
-        .groupBy(key, time)
-        .agg(F.max("_change").alias("_change"))
+    # At equal times the change goes first. Events follow by input partition, so a crowd of them can be cut apart.
+    changes = history.select(key, time, F.lit(-1).alias("_turn"), F.struct(time, value).alias("_change"))
+    timeline = events.withColumn("_turn", F.spark_partition_id()).unionByName(changes, allowMissingColumns=True)
+    return (
+        running(timeline, [key], [time, "_turn"], ["_change"], F.max)
+        .where((F.col("_turn") >= 0) & F.col("_change").isNotNull())
+        .select(*events.columns, f"_change.{value}")
     )
-    in_force = running(moments, [key], time, ["_change"], F.max).where(F.col("_change").isNotNull())
-    return skew_safe_join(events, in_force.select(key, time, f"_change.{value}"), [key, time])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.sources.scratch import materialise, materialise_counted
 
-MAX_BROADCAST_GROUPS = 200_000
+MAX_BROADCAST_GROUPS = 500_000
 
 
 def skew_safe_join(
@@ -76,16 +76,16 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
 def running(
     rows: DataFrame,
     by: Sequence[str],
-    order: str,
+    order: Sequence[str],
     columns: Sequence[str],
     combine: Callable[[str], Column] = F.sum,
 ) -> DataFrame:
     """Replace ``columns`` by their running sum, or other associative aggregate, within each group.
 
-    There must be one row per group and ``order`` value. The rows are cut into sorted ranges of even size;
-    each range is scanned on its own, after one extra row that carries in the ranges before it.
+    The rows are cut into sorted ranges of even size, and each range is scanned on its own, after one extra row
+    that carries in the ranges before it. Rows that tie in ``order`` share a range and follow in any sequence.
     """
-    ranged = materialise(rows.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialise(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(*by, "_range")
@@ -94,7 +94,7 @@ def running(
     )
     so_far = (
         Window.partitionBy(*by, "_range")
-        .orderBy(F.desc_nulls_last("_carried"), order)
+        .orderBy(F.desc_nulls_last("_carried"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
@@ -109,7 +109,7 @@ def values_at(rows: DataFrame, measures: Mapping[str, Column], positions: Sequen
     """For each measure, its exact values at the given places in ascending order, counted from 1."""
     values = rows.select(*(value.alias(name) for name, value in measures.items()))
     counts = values.unpivot([], list(measures), "measure", "value").groupBy("measure", "value").count()
-    reached = running(counts, ["measure"], "value", ["count"])
+    reached = running(counts, ["measure"], ["value"], ["count"])
     firsts = [F.min(F.when(F.col("count") >= position, F.col("value"))) for position in positions]
     found = dict(reached.groupBy("measure").agg(F.array(*firsts)).collect())
     return {name: found.get(name, [None] * len(positions)) for name in measures}

@@ -159,7 +159,7 @@ def drift(history: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     )
     gap = F.abs(F.col("later") / F.col("later_rows") - F.col("earlier") / F.col("earlier_rows"))
     return (
-        totals.attach(running(steps, keys, "value", ["later", "earlier"]))
+        totals.attach(running(steps, keys, ["value"], ["later", "earlier"]))
         .groupBy(*keys, "previous_run_date", "mean_value", "previous_mean")
         .agg(F.max(gap).alias("ks_distance"))
     )

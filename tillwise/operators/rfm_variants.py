@@ -20,7 +20,7 @@ from tillwise.sources.scratch import materialise_counted
 def trailing_rfm(pos: DataFrame, product: DataFrame, days: int = 365) -> DataFrame:
     """RFM over the last ``days`` days, measured to the midnight after the last sale of any kind.
 
-    The period becomes a constant filter, so the scan skips older files and row groups.
+    The period becomes a constant filter on the scan, so older lines are never joined or shuffled.
     """
     last_day = pos.agg(F.max("purchase_time").cast("date")).first()[0] or ANALYSIS_DATE.date()
     at = last_day + timedelta(days=1)

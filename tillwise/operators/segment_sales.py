@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
 from tillwise.operators import rfm
-from tillwise.operators.groups import skew_safe_join, top_per_group
+from tillwise.operators.groups import Lookup, skew_safe_join, top_per_group
 
 
 def monthly_revenue(pos: DataFrame, product: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def top_products(pos: DataFrame, product: DataFrame, clusters: DataFrame, count:
     lines = rfm.valued_lines(pos, product).where(F.col("transaction_value").isNotNull())
     bought = lines.groupBy("customer_id", "product_code").agg(rfm.monetary_value(lines))
     sales = (
-        skew_safe_join(bought, clusters.select("customer_id", "cluster"), ["customer_id"])
+        Lookup(clusters.select("customer_id", "cluster"), ["customer_id"])
+        .attach(bought)
         .groupBy("cluster", "product_code")
         .agg(rfm.money_total(bought, "monetary_value").alias("revenue"), F.count("*").alias("buyers"))
     )

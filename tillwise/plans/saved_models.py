@@ -13,7 +13,6 @@ from tillwise.clustering.model import Fit, Model
 from tillwise.functions.distance import add_up, array_literal
 from tillwise.session import local_frame
 from tillwise.sources.models import ModelTable, Progress
-from tillwise.sources.scratch import cached
 
 
 def borderline(points: DataFrame, model: Model, closeness: float = 0.8) -> DataFrame:
@@ -41,7 +40,7 @@ def score_models(points: DataFrame, models: Mapping[int, Model], by: Sequence[st
 def trace_models(points: DataFrame, models: Mapping[int, Model], iterations: int = 10) -> DataFrame:
     """Each model's inertia and occupied clusters as saved (``round_no`` 0) and after every iteration."""
     features = {name for model in models.values() for name in model.features}
-    with cached(points.select(*sorted(features))) as points:
+    with lloyd.cached_features(points, sorted(features)) as points:
         steps = lloyd.trace(points, list(models.values()), iterations)
     rows = (
         (model_id, number, fit.inertia, int(np.count_nonzero(fit.sizes)))
@@ -67,7 +66,7 @@ def refit_model_in_use(
         resumed = model, {"new_id": model_id + 1, "iterations": 0, "settled": False}
     model, state = resumed
 
-    with cached(points.select(*model.features)) as points:
+    with lloyd.cached_features(points, model.features) as points:
         variance = points.agg(add_up(map(F.var_pop, model.features)) / model.width).first()[0]
         if variance is None:
             return None, 0

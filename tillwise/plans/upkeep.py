@@ -14,6 +14,7 @@ from tillwise.operators.features import latest_rows, usable_points
 from tillwise.operators.rfm_variants import rfm_snapshots
 from tillwise.sources.csv_files import export_csv, read_csv
 from tillwise.sources.folders import Folder, Versions
+from tillwise.sources.scratch import materialise
 from tillwise.sources.stored import DatedTable, KeyedTable, ReplacedTable
 
 _SNAPSHOT = "analysis_date date, customer_id bigint, recency_days bigint, frequency bigint, monetary_value decimal(33,2)"
@@ -74,11 +75,12 @@ class CurrentSegments:
 
     def merge_runs(self, runs: DataFrame) -> None:
         """Upsert each run that is not merged yet, one after the other. Their order makes no difference."""
-        for day in history.run_dates(runs):
-            if not self._table.holds(batch := f"run-{day}"):
-                segments = history.customer_segments(runs.where(F.col("run_date") == day), self._thresholds)
-                rows = segments.withColumn("first_run_date", F.col("run_date")).select(*self._table.schema.names)
-                self._table.merge(rows, _latest_segment, batch)
+        merged, run = set(self._table.batches()), F.col("run_date")
+        due = [day for day in history.run_dates(runs) if str(day) not in merged]
+        segments = history.customer_segments(runs.where(run.isin(due)), self._thresholds)
+        segments = materialise(segments.withColumn("first_run_date", run).select(*self._table.schema.names))
+        for day in due:
+            self._table.merge(segments.where(run == day), _latest_segment, str(day))
 
     def read(self) -> DataFrame:
         return self._table.read()

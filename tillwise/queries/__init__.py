@@ -4,3 +4,17 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame. One that stores someth
 inside the cluster's shared folder, so it can be run any number of times. Where plain SQL can state a query's
 result, that statement stands beside it in DuckDB's dialect, and the tests hold the two against each other.
 """
+
+TOPICS = (
+    "jobs",
+    "rfm",
+    "features",
+    "fitting",
+    "scoring",
+    "runs",
+    "trends",
+    "audits",
+    "upkeep",
+    "transfer",
+    "streams",
+)

@@ -62,10 +62,10 @@ FEATURE_PROFILE_SQL = f"""
 WITH {NUMBERS}, entries AS (
     SELECT unnest(['recency_days', 'frequency', 'monetary_value']) AS feature,
         unnest([stored.recency_days, stored.frequency, stored.monetary_value]) AS spelling,
-        unnest([recency_days, frequency, monetary_value]) AS value
-    FROM numbers
+        unnest([recency_days, frequency, monetary_value]) AS value, analysis_date
+    FROM (SELECT 1) LEFT JOIN numbers ON true
 )
-SELECT feature, count(value) AS usable, count(*) - count(spelling) AS missing,
+SELECT feature, count(value) AS usable, count(analysis_date) - count(spelling) AS missing,
     count(spelling) - count(value) AS unreadable, min(value) AS min_value, max(value) AS max_value,
     avg(value) AS mean_value, var_pop(value) AS variance,
     var_pop(value) / nullif(sum(var_pop(value)) OVER (), 0) AS variance_share

@@ -10,19 +10,20 @@ from tillwise.sources.tables import load, load_stream
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.customers import LapseStream, LiveSegments, RfmStream, SegmentAlerts
 from tillwise.streaming.models import OnlineKMeans, ScoringStream
+from tillwise.streaming.prices import StreamPrices
 from tillwise.streaming.sales import DailyActivityStream, TransactionStream, UploadStream
 
 
 def stream_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RFM table, kept up to date as till lines stream in."""
-    job = RfmStream(scratch_folder(spark, "stream-rfm"), load(spark, data_dir, "product"))
+    job = RfmStream(scratch_folder(spark, "stream-rfm"), StreamPrices(*inputs.sales(spark, data_dir)))
     return job.catch_up(load_stream(spark, data_dir, "pos"))
 
 
 def stream_live_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's RFM row and named segment under the model in use, kept current from the stream."""
-    product, model = load(spark, data_dir, "product"), inputs.model_in_use(spark, data_dir)
-    job = LiveSegments(scratch_folder(spark, "live-segments"), product, model)
+    prices, model = StreamPrices(*inputs.sales(spark, data_dir)), inputs.model_in_use(spark, data_dir)
+    job = LiveSegments(scratch_folder(spark, "live-segments"), prices, model)
     return job.catch_up(load_stream(spark, data_dir, "pos"))
 
 
@@ -103,7 +104,7 @@ FROM pos ANTI JOIN product USING (product_code) WHERE customer_id IS NOT NULL
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily customers, visits and identified spend, with lines over a week late kept apart."""
-    job = DailyActivityStream(scratch_folder(spark, "daily-activity"), load(spark, data_dir, "product"))
+    job = DailyActivityStream(scratch_folder(spark, "daily-activity"), StreamPrices(*inputs.sales(spark, data_dir)))
     return job.catch_up(load_stream(spark, data_dir, "pos"))
 
 

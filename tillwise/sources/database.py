@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from datetime import date
 from itertools import pairwise
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -16,7 +17,7 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from tillwise.session import is_local
 from tillwise.sources.folders import checked_name
-from tillwise.sources.scratch import materialise_counted
+from tillwise.sources.scratch import materialise_counted, scratch_folder
 from tillwise.sources.warehouse import match_columns
 
 log = logging.getLogger(__name__)
@@ -216,15 +217,17 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A throwaway Derby database inside this process, for trying database jobs on one machine."""
     if not is_local(spark):
         raise RuntimeError(f"Executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     connect = spark._jvm.java.sql.DriverManager.getConnection
-    connect(f"{url};create=true").close()
-    try:
-        yield Database(spark, {"url": url})
-    finally:
+    with scratch_folder(spark, "database").staging() as folder:
+        location = urlparse(folder.path)
+        url = f"jdbc:derby:{'' if location.scheme == 'file' else 'memory:'}{location.path}"
+        connect(f"{url};create=true").close()
         try:
-            connect(f"{url};drop=true")
-        except Py4JJavaError as outcome:
-            # Derby confirms a drop by raising this state.
-            if outcome.java_exception.getSQLState() != "08006":
-                raise
+            yield Database(spark, {"url": url})
+        finally:
+            try:
+                connect(f"{url};shutdown=true")
+            except Py4JJavaError as outcome:
+                # Derby confirms a shutdown by raising this state.
+                if outcome.java_exception.getSQLState() != "08006":
+                    raise

@@ -22,6 +22,8 @@ def read_models(centres: DataFrame) -> dict[int, Model]:
     """The models in a table of ``model_id``, ``cluster`` and then the features in their order."""
     features = tuple(name for name in centres.columns if name not in ("model_id", "cluster"))
     rows = centres.select("model_id", "cluster", *features).limit(MAX_CENTRES + 1).collect()
+    if not rows:
+        raise ValueError("No model has been saved")
     if len(rows) > MAX_CENTRES:
         raise ValueError(f"Cannot load more than {MAX_CENTRES} centres at once; select the models that are needed")
     models = {}
@@ -34,8 +36,6 @@ def read_models(centres: DataFrame) -> dict[int, Model]:
 def model_in_use(centres: DataFrame) -> Model:
     """The model with the highest id."""
     models = read_models(centres)
-    if not models:
-        raise ValueError("No model has been saved")
     return models[max(models)]
 
 

@@ -48,8 +48,9 @@ def select_columns(frame: DataFrame, columns: Sequence[str], source: str) -> Dat
 
 
 def read_table(spark: SparkSession, source: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Scan a Parquet path (anything with a slash in it) or a catalog table."""
-    frame = spark.read.parquet(source) if "/" in source else spark.table(source)
+    """Scan a Parquet path (anything with a slash or that extension) or a catalog table."""
+    is_path = "/" in source or source.endswith(".parquet")
+    frame = spark.read.parquet(source) if is_path else spark.table(source)
     return select_columns(frame, columns, source) if columns else frame
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.clustering.lloyd import assign_clusters
@@ -14,8 +14,10 @@ from tillwise.operators import activity, rfm
 from tillwise.plans.incremental import IncrementalRfm
 from tillwise.sources.folders import Folder
 from tillwise.sources.models import centres_frame
-from tillwise.sources.stored import AppendTable, KeyedTable
-from tillwise.streaming.job import StreamJob, first_sightings
+from tillwise.sources.scratch import cached
+from tillwise.sources.stored import AppendTable
+from tillwise.streaming.job import StreamJob, UpsertJob, thin_out
+from tillwise.streaming.prices import StreamPrices
 
 _FEATURES = "recency_days bigint, frequency bigint, monetary_value decimal(33,2)"
 _SPELLS = "spells array<struct<first_purchase: timestamp_ntz, last_purchase: timestamp_ntz, visits: bigint>>"
@@ -23,43 +25,35 @@ _MOVE = "load_date date, from_cluster int, to_cluster int, from_description stri
 
 
 def _new_visits(lines: DataFrame) -> DataFrame:
-    return first_sightings(lines.select("customer_id", "purchase_time").dropna())
+    return thin_out(lines.select("customer_id", "purchase_time").dropna()).dropDuplicates()
 
 
-def _names_by_cluster(folder: Folder, model: Model, thresholds: Thresholds):
+def _names_by_cluster(folder: Folder, model: Model, thresholds: Thresholds) -> Column:
     """A constant map from cluster to the name that its saved centre earns."""
     named = label_clusters(centres_frame(folder.spark, model.features, model), thresholds)
     return F.create_map(*(F.lit(value) for row in named.select("cluster", "description").collect() for value in row))
 
 
-class RfmStream(StreamJob):
+class RfmStream(UpsertJob):
     """Keeps one RFM row per customer.
 
     The state holds the visits seen and each customer's totals, so a batch costs in proportion to its own
     size, and only the customers that it changes are written.
     """
 
-    output_mode = "update"
     columns = f"customer_id bigint, {_FEATURES}"
 
-    def __init__(self, folder: Folder, product: DataFrame, at: Moment = ANALYSIS_DATE):
-        super().__init__(folder)
-        self._product, self._at = product, at
-        self._table = KeyedTable(folder / "customers", ["customer_id"], self.columns)
+    def __init__(self, folder: Folder, prices: StreamPrices, at: Moment = ANALYSIS_DATE):
+        super().__init__(folder, ["customer_id"], self.columns)
+        self._prices, self._at = prices, at
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        lines = rfm.valued_lines(stream, self._product)
+        lines = self._prices.valued_lines(stream)
         facts = _new_visits(lines).unionByName(lines.select("customer_id", "transaction_value"), True)
         frequency = F.count("purchase_time").alias("frequency")
         totals = facts.groupBy("customer_id").agg(rfm.last_purchase(), frequency, rfm.monetary_value(facts))
         return rfm.with_recency(totals, self._at)
 
-    def store(self, rows: DataFrame, batch: str) -> None:
-        self._table.upsert(rows, batch)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
 
 class LiveSegments(RfmStream):
     """Keeps each customer's RFM row together with their segment under a saved model."""
@@ -69,12 +63,12 @@ class LiveSegments(RfmStream):
     def __init__(
         self,
         folder: Folder,
-        product: DataFrame,
+        prices: StreamPrices,
         model: Model,
         at: Moment = ANALYSIS_DATE,
         thresholds: Thresholds = Thresholds(),
     ):
-        super().__init__(folder, product, at)
+        super().__init__(folder, prices, at)
         self._model, self._names = model, _names_by_cluster(folder, model, thresholds)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -132,21 +126,22 @@ class SegmentAlerts(StreamJob):
         return self._alerts.read()
 
 
-class LapseStream(StreamJob):
+class LapseStream(UpsertJob):
     """Keeps each customer's spells of activity. A late visit may lengthen a spell or join two into one."""
 
+    output_mode = "append"
+
     def __init__(self, folder: Folder, at: Moment = ANALYSIS_DATE, gap_days: int = activity.LAPSE_DAYS):
-        super().__init__(folder)
+        super().__init__(folder, ["customer_id"], f"customer_id bigint, {_SPELLS}")
         self._at, self._gap_days = at, gap_days
-        self._table = KeyedTable(folder / "spells", ["customer_id"], f"customer_id bigint, {_SPELLS}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _new_visits(stream)
 
-    def store(self, rows: DataFrame, batch: str) -> None:
-        known = self._table.read(rows).select("customer_id", F.inline("spells"))
-        stretches = known.unionByName(activity.visit_stretches(rows, self._gap_days))
-        self._table.upsert(activity.join_stretches(stretches, self._gap_days), batch)
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        with cached(activity.visit_stretches(rows, self._gap_days)) as arrived:
+            known = self.table.read(arrived).select("customer_id", F.inline("spells"))
+            self.table.upsert(activity.join_stretches(known.unionByName(arrived), self._gap_days), batch)
 
     def read(self) -> DataFrame:
-        return activity.list_spells(self._table.read(), self._at, self._gap_days)
+        return activity.list_spells(self.table.read(), self._at, self._gap_days)

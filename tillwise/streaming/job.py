@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.sources.folders import Folder
-from tillwise.sources.scratch import cached
+from tillwise.sources.stored import KeyedTable
 
 # No line is ever too late to count, so no watermark may expire state. It therefore lives on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -56,7 +56,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "_checkpoint").path)
             .trigger(**trigger)
-            .foreachBatch(self._handle)
+            .foreachBatch(lambda rows, number: self.store(rows, f"batch-{number}"))
         )
         try:
             for key, value in unset.items():
@@ -66,28 +66,45 @@ class StreamJob(ABC):
             for key in unset:
                 conf.unset(key)
 
-    def _handle(self, rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            # Spark's state moves on only if the batch is computed in full, also when its writes are skipped.
-            rows.count()
-            self.store(rows, f"batch-{number}")
-
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
         self.start(stream).awaitTermination()
         return self.read()
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row, the first time that it arrives.
+class UpsertJob(StreamJob):
+    """A stream with state of its own, whose changed rows are upserted into one table."""
+
+    output_mode = "update"
+
+    def __init__(self, folder: Folder, key: Sequence[str], schema: str):
+        super().__init__(folder)
+        self.table = KeyedTable(folder, key, schema)
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        self.table.upsert(rows, batch)
+
+    def store(self, rows: DataFrame, batch: str) -> None:
+        if self.table.holds(batch):
+            # Spark's state moves past a replayed batch only if the batch is computed in full.
+            rows.count()
+        else:
+            self.apply(rows, batch)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+def thin_out(stream: DataFrame) -> DataFrame:
+    """Drop copies that lie near each other, without a shuffle, ahead of ``dropDuplicates``.
 
-    Streaming deduplication has no partial step of its own, so copies are thinned out within each task first.
-    That spares the shuffle the other lines of a basket, and one task a flood of equal rows.
+    Streaming deduplication has no partial step of its own. This one spares the shuffle the other lines of a
+    basket, and a single task a flood of equal rows.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
             yield from distinct.to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates()
+    return stream.mapInArrow(distinct_per_batch, stream.schema.toNullable())

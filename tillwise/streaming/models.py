@@ -11,6 +11,7 @@ from tillwise.clustering.model import Model
 from tillwise.operators.features import coerce_numeric, usable_points
 from tillwise.sources.folders import Folder
 from tillwise.sources.models import Progress, centres_frame
+from tillwise.sources.scratch import cached
 from tillwise.sources.stored import AppendTable, KeyedTable
 from tillwise.streaming.job import StreamJob
 
@@ -32,8 +33,9 @@ class ScoringStream(StreamJob):
         return assign_clusters(coerce_numeric(stream, self._model.features), self._model)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self.scored.append(rows.where(F.col("cluster").isNotNull()), batch)
-        self._sums.merge(self._add_up(rows.withColumn("row_count", F.lit(1))), self._add_up, batch)
+        with cached(rows):
+            self.scored.append(rows.where(F.col("cluster").isNotNull()), batch)
+            self._sums.merge(self._add_up(rows.withColumn("row_count", F.lit(1))), self._add_up, batch)
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._sums.key).agg(*(F.sum(n).alias(n) for n in ("row_count", *self._model.features)))

@@ -11,8 +11,9 @@ from tillwise.operators import rfm
 from tillwise.operators.audits import ANONYMOUS, UNKNOWN_PRODUCT
 from tillwise.plans.intake import UploadLoader
 from tillwise.sources.folders import Folder
-from tillwise.sources.stored import AppendTable, KeyedTable
-from tillwise.streaming.job import StreamJob, first_sightings
+from tillwise.sources.stored import AppendTable
+from tillwise.streaming.job import StreamJob, UpsertJob, thin_out
+from tillwise.streaming.prices import StreamPrices
 
 PRICED = "priced"
 
@@ -24,7 +25,10 @@ _DAY = "store_id bigint, sale_date date, customers bigint, visits bigint, revenu
 
 
 class TransactionStream(StreamJob):
-    """Appends priced lines to one table, and anonymous lines and unknown products to a quarantine."""
+    """Appends priced lines to one table, and anonymous lines and unknown products to a quarantine.
+
+    The stream has no state, so adaptive execution plans its join and splits best sellers as in a batch job.
+    """
 
     def __init__(self, folder: Folder, product: DataFrame):
         super().__init__(folder)
@@ -46,28 +50,26 @@ class TransactionStream(StreamJob):
         return self.transactions.read().unionByName(self.quarantine.read())
 
 
-class DailyActivityStream(StreamJob):
+class DailyActivityStream(UpsertJob):
     """Keeps customers, visits and identified spend per store and day of sale.
 
     A line that was loaded more than ``grace`` after its sale is only counted in ``late_pairs``, once per listing.
     That is read from the line itself, not from a watermark, so the order of arrival changes nothing.
     """
 
-    output_mode = "update"
-
-    def __init__(self, folder: Folder, product: DataFrame, grace: timedelta = timedelta(days=7)):
-        super().__init__(folder)
-        self._product, self._grace = product, grace
-        self._table = KeyedTable(folder / "days", ["store_id", "sale_date"], _DAY)
+    def __init__(self, folder: Folder, prices: StreamPrices, grace: timedelta = timedelta(days=7)):
+        super().__init__(folder, ["store_id", "sale_date"], _DAY)
+        self._prices, self._grace = prices, grace
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        day, time = self._table.key, F.col("purchase_time")
-        lines = rfm.valued_lines(stream.where(time.isNotNull()), self._product).withColumn("sale_date", time.cast("date"))
+        day, time = self.table.key, F.col("purchase_time")
+        lines = self._prices.valued_lines(stream.where(time.isNotNull())).withColumn("sale_date", time.cast("date"))
         late = F.col("loaded_at") - time > F.lit(self._grace)
 
         # With its time a sighting stands for a visit, and without it for the customer's presence that day.
         sighting = F.explode(F.array(time, F.lit(None))).alias("visit")
-        sightings = first_sightings(lines.where(~late).select(*day, "customer_id", sighting))
+        visits = thin_out(lines.where(~late).select(*day, "customer_id", time))
+        sightings = visits.select(*day, "customer_id", sighting).dropDuplicates()
         amounts = lines.select(
             *day, F.when(~late, F.col("transaction_value")).alias("value"), F.when(late, F.col("listings")).alias("late")
         )
@@ -79,12 +81,6 @@ class DailyActivityStream(StreamJob):
             F.coalesce(F.sum("late"), F.lit(0)).alias("late_pairs"),
         )
 
-    def store(self, rows: DataFrame, batch: str) -> None:
-        self._table.upsert(rows, batch)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
 
 class UploadStream(StreamJob):
     """Loads uploaded CSV files as they arrive. A refused file is set aside and does not stop the stream."""
