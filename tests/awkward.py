@@ -43,7 +43,8 @@ UPLOADS = {
 }
 
 USABLE = {" 12 ": 12.0, "1e3": 1000.0, "+7.00": 7.0, "007": 7.0, ".5": 0.5, "5.": 5.0, "-4.5E-1": -0.45, "1e-999": 0.0}
-UNUSABLE = [None, "", " ", "abc", "NaN", "Infinity", "-inf", "1e999", "1d", "1f", "1,000", "1_000", "0x10", "１２", "1\n"]
+UNUSABLE = [None, "", " ", "abc", "NaN", "Infinity", "-inf", "1e999"]
+UNUSABLE += ["1d", "1f", "1,000", "1_000", "0x10", "１２", "1\n"]
 
 _CODES = ["A", "B", "C", "D", "E", "", "é", "a", "A ", "unlisted", "new", None]
 _TICK = timedelta(microseconds=1)
@@ -61,8 +62,9 @@ def _pos(draw: random.Random) -> list:
         time, quantity = draw.choice(times), draw.choice([None, 0, -1, 1, 1, 2, 7])
         sold = (customer, draw.choice(_CODES), quantity, time, draw.choice([None, 1, 1, 2]))
         rows += [(*sold, (time or borders[1]) + draw.choice(delays)) for _ in range(draw.choice([1, 1, 3]))]
-    lone = [(70, "A", 1, None, 1), (71, "C", 1, times[0], 1), (72, "unlisted", 1, times[0], 1), (73, "A", 1, times[0], 3)]
-    return rows + [(*sold, borders[0]) for sold in lone]
+    timeless, unpriced = (70, "A", 1, None, 1), (71, "C", 1, times[0], 1)
+    unlisted, alone_in_store = (72, "unlisted", 1, times[0], 1), (73, "A", 1, times[0], 3)
+    return rows + [(*sold, borders[0]) for sold in (timeless, unpriced, unlisted, alone_in_store)]
 
 
 def _price_changes(draw: random.Random) -> list:
@@ -81,9 +83,11 @@ def _rfm_extract(draw: random.Random) -> list:
         return draw.choice([*USABLE, *UNUSABLE]) if draw.random() < 0.1 else str(number)
 
     loads = [date(2024, 7, 1), date(2025, 1, 1)]
-    rows = [(7, "10", "2", "999.5", loads[0])] * 100 + [(8, "x", "1", "1", date(2025, 4, 1)), (9, "0", "0", "6000", loads[0])]
+    rows = [(7, "10", "2", "999.5", loads[0])] * 100
+    rows += [(8, "x", "1", "1", date(2025, 4, 1)), (9, "0", "0", "6000", loads[0])]
     for _ in range(200):
-        figures = draw.randrange(-5, 400), draw.randrange(12), draw.choice([1000, 12000, 30000]) + draw.randrange(-6, 7) * 500
+        recency, frequency = draw.randrange(-5, 400), draw.randrange(12)
+        figures = recency, frequency, draw.choice([1000, 12000, 30000]) + draw.randrange(-6, 7) * 500
         rows.append((draw.choice([None, *range(40)]), *map(spelled, figures), draw.choice(loads)))
     return rows
 

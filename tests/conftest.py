@@ -13,7 +13,6 @@ from tillwise.sources.warehouse import Warehouse
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         # A zone whose clocks change at midnight, which no result may depend on.

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, line, listing, pandas_of, rows_of, sql, table
+from tillwise.operators.activity import active_customers, monthly_sketches
 from tillwise.operators.propensity import repurchase_probability
 from tillwise.plans.intake import audit_lines
 from tillwise.queries import inputs
@@ -36,6 +37,17 @@ def test_active_customers_are_estimated_closely(spark, data_dir):
         assert estimate[3:] == pytest.approx(exact[3:], rel=0.03, abs=1)
 
 
+def test_large_estimates_ignore_repeats_and_the_order_of_lines(spark):
+    pos = spark.range(0, 60_000, 1, 1).selectExpr(
+        "id customer_id", "int(log2(1 + id)) store_id", "TIMESTAMP_NTZ '2024-01-09' purchase_time"
+    )
+    once, twice = (
+        sorted(rows_of(active_customers(monthly_sketches(lines)))) for lines in (pos, pos.union(pos).repartition(7))
+    )
+    assert twice == [(store, month, 2 * count, *estimates) for store, month, count, *estimates in once]
+    assert [row[3] for row in once] == pytest.approx([row[2] for row in once], rel=0.03)
+
+
 def test_propensity_comes_with_the_features_at_the_cut_off(spark, data_dir):
     result = repurchase_propensity(spark, data_dir)
     measures = MEASURES.replace("2025-01-01", "2024-10-01")
@@ -56,7 +68,8 @@ def test_later_purchases_do_not_leak_into_the_propensity(spark, awkward_dir, tmp
     pos = pq.read_table(f"{awkward_dir}/pos.parquet")
     pq.write_table(pos.filter(pc.less(pos["purchase_time"].cast("string"), "2024-10-01")), tmp_path / "pos.parquet")
     pq.write_table(pq.read_table(f"{awkward_dir}/product.parquet"), tmp_path / "product.parquet")
-    assert set(rows_of(repurchase_propensity(spark, str(tmp_path)))) == set(rows_of(repurchase_propensity(spark, awkward_dir)))
+    without, with_later = (set(rows_of(repurchase_propensity(spark, str(path)))) for path in (tmp_path, awkward_dir))
+    assert without == with_later
 
 
 @pytest.mark.parametrize(

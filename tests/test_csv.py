@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import UPLOADS
-from tests.brute_force import upload_records
-from tests.support import Stopped, assert_same_rows, rows_of, sql, stop_before_publishing
-from tests.test_storage import NOTES, NOTES_SCHEMA
+from tests.brute_force import expected_uploads
+from tests.samples import NOTES, NOTES_SCHEMA
+from tests.support import Stopped, assert_same_rows, rows_of, stop_before_publishing
 from tillwise.plans.intake import UploadLoader
 from tillwise.queries.streams import stream_upload_ingest
 from tillwise.queries.transfer import csv_bulk_load
@@ -17,16 +17,6 @@ from tillwise.sources.csv_files import export_csv, read_csv
 from tillwise.sources.tables import load
 
 
-def expected_uploads(data_dir):
-    """The records and the ledger that loading all uploads must give."""
-    records, ledger = [], []
-    for upload, store, text in rows_of(sql(data_dir, "SELECT DISTINCT upload_id, store_id, csv_text FROM pos_uploads")):
-        parsed = upload_records(text)
-        records += [(upload, number, store, *record) for number, record in enumerate(parsed or [], 1)]
-        ledger.append((upload, "rejected", 0) if parsed is None else (upload, "loaded", len(parsed)))
-    return records, ledger
-
-
 def test_another_reader_finds_every_exported_value_intact(spark, awkward_dir, folder):
     product = load(spark, awkward_dir, "product")
     export_csv(product.repartition(3), folder)

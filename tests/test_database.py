@@ -6,8 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.samples import NOTES, NOTES_SCHEMA
 from tests.support import assert_same_rows, failing_rows, rows_of, sql
-from tests.test_storage import NOTES, NOTES_SCHEMA
 from tillwise.queries.jobs import rfm_database_job
 from tillwise.queries.rfm import RFM_DATASET_SQL
 from tillwise.session import local_frame
@@ -21,7 +21,8 @@ def database(spark):
 
 
 def user_tables(database):
-    return {name for (name,) in rows_of(database.read_query("SELECT tablename FROM sys.systables WHERE tabletype = 'T';"))}
+    tables = database.read_query("SELECT tablename FROM sys.systables WHERE tabletype = 'T';")
+    return {name for (name,) in rows_of(tables)}
 
 
 def test_values_survive_and_columns_are_matched_by_name(spark, database):
@@ -51,7 +52,7 @@ def test_an_empty_or_failing_frame_creates_nothing(spark, database):
 
 def test_a_batch_that_the_database_refuses_leaves_no_rows(spark, database):
     database.append_table(spark.range(2), "numbers")
-    database._execute('ALTER TABLE sales.numbers ADD CHECK ("id" < 399)')
+    database.execute('ALTER TABLE sales.numbers ADD CHECK ("id" < 399)')
     with pytest.raises(Exception, match="check constraint"):
         database.append_table(spark.range(0, 400, 1, 4), "numbers", "monday")
     assert database.read_table("numbers").count() == 2 and not database.holds("numbers", "monday")

@@ -88,7 +88,8 @@ def test_wide_vectors_are_clustered_and_broken_ones_left_out(spark, data_dir):
     points, labels = np.stack(expected.embedding).astype(float), result.cluster.to_numpy()
     assert result.vec_id.tolist() == expected.vec_id.tolist()
     assert_well_clustered(points, labels, k=10)
-    np.testing.assert_allclose(result.distance, np.linalg.norm(points - brute_force.means(points, labels)[labels], axis=1))
+    own_means = brute_force.means(points, labels)[labels]
+    np.testing.assert_allclose(result.distance, np.linalg.norm(points - own_means, axis=1))
 
 
 def test_fitted_centres_are_settled_and_measured_exactly(spark, data_dir):

@@ -7,44 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.samples import AXES, NINE, SHAPES
 from tests.support import pandas_of, rows_of
 from tillwise.clustering import kmeans, lloyd, summary
 from tillwise.clustering.model import FitSettings, Model
 from tillwise.session import local_frame
 
-AXES = ("x", "y", "z")
-
-# Three clear groups of three customers: recency, frequency, spend.
-NINE = np.array(
-    [
-        *[(300, 1, 500), (320, 1, 1000), (340, 1, 1500)],
-        *[(60, 3, 11000), (70, 4, 12000), (80, 5, 13000)],
-        *[(5, 8, 29000), (10, 10, 30000), (15, 12, 31000)],
-    ],
-    dtype=float,
-)
-
 
 def frame_of(spark, points):
     return local_frame(spark, np.asarray(points, dtype=float).tolist(), "x double, y double, z double")
 
 
-def _shapes(size=6000):
-    random = np.random.default_rng(3)
-    cloud = random.normal(size=(size, 3))
-    blobs = cloud + 6 * random.integers(0, 2, (size, 1))
-    return {
-        "ball": cloud,
-        "heavy tails": random.lognormal(0, 1.5, (size, 3)),
-        "one huge outlier": np.vstack([blobs, [(0, 0, 1e13)]]),
-        "a remote third of copies": np.vstack([blobs, np.full((size // 2, 3), 1e9)]),
-        "far from the origin": blobs + 1e9,
-    }
-
-
-SHAPES = _shapes()
-
-
 def test_a_small_input_reaches_the_best_of_all_partitions(spark):
     fits = kmeans.fit_models(frame_of(spark, NINE), AXES, [1, 2, 3, 9, 10])
     for k in (1, 2, 3):

@@ -5,38 +5,12 @@ from decimal import Decimal
 
 import pytest
 
+from tests.samples import EXPECTED, POS, PRODUCT
 from tests.support import assert_same_rows, executed_plan, line, listing, rows_of, table
 from tillwise.operators import rfm, rfm_variants
 from tillwise.queries import inputs
 from tillwise.session import local_frame
 
-PRODUCT = [listing(*entry) for entry in [("A", "10"), ("B", "25.5"), ("C", None), ("D", "1"), ("D", "2"), (None, "9")]]
-POS = [
-    line(1, "A", 2, "2024-12-01 10:00"),
-    line(1, "B", 1, "2024-12-01 10:00"),
-    line(1, "A", 1, "2024-12-31 23:00"),
-    line(2, "B", 2, "2024-01-01"),
-    line(2, "B", 2, "2024-01-01"),
-    line(2, "Z", 1, "2024-12-30"),
-    line(None, "A", 5, "2024-06-01"),
-    line(3, "C", 1, "2024-12-30 00:00:01"),
-    line(4, "A", -1, "2025-01-02 12:00"),
-    line(5, "A", 3, None),
-    line(6, "D", 1, "2025-01-01 12:00"),
-    line(7, None, 1, "2024-06-01"),
-    line(8, "A", None, "2024-12-31"),
-    line(8, "A", 1, "2024-12-01"),
-]
-EXPECTED = [
-    (1, 0, 2, Decimal("55.50")),
-    (2, 366, 1, Decimal(102)),
-    (3, 1, 1, None),
-    (4, -1, 1, Decimal(-10)),
-    (5, None, 0, Decimal(30)),
-    (6, 0, 1, Decimal(3)),
-    (8, 1, 2, Decimal(10)),
-]
-
 
 @pytest.fixture
 def sales(spark):
@@ -55,7 +29,8 @@ def test_summing_listings_first_equals_pairing_every_listing(sales):
 
 def test_repeating_the_price_list_changes_only_spend(sales):
     pos, product = sales
-    assert_same_rows(rfm.rfm_dataset(pos, product.union(product)), [(*row[:3], row[3] and 2 * row[3]) for row in EXPECTED])
+    doubled = [(*others, spend and 2 * spend) for *others, spend in EXPECTED]
+    assert_same_rows(rfm.rfm_dataset(pos, product.union(product)), doubled)
 
 
 def test_recency_ignores_a_clock_change_in_the_session_zone(spark, sales):
@@ -105,7 +80,9 @@ def test_equal_values_get_equal_scores(spark):
 
 
 def test_totals_on_orders_reshaped_as_till_lines(spark, sample_dir):
-    items, orders, parts = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("lineitem", "orders", "part"))
+    items, orders, parts = (
+        spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("lineitem", "orders", "part")
+    )
     pos = items.join(orders, items.l_orderkey == orders.o_orderkey).selectExpr(
         "o_custkey customer_id", "l_partkey product_code", "int(l_quantity) quantity", "o_orderdate purchase_time"
     )

@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.samples import AXES, NINE, SHAPES
 from tests.support import executed_plan, pandas_of, sql
-from tests.test_kmeans import AXES, NINE, SHAPES
 from tillwise.clustering import indices
-from tillwise.clustering.silhouette import cluster_silhouettes, silhouette
+from tillwise.clustering.silhouette import ESTIMATE_CELLS, cluster_silhouettes, silhouette
+from tillwise.clustering.summary import grid_cells
 from tillwise.queries import runs
 from tillwise.session import local_frame
 
@@ -40,14 +41,15 @@ def per_cluster(points, labels):
 )
 def test_scores_worked_out_by_hand(spark, points, labels, expected):
     frame = assigned(spark, points, labels)
-    scores = [score(frame, AXES).first()[-1] for score in (silhouette, indices.calinski_harabasz, indices.davies_bouldin)]
-    assert scores == pytest.approx(expected, abs=1e-6)
+    scores = silhouette, indices.calinski_harabasz, indices.davies_bouldin
+    assert [score(frame, AXES).first()[-1] for score in scores] == pytest.approx(expected, abs=1e-6)
 
 
-def test_tiles_add_up_to_the_exact_silhouette_without_a_row_per_pair(spark):
+def test_tiles_add_up_to_the_exact_silhouette_without_a_row_per_pair(spark, monkeypatch):
+    monkeypatch.setattr("tillwise.clustering.silhouette.MAX_BLOCK_CELLS", 50)
     points = np.vstack([SHAPES["ball"][:300], np.zeros((150, 3))])
     labels = np.array([9, *np.random.default_rng(0).integers(0, 2, 449) + 2 * (points[1:, 0] > 0)])
-    tiled = cluster_silhouettes(assigned(spark, points, labels), AXES, block_cells=50).orderBy("cluster")
+    tiled = cluster_silhouettes(assigned(spark, points, labels), AXES).orderBy("cluster")
     assert "Join" not in executed_plan(tiled)
     assert pandas_of(tiled).silhouette.tolist() == pytest.approx(per_cluster(points, labels), abs=1e-12)
 
@@ -67,6 +69,13 @@ def test_the_estimate_holds_for_clusters_of_any_shape(spark, shape):
     assert pandas_of(estimate).silhouette.tolist() == pytest.approx(per_cluster(points, labels), abs=0.02)
 
 
+def test_a_few_house_cards_do_not_blur_the_rest_of_their_cluster(spark):
+    random = np.random.default_rng(0)
+    points = np.vstack([SHAPES["ball"], np.outer(random.uniform(1e7, 1e8, 60), (0, 0, 1))])
+    cells = grid_cells(assigned(spark, points, np.zeros(len(points))), AXES, ["cluster"], ESTIMATE_CELLS)
+    assert pandas_of(cells).weight.max() <= len(points) / 8
+
+
 def test_every_stored_cluster_gets_an_estimate(spark, data_dir):
     estimates = pandas_of(runs.silhouette_estimate(spark, data_dir)).sort_values("cluster").groupby("run_date")
     for day, run in sql(data_dir, "FROM segment_history").to_pandas().groupby("run_date"):
@@ -74,6 +83,7 @@ def test_every_stored_cluster_gets_an_estimate(spark, data_dir):
         assert own.points.tolist() == run.groupby("cluster").size().tolist()
         if 1 < len(own) < len(run):
             assert own.cluster_silhouette.tolist() == pytest.approx(per_cluster(points, labels), abs=0.005)
-            assert own.run_silhouette.to_numpy() == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=0.005)
+            overall = brute_force.silhouettes(points, labels).mean()
+            assert own.run_silhouette.to_numpy() == pytest.approx(overall, abs=0.005)
         else:
             assert own.cluster_silhouette.isna().all() and own.run_silhouette.isna().all()

@@ -4,5 +4,25 @@ import sys
 
 from pyspark import cloudpickle
 
+from tillwise.clustering.model import FitSettings
+from tillwise.functions.naming import Thresholds
+from tillwise.operators.rfm import rfm_dataset
+from tillwise.plans.segmentation import Segmentation
+from tillwise.session import build_session
+from tillwise.sources.database import Database
+from tillwise.sources.folders import Folder
+from tillwise.sources.warehouse import Warehouse
+
+__all__ = [
+    "Database",
+    "FitSettings",
+    "Folder",
+    "Segmentation",
+    "Thresholds",
+    "Warehouse",
+    "build_session",
+    "rfm_dataset",
+]
+
 # Tasks carry the few array routines they call, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

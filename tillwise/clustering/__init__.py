@@ -1 +1 @@
-"""K-means over any numeric columns, and the measures that judge and explain its clusters."""
+"""K-means over any numeric columns, and the measures that assess and explain its clusters."""

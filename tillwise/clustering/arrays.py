@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,34 +24,45 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         origin = np.median(min(left, right, key=len), axis=0)
         left, right = left - origin, right - origin
         return np.maximum((left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T, 0)
-    total = np.zeros((len(left), len(right)))
-    for axis in range(left.shape[1]):
-        offsets = np.subtract.outer(left[:, axis], np.ascontiguousarray(right[:, axis]))
-        total += np.square(offsets, out=offsets)
-    return total
+    offsets = left.T[:, :, None] - np.ascontiguousarray(right.T)[:, None, :]
+    return np.einsum("alr,alr->lr", offsets, offsets)
 
 
 def best_centres(
     cells: np.ndarray, weights: np.ndarray, k: int, starts: int, max_iterations: int, random: np.random.Generator
 ) -> np.ndarray:
-    """The best of several k-means runs on weighted cells; the cells themselves if there are at most k."""
+    """The best of several k-means runs on weighted cells; the cells themselves if there are at most k.
+
+    All starts can share one fault, such as leaving a few trade buyers without a centre. So the winner then tries
+    giving up each centre for a distant cell (Kanungo et al., 2004), and keeps the swaps that pay.
+    """
     if len(cells) <= k:
         return cells
-    runs = (_settle(cells, weights, _seed(cells, weights, k, random), max_iterations) for _ in range(starts))
-    return min(runs, key=lambda centres: squared_distances(centres, cells).min(axis=0) @ weights)
+
+    def run(centres: np.ndarray) -> tuple[float, np.ndarray]:
+        centres = _settle(cells, weights, centres, max_iterations)
+        return squared_distances(centres, cells).min(axis=0) @ weights, centres
+
+    firsts = random.choice(cells, size=(starts, 1), p=weights / weights.sum())
+    tries = 2 + int(math.log(k))
+    best = min((run(_extend(first, cells, weights, k, tries, random)) for first in firsts), key=itemgetter(0))
+    for swap in range(2 * starts if len(best[1]) == k > 1 else 0):
+        others = np.delete(best[1], swap % k, axis=0)
+        best = min(best, run(_extend(others, cells, weights, k, 1, random)), key=itemgetter(0))
+    return best[1]
 
 
-def _seed(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): draw far cells and keep the most useful each time."""
-    chosen = [random.choice(len(cells), p=weights / weights.sum())]
-    nearest = squared_distances(cells[chosen], cells)[0]
-    while len(chosen) < k and (pull := weights * nearest).any():
-        drawn = random.choice(len(cells), size=2 + int(math.log(k)), p=pull / pull.sum())
-        outcomes = np.minimum(nearest, squared_distances(cells[drawn], cells))
+def _extend(
+    centres: np.ndarray, cells: np.ndarray, weights: np.ndarray, k: int, tries: int, random: np.random.Generator
+) -> np.ndarray:
+    """Add centres up to k as in k-means++ (Arthur and Vassilvitskii, 2007), each the best of a few far cells."""
+    nearest = squared_distances(centres, cells).min(axis=0)
+    while len(centres) < k and (pull := weights * nearest).any():
+        drawn = random.choice(cells, size=tries, p=pull / pull.sum())
+        outcomes = np.minimum(nearest, squared_distances(drawn, cells))
         best = (outcomes @ weights).argmin()
-        chosen.append(drawn[best])
-        nearest = outcomes[best]
-    return cells[chosen]
+        centres, nearest = np.vstack([centres, drawn[best]]), outcomes[best]
+    return centres
 
 
 def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iterations: int) -> np.ndarray:

@@ -6,7 +6,7 @@ Any number of models share one pass over the points, and only their totals leave
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,13 @@ from tillwise.operators.features import assemble_features
 from tillwise.sources.scratch import cached
 
 
-def cached_features(points: DataFrame, features: Sequence[str]) -> AbstractContextManager[DataFrame]:
+@contextmanager
+def cached_features(points: DataFrame, features: Sequence[str]) -> Iterator[DataFrame]:
     """Cache the features alone for repeated passes, spread over all cores even if they came in few files."""
-    bare, cores = points.select(*features), points.sparkSession.sparkContext.defaultParallelism
-    return cached(bare.repartition(cores) if bare.rdd.getNumPartitions() < cores // 2 else bare)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    with cached(points.select(*features)) as bare:
+        with cached(bare.repartition(cores) if bare.rdd.getNumPartitions() < cores // 2 else bare) as spread:
+            yield spread
 
 
 def nearest_centre(points: DataFrame, features: Sequence[str], count: int) -> DataFrame:
@@ -83,13 +86,14 @@ def assign_clusters(points: DataFrame, model: Model, distance: str | None = None
 
 def two_nearest(points: DataFrame, model: Model) -> DataFrame:
     """Add ``cluster`` and ``distance`` of a narrow model's nearest centre, and the same for its ``second_``."""
-    candidates = F.transform(
-        "distances", lambda squared, at: F.struct(F.sqrt(squared).alias("distance"), _cluster_at(model, at).alias("cluster"))
+    candidates = (
+        F.struct(F.sqrt(F.col("distances")[position]).alias("distance"), F.lit(cluster).alias("cluster"))
+        for position, cluster in enumerate(model.clusters)
     )
     first, second = F.get("_ranked", 0), F.get("_ranked", 1)
     return (
         _measured(points, model)
-        .withColumn("_ranked", F.sort_array(candidates))
+        .withColumn("_ranked", F.sort_array(F.array(*candidates)))
         .select(
             *points.columns,
             first["cluster"].alias("cluster"),
@@ -157,8 +161,13 @@ def measure(points: DataFrame, models: Sequence[Model]) -> list[Fit]:
 
 
 def trace(points: DataFrame, models: Sequence[Model], iterations: int) -> list[list[Fit]]:
-    """The fits of all models as given and after each of a fixed number of iterations."""
+    """The fits of all models as given and after each of a fixed number of iterations.
+
+    A model that has stopped moving repeats its last fit without being measured again.
+    """
     steps = [measure(points, models)]
     for _ in range(iterations):
-        steps.append(measure(points, [fit.next_model() for fit in steps[-1]]))
+        moving = [fit for fit in steps[-1] if not np.allclose(fit.means, fit.model.centres, rtol=1e-13, atol=0)]
+        moved = dict(zip(moving, measure(points, [fit.next_model() for fit in moving]), strict=True))
+        steps.append([moved.get(fit, fit) for fit in steps[-1]])
     return steps

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 # Up to this many dimensions, distances are compiled Spark SQL; wider points go through Arrow and NumPy.
 MAX_NARROW_WIDTH = 4
@@ -22,8 +24,9 @@ class Model:
     centres: np.ndarray
 
     @classmethod
-    def numbered(cls, features: tuple[str, ...], centres: np.ndarray) -> Model:
+    def numbered(cls, features: Sequence[str], centres: ArrayLike) -> Model:
         """Number centres from 0 by their last coordinate, then the one before: for RFM, by rising spend."""
+        centres = np.asarray(centres, dtype=float)
         return cls(tuple(features), tuple(range(len(centres))), centres[np.lexsort(centres.T)])
 
     @property

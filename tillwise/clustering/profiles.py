@@ -41,7 +41,9 @@ def cluster_names(assigned: DataFrame, by: Sequence[str] = (), thresholds: Thres
     return Lookup(label_clusters(cluster_means(assigned, FEATURES, by), thresholds).select(*keys, "description"), keys)
 
 
-def attach_descriptions(assigned: DataFrame, by: Sequence[str] = (), thresholds: Thresholds = Thresholds()) -> DataFrame:
+def attach_descriptions(
+    assigned: DataFrame, by: Sequence[str] = (), thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Give every row the name of its cluster, whatever its own figures are."""
     return cluster_names(assigned, by, thresholds).attach(assigned)
 

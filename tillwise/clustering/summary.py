@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +26,8 @@ from tillwise.sources.scratch import materialise
 MAX_GRID_CELLS = 16_384
 MAX_PIVOTS = 2_048
 
-# A first guess takes the points to span this many standard deviations along each axis.
+# An edge is guessed so as to fill this share of the cells, taking each axis to span so many standard deviations.
+_AIM = 0.25
 _SPAN = 5.0
 _MAX_REFINEMENTS = 8
 
@@ -49,13 +49,13 @@ def grid_cells(
     """At most ``max_cells`` cells per group, from a cubic grid whose edge is fitted to the group.
 
     Each attempt is one partially aggregated ``groupBy``, and the first usually stands. A group is tried again
-    with a shorter edge if outliers squeezed it into few cells, or with a longer one if it filled too many.
-    A group of few points gets edge 0, which keeps each distinct point apart.
+    with a shorter edge if outliers squeezed most of it into few cells, or with a longer one if it filled too
+    many. A group of few points gets edge 0, which keeps each distinct point apart.
     """
     axes = [f"_axis{index}" for index in range(len(features))]
     points = points.select(*by, *(F.col(name).cast("double").alias(axis) for name, axis in zip(features, axes)))
     variances = [exact_variance(axis).alias(f"{axis}_variance") for axis in axes]
-    edge, aim = F.col("_edge"), F.lit(max_cells / 4)
+    edge, aim = F.col("_edge"), F.lit(_AIM * max_cells)
     slots = [F.when(edge > 0, F.rint(F.col(axis) / edge)).otherwise(F.col(axis)).alias(f"{axis}_slot") for axis in axes]
 
     whole = points.groupBy(*by).agg(F.count("*").alias("weight"), *variances)
@@ -97,19 +97,21 @@ def _next_edges(
     cells: DataFrame, axes: Sequence[str], by: Sequence[str], max_cells: int, may_refine: bool
 ) -> DataFrame:
     """The groups that need another attempt. One that was coarsened is never refined, so the search ends."""
-    pooled = {
-        name: F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in (f"{axis}_variance" for axis in axes)
-    }
+    weight, variances = F.col("weight"), [f"{axis}_variance" for axis in axes]
+    divisible = add_up(map(F.col, variances)) > 0
     groups = cells.groupBy(*by, "_edge", "_coarsened").agg(
-        F.count("*").alias("_cells"), *(variance.alias(name) for name, variance in pooled.items())
+        (F.count("*") / max_cells).alias("_filled"),
+        (F.max(F.when(divisible, weight)) / F.sum(weight)).alias("_crowding"),
+        *((F.sum(F.col(name) * weight) / F.sum(weight)).alias(name) for name in variances),
     )
-    edge, filled = F.col("_edge"), F.col("_cells") / max_cells
-    too_many = filled > 1
-    too_few = (filled < 1 / 64) & (add_up(map(F.col, pooled)) > 0) & ~F.col("_coarsened") & F.lit(may_refine)
+    edge, filled, crowding = F.col("_edge"), F.col("_filled"), F.col("_crowding")
+    too_fine = filled > 1
+    # Hardly any of the cells are used, or there is room to spare while one divisible cell holds much of the group.
+    too_coarse = ((filled < 1 / 64) & (crowding > 0)) | ((filled < 1 / 8) & (crowding > 1 / 8))
     longer = edge * F.pow(2 * filled, 1 / len(axes))
-    shorter = F.least(edge / 2, _edge_for(axes, 1 / (4 * filled)))
-    return groups.where(too_many | too_few).select(
-        *by, F.when(too_many, longer).otherwise(shorter).alias("_edge"), too_many.alias("_coarsened")
+    shorter = F.least(edge / 2, _edge_for(axes, _AIM / filled))
+    return groups.where(too_fine | (too_coarse & ~F.col("_coarsened") & F.lit(may_refine))).select(
+        *by, F.when(too_fine, longer).otherwise(shorter).alias("_edge"), too_fine.alias("_coarsened")
     )
 
 
@@ -125,14 +127,14 @@ def pivot_cells(points: DataFrame, features: Sequence[str], seed: int, max_cells
 
     draws = 3
     per_draw = (max_cells - 1) // draws
-    fit = measure(vectors, [Model.numbered(("point",), np.array([vectors.first()[0]]))])[0]
+    fit = measure(vectors, [Model.numbered(("point",), [vectors.first()[0]])])[0]
     for draw in range(draws):
         if not fit.inertia:
             break
         chance = F.pow("distance", 2) * (0.9 * per_draw / fit.inertia)
         drawn = assign_clusters(vectors, fit.model, "distance").where(F.rand(seed + draw) < chance)
         pivots = [row[0] for row in drawn.select("point").distinct().limit(per_draw).collect()]
-        fit = measure(vectors, [Model.numbered(("point",), np.array([*fit.model.centres, *pivots]))])[0]
+        fit = measure(vectors, [Model.numbered(("point",), [*fit.model.centres, *pivots])])[0]
 
     cells = (
         ((mean if inertia else pivot).tolist(), int(size), max(inertia / size - shift, 0.0))

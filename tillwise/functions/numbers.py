@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
+from tillwise.functions.identifiers import quoted
+
 # ASCII digits with optional sign, point, exponent and outer spaces. A bare cast would also take '1d'.
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
@@ -18,9 +20,11 @@ def is_finite_number(value: Column, stored_as: DataType) -> Column:
 
 def exact_mean(name: str) -> Column:
     """Aggregate: the mean, kept in decimal for money and free of rounding when all values are equal."""
-    return F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.sum(name) / F.count(name))
+    value = quoted(name)
+    return F.expr(f"if(min({value}) = max({value}), min({value}), sum({value}) / count({value}))")
 
 
 def exact_variance(name: str) -> Column:
     """Aggregate: the population variance, which is exactly 0 when all values are equal."""
-    return F.when(F.min(name) == F.max(name), 0.0).otherwise(F.var_pop(name))
+    value = quoted(name)
+    return F.expr(f"if(min({value}) = max({value}), 0, var_pop({value}))")

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import ANALYSIS_DATE, Moment, moment, month_start
 
-# 2**14 registers: about 8 KB a sketch and a standard error of 0.8%.
+# 2**14 registers: at most 16 KB a sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
 
 LAPSE_DAYS = 90
@@ -25,13 +25,19 @@ def monthly_sketches(pos: DataFrame) -> DataFrame:
 def active_customers(sketches: DataFrame) -> DataFrame:
     """Estimated customers per store in each month with trade, and in the twelve months that end with it."""
     is_own = F.col("months_on") == 0
+
+    def estimate(parts: Column) -> Column:
+        # A sketch that was never merged estimates from the order in which it was filled; a merged one does not.
+        merged = F.hll_union_agg(parts)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
     return (
         sketches.withColumn("months_on", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .groupBy("store_id", F.add_months("sale_month", "months_on").alias("sale_month"))
         .agg(
             F.sum(F.when(is_own, F.col("line_count"))).alias("line_count"),
-            F.hll_sketch_estimate(F.hll_union_agg(F.when(is_own, F.col("customers")))).alias("month_customers"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("year_customers"),
+            estimate(F.when(is_own, F.col("customers"))).alias("month_customers"),
+            estimate(F.col("customers")).alias("year_customers"),
         )
         .where(F.col("line_count").isNotNull())
     )

@@ -25,10 +25,12 @@ def skew_safe_join(
     that partitioning. A side that was just grouped by the key defeats this, and so does grouping by the key
     afterwards. A null-safe comparison hashes differently from a grouping, so it rules both out.
     """
+    if not match_nulls:
+        per_key = per_key.dropna(subset=list(keys))
+        rows = rows.dropna(subset=list(keys)) if how in ("inner", "semi") else rows
     renamed = {name: f"_key_{name}" for name in keys}
-    side = (per_key if match_nulls else per_key.dropna(subset=list(keys))).withColumnsRenamed(renamed)
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(side, same_key, how).drop(*renamed.values())
+    return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 class Lookup:
@@ -66,6 +68,9 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
 
     Spark applies the limit in every task before the shuffle, so only candidates travel.
     """
+    if not by:
+        first = rows.orderBy(*order).limit(count).coalesce(1)
+        return first.withColumn("place", (F.monotonically_increasing_id() + 1).cast("int"))
     limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if count > limit:
         raise ValueError(f"Raise spark.sql.optimizer.windowGroupLimitThreshold to {count} to keep this bounded")
@@ -115,8 +120,11 @@ def values_at(rows: DataFrame, measures: Mapping[str, Column], positions: Sequen
     return {name: found.get(name, [None] * len(positions)) for name in measures}
 
 
-def spread_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Partition for groups that are small but slow to compute, which Spark would otherwise pack into one task."""
+def spread_groups(rows: DataFrame, by: Sequence[str], groups: int | None = None) -> DataFrame:
+    """Partition for groups that are small but slow to compute, which Spark would otherwise pack into one task.
+
+    If the number of ``groups`` is known, no more tasks than that are started.
+    """
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *by)
+    return rows.repartition(min(tasks, groups or tasks), *by)

@@ -65,12 +65,12 @@ def _on_side(value: str, later: bool) -> Column:
 
 def customer_rows(history: DataFrame) -> DataFrame:
     """One row per run and customer, with its ``cluster``, ``recency_days`` and ``monetary_value``."""
-    preferred = F.struct((-F.col("monetary_value")).alias("deficit"), "cluster", "recency_days")
+    preferred = F.struct(-F.col("monetary_value"), "cluster", "recency_days")
     return (
         history.where(F.col("customer_id").isNotNull())
         .groupBy("run_date", "customer_id")
-        .agg(F.min(preferred).alias("row"))
-        .select("run_date", "customer_id", "row.cluster", "row.recency_days", (-F.col("row.deficit")).alias("monetary_value"))
+        .agg(F.min(preferred).alias("row"), F.max("monetary_value").alias("monetary_value"))
+        .select("run_date", "customer_id", "row.cluster", "row.recency_days", "monetary_value")
     )
 
 
@@ -96,8 +96,8 @@ def migration(history: DataFrame, thresholds: Thresholds = Thresholds()) -> Data
     names = _in_comparisons(cluster_names(history, RUN, thresholds).frame, calendar)
     moves = _moves(customer_rows(history), calendar)
     for side, column in (("earlier", "from_description"), ("later", "to_description")):
-        side_names = names.where(F.col("is_later") == (side == "later")).drop("is_later")
-        moves = moves.join(side_names.withColumnsRenamed({"cluster": side, "description": column}), [*RUN, side], "left")
+        own = names.where(F.col("is_later") == (side == "later")).drop("is_later")
+        moves = moves.join(own.withColumnsRenamed({"cluster": side, "description": column}), [*RUN, side], "left")
     pairs = moves.fillna(ABSENT).groupBy("run_date", "from_description", "to_description")
     return pairs.agg(F.sum("customers").alias("customers"))
 

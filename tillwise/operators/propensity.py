@@ -15,7 +15,7 @@ from tillwise.operators import rfm
 from tillwise.sources.scratch import cached, materialise
 
 _RIDGE = 1e-3
-_COEFFICIENT_DIGITS = 6
+_DIGITS = 6
 
 
 def repurchase_probability(pos: DataFrame, product: DataFrame, at: Moment, months: int = 3) -> DataFrame:
@@ -74,5 +74,4 @@ def _learn(examples: DataFrame) -> tuple[float, list[float]]:
             return math.log((returned + 0.5) / (total - returned + 0.5)), []
         model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-4).fit(training)
     # The last digits depend on the order of summation; without them, equal input gives equal output.
-    intercept, *slopes = (round(value, _COEFFICIENT_DIGITS) for value in [model.intercept, *model.coefficients.tolist()])
-    return intercept, slopes
+    return round(model.intercept, _DIGITS), model.coefficients.toArray().round(_DIGITS).tolist()

@@ -17,6 +17,7 @@ from tillwise.functions.dates import ANALYSIS_DATE, Moment, moment, recency_days
 from tillwise.operators.groups import skew_safe_join
 
 FEATURES = ("recency_days", "frequency", "monetary_value")
+FEATURES_SCHEMA = "recency_days bigint, frequency bigint, monetary_value decimal(33,2)"
 
 # The columns that the calculation needs from each source.
 POS_COLUMNS = ("customer_id", "product_code", "quantity", "purchase_time")

@@ -15,15 +15,14 @@ UPLOAD_COLUMNS = {
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """One row per ``upload_id``, however often it was delivered, with ``records`` or a ``reason`` to refuse it.
+    """Add each file's typed ``records``, or the ``reason`` to refuse it.
 
-    A file is judged inside its own row, so taking it whole or not at all needs no shuffle of its records.
+    A file is checked inside its own row, so taking it whole or not at all needs no shuffle of its records.
     Only refused files keep their ``csv_text``.
     """
     text = F.col("csv_text")
     files = (
-        uploads.dropDuplicates(["upload_id"])
-        .withColumn("_lines", csv_text.split_records(text))
+        uploads.withColumn("_lines", csv_text.split_records(text))
         .withColumn("_lines", F.zip_with("_lines", F.transform("_lines", csv_text.split_fields), _unquoted))
         .withColumns({"_header": F.get("_lines", 0), "_lines": F.slice("_lines", 2, F.size("_lines"))})
         .withColumns({f"_at_{name}": F.array_position("_header", name).cast("int") - 1 for name in UPLOAD_COLUMNS})
@@ -38,10 +37,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         .otherwise(F.get(F.array_compact(numbered_faults), 0))
     )
     is_valid = F.col("reason").isNull()
-    return (
-        files.select(*uploads.columns, "records", reason.alias("reason"))
-        .withColumns({"records": F.when(is_valid, F.col("records")), "csv_text": F.when(~is_valid, text)})
-    )
+    checked = files.select(*uploads.columns, "records", reason.alias("reason"))
+    return checked.withColumns({"records": F.when(is_valid, F.col("records")), "csv_text": F.when(~is_valid, text)})
 
 
 def _unquoted(line: Column, fields: Column) -> Column:

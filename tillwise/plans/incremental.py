@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -38,33 +37,28 @@ class IncrementalRfm:
     def merged_batches(self) -> list[str]:
         return self.totals.batches()
 
-    def increments(self, pos: DataFrame, product: DataFrame, batch: str, by: Sequence[str] = ()) -> DataFrame:
-        """What the batch adds to each customer's totals; per day of arrival if ``by`` names ``load_date``.
+    def increments(self, pos: DataFrame, product: DataFrame, batch: str, daily: bool = False) -> DataFrame:
+        """What the batch adds to each customer's totals; with ``daily``, what each ``load_date`` in it adds.
 
         The batch is journalled once, so asking again, also after a stop, gives the same answer.
         """
+        grain = ["customer_id", "load_date"] if daily else ["customer_id"]
         if not self._journal.holds(batch):
-            self._record(rfm.valued_lines(pos, product), batch)
+            lines = rfm.valued_lines(pos, product).withColumn("load_date", F.col("loaded_at").cast("date"))
+            with cached(lines.groupBy(*grain, "purchase_time").agg(rfm.monetary_value(lines))) as arrivals:
+                self._journal.append(self._mark_new_visits(arrivals), batch)
         entries = self._journal.read(batch).withColumnRenamed("purchase_time", "last_purchase_date")
-        return rfm.combine_totals(entries.withColumn("frequency", F.col("is_new").cast("int")), ["customer_id", *by])
+        return rfm.combine_totals(entries.withColumn("frequency", F.col("is_new").cast("int")), grain)
 
-    def _record(self, lines: DataFrame, batch: str) -> None:
+    def _mark_new_visits(self, arrivals: DataFrame) -> DataFrame:
         visit = ["customer_id", "purchase_time"]
-        arrivals = (
-            lines.groupBy(*visit, F.col("loaded_at").cast("date").alias("load_date"))
-            .agg(rfm.monetary_value(lines))
-            .withColumn("sale_month", month_start(F.col("purchase_time")))
-        )
-        with cached(arrivals):
-            months = [row[0] for row in arrivals.select("sale_month").dropna().distinct().collect()]
-            known = self._journal.read().where(F.col("sale_month").isin(months) & F.col("is_new"))
-            came_first = F.row_number().over(Window.partitionBy(*visit).orderBy("load_date")) == 1
-            entries = (
-                arrivals.join(known.select(*visit, F.col("is_new").alias("known")), visit, "left")
-                .withColumn("is_new", came_first & F.col("known").isNull() & F.col("purchase_time").isNotNull())
-                .drop("known")
-            )
-            self._journal.append(entries.hint("rebalance", "sale_month"), batch)
+        arrivals = arrivals.withColumn("sale_month", month_start(F.col("purchase_time")))
+        months = [row[0] for row in arrivals.select("sale_month").dropna().distinct().collect()]
+        known = self._journal.read().where(F.col("sale_month").isin(months) & F.col("is_new"))
+        is_new = F.col("is_new").isNull() & F.col("purchase_time").isNotNull()
+        if "load_date" in arrivals.columns:
+            is_new &= F.row_number().over(Window.partitionBy(*visit).orderBy("load_date")) == 1
+        return arrivals.join(known.select(*visit, "is_new"), visit, "left").withColumn("is_new", is_new)
 
     def merge(self, pos: DataFrame, product: DataFrame, batch: str) -> None:
         """Update known customers and insert new ones. A batch that is already merged changes nothing."""

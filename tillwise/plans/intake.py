@@ -13,7 +13,8 @@ from tillwise.sources.warehouse import Target, Warehouse
 
 log = logging.getLogger(__name__)
 
-_RECORD = "upload_id bigint, record_no int, store_id bigint, " + ", ".join(map(" ".join, uploads.UPLOAD_COLUMNS.items()))
+_FIELDS = ", ".join(f"{name} {kind}" for name, kind in uploads.UPLOAD_COLUMNS.items())
+_RECORD = f"upload_id bigint, record_no int, store_id bigint, {_FIELDS}"
 _REJECT = "upload_id bigint, store_id bigint, received_at timestamp_ntz, csv_text string, reason string"
 _OUTCOME = "upload_id bigint, status string, rows_loaded bigint"
 
@@ -45,7 +46,8 @@ class UploadLoader:
         """Load the files that the ledger does not know, and return the number of records written."""
         if self._warehouse.holds(self._ledger, batch):
             return 0
-        with cached(uploads.parse_uploads(files.join(self.ledger(), "upload_id", "anti"))) as parsed:
+        unseen = files.dropDuplicates(["upload_id"]).join(self.ledger(), "upload_id", "anti")
+        with cached(uploads.parse_uploads(unseen)) as parsed:
             written = self._warehouse.append_table(uploads.accepted_records(parsed), self._records, batch)
             refused = self._warehouse.append_table(uploads.rejected_files(parsed), self._rejects, batch)
             seen = self._warehouse.append_table(uploads.upload_outcomes(parsed), self._ledger, batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 from tillwise.functions.naming import Thresholds
 from tillwise.operators import history, prices
 from tillwise.operators.features import latest_rows, usable_points
+from tillwise.operators.rfm import FEATURES_SCHEMA
 from tillwise.operators.rfm_variants import rfm_snapshots
 from tillwise.sources.csv_files import export_csv, read_csv
 from tillwise.sources.folders import Folder, Versions
 from tillwise.sources.scratch import materialise
 from tillwise.sources.stored import DatedTable, KeyedTable, ReplacedTable
 
-_SNAPSHOT = "analysis_date date, customer_id bigint, recency_days bigint, frequency bigint, monetary_value decimal(33,2)"
+log = logging.getLogger(__name__)
+
+_SNAPSHOT = f"analysis_date date, customer_id bigint, {FEATURES_SCHEMA}"
 _PRICE = "product_code string, price decimal(12,2), change_id bigint, changed_at timestamp_ntz, delisted boolean"
 _SEGMENT = "customer_id bigint, run_date date, cluster int, description string, first_run_date date"
 
@@ -104,4 +108,6 @@ def export_winback_lists(runs: DataFrame, folder: Folder, quiet_days: int = 90)
     editions = Versions(folder)
     with editions.publish() as edition:
         export_csv(quiet, edition.folder, partition_by=["description"])
-    return read_csv(editions.newest().folder, quiet.schema)
+    current = editions.newest().folder
+    log.info("The current lists are in %s", current)
+    return read_csv(current, quiet.schema)

@@ -1,8 +1,10 @@
 """Ready-made queries over a folder of Parquet tables.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. One that stores something does so in a fresh place
-inside the cluster's shared folder, so it can be run any number of times. Where plain SQL can state a query's
-result, that statement stands beside it in DuckDB's dialect, and the tests hold the two against each other.
+Each takes ``(spark, data_dir)`` and returns a DataFrame. One that stores something starts from nothing, in a fresh
+place inside the cluster's shared folder; given a ``target`` folder, it goes on from what earlier runs left there.
+
+Where plain SQL can state a query's result, that statement stands beside it in DuckDB's dialect, and the tests hold
+the two against each other.
 """
 
 TOPICS = (

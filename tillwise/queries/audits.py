@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import activity, audits
 from tillwise.plans.intake import audit_lines
-from tillwise.queries import inputs
-from tillwise.sources.scratch import scratch_folder
+from tillwise.queries import inputs, outputs
 from tillwise.sources.stored import ReplacedTable
 from tillwise.sources.tables import load
-from tillwise.sources.warehouse import Warehouse
 
 
-def pos_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_line_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every till line counted by store and by what is wrong with it; dropped lines go to a quarantine."""
-    return audit_lines(*inputs.sales(spark, data_dir), Warehouse.fresh(spark))
+    return audit_lines(*inputs.sales(spark, data_dir), outputs.warehouse(spark, target))
 
 
 POS_LINE_AUDIT_SQL = """
@@ -65,9 +63,9 @@ QUALIFY 50 * estimated_lines >= store_lines
 """
 
 
-def active_customers_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_customers_estimate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each store's active customers per month and trailing year, estimated from stored monthly sketches."""
     sketches = activity.monthly_sketches(load(spark, data_dir, "pos"))
-    table = ReplacedTable(scratch_folder(spark, "monthly-sketches"), sketches.schema)
+    table = ReplacedTable(outputs.folder(spark, target, "monthly-sketches"), sketches.schema)
     table.replace(sketches)
     return activity.active_customers(table.read())

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from tillwise.operators import features
 from tillwise.operators.rfm import FEATURES
 from tillwise.plans.intake import clean_extract
-from tillwise.queries import inputs
+from tillwise.queries import inputs, outputs
 from tillwise.queries.sql_parts import IS_POINT, NUMBERS, POINTS
 from tillwise.sources.tables import load
-from tillwise.sources.warehouse import Warehouse
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +43,9 @@ FROM points
 """
 
 
-def clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The usable rows with numeric features; the others are stored unchanged for inspection."""
-    cleaned = clean_extract(load(spark, data_dir, "rfm_extract"), Warehouse.fresh(spark))
+    cleaned = clean_extract(load(spark, data_dir, "rfm_extract"), outputs.warehouse(spark, target))
     return cleaned.select("customer_id", "analysis_date", *FEATURES)
 
 

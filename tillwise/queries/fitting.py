@@ -8,17 +8,16 @@ from tillwise.clustering.stability import membership_stability
 from tillwise.operators.features import usable_vectors
 from tillwise.operators.rfm import FEATURES, complete_customers, rfm_dataset
 from tillwise.plans import segmentation
-from tillwise.queries import inputs
+from tillwise.queries import inputs, outputs
 from tillwise.sources.models import ModelTable
-from tillwise.sources.scratch import scratch_folder
 from tillwise.sources.tables import load
 
 
-def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_fit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The centres of the three-cluster model, which is also saved for later scoring."""
     fit = kmeans.fit_model(inputs.points(spark, data_dir), FEATURES, k=3)
     if fit:
-        ModelTable(scratch_folder(spark, "models")).save(fit.model)
+        ModelTable(outputs.folder(spark, target, "models")).save(fit.model)
     return segmentation.fit_frame(spark, fit)
 
 

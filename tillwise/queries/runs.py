@@ -1,7 +1,6 @@
 """Describing and scoring each stored segmentation run on its own."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.clustering import indices, plots, profiles
 from tillwise.clustering import silhouette as silhouettes
@@ -10,7 +9,6 @@ from tillwise.operators.history import RUN, latest_run
 from tillwise.operators.rfm import FEATURES
 from tillwise.queries import inputs
 from tillwise.queries.sql_parts import CLUSTERS, DISTANCES, earned_name, squared_gap
-from tillwise.sources.scratch import materialise
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,10 +162,8 @@ FROM sides GROUP BY run_date
 
 def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silhouette of every cluster and run, estimated in time linear in the number of customers."""
-    clusters = materialise(silhouettes.cluster_silhouettes(inputs.runs(spark, data_dir), FEATURES, RUN, exact=False))
-    runs = silhouettes.mean_silhouette(clusters, RUN).select(*RUN, F.col("silhouette").alias("run_silhouette"))
-    own = F.when(F.col("run_silhouette").isNotNull(), F.col("silhouette")).alias("cluster_silhouette")
-    return clusters.join(runs, "run_date").select(*RUN, "cluster", "points", own, "run_silhouette")
+    estimates = silhouettes.silhouette_breakdown(inputs.runs(spark, data_dir), FEATURES, RUN, exact=False)
+    return estimates.withColumnRenamed("silhouette", "run_silhouette")
 
 
 def calinski_harabasz(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,9 @@ from tillwise.clustering import lloyd
 from tillwise.operators import rfm, segment_sales
 from tillwise.plans import saved_models
 from tillwise.plans.segmentation import fit_frame
-from tillwise.queries import inputs
+from tillwise.queries import inputs, outputs
 from tillwise.queries.sql_parts import COMPLETE, MODEL, POINTS, nearest, squared_gap
 from tillwise.sources.models import ModelTable, Progress
-from tillwise.sources.scratch import scratch_folder
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +68,14 @@ def kmeans_round_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_models.trace_models(inputs.points(spark, data_dir), inputs.saved_models(spark, data_dir))
 
 
-def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_warm_start(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The model in use refitted from its own centres, so that its cluster numbers keep their meaning."""
-    folder = scratch_folder(spark, "refit")
+    folder = outputs.folder(spark, target, "refit")
     table = ModelTable(folder / "models")
     model_id, model = max(inputs.saved_models(spark, data_dir).items())
     table.save(model, model_id)
     points = inputs.points(spark, data_dir)
-    fit, iterations = saved_models.refit_model_in_use(points, table, Progress(folder / "progress"))
+    fit, iterations = saved_models.refit_model_in_use(points, table, Progress(folder / f"from-{model_id}"))
     return fit_frame(spark, fit, rounds=("int", iterations))
 
 

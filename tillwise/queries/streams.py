@@ -1,29 +1,27 @@
-"""The streaming jobs, each started from nothing and stopped once it has caught up with its table."""
+"""The streaming jobs, each stopped once it has caught up with its table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans.intake import UploadLoader
-from tillwise.queries import inputs
+from tillwise.queries import inputs, outputs
 from tillwise.queries.sql_parts import COMPLETE, IS_POINT, MODEL, NUMBERS, PAIRS, earned_name, nearest
-from tillwise.sources.scratch import scratch_folder
 from tillwise.sources.tables import load, load_stream
-from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.customers import LapseStream, LiveSegments, RfmStream, SegmentAlerts
 from tillwise.streaming.models import OnlineKMeans, ScoringStream
 from tillwise.streaming.prices import StreamPrices
 from tillwise.streaming.sales import DailyActivityStream, TransactionStream, UploadStream
 
 
-def stream_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rfm(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The RFM table, kept up to date as till lines stream in."""
-    job = RfmStream(scratch_folder(spark, "stream-rfm"), StreamPrices(*inputs.sales(spark, data_dir)))
+    job = RfmStream(outputs.folder(spark, target, "stream-rfm"), StreamPrices(*inputs.sales(spark, data_dir)))
     return job.catch_up(load_stream(spark, data_dir, "pos"))
 
 
-def stream_live_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_segments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every customer's RFM row and named segment under the model in use, kept current from the stream."""
     prices, model = StreamPrices(*inputs.sales(spark, data_dir)), inputs.model_in_use(spark, data_dir)
-    job = LiveSegments(scratch_folder(spark, "live-segments"), prices, model)
+    job = LiveSegments(outputs.folder(spark, target, "live-segments"), prices, model)
     return job.catch_up(load_stream(spark, data_dir, "pos"))
 
 
@@ -33,10 +31,10 @@ SELECT placed.*, {earned_name("model")} AS description FROM placed JOIN model US
 """
 
 
-def stream_segment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_segment_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """An alert for each day on which newly loaded till lines moved a customer into another segment."""
     product, model = load(spark, data_dir, "product"), inputs.model_in_use(spark, data_dir)
-    job = SegmentAlerts(scratch_folder(spark, "segment-alerts"), product, model)
+    job = SegmentAlerts(outputs.folder(spark, target, "segment-alerts"), product, model)
     return job.catch_up(load_stream(spark, data_dir, "pos"))
 
 
@@ -62,9 +60,9 @@ FROM placed WINDOW so_far AS (PARTITION BY customer_id ORDER BY load_date) QUALI
 """
 
 
-def stream_lapses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lapses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each customer's spells of activity, showing who lapsed for over 90 days and who came back."""
-    return LapseStream(scratch_folder(spark, "lapses")).catch_up(load_stream(spark, data_dir, "pos"))
+    return LapseStream(outputs.folder(spark, target, "lapses")).catch_up(load_stream(spark, data_dir, "pos"))
 
 
 LAPSES_SQL = """
@@ -83,9 +81,9 @@ FROM numbered GROUP BY customer_id, spell
 """
 
 
-def stream_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_transactions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The till lines priced as they arrive, together with the quarantined ones that could not be."""
-    job = TransactionStream(scratch_folder(spark, "transactions"), load(spark, data_dir, "product"))
+    job = TransactionStream(outputs.folder(spark, target, "transactions"), load(spark, data_dir, "product"))
     return job.catch_up(load_stream(spark, data_dir, "pos"))
 
 
@@ -102,9 +100,10 @@ FROM pos ANTI JOIN product USING (product_code) WHERE customer_id IS NOT NULL
 """
 
 
-def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_activity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each store's daily customers, visits and identified spend, with lines over a week late kept apart."""
-    job = DailyActivityStream(scratch_folder(spark, "daily-activity"), StreamPrices(*inputs.sales(spark, data_dir)))
+    prices = StreamPrices(*inputs.sales(spark, data_dir))
+    job = DailyActivityStream(outputs.folder(spark, target, "daily-activity"), prices)
     return job.catch_up(load_stream(spark, data_dir, "pos"))
 
 
@@ -119,15 +118,16 @@ FROM timed GROUP BY ALL
 """
 
 
-def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The ledger of uploaded CSV files, each loaded once and whole, or rejected."""
-    job = UploadStream(scratch_folder(spark, "upload-ingest"), UploadLoader(Warehouse.fresh(spark)))
+    loader = UploadLoader(outputs.warehouse(spark, target))
+    job = UploadStream(outputs.folder(spark, target, "upload-ingest"), loader)
     return job.catch_up(load_stream(spark, data_dir, "pos_uploads"))
 
 
-def stream_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_segment_scoring(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Running sizes and means per load and cluster, as RFM rows are scored with the model in use."""
-    job = ScoringStream(scratch_folder(spark, "segment-scoring"), inputs.model_in_use(spark, data_dir))
+    job = ScoringStream(outputs.folder(spark, target, "segment-scoring"), inputs.model_in_use(spark, data_dir))
     return job.catch_up(load_stream(spark, data_dir, "rfm_extract"))
 
 
@@ -141,7 +141,7 @@ SELECT analysis_date, NULL, count(*), NULL, NULL, NULL FROM numbers WHERE NOT ({
 """
 
 
-def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kmeans(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The centres of the model in use after adapting to each batch of RFM rows, without revisiting old rows."""
-    job = OnlineKMeans(scratch_folder(spark, "online-kmeans"), inputs.model_in_use(spark, data_dir))
+    job = OnlineKMeans(outputs.folder(spark, target, "online-kmeans"), inputs.model_in_use(spark, data_dir))
     return job.catch_up(load_stream(spark, data_dir, "rfm_extract"))

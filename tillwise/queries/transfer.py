@@ -1,17 +1,13 @@
-"""Moving tables in and out: scans, SQL, warehouse appends and CSV files."""
+"""Moving tables in and out: scans, SQL and CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwise.functions.dates import ANALYSIS_DATE, moment
 from tillwise.operators.rfm import POS_COLUMNS
 from tillwise.plans.intake import UploadLoader
-from tillwise.queries import inputs
+from tillwise.queries import inputs, outputs
 from tillwise.sources import tables
 from tillwise.sources.csv_files import export_csv, read_csv
 from tillwise.sources.folders import new_batch_name
-from tillwise.sources.scratch import scratch_folder
-from tillwise.sources.warehouse import Warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,21 +44,9 @@ FROM pos JOIN product USING (product_code) GROUP BY ALL
 """
 
 
-def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new table after three appends: no lines, all lines, and the lines loaded in 2025 with reversed columns."""
-    pos, warehouse = tables.load(spark, data_dir, "pos"), Warehouse.fresh(spark)
-    recent = pos.where(F.col("loaded_at") >= moment(ANALYSIS_DATE)).select(*reversed(pos.columns))
-    for batch in (pos.limit(0), pos, recent):
-        warehouse.append_table(batch, "pos")
-    return warehouse.read_table("pos", if_absent=pos.schema)
-
-
-WAREHOUSE_APPEND_SQL = "FROM pos UNION ALL FROM pos WHERE loaded_at >= TIMESTAMP '2025-01-01'"
-
-
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The price list after a trip through CSV files that a database bulk loader can read."""
-    product, folder = tables.load(spark, data_dir, "product"), scratch_folder(spark, "product-csv")
+    product, folder = tables.load(spark, data_dir, "product"), outputs.folder(spark, target, "product-csv")
     export_csv(product, folder)
     return read_csv(folder, product.schema)
 
@@ -74,8 +58,8 @@ FROM product
 """
 
 
-def csv_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_bulk_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The typed till lines of all valid uploaded CSV files; any other file is set aside whole, with a reason."""
-    loader = UploadLoader(Warehouse.fresh(spark))
+    loader = UploadLoader(outputs.warehouse(spark, target))
     loader.load(tables.load(spark, data_dir, "pos_uploads"), new_batch_name())
     return loader.records()

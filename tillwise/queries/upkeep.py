@@ -1,4 +1,4 @@
-"""Tables that are kept current by merging, backfilling or compacting, each built up from nothing."""
+"""Tables that are kept current by merging, backfilling or compacting."""
 
 from datetime import date
 
@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans import upkeep
 from tillwise.plans.incremental import IncrementalRfm
-from tillwise.queries import inputs
+from tillwise.queries import inputs, outputs
 from tillwise.queries.sql_parts import LATEST_RUN, MEASURES, MEMBERS, PAIRS, POINTS
-from tillwise.sources.scratch import scratch_folder
 from tillwise.sources.tables import load
 
 
-def rfm_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_incremental_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One current RFM row per customer, reached by merging the till lines one load year at a time."""
-    table = IncrementalRfm(scratch_folder(spark, "incremental-rfm"))
+    table = IncrementalRfm(outputs.folder(spark, target, "incremental-rfm"))
     table.merge_load_years(*inputs.sales(spark, data_dir))
     return table.read()
 
@@ -25,10 +24,10 @@ SELECT customer_id, max(purchase_time) AS last_purchase_date, {MEASURES} FROM pa
 """
 
 
-def rfm_snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_snapshot_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Twelve stored RFM snapshots, one from the purchases up to the end of each month of 2024."""
     dates = [date(2024 + month // 12, month % 12 + 1, 1) for month in range(1, 13)]
-    return upkeep.backfill_snapshots(*inputs.sales(spark, data_dir), scratch_folder(spark, "snapshots"), dates)
+    return upkeep.backfill_snapshots(*inputs.sales(spark, data_dir), outputs.folder(spark, target, "snapshots"), dates)
 
 
 RFM_SNAPSHOT_BACKFILL_SQL = f"""
@@ -41,9 +40,9 @@ FROM pairs JOIN dates ON purchase_time < midnight GROUP BY midnight, customer_id
 """
 
 
-def rfm_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_latest_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The append-only RFM extract compacted to each customer's newest usable row."""
-    return upkeep.compact_loads(load(spark, data_dir, "rfm_extract"), scratch_folder(spark, "latest-load"))
+    return upkeep.compact_loads(load(spark, data_dir, "rfm_extract"), outputs.folder(spark, target, "latest-load"))
 
 
 RFM_LATEST_LOAD_SQL = f"""
@@ -55,9 +54,9 @@ QUALIFY row_number() OVER (
 """
 
 
-def current_segments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_segments_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every customer's current segment, reached by upserting the stored runs one by one."""
-    table = upkeep.CurrentSegments(scratch_folder(spark, "current-segments"))
+    table = upkeep.CurrentSegments(outputs.folder(spark, target, "current-segments"))
     table.merge_runs(inputs.runs(spark, data_dir))
     return table.read()
 
@@ -69,9 +68,9 @@ WINDOW customer AS (PARTITION BY customer_id) QUALIFY run_date = max(run_date) O
 """
 
 
-def price_list_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_list_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One price per code after all late, repeated and corrected changes are applied to the price list."""
-    prices = upkeep.PriceList(scratch_folder(spark, "price-list"))
+    prices = upkeep.PriceList(outputs.folder(spark, target, "price-list"))
     prices.start_from(load(spark, data_dir, "product"))
     prices.apply(load(spark, data_dir, "price_changes"))
     return prices.read()
@@ -89,9 +88,9 @@ WHERE product_code IS NOT NULL GROUP BY product_code
 """
 
 
-def winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def winback_list(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Exported campaign lists of the customers in valuable segments who have not bought for 90 days."""
-    return upkeep.export_winback_lists(inputs.runs(spark, data_dir), scratch_folder(spark, "winback"))
+    return upkeep.export_winback_lists(inputs.runs(spark, data_dir), outputs.folder(spark, target, "winback"))
 
 
 WINBACK_LIST_SQL = f"""

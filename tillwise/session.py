@@ -32,7 +32,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """Start a session on the master given to ``spark-submit``, or on ``local_cores`` of this machine."""
     builder = SparkSession.builder.appName("tillwise").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        small_data = {"spark.sql.shuffle.partitions": local_cores, "spark.sql.files.openCostInBytes": "512k"}
+        builder = builder.master(f"local[{local_cores}]").config(map=small_data)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

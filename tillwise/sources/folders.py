@@ -34,8 +34,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
         self.path = str(path)
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(self.path)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -59,11 +59,14 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries, without hidden ones."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self, pattern: str = "[^_.]*") -> Iterator[str]:
+        """The entries that match a glob, by default all but hidden ones, from the last name to the first.
+
+        Names are fetched as they are asked for, so finding the newest of many batches stays cheap.
+        """
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path.rstrip("/"))
+        entries = self._fs.globStatus(self._new_path(f"{literal}/{pattern}")) or []
+        return (entry.getPath().getName() for entry in reversed(entries))
 
     def write_text(self, text: str) -> None:
         stream = self._fs.create(self._path, False)
@@ -116,20 +119,18 @@ class Versions:
     clearing them out is left to the owner's retention policy. There is one writer at a time.
     """
 
+    _NUMBER = "v" + "[0-9]" * 10
+
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def _listing(self) -> list[re.Match]:
-        matches = (re.fullmatch(r"v([0-9]{10})-?(.*)", name) for name in self.folder.names())
-        return [match for match in matches if match]
-
-    def labels(self) -> list[str]:
-        """The labels of all versions, oldest first."""
-        return [match[2] for match in self._listing()]
-
     def newest_first(self) -> Iterator[Version]:
-        for match in reversed(self._listing()):
-            yield Version(int(match[1]), match[2], self.folder / match[0])
+        for name in self.folder.names(f"{self._NUMBER}*"):
+            number, _, label = name.partition("-")
+            yield Version(int(number[1:]), label, self.folder / name)
+
+    def has_label(self, label: str) -> bool:
+        return any(self.folder.names(f"{self._NUMBER}-{checked_name(label)}"))
 
     def newest(self) -> Version | None:
         return next(self.newest_first(), None)

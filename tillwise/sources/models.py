@@ -60,7 +60,7 @@ class ModelTable:
         self._table = AppendTable(folder)
 
     def models(self) -> dict[int, Model]:
-        return read_models(self._table.read()) if self._table.folder.names() else {}
+        return read_models(self._table.read()) if any(self._table.folder.names()) else {}
 
     def save(self, model: Model, model_id: int | None = None) -> int:
         """Add the model under the given or the next id, and return that id. An id is only ever saved once."""

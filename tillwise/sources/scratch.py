@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,9 @@ def materialise_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep the frame on the executors for the length of a block. Lost parts are recomputed from lineage."""
+    if frame.storageLevel != StorageLevel.NONE:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame

@@ -77,7 +77,7 @@ class AppendTable(_StoredTable):
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or those of one batch."""
         folder = self._batch_folder(batch) if batch else self.folder
-        if not folder.names():
+        if not any(folder.names()):
             return self._empty()
         if self.partition_by:
             return self._reader().parquet(folder.path).drop("load_batch")
@@ -152,10 +152,11 @@ class KeyedTable(_StoredTable):
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, oldest first."""
-        return [label for label in self._versions.labels() if label and label != self._FULL]
+        labels = [version.label for version in self._versions.newest_first()]
+        return [label for label in reversed(labels) if label and label != self._FULL]
 
     def holds(self, batch: str | None) -> bool:
-        return batch is not None and batch in self.batches()
+        return batch is not None and self._versions.has_label(batch)
 
     def _live_versions(self) -> list[Version]:
         live = []
@@ -190,7 +191,7 @@ class KeyedTable(_StoredTable):
         """Let ``rows``, one per key, replace or join the stored ones. A known batch is skipped."""
         if self.holds(batch):
             return
-        self._write(rows, checked_name(batch) if batch else "")
+        self._write(rows, batch or "")
         if len(self._live_versions()) > self.max_deltas:
             self._write(self.read(), self._FULL)
 

@@ -6,7 +6,6 @@ import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions.identifiers import quoted
@@ -44,7 +43,7 @@ def select_columns(frame: DataFrame, columns: Sequence[str], source: str) -> Dat
     missing = [name for name in columns if name.lower() not in present]
     if missing:
         raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
-    return frame.select(*(F.col(quoted(name)).alias(name) for name in columns))
+    return frame.selectExpr(*map(quoted, columns)).toDF(*columns)
 
 
 def read_table(spark: SparkSession, source: str, columns: Sequence[str] | None = None) -> DataFrame:

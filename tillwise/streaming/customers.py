@@ -19,7 +19,6 @@ from tillwise.sources.stored import AppendTable
 from tillwise.streaming.job import StreamJob, UpsertJob, thin_out
 from tillwise.streaming.prices import StreamPrices
 
-_FEATURES = "recency_days bigint, frequency bigint, monetary_value decimal(33,2)"
 _SPELLS = "spells array<struct<first_purchase: timestamp_ntz, last_purchase: timestamp_ntz, visits: bigint>>"
 _MOVE = "load_date date, from_cluster int, to_cluster int, from_description string, to_description string"
 
@@ -41,7 +40,7 @@ class RfmStream(UpsertJob):
     size, and only the customers that it changes are written.
     """
 
-    columns = f"customer_id bigint, {_FEATURES}"
+    columns = f"customer_id bigint, {rfm.FEATURES_SCHEMA}"
 
     def __init__(self, folder: Folder, prices: StreamPrices, at: Moment = ANALYSIS_DATE):
         super().__init__(folder, ["customer_id"], self.columns)
@@ -95,12 +94,12 @@ class SegmentAlerts(StreamJob):
         self._product, self._model, self._at = product, model, at
         self._names = _names_by_cluster(folder, model, thresholds)
         self._customers = IncrementalRfm(folder / "customers")
-        self._alerts = AppendTable(folder / "alerts", f"customer_id bigint, {_MOVE}, {_FEATURES}")
+        self._alerts = AppendTable(folder / "alerts", f"customer_id bigint, {_MOVE}, {rfm.FEATURES_SCHEMA}")
 
     def store(self, rows: DataFrame, batch: str) -> None:
         if self._customers.totals.holds(batch):
             return
-        daily = self._customers.increments(rows, self._product, batch, by=["load_date"])
+        daily = self._customers.increments(rows, self._product, batch, daily=True)
         # The stored totals have no load date, so they sort before the batch's days.
         self._alerts.append(self._moves(self._customers.totals.read(daily).unionByName(daily, True)), batch)
         self._customers.merge(rows, self._product, batch)

@@ -71,7 +71,9 @@ class DailyActivityStream(UpsertJob):
         visits = thin_out(lines.where(~late).select(*day, "customer_id", time))
         sightings = visits.select(*day, "customer_id", sighting).dropDuplicates()
         amounts = lines.select(
-            *day, F.when(~late, F.col("transaction_value")).alias("value"), F.when(late, F.col("listings")).alias("late")
+            *day,
+            F.when(~late, F.col("transaction_value")).alias("value"),
+            F.when(late, F.col("listings")).alias("late"),
         )
         facts = sightings.unionByName(amounts, allowMissingColumns=True)
         return facts.groupBy(*day).agg(
@@ -90,7 +92,9 @@ class UploadStream(StreamJob):
         self._loader = loader
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self._loader.load(rows, batch)
+        # The loader's tables may outlive this stream or serve others too, and every stream counts from 0.
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self._loader.load(rows, f"{stream_id}-{batch}")
 
     def read(self) -> DataFrame:
         return self._loader.ledger()
