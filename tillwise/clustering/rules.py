@@ -60,7 +60,7 @@ def learn_rules(
         while True:
             counts = _count_rows(binned, rules, features)
             price = min_gain * counts["count"].sum() / len(features)
-            grown = _apply_splits(rules, _best_splits(counts, borders, price), max_rules)
+            grown = _apply_splits(rules, _best_splits(counts, price), max_rules)
             if len(grown) == len(rules):
                 break
             rules = grown
@@ -80,19 +80,29 @@ def _covers(rule: Rule) -> Column:
 
 
 def _count_rows(binned: DataFrame, rules: Sequence[Rule], features: Sequence[str]) -> pd.DataFrame:
+    """Rows per rule, feature, bin and cluster, with the ``low`` and ``high`` ends of their values."""
     covering = F.coalesce(*(F.when(_covers(rule), index) for index, rule in enumerate(rules)))
-    rows = binned.select(
-        covering.alias("rule"), "cluster", *(F.col(f"{name}_bin").cast("int").alias(name) for name in features)
+    entries = (
+        F.struct(F.lit(name).alias("feature"), F.col(f"{name}_bin").alias("bin"), F.col(name).alias("value"))
+        for name in features
     )
-    counts = rows.unpivot(["rule", "cluster"], features, "feature", "bin").groupBy("rule", "feature", "bin", "cluster")
-    return counts.count().toArrow().to_pandas()
+    counts = (
+        binned.select(covering.alias("rule"), "cluster", F.inline(F.array(*entries)))
+        .groupBy("rule", "feature", "bin", "cluster")
+        .agg(F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high"))
+    )
+    return counts.toArrow().to_pandas()
+
 
+def _best_splits(counts: pd.DataFrame, price: float) -> list[_Split]:
+    """The splits that put right more rows than their new rules cost, best first.
 
-def _best_splits(counts: pd.DataFrame, borders: Mapping[str, np.ndarray], price: float) -> list[_Split]:
-    """The splits that put right more rows than their new rules cost, best first."""
+    A threshold lies midway between two values, so it divides the rows alike whether they are decimals or doubles.
+    """
     splits = []
     for (rule, feature), group in counts.groupby(["rule", "feature"]):
         table = group.pivot_table("count", "bin", "cluster", "sum", fill_value=0)
+        lows, highs = group.groupby("bin").agg({"low": "min", "high": "max"}).to_numpy().T
         totals = np.vstack([np.zeros(table.shape[1]), table.to_numpy().cumsum(axis=0)])
         hits = reduce(np.maximum, (total[None, :] - total[:, None] for total in totals.T))
         cost = np.where(np.triu(np.ones(hits.shape, dtype=bool), 1), -hits, np.inf)
@@ -100,7 +110,7 @@ def _best_splits(counts: pd.DataFrame, borders: Mapping[str, np.ndarray], price:
             cuts = cheapest_cuts(cost, parts)
             gain = sum(hits[start, end] for start, end in pairwise(cuts)) - hits[0, -1] - price * (parts - 1)
             if gain > 0:
-                thresholds = [float(borders[feature][table.index[cut - 1]]) for cut in cuts[1:-1]]
+                thresholds = [float(highs[cut - 1] + lows[cut]) / 2 for cut in cuts[1:-1]]
                 splits.append(_Split(gain, rule, feature, thresholds))
     return sorted(splits, reverse=True)
 

@@ -63,6 +63,11 @@ class Lookup:
         return skew_safe_join(rows, side, self.by, how, match_nulls=True)
 
 
+def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in the batch. If the batch has few keys, the stored side is not shuffled."""
+    return Lookup(batch.select(*keys).distinct(), keys).attach(stored)
+
+
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 

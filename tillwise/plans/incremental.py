@@ -55,6 +55,8 @@ class IncrementalRfm:
         arrivals = arrivals.withColumn("sale_month", month_start(F.col("purchase_time")))
         months = [row[0] for row in arrivals.select("sale_month").dropna().distinct().collect()]
         known = self._journal.read().where(F.col("sale_month").isin(months) & F.col("is_new"))
+        # The batch is cached, so Spark knows its size and broadcasts a small one instead of shuffling the journal.
+        known = known.join(arrivals, visit, "semi")
         is_new = F.col("is_new").isNull() & F.col("purchase_time").isNotNull()
         if "load_date" in arrivals.columns:
             is_new &= F.row_number().over(Window.partitionBy(*visit).orderBy("load_date")) == 1

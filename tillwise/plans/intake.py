@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.operators import audits, uploads
 from tillwise.operators.features import incomplete_rows, usable_points
+from tillwise.operators.groups import rows_with_keys
 from tillwise.sources.scratch import cached
 from tillwise.sources.warehouse import Target, Warehouse
 
@@ -46,7 +47,9 @@ class UploadLoader:
         """Load the files that the ledger does not know, and return the number of records written."""
         if self._warehouse.holds(self._ledger, batch):
             return 0
-        unseen = files.dropDuplicates(["upload_id"]).join(self.ledger(), "upload_id", "anti")
+        unseen = files.dropDuplicates(["upload_id"])
+        if self._warehouse.has_table(self._ledger):
+            unseen = unseen.join(rows_with_keys(self.ledger(), files, ["upload_id"]), "upload_id", "anti")
         with cached(uploads.parse_uploads(unseen)) as parsed:
             written = self._warehouse.append_table(uploads.accepted_records(parsed), self._records, batch)
             refused = self._warehouse.append_table(uploads.rejected_files(parsed), self._rejects, batch)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameReader, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillwise.operators.groups import rows_with_keys
 from tillwise.session import local_frame
 from tillwise.sources.folders import Folder, Version, Versions, checked_name, new_batch_name
 from tillwise.sources.scratch import cached
@@ -173,8 +174,7 @@ class KeyedTable(_StoredTable):
             return self._empty()
         rows = self._reader(StructField("_version", LongType())).parquet(*(v.folder.path for v in live))
         if keys is not None:
-            wanted = keys.select(*(F.col(name).alias(f"_{name}") for name in self.key)).distinct()
-            rows = rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key], "semi")
+            rows = rows_with_keys(rows, keys, self.key)
         columns = [name for name in rows.columns if name != "_version"]
         if len(live) > 1:
             values = F.struct(*(name for name in columns if name not in self.key))
