@@ -90,17 +90,15 @@ def two_nearest(points: DataFrame, model: Model) -> DataFrame:
         F.struct(F.sqrt(F.col("distances")[position]).alias("distance"), F.lit(cluster).alias("cluster"))
         for position, cluster in enumerate(model.clusters)
     )
+    # Coming from a generator, the ranking is computed once; Spark would copy a plain column into later filters.
+    ranked = _measured(points, model).withColumn("_ranked", F.explode(F.array(F.sort_array(F.array(*candidates)))))
     first, second = F.get("_ranked", 0), F.get("_ranked", 1)
-    return (
-        _measured(points, model)
-        .withColumn("_ranked", F.sort_array(F.array(*candidates)))
-        .select(
-            *points.columns,
-            first["cluster"].alias("cluster"),
-            first["distance"].alias("distance"),
-            second["cluster"].alias("second_cluster"),
-            second["distance"].alias("second_distance"),
-        )
+    return ranked.select(
+        *points.columns,
+        first["cluster"].alias("cluster"),
+        first["distance"].alias("distance"),
+        second["cluster"].alias("second_cluster"),
+        second["distance"].alias("second_distance"),
     )
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.distance import squared_length
 from tillwise.functions.naming import Thresholds, segment_name
 from tillwise.functions.numbers import exact_mean
-from tillwise.operators.groups import Lookup, top_per_group
+from tillwise.operators.groups import top_per_group
+from tillwise.operators.joins import Lookup
 from tillwise.operators.rfm import FEATURES
 
 # Distances that are equal in exact arithmetic can differ by this factor as doubles.

@@ -19,7 +19,7 @@ from tillwise.clustering.model import MAX_NARROW_WIDTH, Model
 from tillwise.functions.distance import add_up
 from tillwise.functions.numbers import exact_mean, exact_variance
 from tillwise.operators.features import assemble_features
-from tillwise.operators.groups import Lookup
+from tillwise.operators.joins import Lookup
 from tillwise.session import local_frame
 from tillwise.sources.scratch import materialise
 
@@ -76,7 +76,7 @@ def grid_cells(
         )
         trial = Lookup(_next_edges(cells, axes, by, max_cells, may_refine=attempt < _MAX_REFINEMENTS), by)
         finished.append(trial.without(cells))
-        if not trial.groups:
+        if trial.is_empty:
             break
     return reduce(DataFrame.unionByName, finished).select(
         *by, F.array(*axes).alias("point"), "weight", spread.alias("spread")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.groups import running, skew_safe_join
-from tillwise.sources.scratch import materialise_counted
+from tillwise.operators.groups import running
+from tillwise.operators.joins import Lookup
+from tillwise.sources.scratch import materialise
 
 MAX_PERIODS = 64
 
@@ -17,21 +18,19 @@ def asof_join(events: DataFrame, history: DataFrame, key: str, time: str, value:
     Most keys change rarely: their events take one equi-join, with at most ``MAX_PERIODS`` comparisons each.
     For a key that changes more often that would be quadratic, so its times are merged in sorted order.
     """
-    history = history.select(key, time, value)
-    busy_keys = history.groupBy(key).count().where(F.col("count") > MAX_PERIODS).select(key)
-    busy_keys, any_busy = materialise_counted(busy_keys)
-    if not any_busy:
-        return _by_periods(events, history, key, time, value)
-    quiet = _by_periods(events, skew_safe_join(history, busy_keys, [key], "anti"), key, time, value)
-    busy_events, busy_history = (skew_safe_join(rows, busy_keys, [key], "semi") for rows in (events, history))
-    return quiet.unionByName(_by_merging(busy_events, busy_history, key, time, value))
+    history = materialise(history.select(key, time, value).where(F.col(key).isNotNull()))
+    busy = Lookup(history.groupBy(key).count().where(F.col("count") > MAX_PERIODS).select(key), [key])
+    quiet = _by_periods(events, busy.without(history), key, time, value)
+    if busy.is_empty:
+        return quiet
+    return quiet.unionByName(_by_merging(busy.attach(events), busy.attach(history), key, time, value))
 
 
 def _by_periods(events: DataFrame, history: DataFrame, key: str, time: str, value: str) -> DataFrame:
     until = F.lead(time).over(Window.partitionBy(key).orderBy(time))
     periods = history.select(key, value, F.col(time).alias("_from"), until.alias("_until"))
     within = (F.col(time) >= F.col("_from")) & (F.col("_until").isNull() | (F.col(time) < F.col("_until")))
-    return skew_safe_join(events, periods, [key]).where(within).drop("_from", "_until")
+    return Lookup(periods, [key]).attach(events).where(within).drop("_from", "_until")
 
 
 def _by_merging(events: DataFrame, history: DataFrame, key: str, time: str, value: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import ANALYSIS_DATE, Moment, moment
-from tillwise.operators.groups import skew_safe_join, top_per_group
-from tillwise.operators.rfm import POS_COLUMNS
+from tillwise.operators.groups import top_per_group
+from tillwise.operators.rfm import POS_COLUMNS, by_code
 
 ANONYMOUS = "anonymous"
 UNKNOWN_PRODUCT = "unknown_product"
@@ -37,13 +37,13 @@ def line_outcomes(pos: DataFrame, product: DataFrame, at: Moment = ANALYSIS_DATE
         .when(F.col("purchase_time") > moment(at), "after_analysis_date")
         .otherwise("ok")
     )
-    lines = skew_safe_join(pos, listing_summary(product), ["product_code"], "left")
+    lines = by_code(listing_summary(product)).attach(pos, "left")
     return lines.select(*pos.columns, outcome.alias("outcome"))
 
 
-def dropped_lines(pos: DataFrame, product: DataFrame) -> DataFrame:
+def dropped_lines(outcomes: DataFrame) -> DataFrame:
     """The lines that the RFM build leaves out, with the reason as ``outcome``."""
-    return line_outcomes(pos, product).where(F.col("outcome").isin(ANONYMOUS, UNKNOWN_PRODUCT))
+    return outcomes.where(F.col("outcome").isin(ANONYMOUS, UNKNOWN_PRODUCT))
 
 
 def count_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -57,24 +57,20 @@ def count_outcomes(outcomes: DataFrame) -> DataFrame:
 def listing_problems(pos: DataFrame, product: DataFrame) -> DataFrame:
     """The codes that are unlisted, listed more than once or unpriced, with the identified trade they touch.
 
-    Both sides are reduced to one row per code before they meet, so no code can overload the join.
+    The lines of soundly listed codes, nearly all of them, are discarded before customers are counted.
     """
+    listed = listing_summary(product)
+    is_sound = (F.col("listings") == 1) & F.col("highest_price").isNotNull()
     trade = (
-        pos.where(F.col("product_code").isNotNull())
+        by_code(listed.where(is_sound).select("product_code"))
+        .without(pos.where(F.col("product_code").isNotNull()))
         .groupBy("product_code")
         .agg(F.count("customer_id").alias("line_count"), F.count_distinct("customer_id").alias("customers"))
     )
-    problem = (
-        F.when(F.col("listings") == 0, "unlisted")
-        .when(F.col("listings") > 1, "repeated")
-        .when(F.col("highest_price").isNull(), "unpriced")
-    )
-    codes = listing_summary(product).join(trade, "product_code", "full")
-    return (
-        codes.fillna(0, ["listings", "line_count", "customers"])
-        .select("product_code", problem.alias("problem"), *codes.columns[1:])
-        .where(F.col("problem").isNotNull())
-    )
+    codes = listed.where(~is_sound).join(trade, "product_code", "full")
+    problem = F.when(F.col("listings") == 0, "unlisted").when(F.col("listings") > 1, "repeated").otherwise("unpriced")
+    counted = codes.fillna(0, ["listings", "line_count", "customers"])
+    return counted.select("product_code", problem.alias("problem"), *codes.columns[1:])
 
 
 def outsized_cards(pos: DataFrame, percent: float = 2) -> DataFrame:

@@ -1,7 +1,7 @@
 """Per-group work that stays spread over the cluster when one group holds most of the rows.
 
 A window partitioned by store, run or cluster would sort a third of the table in one task. These are the
-replacements: joins that can be split, a bounded top-n, and running totals over sorted ranges.
+replacements: a bounded top-n and running totals over sorted ranges.
 """
 
 from __future__ import annotations
@@ -11,61 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.sources.scratch import materialise, materialise_counted
-
-MAX_BROADCAST_GROUPS = 500_000
-
-
-def skew_safe_join(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
-) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is able to split, should the join need a shuffle.
-
-    Spark splits a partition only if both sides are shuffled for the join itself and nothing downstream reuses
-    that partitioning. A side that was just grouped by the key defeats this, and so does grouping by the key
-    afterwards. A null-safe comparison hashes differently from a grouping, so it rules both out.
-    """
-    if not match_nulls:
-        per_key = per_key.dropna(subset=list(keys))
-        rows = rows.dropna(subset=list(keys)) if how in ("inner", "semi") else rows
-    renamed = {name: f"_key_{name}" for name in keys}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
-class Lookup:
-    """A few figures per group, computed once, to be attached to the group's rows.
-
-    The groups are counted, and broadcast only if they are few. Beyond that it is a shuffle join whose hot
-    partitions adaptive execution splits. Without group columns the one row's figures become constants.
-    """
-
-    def __init__(self, per_group: DataFrame, by: Sequence[str]):
-        self.by = list(by)
-        self.frame, self.groups = materialise_counted(per_group)
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the figures to each row. Null is a group like any other; rows of unknown groups are left out."""
-        if not self.by:
-            figures = self.frame.first()
-            constants = {f.name: F.lit(figures and figures[f.name]).cast(f.dataType) for f in self.frame.schema}
-            return rows.withColumns(constants).where(F.lit(figures is not None))
-        return self._join(rows, "inner")
-
-    def without(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to none of the groups."""
-        if not self.groups:
-            return rows
-        return self._join(rows, "anti") if self.by else rows.limit(0)
-
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        side = F.broadcast(self.frame) if self.groups <= MAX_BROADCAST_GROUPS else self.frame
-        return skew_safe_join(rows, side, self.by, how, match_nulls=True)
-
-
-def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch. If the batch has few keys, the stored side is not shuffled."""
-    return Lookup(batch.select(*keys).distinct(), keys).attach(stored)
+from tillwise.sources.scratch import materialise
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

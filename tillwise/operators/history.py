@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillwise.clustering.profiles import cluster_names
 from tillwise.functions.naming import INACTIVE, Thresholds
 from tillwise.functions.numbers import exact_mean
-from tillwise.operators.groups import Lookup, running
+from tillwise.operators.groups import running
+from tillwise.operators.joins import Lookup
 from tillwise.operators.rfm import FEATURES
 from tillwise.session import local_frame
 

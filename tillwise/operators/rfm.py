@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillwise.functions.dates import ANALYSIS_DATE, Moment, moment, recency_days
-from tillwise.operators.groups import skew_safe_join
+from tillwise.operators.joins import Lookup
 
 FEATURES = ("recency_days", "frequency", "monetary_value")
 FEATURES_SCHEMA = "recency_days bigint, frequency bigint, monetary_value decimal(33,2)"
@@ -32,9 +32,14 @@ def identified_sales(pos: DataFrame) -> DataFrame:
     return pos.where(F.col("customer_id").isNotNull())
 
 
+def by_code(prices: DataFrame) -> Lookup:
+    """Price-list rows, ready to be attached to lines of exactly their product code. A null code matches nothing."""
+    return Lookup(prices.where(F.col("product_code").isNotNull()), ["product_code"])
+
+
 def price_sales(pos: DataFrame, product: DataFrame) -> DataFrame:
     """One row for each line and each listing of exactly its product code, with that listing's price."""
-    return pos.join(product.select(*PRODUCT_COLUMNS), "product_code").select(*pos.columns, "price")
+    return by_code(product.select(*PRODUCT_COLUMNS)).attach(pos)
 
 
 def line_value() -> Column:
@@ -61,11 +66,9 @@ def valued_lines(pos: DataFrame, product: DataFrame, by: Sequence[str] = ()) ->
     """The lines that count towards RFM, each with its ``transaction_value`` and the product columns ``by``.
 
     Totals come out as from :func:`price_sales`, but listings are summed first, so a code that is listed many
-    times does not multiply its lines. Spark broadcasts the price list while it is small; beyond that the
-    join shuffles and adaptive execution splits the best sellers.
+    times does not multiply its lines.
     """
-    lines = skew_safe_join(identified_sales(pos), unit_charges(product, by), ["product_code"])
-    return lines.select("*", line_value())
+    return by_code(unit_charges(product, by)).attach(identified_sales(pos)).select("*", line_value())
 
 
 def last_purchase() -> Column:

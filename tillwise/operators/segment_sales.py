@@ -1,27 +1,30 @@
-"""What each segment buys.
-
-Lines are totalled per customer before they meet the customers' clusters. That shrinks the join, takes the
-weight off house cards, and turns counting distinct customers into counting rows.
-"""
+"""What each segment buys. ``clusters`` has at most one row per ``customer_id``, with their ``cluster``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
 from tillwise.operators import rfm
-from tillwise.operators.groups import Lookup, skew_safe_join, top_per_group
+from tillwise.operators.groups import top_per_group
+from tillwise.operators.joins import Lookup, rows_with_keys
+
+
+def _members(clusters: DataFrame) -> Lookup:
+    return Lookup(clusters.select("customer_id", "cluster"), ["customer_id"])
 
 
 def monthly_revenue(pos: DataFrame, product: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Customers, visits and revenue per month and cluster. ``clusters`` has at most one row per customer.
+    """Customers, visits and revenue per month and cluster.
 
-    Customers without a cluster form a group of their own; lines without a time are left out.
+    Customers without a cluster form a group of their own; lines without a time are left out. Lines are totalled per
+    customer before they meet the clusters, which shrinks the join and takes the weight off house cards.
     """
     lines = rfm.valued_lines(pos.where(F.col("purchase_time").isNotNull()), product)
     lines = lines.withColumn("sale_month", month_start(F.col("purchase_time")))
     monthly = rfm.rfm_totals(lines, ["customer_id", "sale_month"])
     return (
-        skew_safe_join(monthly, clusters.select("customer_id", "cluster"), ["customer_id"], "left")
+        _members(clusters)
+        .attach(monthly, "left")
         .groupBy("sale_month", "cluster")
         .agg(
             F.count("*").alias("customers"),
@@ -32,14 +35,16 @@ def monthly_revenue(pos: DataFrame, product: DataFrame, clusters: DataFrame) ->
 
 
 def top_products(pos: DataFrame, product: DataFrame, clusters: DataFrame, count: int = 10) -> DataFrame:
-    """Each cluster's product codes with the most revenue, and how many of its customers bought them."""
-    lines = rfm.valued_lines(pos, product).where(F.col("transaction_value").isNotNull())
-    bought = lines.groupBy("customer_id", "product_code").agg(rfm.monetary_value(lines))
-    sales = (
-        Lookup(clusters.select("customer_id", "cluster"), ["customer_id"])
-        .attach(bought)
-        .groupBy("cluster", "product_code")
-        .agg(rfm.money_total(bought, "monetary_value").alias("revenue"), F.count("*").alias("buyers"))
+    """Each cluster's product codes with the most revenue, and how many of its customers bought them.
+
+    Revenue adds up within tasks, whereas distinct buyers need a shuffle. So they are counted for the winners only.
+    """
+    keys, members = ["cluster", "product_code"], _members(clusters)
+    lines = rfm.valued_lines(pos, product).where(F.col("quantity").isNotNull() & F.col("price").isNotNull())
+    sales = members.attach(lines).groupBy(*keys).agg(rfm.money_total(lines, "transaction_value").alias("revenue"))
+    best = Lookup(top_per_group(sales, ["cluster"], [F.desc("revenue"), "product_code"], count), keys)
+    return (
+        best.attach(members.attach(rows_with_keys(lines, best.frame, ["product_code"])))
+        .groupBy("cluster", "place", "product_code", "revenue")
+        .agg(F.count_distinct("customer_id").alias("buyers"))
     )
-    best = top_per_group(sales, ["cluster"], [F.desc("revenue"), "product_code"], count)
-    return best.select("cluster", "place", "product_code", "revenue", "buyers")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.operators import audits, uploads
 from tillwise.operators.features import incomplete_rows, usable_points
-from tillwise.operators.groups import rows_with_keys
+from tillwise.operators.joins import rows_with_keys
 from tillwise.sources.scratch import cached
 from tillwise.sources.warehouse import Target, Warehouse
 
@@ -28,8 +28,9 @@ def clean_extract(extract: DataFrame, target: Target, rejects: str = "rfm_reject
 
 def audit_lines(pos: DataFrame, product: DataFrame, target: Target, quarantine: str = "pos_quarantine") -> DataFrame:
     """Store the lines that the RFM build drops, and return the count of all lines by store and outcome."""
-    target.append_table(audits.dropped_lines(pos, product), quarantine)
-    return audits.count_outcomes(audits.line_outcomes(pos, product))
+    outcomes = audits.line_outcomes(pos, product)
+    target.append_table(audits.dropped_lines(outcomes), quarantine)
+    return audits.count_outcomes(outcomes)
 
 
 class UploadLoader:

@@ -16,7 +16,8 @@ from tillwise.clustering.silhouette import silhouette
 from tillwise.functions.distance import array_literal, squared_length
 from tillwise.functions.naming import Thresholds
 from tillwise.operators.features import standardise, usable_points
-from tillwise.operators.groups import Lookup, values_at
+from tillwise.operators.groups import values_at
+from tillwise.operators.joins import Lookup
 from tillwise.operators.rfm import FEATURES, complete_customers
 from tillwise.session import concurrently, local_frame
 from tillwise.sources.models import centres_frame

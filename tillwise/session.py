@@ -20,7 +20,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Shipping a price list of this size costs far less than shuffling the till lines.
+    # For callers' own SQL: shipping a price list of this size costs far less than shuffling the till lines.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -43,6 +43,12 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def smallest_heap(spark: SparkSession) -> int:
+    """The heap size in bytes of this JVM or of an executor, whichever is less."""
+    own = spark._jvm.Runtime.getRuntime().maxMemory()
+    return own if is_local(spark) else min(own, spark._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") << 20)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of rows, such as fitted centres, as a relation whose exact size the optimiser knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -6,9 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.session import is_local
@@ -39,11 +40,15 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialise_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Materialise the frame and count its rows in the same pass."""
+def materialise_measured(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialise the frame and compute an aggregate over it in the same pass."""
     seen = Observation()
-    stored = materialise(frame.observe(seen, F.count("*").alias("rows")))
-    return stored, seen.get["rows"]
+    stored = materialise(frame.observe(seen, aggregate.alias("measure")))
+    return stored, seen.get["measure"]
+
+
+def materialise_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    return materialise_measured(frame, F.count("*"))
 
 
 @contextmanager

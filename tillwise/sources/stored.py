@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameReader, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillwise.operators.groups import rows_with_keys
+from tillwise.operators.joins import rows_with_keys
 from tillwise.session import local_frame
 from tillwise.sources.folders import Folder, Version, Versions, checked_name, new_batch_name
 from tillwise.sources.scratch import cached

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators import groups, rfm
-from tillwise.sources.scratch import materialise_counted
+from tillwise.operators import rfm
 
 # A code with more than this share of past lines is a best seller, so there are at most 1,000 of them.
 _BEST_SELLER_SHARE = 0.001
@@ -15,23 +14,23 @@ _BEST_SELLER_SHARE = 0.001
 class StreamPrices:
     """The price list, summed per code once when a job starts rather than in every batch.
 
-    A counted list of few codes is broadcast. A longer one takes a shuffle join, and because streams with state
+    A list that measures small is broadcast. A longer one takes a shuffle join, and because streams with state
     run without adaptive execution, the best sellers in ``past_sales`` are then salted over all tasks.
     """
 
     def __init__(self, past_sales: DataFrame, product: DataFrame):
-        self._charges, codes = materialise_counted(rfm.unit_charges(product))
-        self._best_sellers = None
-        if codes > groups.MAX_BROADCAST_GROUPS:
+        self._charges = rfm.by_code(rfm.unit_charges(product))
+        self._best_sellers = []
+        if not self._charges.is_small:
             self._best_sellers = past_sales.freqItems(["product_code"], _BEST_SELLER_SHARE).first()[0]
 
     def valued_lines(self, stream: DataFrame) -> DataFrame:
         """The stream's counterpart of :func:`tillwise.operators.rfm.valued_lines`."""
         lines = rfm.identified_sales(stream)
-        if self._best_sellers is None:
-            return lines.join(F.broadcast(self._charges), "product_code").select("*", rfm.line_value())
+        if self._charges.is_small:
+            return self._charges.attach(lines).select("*", rfm.line_value())
         tasks = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = F.when(F.col("product_code").isin(self._best_sellers), tasks).otherwise(1)
         lines = lines.withColumn("_salt", F.spark_partition_id() % salts)
-        charges = self._charges.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        charges = self._charges.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return lines.join(charges, ["product_code", "_salt"]).drop("_salt").select("*", rfm.line_value())

@@ -32,19 +32,19 @@ class TransactionStream(StreamJob):
 
     def __init__(self, folder: Folder, product: DataFrame):
         super().__init__(folder)
-        self._listings = product.select(F.col("product_code").alias("listed_code"), "price")
+        self._listings = rfm.by_code(product.select(*rfm.PRODUCT_COLUMNS))
         self.transactions = AppendTable(folder / "transactions", _TRANSACTION)
         self.quarantine = AppendTable(folder / "quarantine", _TRANSACTION)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        identified = F.col("customer_id").isNotNull()
-        outcome = F.when(~identified, ANONYMOUS).when(F.col("listed_code").isNull(), UNKNOWN_PRODUCT).otherwise(PRICED)
-        lines = stream.join(self._listings, identified & (F.col("product_code") == F.col("listed_code")), "left")
-        return lines.select("customer_id", "product_code", "purchase_time", rfm.line_value(), outcome.alias("outcome"))
-
     def store(self, rows: DataFrame, batch: str) -> None:
-        self.transactions.append(rows.where(F.col("outcome") == PRICED), batch)
-        self.quarantine.append(rows.where(F.col("outcome") != PRICED), batch)
+        identified, anonymous = rfm.identified_sales(rows), rows.where(F.col("customer_id").isNull())
+        priced = self._listings.attach(identified).select("*", rfm.line_value())
+        unknown = self._listings.without(identified)
+        self.transactions.append(self._marked(priced, PRICED), batch)
+        self.quarantine.append(self._marked(anonymous, ANONYMOUS).union(self._marked(unknown, UNKNOWN_PRODUCT)), batch)
+
+    def _marked(self, lines: DataFrame, outcome: str) -> DataFrame:
+        return lines.withColumn("outcome", F.lit(outcome)).to(self.transactions.schema)
 
     def read(self) -> DataFrame:
         return self.transactions.read().unionByName(self.quarantine.read())
