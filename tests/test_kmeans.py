@@ -48,8 +48,8 @@ def test_many_copies_of_few_points_give_fewer_clusters_and_no_inertia(spark):
     assert (fit.sizes.tolist(), fit.inertia) == ([7001, 3], 0)
 
 
-def test_no_points_give_no_fit_and_bad_settings_an_error(spark):
-    assert kmeans.fit_model(frame_of(spark, []), AXES, 3) is None
+def test_no_points_give_no_centres_and_bad_settings_an_error(spark):
+    assert kmeans.fit_model(frame_of(spark, []), AXES, 3).model.clusters == ()
     with pytest.raises(ValueError, match="at least 1"):
         kmeans.fit_model(frame_of(spark, NINE), AXES, 0)
     with pytest.raises(ValueError, match="one start"):

@@ -19,6 +19,8 @@ from tillwise.functions.distance import array_literal, squared_distances
 from tillwise.operators.features import assemble_features
 from tillwise.sources.scratch import cached
 
+_DISTANCES_AT_ONCE = 2**21
+
 
 @contextmanager
 def cached_features(points: DataFrame, features: Sequence[str]) -> Iterator[DataFrame]:
@@ -60,7 +62,9 @@ def _cluster_at(model: Model, position: Column) -> Column:
 
 
 def _nearest_wide(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    positions = arrays.squared_distances(points, centres).argmin(axis=1).astype(np.int32)
+    strips = np.array_split(points, 1 + len(points) * len(centres) // _DISTANCES_AT_ONCE)
+    nearest = [arrays.squared_distances(strip, centres).argmin(axis=1) for strip in strips]
+    positions = np.concatenate(nearest).astype(np.int32)
     return positions, ((points - centres[positions]) ** 2).sum(axis=1)
 
 

@@ -53,6 +53,12 @@ class Fit:
     inertias: np.ndarray
     means: np.ndarray
 
+    @classmethod
+    def of_nothing(cls, features: Sequence[str]) -> Fit:
+        """The fit to no points at all, which has no centres."""
+        none = np.empty((0, len(features)))
+        return cls(Model(tuple(features), (), none), np.empty(0, dtype=int), np.empty(0), none)
+
     @property
     def points(self) -> int:
         return int(self.sizes.sum())

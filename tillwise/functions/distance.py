@@ -40,4 +40,4 @@ def squared_distances(features: Sequence[str], centres: str, count: int) -> Colu
         offsets = (f"({quoted(name)} - get({quoted(centres)}, {at}))" for at, name in coordinates)
         return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
-    return F.expr(f"array({', '.join(map(to_centre, range(count)))})")
+    return F.expr(f"array({', '.join(map(to_centre, range(count)))})").cast("array<double>")

@@ -53,12 +53,12 @@ def trace_models(points: DataFrame, models: Mapping[int, Model], iterations: int
 
 def refit_model_in_use(
     points: DataFrame, table: ModelTable, progress: Progress, tolerance: float = 1e-4, max_iterations: int = 300
-) -> tuple[Fit | None, int]:
+) -> tuple[Fit, int]:
     """Iterate from the newest saved model, keeping its cluster numbers, and save the outcome as the next one.
 
     The fit ends once the centres' squared movements add up to at most ``tolerance`` times the features' mean
     variance. Every iteration is recorded in ``progress``, so a stopped refit goes on where it was and a
-    finished one changes nothing. Returns the final fit, or None without points, and the iterations run.
+    finished one changes nothing. Returns the final fit and the iterations run. Without points nothing is saved.
     """
     resumed = progress.latest()
     if resumed is None:
@@ -69,7 +69,7 @@ def refit_model_in_use(
     with lloyd.cached_features(points, model.features) as points:
         variance = points.agg(add_up(map(F.var_pop, model.features)) / model.width).first()[0]
         if variance is None:
-            return None, 0
+            return Fit.of_nothing(model.features), 0
         [fit] = lloyd.measure(points, [model])
         while not state["settled"] and state["iterations"] < max_iterations:
             state.update(iterations=state["iterations"] + 1, settled=bool(fit.shifts.sum() <= tolerance * variance))

@@ -27,15 +27,9 @@ ELBOW_KS = range(1, 11)
 SCORES = ("silhouette", "calinski_harabasz", "davies_bouldin")
 
 
-def with_clusters(points: DataFrame, fit: Fit | None) -> DataFrame:
-    """The points with their ``cluster``. There is no fit only when there are no points."""
-    return assign_clusters(points, fit.model) if fit else points.withColumn("cluster", F.lit(None).cast("int"))
-
-
-def fit_frame(spark: SparkSession, fit: Fit | None, **figures: tuple[str, object]) -> DataFrame:
-    """One row per centre of an RFM fit, with its ``points``, its ``inertia`` and any further figures."""
-    measured = {"points": ("bigint", fit and fit.sizes), "inertia": ("double", fit and fit.inertias)}
-    return centres_frame(spark, FEATURES, fit and fit.model, **measured, **figures)
+def fit_frame(spark: SparkSession, fit: Fit, **figures: tuple[str, object]) -> DataFrame:
+    """One row per centre of a fit, with its ``points``, its ``inertia`` and any further figures."""
+    return centres_frame(spark, fit.model, points=("bigint", fit.sizes), inertia=("double", fit.inertias), **figures)
 
 
 def elbow_frame(spark: SparkSession, fits: Mapping[int, Fit]) -> DataFrame:
@@ -62,14 +56,13 @@ class Segmentation:
         self.thresholds = thresholds
         points = materialise(usable_points(rfm).select("customer_id", *FEATURES))
         self.fits = fit_models(points, FEATURES, [k, *elbow_ks], settings)
-        self.fit = self.fits.get(k)
-        self.assigned = with_clusters(points, self.fit)
+        self.fit = self.fits.get(k, Fit.of_nothing(FEATURES))
+        self.assigned = assign_clusters(points, self.fit.model)
 
     @cached_property
     def clusters(self) -> DataFrame:
         """Each cluster's ``points``, mean features and ``description``; the fit's last pass measured them."""
-        fit = self.fit
-        means = centres_frame(self.spark, FEATURES, fit and fit.next_model(), points=("bigint", fit and fit.sizes))
+        means = centres_frame(self.spark, self.fit.next_model(), points=("bigint", self.fit.sizes))
         return profiles.label_clusters(means.select("cluster", "points", *FEATURES), self.thresholds)
 
     def segments(self) -> DataFrame:
@@ -131,7 +124,7 @@ def scaled_segments(
 ) -> DataFrame:
     """Cluster on z-scores, so that every feature counts alike, and name the clusters by their unscaled means."""
     scaled, axes = standardise(materialise(points))
-    assigned = with_clusters(scaled, fit_model(scaled, axes, k, settings)).drop(*axes)
+    assigned = assign_clusters(scaled, fit_model(scaled, axes, k, settings).model).drop(*axes)
     return profiles.attach_descriptions(assigned, thresholds=thresholds)
 
 
@@ -144,13 +137,13 @@ def trimmed_segments(
     [limit] = values_at(customers, {"spend": spend}, [-(-keep_percent * total // 100)])["spend"]
     customers = customers.withColumn("outlier", spend > limit)
     fit = fit_model(customers.where(~F.col("outlier")), FEATURES, k, settings)
-    return with_clusters(customers, fit).withColumn("cluster", F.when(~F.col("outlier"), F.col("cluster")))
+    return assign_clusters(customers, fit.model).withColumn("cluster", F.when(~F.col("outlier"), F.col("cluster")))
 
 
 def vector_segments(vectors: DataFrame, column: str, k: int, settings: FitSettings = FitSettings()) -> DataFrame:
     """Cluster rows on an array of doubles, adding ``cluster`` and the ``distance`` to that cluster's mean."""
     fit = fit_model(vectors, [column], k, settings)
-    means = array_literal(fit.means.tolist() if fit else [], "array<array<double>>")
+    means = array_literal(fit.means.tolist(), "array<array<double>>")
     squares = F.zip_with(column, F.get(means, "cluster"), lambda value, mean: squared_length([value - mean]))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return with_clusters(vectors, fit).withColumn("distance", distance)
+    return assign_clusters(vectors, fit.model).withColumn("distance", distance)

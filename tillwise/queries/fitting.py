@@ -16,7 +16,7 @@ from tillwise.sources.tables import load
 def kmeans_fit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The centres of the three-cluster model, which is also saved for later scoring."""
     fit = kmeans.fit_model(inputs.points(spark, data_dir), FEATURES, k=3)
-    if fit:
+    if fit.points:
         ModelTable(outputs.folder(spark, target, "models")).save(fit.model)
     return segmentation.fit_frame(spark, fit)
 

@@ -39,15 +39,11 @@ def model_in_use(centres: DataFrame) -> Model:
     return models[max(models)]
 
 
-def centres_frame(
-    spark: SparkSession, features: tuple[str, ...], model: Model | None, **figures: tuple[str, object]
-) -> DataFrame:
+def centres_frame(spark: SparkSession, model: Model, **figures: tuple[str, object]) -> DataFrame:
     """One row per centre: ``cluster``, the features, and ``figures`` given as (type, a value or one per centre)."""
-    packed = model is not None and model.width > len(features)
-    columns = [f"{quoted(name)} {'array<double>' if packed else 'double'}" for name in features]
+    packed = model.width > len(model.features)
+    columns = [f"{quoted(name)} {'array<double>' if packed else 'double'}" for name in model.features]
     schema = ", ".join(["cluster int", *columns, *(f"{name} {kind}" for name, (kind, _) in figures.items())])
-    if model is None:
-        return local_frame(spark, [], schema)
     coordinates = [model.centres.tolist()] if packed else model.centres.T.tolist()
     extras = [np.broadcast_to(values, len(model.clusters)).tolist() for _, values in figures.values()]
     return local_frame(spark, zip(model.clusters, *coordinates, *extras), schema)
@@ -66,7 +62,7 @@ class ModelTable:
         """Add the model under the given or the next id, and return that id. An id is only ever saved once."""
         if model_id is None:
             model_id = max(self.models(), default=0) + 1
-        centres = centres_frame(self._table.spark, model.features, model).coalesce(1)
+        centres = centres_frame(self._table.spark, model).coalesce(1)
         self._table.append(centres.select(F.lit(model_id).cast("bigint").alias("model_id"), "*"), f"model{model_id}")
         return model_id
 

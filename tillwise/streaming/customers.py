@@ -29,7 +29,7 @@ def _new_visits(lines: DataFrame) -> DataFrame:
 
 def _names_by_cluster(folder: Folder, model: Model, thresholds: Thresholds) -> Column:
     """A constant map from cluster to the name that its saved centre earns."""
-    named = label_clusters(centres_frame(folder.spark, model.features, model), thresholds)
+    named = label_clusters(centres_frame(folder.spark, model), thresholds)
     return F.create_map(*(F.lit(value) for row in named.select("cluster", "description").collect() for value in row))
 
 

@@ -76,4 +76,4 @@ class OnlineKMeans(StreamJob):
 
     def read(self) -> DataFrame:
         model, notes = self._current()
-        return centres_frame(self.folder.spark, model.features, model, points=("bigint", notes["sizes"]))
+        return centres_frame(self.folder.spark, model, points=("bigint", notes["sizes"]))
