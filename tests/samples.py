@@ -66,6 +66,7 @@ def _shapes(size=6000):
         "one huge outlier": np.vstack([blobs, [(0, 0, 1e13)]]),
         "a remote third of copies": np.vstack([blobs, np.full((size // 2, 3), 1e9)]),
         "far from the origin": blobs + 1e9,
+        "vast": blobs * 1e120,
     }
 
 

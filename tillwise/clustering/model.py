@@ -78,6 +78,7 @@ class Fit:
         return self.sizes.all() and (small_step or not self.inertia)
 
     def next_model(self) -> Model:
+        """The model after one more iteration: every centre at its points' mean."""
         return self.model.moved_to(self.means)
 
 

@@ -58,6 +58,7 @@ def name_disagreement(assigned: DataFrame, by: Sequence[str] = (), thresholds: T
 
 
 def row_count(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``total_rows`` of each clustering, repeats and null ids included."""
     return rows.groupBy(*by).agg(F.count("*").alias("total_rows"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +62,7 @@ def grid_cells(
     spread = add_up(F.col(f"{axis}_variance") for axis in axes)
     first_edge = (
         F.when(spread >= float("inf"), F.raise_error("The features are too large to square"))
-        .when(F.col("weight") > aim, _edge_for(axes, aim))
+        .when((F.col("weight") > aim) & (spread > 0), _edge_for(axes, aim))
         .otherwise(0.0)
     )
     trial = Lookup(whole.select(*by, first_edge.alias("_edge"), F.lit(False).alias("_coarsened")), by)
@@ -86,11 +86,9 @@ def grid_cells(
 def _edge_for(axes: Sequence[str], cells: Column) -> Column:
     """The edge that cuts a box into so many cells. An axis shorter than the edge is not cut at all."""
     sides = F.sort_array(F.array(*(F.sqrt(f"{axis}_variance") * _SPAN for axis in axes)), asc=False)
-    volume, edges = F.lit(1.0), []
-    for cut in range(len(axes)):
-        volume = volume * sides[cut]
-        edges.append(F.pow(volume / cells, 1 / (cut + 1)))
-    return F.array_max(F.array(*edges))
+    log_volumes = accumulate(F.log(sides[index]) for index in range(len(axes)))
+    log_edges = ((log_volume - F.log(cells)) / cut for cut, log_volume in enumerate(log_volumes, 1))
+    return F.exp(F.array_max(F.array(*log_edges)))
 
 
 def _next_edges(

@@ -1,4 +1,4 @@
-"""Who is active when: distinct-customer sketches per store, and spells of activity per customer."""
+"""Who is active when: distinct-customer sketches per store, cohorts, and spells of activity per customer."""
 
 from datetime import timedelta
 
@@ -43,6 +43,24 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
+def cohort_activity(lines: DataFrame) -> DataFrame:
+    """For the customers who first bought in each month: how many bought ``months_since`` then, and their share.
+
+    Both windows are over one row per month, so the calendar bounds them.
+    """
+    first_month = F.min("sale_month").over(Window.partitionBy("customer_id"))
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return (
+        lines.select("customer_id", month_start(F.col("purchase_time")).alias("sale_month"))
+        .dropna()
+        .distinct()
+        .withColumn("cohort_month", first_month)
+        .groupBy("cohort_month", F.months_between("sale_month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count("*").alias("customers"))
+        .withColumn("retention", F.col("customers") / cohort_size)
+    )
+
+
 def visit_stretches(visits: DataFrame, gap_days: int = LAPSE_DAYS) -> DataFrame:
     """Reduce distinct visits to one stretch per customer and calendar slot of ``gap_days`` days.
 

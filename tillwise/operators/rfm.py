@@ -135,4 +135,5 @@ def complete_customers(rfm: DataFrame) -> DataFrame:
 
 
 def sort_by_customer(rows: DataFrame) -> DataFrame:
+    """The rows in rising order of customer id, sorted in parallel ranges."""
     return rows.orderBy(F.asc_nulls_last("customer_id"))

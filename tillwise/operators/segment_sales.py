@@ -7,6 +7,7 @@ from tillwise.functions.dates import month_start
 from tillwise.operators import rfm
 from tillwise.operators.groups import top_per_group
 from tillwise.operators.joins import Lookup, rows_with_keys
+from tillwise.sources.scratch import materialise
 
 
 def _members(clusters: DataFrame) -> Lookup:
@@ -48,3 +49,20 @@ def top_products(pos: DataFrame, product: DataFrame, clusters: DataFrame, count:
         .groupBy("cluster", "place", "product_code", "revenue")
         .agg(F.count_distinct("customer_id").alias("buyers"))
     )
+
+
+def category_lift(pos: DataFrame, product: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each cluster's ``revenue`` per product category, its ``share`` of the cluster's revenue, and the ``lift``.
+
+    Lift is that share over the category's share in all clusters together: above 1, the segment favours it.
+    """
+    lines = rfm.valued_lines(pos, product, by=["category"])
+    revenue = rfm.money_total(lines, "transaction_value").alias("revenue")
+    sales = materialise(_members(clusters).attach(lines).groupBy("cluster", "category").agg(revenue))
+    with_totals = sales
+    for total, keys in (("in_cluster", ["cluster"]), ("in_category", ["category"]), ("in_all", [])):
+        totals = sales.groupBy(*keys).agg(F.sum("revenue").cast("double").alias(total))
+        with_totals = Lookup(totals, keys).attach(with_totals)
+    share = F.try_divide("revenue", "in_cluster")
+    lift = F.try_divide(share, F.try_divide("in_category", "in_all"))
+    return with_totals.select(*sales.columns, share.alias("share"), lift.alias("lift"))

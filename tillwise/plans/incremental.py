@@ -35,6 +35,7 @@ class IncrementalRfm:
         self._journal = AppendTable(folder / "visits", _JOURNAL, partition_by=["sale_month"])
 
     def merged_batches(self) -> list[str]:
+        """The names of the batches that the totals include, oldest first."""
         return self.totals.batches()
 
     def increments(self, pos: DataFrame, product: DataFrame, batch: str, daily: bool = False) -> DataFrame:

@@ -59,10 +59,13 @@ class UploadLoader:
         return written
 
     def records(self) -> DataFrame:
+        """The till lines of all valid files."""
         return self._warehouse.read_table(self._records, if_absent=_RECORD)
 
     def rejected(self) -> DataFrame:
+        """The refused files, each with its reason."""
         return self._warehouse.read_table(self._rejects, if_absent=_REJECT)
 
     def ledger(self) -> DataFrame:
+        """One row per file that was ever seen."""
         return self._warehouse.read_table(self._ledger, if_absent=_OUTCOME)

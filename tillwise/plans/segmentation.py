@@ -85,12 +85,15 @@ class Segmentation:
         return self.clusters.withColumns({name: F.round(F.lit(scores[name]).cast("double"), 3) for name in SCORES})
 
     def elbow(self) -> DataFrame:
+        """The inertia of every fitted k."""
         return elbow_frame(self.spark, self.fits)
 
     def preview(self) -> DataFrame:
+        """The first ten assignments, with the number of all rows."""
         return profiles.preview_assignments(self.assigned)
 
     def scatter(self) -> DataFrame:
+        """Rows per cluster and grid cell, for a three-axis plot."""
         return plots.cluster_scatter(self.assigned)
 
 

@@ -67,6 +67,7 @@ class PriceList:
         self._table.merge(prices.deciding_changes(changes), prices.deciding_changes)
 
     def read(self) -> DataFrame:
+        """The listed codes, each with its price and the change that set it, if any."""
         return self._table.read().where(~F.col("delisted")).drop("delisted")
 
 

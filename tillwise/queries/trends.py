@@ -1,8 +1,8 @@
-"""What changes from one stored run to the next, and what the segments go on to buy."""
+"""What changes from one stored run to the next, what the segments go on to buy, and who keeps buying."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import history, segment_sales
+from tillwise.operators import activity, history, rfm, segment_sales
 from tillwise.queries import inputs
 from tillwise.queries.sql_parts import LATEST_RUN, MEMBERS, PAIRS, RUNS
 
@@ -86,10 +86,13 @@ FROM numbered GROUP BY customer_id, spell, description
 """
 
 
+def _latest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.customer_rows(history.latest_run(inputs.runs(spark, data_dir)))
+
+
 def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each segment of the latest run buys, month by month."""
-    clusters = history.customer_rows(history.latest_run(inputs.runs(spark, data_dir)))
-    return segment_sales.monthly_revenue(*inputs.sales(spark, data_dir), clusters)
+    return segment_sales.monthly_revenue(*inputs.sales(spark, data_dir), _latest_clusters(spark, data_dir))
 
 
 SEGMENT_MONTHLY_REVENUE_SQL = f"""
@@ -99,3 +102,35 @@ SELECT date_trunc('month', purchase_time)::DATE AS sale_month, cluster, count(DI
 FROM pairs LEFT JOIN (FROM members WHERE run_date = {LATEST_RUN}) USING (customer_id)
 WHERE purchase_time IS NOT NULL GROUP BY ALL
 """
+
+
+def segment_category_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product categories that each segment of the latest run favours, for choosing what to offer it."""
+    return segment_sales.category_lift(*inputs.sales(spark, data_dir), _latest_clusters(spark, data_dir))
+
+
+SEGMENT_CATEGORY_LIFT_SQL = f"""
+WITH {PAIRS}, {MEMBERS}, sales AS (
+    SELECT cluster, category, sum(quantity * price)::DECIMAL(33, 2) AS revenue
+    FROM pairs JOIN members USING (customer_id) WHERE run_date = {LATEST_RUN} GROUP BY ALL
+)
+SELECT *, revenue / nullif(sum(revenue) OVER (PARTITION BY cluster), 0) AS share,
+    share / nullif(sum(revenue) OVER (PARTITION BY category) / nullif(sum(revenue) OVER (), 0), 0) AS lift
+FROM sales
+"""
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy again in every later month."""
+    return activity.cohort_activity(rfm.valued_lines(*inputs.sales(spark, data_dir)))
+
+
+COHORT_RETENTION_SQL = f"""
+WITH {PAIRS}, cohorts AS (
+    SELECT *, count(*) OVER (PARTITION BY cohort_month) AS size
+    FROM (SELECT customer_id, date_trunc('month', min(purchase_time))::DATE AS cohort_month FROM pairs GROUP BY ALL)
+)
+SELECT cohort_month, date_diff('month', cohort_month, purchase_time)::INT AS months_since,
+    count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) / max(size) AS retention
+FROM pairs JOIN cohorts USING (customer_id) WHERE purchase_time IS NOT NULL GROUP BY ALL
+"""

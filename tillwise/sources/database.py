@@ -53,6 +53,7 @@ class Database:
         return cls(spark, options) if "url" in options else None
 
     def in_schema(self, schema: str) -> Database:
+        """Another schema of the same database. It need not exist yet."""
         return Database(self.spark, {"url": self._url, **self._properties}, schema)
 
     def _connect(self) -> closing[JavaObject]:

@@ -81,6 +81,7 @@ class Progress:
             (version.folder / self._FILE).write_text(json.dumps({"model": state, "notes": notes}))
 
     def latest(self) -> tuple[Model, dict] | None:
+        """The last saved model and its notes, or None if no step has finished."""
         newest = self._versions.newest()
         if newest is None:
             return None

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameReader, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillwise.operators.joins import rows_with_keys
+from tillwise.operators.joins import rows_with_keys, skew_safe_join
 from tillwise.session import local_frame
 from tillwise.sources.folders import Folder, Version, Versions, checked_name, new_batch_name
 from tillwise.sources.scratch import cached
@@ -89,6 +89,7 @@ class ReplacedTable(_StoredTable):
     """A table that is rewritten whole. The earlier content stays readable until the new one is complete."""
 
     def replace(self, frame: DataFrame) -> int:
+        """Let the frame stand for the whole table, and return its number of rows."""
         with Versions(self.folder).publish() as version:
             rows = counted_write(frame, lambda out: out.write.parquet(version.folder.path))
         log.info("Replaced %s with %d rows", self.folder, rows)
@@ -172,15 +173,24 @@ class KeyedTable(_StoredTable):
         live = self._live_versions()
         if not live:
             return self._empty()
-        rows = self._reader(StructField("_version", LongType())).parquet(*(v.folder.path for v in live))
+        *later, oldest = live
         if keys is not None:
-            rows = rows_with_keys(rows, keys, self.key)
-        columns = [name for name in rows.columns if name != "_version"]
-        if len(live) > 1:
-            values = F.struct(*(name for name in columns if name not in self.key))
-            rows = rows.groupBy(*self.key).agg(F.max_by(values, "_version").alias("newest"))
-            rows = rows.select(*self.key, "newest.*")
-        return rows.select(*columns)
+            rows = rows_with_keys(self._scan(live), keys, self.key)
+            return self._newest_per_key(rows) if later else rows.drop("_version")
+        rows = self._scan([oldest]).drop("_version")
+        if not later:
+            return rows
+        # The oldest version is usually by far the largest. While the others are small, it is not shuffled.
+        changed = self._scan(later)
+        untouched = skew_safe_join(rows, changed.select(*self.key), self.key, "anti")
+        return untouched.unionByName(self._newest_per_key(changed))
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        return self._reader(StructField("_version", LongType())).parquet(*(v.folder.path for v in versions))
+
+    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*rows.drop("_version").columns), "_version")
+        return rows.groupBy(*self.key).agg(newest.alias("newest")).select("newest.*")
 
     def _write(self, rows: DataFrame, label: str) -> None:
         with self._versions.publish(label) as version:

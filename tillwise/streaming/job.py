@@ -82,6 +82,7 @@ class UpsertJob(StreamJob):
         self.table = KeyedTable(folder, key, schema)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
+        """Write a batch that the table does not hold yet."""
         self.table.upsert(rows, batch)
 
     def store(self, rows: DataFrame, batch: str) -> None:
