@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.samples import NOTES, NOTES_SCHEMA
 from tests.support import assert_same_rows, failing_rows, rows_of, sql
@@ -21,7 +22,7 @@ def database(spark):
 
 
 def user_tables(database):
-    tables = database.read_query("SELECT tablename FROM sys.systables WHERE tabletype = 'T';")
+    tables = database.read_query("SELECT tablename FROM sys.systables WHERE tabletype = 'T';  -- not views")
     return {name for (name,) in rows_of(tables)}
 
 
@@ -38,6 +39,13 @@ def test_values_survive_and_columns_are_matched_by_name(spark, database):
     assert user_tables(database) == {"NOTES"}
 
 
+def test_an_outlier_does_not_unbalance_a_parallel_read(spark, database):
+    database.append_table(spark.range(20_000).selectExpr("if(id = 0, -1000000000, id) id"), "numbers")
+    tasks = database.read_table("numbers", "id").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in rows_of(tasks)]
+    assert sum(sizes) == 20_000 and max(sizes) < 1.5 * 20_000 / spark.sparkContext.defaultParallelism
+
+
 def test_a_wide_total_keeps_its_cents(spark, database):
     database.append_table(spark.sql("SELECT cast(12.34 AS decimal(33,2)) total"), "totals")
     assert rows_of(database.read_table("totals")) == [(Decimal("12.34"),)]

@@ -43,6 +43,22 @@ def test_the_seed_decides_the_fit_whatever_the_partitioning(spark):
     np.testing.assert_allclose(first.model.centres, second.model.centres)
 
 
+def test_a_fit_survives_losing_all_that_executors_hold_before_each_pass(spark, monkeypatch):
+    points, settings = frame_of(spark, SHAPES["ball"]).repartition(3), FitSettings(tolerance=1e-3)
+    undisturbed, context, losses = kmeans.fit_model(points, AXES, 3, settings), spark.sparkContext._jsc, []
+
+    def lose_and_measure(*arguments):
+        context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+        for cached_id in context.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(cached_id, True)
+            losses.append(cached_id)
+        return lloyd.measure(*arguments)
+
+    monkeypatch.setattr(kmeans, "measure", lose_and_measure)
+    assert kmeans.fit_model(points, AXES, 3, settings).sizes.tolist() == undisturbed.sizes.tolist()
+    assert len(losses) > 1
+
+
 def test_many_copies_of_few_points_give_fewer_clusters_and_no_inertia(spark):
     fit = kmeans.fit_model(frame_of(spark, [(0.1, 0.2, 0.3)] * 7001 + [(0.1, 0.2, 0.3000001)] * 3), AXES, 3)
     assert (fit.sizes.tolist(), fit.inertia) == ([7001, 3], 0)

@@ -49,9 +49,7 @@ def deduplicated_rfm(pos: DataFrame, product: DataFrame, at: Moment = ANALYSIS_D
     return rfm.with_recency(totals, at)
 
 
-def sale_price_rfm(
-    pos: DataFrame, product: DataFrame, changes: DataFrame, at: Moment = ANALYSIS_DATE
-) -> DataFrame:
+def sale_price_rfm(pos: DataFrame, product: DataFrame, changes: DataFrame, at: Moment = ANALYSIS_DATE) -> DataFrame:
     """RFM with each line valued at the price in force when it was sold; the list price if it has no time."""
     lines = rfm.identified_sales(pos).withColumn("changed_at", F.greatest("purchase_time", moment(BEGINNING)))
     priced = asof_join(lines, price_history(product, changes), "product_code", "changed_at", "price")

@@ -71,7 +71,10 @@ class IncrementalRfm:
         self.totals.merge(self.increments(pos, product, batch), rfm.combine_totals, batch)
 
     def merge_load_years(self, pos: DataFrame, product: DataFrame) -> None:
-        """Merge an archive as one batch per calendar year of ``loaded_at``, oldest first."""
+        """Merge an archive as one batch per calendar year of ``loaded_at``, oldest first.
+
+        A year is merged only once. Lines that are loaded later need a batch of their own, through :meth:`merge`.
+        """
         loaded = F.col("loaded_at")
         for year in sorted(row[0] for row in pos.select(F.year(loaded)).distinct().collect()):
             within = (loaded >= moment(date(year, 1, 1))) & (loaded < moment(f"{year + 1:04d}-01-01"))

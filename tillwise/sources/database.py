@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from datetime import date
+from functools import cached_property
 from itertools import pairwise
 from urllib.parse import urlparse
 
@@ -26,6 +28,9 @@ SETTINGS_PREFIX = "spark.tillwise.jdbc."
 
 _BATCH_LOG = "loaded_batches"
 _STAGING_ATTEMPTS = 3
+_SAMPLES_PER_RANGE = 200
+# A closing semicolon, perhaps with a comment after it, which a subquery may not have.
+_TERMINATOR = re.compile(r";\s*(--[^\n']*)?\s*\Z")
 # Embedded Derby loads a table twice as fast when writers queue for it instead of locking row by row.
 _DERBY_SETTINGS = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "-1"}
 
@@ -81,13 +86,14 @@ class Database:
     def _quote(self, name: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url).quoteIdentifier(name)
 
-    def _stored_case(self, name: str) -> str:
-        """A schema or table name as the database would store it if it were typed without quotes."""
+    @cached_property
+    def _stored_case(self) -> Callable[[str], str]:
+        """What the database makes of a schema or table name that is typed without quotes."""
         with self._connect() as connection:
             metadata = connection.getMetaData()
             if metadata.storesUpperCaseIdentifiers():
-                return name.upper()
-            return name.lower() if metadata.storesLowerCaseIdentifiers() else name
+                return str.upper
+            return str.lower if metadata.storesLowerCaseIdentifiers() else str
 
     def _name(self, table: str | None = None) -> str:
         return ".".join(self._quote(self._stored_case(part)) for part in (self.schema, table) if part)
@@ -108,21 +114,34 @@ class Database:
 
     def read_query(self, statement: str) -> DataFrame:
         """Let the database run a query, and return its rows under the query's own column names."""
-        return self._scan(f"({statement.strip().rstrip(';')}\n) result_rows")
+        return self._scan(f"({_TERMINATOR.sub('', statement)}\n) result_rows")
 
     def _scan(self, relation: str, slices: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self._url, relation, predicates=slices, properties=self._properties)
 
     def read_table(self, table: str, split_on: str | None = None) -> DataFrame:
-        """Scan a table. With a number or time column to split on, ranges of it are read in parallel."""
+        """Scan a table. With a number or time column to split on, ranges of it are read in parallel.
+
+        The ranges hold about equally many rows. Equally wide ones would not: a single till clock that was reset to
+        the year 2000 would push nearly all lines into the last.
+        """
         name = self._name(table)
         whole = self._scan(name)
         if split_on is None:
             return whole
         column = self._quote({stored.lower(): stored for stored in whole.columns}.get(split_on.lower(), split_on))
-        low, high = self.read_query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}").first()
+        borders = self._borders(name, column)
+        return self._scan(name, _ranges(column, borders)) if borders else whole
+
+    def _borders(self, name: str, column: str) -> list:
+        """Quantiles of the column, from a few thousand values that the database draws."""
         parts = min(int(self._properties["numPartitions"]), self.spark.sparkContext.defaultParallelism)
-        return whole if low == high or parts == 1 else self._scan(name, _ranges(column, low, high, parts))
+        [values] = self.read_query(f"SELECT COUNT({column}) AS filled FROM {name}").first()
+        chance = _SAMPLES_PER_RANGE * parts / max(values, 1)
+        random = "RANDOM()" if self._url.startswith(("jdbc:postgresql:", "jdbc:derby:")) else "RAND()"
+        drawn = self.read_query(f"SELECT {column} FROM {name} WHERE {column} IS NOT NULL AND {random} < {chance:E}")
+        sample = sorted(value for [value] in drawn.take(2 * _SAMPLES_PER_RANGE * parts))
+        return sorted({sample[len(sample) * part // parts] for part in range(1, parts) if sample})
 
     def holds(self, table: str, batch: str) -> bool:
         """Whether the named batch has landed in the table."""
@@ -207,9 +226,8 @@ def _log_entry(table: str, batch: str) -> str:
     return "'" + f"{table}/{checked_name(batch)}".replace("'", "''") + "'"
 
 
-def _ranges(column: str, low, high, parts: int) -> list[str]:
-    """Conditions that put every row in exactly one of ``parts`` ranges; nulls go with the first."""
-    borders = [low + (high - low) * part / parts for part in range(1, parts)]
+def _ranges(column: str, borders: Sequence) -> list[str]:
+    """Conditions that put every row in exactly one range; nulls go with the first."""
     literals = [f"'{border}'" if isinstance(border, date) else str(border) for border in borders]
     inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(literals)]
     return [f"{column} < {literals[0]} OR {column} IS NULL", *inner, f"{column} >= {literals[-1]}"]

@@ -96,6 +96,9 @@ class SegmentAlerts(StreamJob):
         self._customers = IncrementalRfm(folder / "customers")
         self._alerts = AppendTable(folder / "alerts", f"customer_id bigint, {_MOVE}, {rfm.FEATURES_SCHEMA}")
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*rfm.POS_COLUMNS, "loaded_at")
+
     def store(self, rows: DataFrame, batch: str) -> None:
         if self._customers.totals.holds(batch):
             return

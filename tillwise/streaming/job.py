@@ -35,7 +35,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the plan."""
+        """The streaming part of the plan. Only what is pruned here is spared by the scan."""
         return stream
 
     @abstractmethod

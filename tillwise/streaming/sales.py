@@ -36,6 +36,9 @@ class TransactionStream(StreamJob):
         self.transactions = AppendTable(folder / "transactions", _TRANSACTION)
         self.quarantine = AppendTable(folder / "quarantine", _TRANSACTION)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*rfm.POS_COLUMNS)
+
     def store(self, rows: DataFrame, batch: str) -> None:
         identified, anonymous = rfm.identified_sales(rows), rows.where(F.col("customer_id").isNull())
         priced = self._listings.attach(identified).select("*", rfm.line_value())
