@@ -4,12 +4,14 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.samples import AXES, NINE, SHAPES
 from tests.support import pandas_of, rows_of
-from tillwise.clustering import kmeans, lloyd, summary
+from tillwise.clustering import arrays, kmeans, lloyd, summary
 from tillwise.clustering.model import FitSettings, Model
 from tillwise.session import local_frame
 
@@ -27,6 +29,16 @@ def test_a_small_input_reaches_the_best_of_all_partitions(spark):
     assert (fits[9].inertia, fits[10].inertia, len(fits[10].model.clusters)) == (0, 0, 9)
 
 
+@settings(max_examples=40, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(st.integers(0, 700), st.integers(0, 200)), min_size=4, max_size=7, unique=True))
+def test_a_tiny_store_comes_close_to_its_best_partition(customers):
+    points = np.array([(days, root**2) for days, root in customers], dtype=float)
+    centres = arrays.best_centres(points, np.ones(len(points)), 3, 10, 300, np.random.default_rng(42))
+    partitions = (np.array((0, *rest)) for rest in product(range(3), repeat=len(points) - 1))
+    best = min(brute_force.within_ss(points, labels) for labels in partitions)
+    assert brute_force.inertia(points, centres) <= 1.01 * best
+
+
 @pytest.mark.parametrize("shape", SHAPES)
 def test_searching_the_summary_is_as_good_as_searching_the_points(spark, shape):
     points = SHAPES[shape]
@@ -44,8 +56,8 @@ def test_the_seed_decides_the_fit_whatever_the_partitioning(spark):
 
 
 def test_a_fit_survives_losing_all_that_executors_hold_before_each_pass(spark, monkeypatch):
-    points, settings = frame_of(spark, SHAPES["ball"]).repartition(3), FitSettings(tolerance=1e-3)
-    undisturbed, context, losses = kmeans.fit_model(points, AXES, 3, settings), spark.sparkContext._jsc, []
+    points, thorough = frame_of(spark, SHAPES["ball"]).repartition(3), FitSettings(tolerance=1e-3)
+    undisturbed, context, losses = kmeans.fit_model(points, AXES, 3, thorough), spark.sparkContext._jsc, []
 
     def lose_and_measure(*arguments):
         context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
@@ -55,7 +67,7 @@ def test_a_fit_survives_losing_all_that_executors_hold_before_each_pass(spark, m
         return lloyd.measure(*arguments)
 
     monkeypatch.setattr(kmeans, "measure", lose_and_measure)
-    assert kmeans.fit_model(points, AXES, 3, settings).sizes.tolist() == undisturbed.sizes.tolist()
+    assert kmeans.fit_model(points, AXES, 3, thorough).sizes.tolist() == undisturbed.sizes.tolist()
     assert len(losses) > 1
 
 

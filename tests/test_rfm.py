@@ -4,6 +4,8 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.samples import EXPECTED, POS, PRODUCT
 from tests.support import assert_same_rows, executed_plan, line, listing, rows_of, table
@@ -33,6 +35,17 @@ def test_repeating_the_price_list_changes_only_spend(sales):
     assert_same_rows(rfm.rfm_dataset(pos, product.union(product)), doubled)
 
 
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@given(st.permutations(POS), st.integers(-3, 3))
+def test_reordering_and_splitting_lines_changes_nothing(spark, lines, part):
+    halves = [
+        (customer, code, units, *rest)
+        for customer, code, quantity, *rest in lines
+        for units in ((None, None) if quantity is None else (part, quantity - part))
+    ]
+    assert_same_rows(rfm.rfm_dataset(table(spark, "pos", halves), table(spark, "product", PRODUCT)), EXPECTED)
+
+
 def test_recency_ignores_a_clock_change_in_the_session_zone(spark, sales):
     pos = table(spark, "pos", [line(1, "A", 1, "2024-09-08 00:00"), line(2, "A", 1, "2024-09-07 00:00")])
     assert_same_rows(rfm.rfm_dataset(pos, sales[1], "2024-09-09").select("recency_days"), [(1,), (2,)])
