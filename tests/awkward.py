@@ -42,6 +42,7 @@ UPLOADS = {
     f"{HEADER}\n1,A,1,2025-01-01T10:00:00": "record 1: purchase_time is no timestamp_ntz",
 }
 
+# Made-up spellings of features: those that count as numbers, and corrupted ones that must not.
 USABLE = {" 12 ": 12.0, "1e3": 1000.0, "+7.00": 7.0, "007": 7.0, ".5": 0.5, "5.": 5.0, "-4.5E-1": -0.45, "1e-999": 0.0}
 UNUSABLE = [None, "", " ", "abc", "NaN", "Infinity", "-inf", "1e999"]
 UNUSABLE += ["1d", "1f", "1,000", "1_000", "0x10", "１２", "1\n"]

@@ -1,6 +1,7 @@
 """CSV exports and uploads, against Python's own CSV reader."""
 
 import csv
+import itertools
 from pathlib import Path
 
 import pytest
@@ -37,6 +38,13 @@ def test_exported_times_keep_their_microseconds(spark, folder):
     assert_same_rows(read_csv(folder, notes.schema), [(*row[:3], row[3] or None) for row in NOTES])
 
 
+def test_every_mix_of_troublesome_characters_comes_back(spark, folder):
+    texts = ["".join(letters) for letters in itertools.product('",\n\r \\#\0é', repeat=4)]
+    frame = local_frame(spark, zip(texts, texts), "first string, last string")
+    export_csv(frame, folder)
+    assert_same_rows(read_csv(folder, frame.schema), frame)
+
+
 def test_valid_files_are_loaded_whole_and_others_not_at_all(spark, data_dir):
     records, ledger = expected_uploads(data_dir)
     assert_same_rows(csv_bulk_load(spark, data_dir), records)

@@ -37,4 +37,5 @@ def export_csv(frame: DataFrame, folder: Folder, partition_by: Sequence[str] = (
 def read_csv(folder: Folder, schema: StructType) -> DataFrame:
     """Read an exported folder back with a declared schema. Empty fields come back as null."""
     reader = folder.spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(folder.path).to(schema.toNullable())
+    # By default the parser takes a NUL next to a quote for an escape, and drops it.
+    return reader.csv(folder.path, charToEscapeQuoteEscaping='"').to(schema.toNullable())
