@@ -4,7 +4,7 @@ from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -31,6 +31,7 @@ def test_a_small_input_reaches_the_best_of_all_partitions(spark):
 
 @settings(max_examples=40, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.integers(0, 700), st.integers(0, 200)), min_size=4, max_size=7, unique=True))
+@example([(159, 32), (71, 8), (245, 35), (607, 28), (508, 4), (690, 37)])
 def test_a_tiny_store_comes_close_to_its_best_partition(customers):
     points = np.array([(days, root**2) for days, root in customers], dtype=float)
     centres = arrays.best_centres(points, np.ones(len(points)), 3, 10, 300, np.random.default_rng(42))

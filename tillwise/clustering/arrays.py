@@ -10,6 +10,9 @@ import pyarrow as pa
 
 from tillwise.clustering.model import MAX_NARROW_WIDTH
 
+# The share of the inertia that moving a single cell must save to be worth another iteration.
+_LEAST_TRANSFER_GAIN = 1e-3
+
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long arrays, one per row."""
@@ -66,12 +69,31 @@ def _extend(
 
 
 def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iterations: int) -> np.ndarray:
-    owners = None
+    """Lloyd's iteration, going on with single transfers wherever it comes to rest."""
+    owners = mass = None
     for _ in range(max_iterations):
-        previous, owners = owners, squared_distances(centres, cells).argmin(axis=0)
-        if np.array_equal(previous, owners):
+        distances = squared_distances(centres, cells)
+        previous, owners = owners, distances.argmin(axis=0)
+        if np.array_equal(previous, owners) and not _transfer(owners, distances, weights, mass):
             break
         members = (owners == np.arange(len(centres))[:, None]) * weights
         mass = members.sum(axis=1, keepdims=True)
         np.divide(members @ cells, mass, out=centres, where=mass > 0)
     return centres
+
+
+def _transfer(owners: np.ndarray, distances: np.ndarray, weights: np.ndarray, mass: np.ndarray) -> bool:
+    """Give one cell to another cluster if that pays once both centres have followed (Hartigan and Wong, 1979).
+
+    This matters among a handful of customers, where each of them shifts a centre a long way.
+    """
+    own = owners, np.arange(len(owners))
+    own_mass = mass[owners, 0]
+    saved = distances[own] * own_mass / np.maximum(own_mass - weights, 1)
+    gains = weights * (saved - distances * mass / (mass + weights))
+    gains[own] = 0
+    cluster, cell = np.unravel_index(gains.argmax(), gains.shape)
+    pays = gains[cluster, cell] > _LEAST_TRANSFER_GAIN * (distances[own] @ weights)
+    if pays:
+        owners[cell] = cluster
+    return pays

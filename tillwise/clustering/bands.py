@@ -64,20 +64,32 @@ def optimal_bands(rows: DataFrame, column: str, bands: int = 3, tolerance: float
             lows, highs, sizes, means, squares = _histogram(values, np.unique(borders))
             cost = _stretch_costs(sizes, means, squares)
             cuts = cheapest_cuts(cost, min(bands, len(sizes)))
-            found = sum(cost[start, end] for start, end in pairwise(cuts))
-            doubtful = np.flatnonzero(_floors(cost, lows < highs, bands) * (1 + tolerance) < found)
-            if not len(doubtful):
+            centres = [means[i] + np.average(means[i:j] - means[i], weights=sizes[i:j]) for i, j in pairwise(cuts)]
+            burdens = squares + sizes * (means - np.repeat(centres, np.diff(cuts))) ** 2
+            doubtful = _floors(cost, lows < highs, bands) * (1 + tolerance) < burdens.sum()
+            if not doubtful.any():
                 break
-            pieces = max(2, _BINS_PER_PASS // len(doubtful))
-            borders = [*highs, *np.linspace(lows[doubtful], highs[doubtful], pieces + 1).ravel()]
+            borders = [*highs, *_dividers(lows[doubtful], highs[doubtful], burdens[doubtful])]
 
-    described = []
-    for band, (start, end) in enumerate(pairwise(cuts)):
-        mean = means[start] + np.average(means[start:end] - means[start], weights=sizes[start:end])
-        described.append((band, lows[start], highs[end - 1], int(sizes[start:end].sum()), mean, cost[start, end]))
+    described = (
+        (band, lows[start], highs[end - 1], int(sizes[start:end].sum()), centres[band], cost[start, end])
+        for band, (start, end) in enumerate(pairwise(cuts))
+    )
     return local_frame(spark, described, BANDS_SCHEMA)
 
 
+def _dividers(lows: np.ndarray, highs: np.ndarray, burdens: np.ndarray) -> np.ndarray:
+    """A fixed number of new borders, shared among bins by how much each adds to the sum of squares.
+
+    One wide bin in a long tail casts doubt on all others. It gets nearly all the borders, and clears them.
+    """
+    reached = np.rint(2 * _BINS_PER_PASS * burdens.cumsum() / burdens.sum()).astype(int)
+    shares = zip(lows, highs, np.diff(reached, prepend=0), strict=True)
+    # A border at a bin's greatest value would divide nothing.
+    inner = (np.linspace(low, high, count + 2)[1:-1].clip(max=np.nextafter(high, low)) for low, high, count in shares)
+    return np.concatenate(list(inner))
+
+
 def _histogram(values: DataFrame, borders: np.ndarray) -> np.ndarray:
     """The least value, greatest value, size, mean and sum of squares of each occupied bin, in order."""
     bins = with_bins(values, {"value": borders}).groupBy("value_bin")
