@@ -14,6 +14,14 @@ def _members(clusters: DataFrame) -> Lookup:
     return Lookup(clusters.select("customer_id", "cluster"), ["customer_id"])
 
 
+def _revenue_by(column: str, lines: DataFrame, members: Lookup) -> DataFrame:
+    """Revenue per cluster and value of the column. If the join must shuffle, each customer is totalled before it."""
+    revenue = rfm.money_total(lines, "transaction_value")
+    if not members.is_small:
+        lines = lines.groupBy("customer_id", column).agg(revenue.alias("transaction_value"))
+    return members.attach(lines).groupBy("cluster", column).agg(revenue.alias("revenue"))
+
+
 def monthly_revenue(pos: DataFrame, product: DataFrame, clusters: DataFrame) -> DataFrame:
     """Customers, visits and revenue per month and cluster.
 
@@ -40,14 +48,15 @@ def top_products(pos: DataFrame, product: DataFrame, clusters: DataFrame, count:
 
     Revenue adds up within tasks, whereas distinct buyers need a shuffle. So they are counted for the winners only.
     """
-    keys, members = ["cluster", "product_code"], _members(clusters)
-    lines = rfm.valued_lines(pos, product).where(F.col("quantity").isNotNull() & F.col("price").isNotNull())
-    sales = members.attach(lines).groupBy(*keys).agg(rfm.money_total(lines, "transaction_value").alias("revenue"))
-    best = Lookup(top_per_group(sales, ["cluster"], [F.desc("revenue"), "product_code"], count), keys)
+    members, pos, product = _members(clusters), pos.dropna(subset="quantity"), product.dropna(subset="price")
+    sales = _revenue_by("product_code", rfm.valued_lines(pos, product), members)
+    order = [F.desc("revenue"), "product_code"]
+    best = Lookup(top_per_group(sales, ["cluster"], order, count), ["cluster", "product_code"])
+    bought = rows_with_keys(pos, best.frame, ["product_code"]).select("customer_id", "product_code").distinct()
     return (
-        best.attach(members.attach(rows_with_keys(lines, best.frame, ["product_code"])))
+        best.attach(members.attach(rfm.identified_sales(bought)))
         .groupBy("cluster", "place", "product_code", "revenue")
-        .agg(F.count_distinct("customer_id").alias("buyers"))
+        .agg(F.count("*").alias("buyers"))
     )
 
 
@@ -56,9 +65,7 @@ def category_lift(pos: DataFrame, product: DataFrame, clusters: DataFrame) -> Da
 
     Lift is that share over the category's share in all clusters together: above 1, the segment favours it.
     """
-    lines = rfm.valued_lines(pos, product, by=["category"])
-    revenue = rfm.money_total(lines, "transaction_value").alias("revenue")
-    sales = materialise(_members(clusters).attach(lines).groupBy("cluster", "category").agg(revenue))
+    sales = materialise(_revenue_by("category", rfm.valued_lines(pos, product, by=["category"]), _members(clusters)))
     with_totals = sales
     for total, keys in (("in_cluster", ["cluster"]), ("in_category", ["category"]), ("in_all", [])):
         totals = sales.groupBy(*keys).agg(F.sum("revenue").cast("double").alias(total))
