@@ -110,7 +110,7 @@ def _segment_history(draw: random.Random) -> list:
         [(1, 1, 1, "1.10", 0), (100, 4, 2, "2.70", 0), (2, 2, 1, "1.85", 1), (3, 3, 2, "1.95", 1)],
         scattered(40),
         scattered(60) + [(500, 0, 400, "400000", 9)],
-        scattered(200) + [(7, 95, 6, "25000", 6)] * 250,
+        scattered(200) + [(7, 95, 6, "25000", 6)] * 250 + [(501, 2, 40, "90000", 6)],
     ]
     return [
         (customer, recency, frequency, Decimal(spend), cluster, date(2022, month, 1))
