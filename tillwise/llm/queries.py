@@ -6,15 +6,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.decontamination import find_contamination
+from tillwise.llm.documents import squeeze_whitespace
 from tillwise.llm.exact_dedup import exact_duplicates
 from tillwise.llm.language_id import identify_languages, train_language_model
 from tillwise.llm.minhash import MinHashSettings
 from tillwise.llm.near_dedup import near_duplicates
 from tillwise.llm.packing import cut_pieces, pack
+from tillwise.llm.quality import (
+    best_drop_share,
+    fit_ranker,
+    preferences_from_labels,
+    rank_documents,
+    threshold_by_quantile,
+)
+from tillwise.llm.substring_dedup import remove_repeats
 from tillwise.llm.token_counts import count_tokens
+from tillwise.llm.url_filter import ALLOW, BLOCK, judge_urls
+from tillwise.session import local_frame
 from tillwise.sources.tables import read_table
 
 TOKEN_LIMIT = 1024
+# The crawl's URL policy, as action, host and path.
+URL_RULES = [
+    (ALLOW, "org", "/"),
+    (BLOCK, "example.org", "/es/"),
+    (BLOCK, "example.org", "/en/1"),
+    (ALLOW, "com", "/fr/"),
+    (BLOCK, "com", "/de/"),
+]
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -26,6 +45,14 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a ranking that has not seen the labels of the held-out quarter."""
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels").where(~held_out())
+    ranked = rank_documents(docs, fit_ranker(docs, preferences_from_labels(labels)))
+    scored = threshold_by_quantile(ranked, best_drop_share(ranked, labels))
+    return scored.select("doc_id", held_out(), "score", "predicted")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words inside ten-word phrases of the benchmark, and the items they come from."""
     found = find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"), window=10)
@@ -54,6 +81,14 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words inside 35-word passages that occur twice, and digest the words that stay."""
+    kept = F.trim(squeeze_whitespace("text"))
+    return remove_repeats(load(spark, data_dir, "documents"), window=35).select(
+        "doc_id", "n_words", F.col("n_covered").alias("n_removed"), F.sha2(kept, 256).alias("kept_sha256")
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's bytes and tokens, and flag those over 1,024 tokens."""
     return count_tokens(load(spark, data_dir, "documents")).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
@@ -64,6 +99,34 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(load(spark, data_dir, "documents"))
 
 
+EXACT_DUPLICATE_GROUPS_SQL = r"""
+WITH normal AS (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents)
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size, doc_id = keep_id AS kept,
+       sha256(text) AS text_sha256
+FROM normal WINDOW copies AS (PARTITION BY text)
+"""
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL or, failing a rule for that, by those of its aliases."""
+    rules = local_frame(spark, URL_RULES, "action string, host string, path string")
+    return judge_urls(load(spark, data_dir, "pages"), rules)
+
+
+# Each page's own rule and its action; what aliases add to that is beyond plain SQL.
+URL_RULINGS_SQL = f"""
+WITH rules(action, suffix, prefix) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+places AS (
+    SELECT page_id, lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, suffix || prefix AS rule, action
+FROM places LEFT JOIN rules ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(suffix || prefix) DESC) = 1
+"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that has not seen the held-out quarter."""
     docs = load(spark, data_dir, "documents")
