@@ -50,7 +50,6 @@ _CANDIDATE = "|".join(
         r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++(?:\.[\w-]{8,}+){0,2}(?:={1,2}(?!\S))?",
     ]
 )
-_MARK = "\x01"
 
 
 @dataclass(frozen=True)
@@ -163,9 +162,12 @@ def _with_path(docs: DataFrame, path_column: str) -> DataFrame:
 
 
 def _parts() -> Column:
-    """The text cut at both ends of every candidate, which makes the candidates its odd-numbered parts."""
-    unmarked = F.replace("text", F.lit(_MARK), F.lit(" "))
-    return F.split(F.regexp_replace(unmarked, _CANDIDATE, f"{_MARK}$0{_MARK}"), _MARK)
+    """The text cut at both ends of every candidate, which makes the candidates its odd-numbered parts.
+
+    The cuts are marked with the text's own hash, which it cannot contain.
+    """
+    mark = F.concat(F.lit("<"), F.hex("text_hash"), F.lit(">"))
+    return F.split(F.regexp_replace("text", _CANDIDATE, F.concat(mark, F.lit("$0"), mark)), mark)
 
 
 def _candidates(docs: DataFrame, path_column: str) -> DataFrame:
