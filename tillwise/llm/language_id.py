@@ -228,20 +228,18 @@ def _leader(pull: np.ndarray, squares: np.ndarray, settings: TrainingSettings) -
 def _fit_temperature(model: LanguageModel, sample: DataFrame) -> float:
     """The temperature with the least log loss.
 
-    One imagined mistake is spread over the sample, so that a sample without any does not make every guess certain.
+    A weak pull towards 1 keeps a sample without mistakes from making every guess certain.
     """
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             (features, offsets), values = flat(batch["features"]), flat(batch["values"])[0]
             logits, truth = model.logits(features, values, offsets), (np.arange(len(batch)), batch["label"].to_numpy())
-            logs = (_log_softmax(logits.astype(float) / temperature) for temperature in _TEMPERATURES)
-            loss, doubt = zip(*((-log[truth].sum(), -log.mean(axis=1).sum()) for log in logs))
-            rows = [len(batch)] * len(loss)
-            yield pa.record_batch({"temperature": _TEMPERATURES, "loss": loss, "doubt": doubt, "rows": rows})
+            loss = [-_log_softmax(logits.astype(float) / temperature)[truth].sum() for temperature in _TEMPERATURES]
+            yield pa.record_batch({"temperature": _TEMPERATURES, "loss": loss})
 
-    tried = sample.mapInArrow(losses, "temperature double, loss double, doubt double, rows long")
-    totals = tried.groupBy("temperature").agg((F.sum("loss") + F.sum("doubt") / F.sum("rows")).alias("loss"))
+    tried = sample.mapInArrow(losses, "temperature double, loss double")
+    totals = tried.groupBy("temperature").agg((F.sum("loss") + F.log("temperature") ** 2 / 2).alias("loss"))
     return min(((row.loss, row.temperature) for row in totals.collect()), default=(0, 1.0))[1]
 
 
