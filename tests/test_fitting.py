@@ -5,7 +5,7 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import extract_points, least_inertia, vectors
-from tests.support import Stopped, assert_same_rows, pandas_of, sql, stop_before_publishing
+from tests.support import Stopped, assert_same_rows, pandas_of, sql, stop_before_publishing, write_tables
 from tillwise.clustering.lloyd import assign_clusters
 from tillwise.clustering.model import Model
 from tillwise.clustering.stability import membership_stability
@@ -134,6 +134,26 @@ def test_the_report_scores_the_clusters_that_it_describes(spark, data_dir):
     assert set(report.davies_bouldin) == {round(brute_force.davies_bouldin(points, labels), 3)}
 
 
+@pytest.mark.parametrize(
+    "check",
+    [
+        test_fitted_centres_are_settled_and_measured_exactly,
+        test_the_report_scores_the_clusters_that_it_describes,
+        test_every_store_is_clustered_on_its_own_trade,
+    ],
+    ids=lambda check: check.__name__,
+)
+def test_the_same_holds_for_twenty_thousand_customers(spark, data_root, check):
+    check(spark, str(data_root / "sf0.1"))
+
+
+def test_the_same_holds_for_more_vectors_than_pivots(spark, tmp_path):
+    random = np.random.default_rng(2)
+    points = random.normal(size=(5000, 64)) + random.normal(0, 0.7, (14, 64))[random.integers(0, 14, 5000)]
+    data_dir = write_tables(tmp_path, embeddings=list(enumerate(points.tolist())))
+    test_wide_vectors_are_clustered_and_broken_ones_left_out(spark, data_dir)
+
+
 def test_the_trace_follows_every_saved_model_step_by_step(spark, data_dir):
     points, expected = extract_points(data_dir), []
     for model_id, saved in saved_centres(data_dir).items():

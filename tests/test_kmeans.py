@@ -34,10 +34,10 @@ def test_a_small_input_reaches_the_best_of_all_partitions(spark):
 @example([(159, 32), (71, 8), (245, 35), (607, 28), (508, 4), (690, 37)])
 def test_a_tiny_store_comes_close_to_its_best_partition(customers):
     points = np.array([(days, root**2) for days, root in customers], dtype=float)
-    centres = arrays.best_centres(points, np.ones(len(points)), 3, 10, 300, np.random.default_rng(42))
+    starts = arrays.propose_starts(points, np.ones(len(points)), 3, 10, 300, np.random.default_rng(42))
     partitions = (np.array((0, *rest)) for rest in product(range(3), repeat=len(points) - 1))
     best = min(brute_force.within_ss(points, labels) for labels in partitions)
-    assert brute_force.inertia(points, centres) <= 1.01 * best
+    assert min(brute_force.inertia(points, centres) for centres in starts) <= 1.01 * best
 
 
 @pytest.mark.parametrize("shape", SHAPES)
@@ -49,6 +49,32 @@ def test_searching_the_summary_is_as_good_as_searching_the_points(spark, shape):
         assert fit.inertia <= 1.01 * brute_force.least_inertia(points, k, starts=5)
 
 
+def test_every_start_meets_all_points_and_the_least_true_inertia_wins(spark, monkeypatch):
+    points, passes = SHAPES["ball"], []
+
+    def record(*arguments):
+        passes.append(lloyd.measure(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(kmeans, "measure", record)
+    frame = frame_of(spark, points)
+    winner = kmeans.fit_from_cells(frame, summary.grid_cells(frame, AXES, max_cells=256), AXES, [6], FitSettings())[6]
+    assert len(passes[0]) >= 8 and len(passes) > 1
+    assert all(fit.points == len(points) for fits in passes for fit in fits)
+    assert sum(fit.has_settled(FitSettings.tolerance) for fits in passes for fit in fits) == len(passes[0])
+    tried = [brute_force.inertia(points, fit.model.centres) for fits in passes for fit in fits]
+    assert winner.inertia == pytest.approx(min(tried))
+
+
+def test_bootstrap_refits_weigh_the_points_themselves(spark):
+    points = SHAPES["ball"]
+    one_cell = local_frame(spark, [([5.0, 5.0, 5.0], len(points))], "point array<double>, weight bigint")
+    refits = kmeans.fit_resamples(frame_of(spark, points), one_cell, AXES, 1, 60, FitSettings())
+    assert np.mean([fit.points for fit in refits]) == pytest.approx(len(points), rel=0.01)
+    errors = np.vstack([fit.model.centres for fit in refits]) - points.mean(axis=0)
+    assert np.sqrt((errors**2).mean()) == pytest.approx(len(points) ** -0.5, rel=0.2)
+
+
 def test_the_seed_decides_the_fit_whatever_the_partitioning(spark):
     points = frame_of(spark, SHAPES["ball"])
     first, second = (kmeans.fit_model(points.repartition(parts), AXES, 5) for parts in (2, 7))

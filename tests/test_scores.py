@@ -8,8 +8,7 @@ from tests import brute_force
 from tests.samples import AXES, NINE, SHAPES
 from tests.support import executed_plan, pandas_of, sql
 from tillwise.clustering import indices
-from tillwise.clustering.silhouette import ESTIMATE_CELLS, cluster_silhouettes, silhouette
-from tillwise.clustering.summary import grid_cells
+from tillwise.clustering.silhouette import cluster_silhouettes, estimate_silhouettes, silhouette, silhouette_breakdown
 from tillwise.queries import runs
 from tillwise.session import local_frame
 
@@ -46,7 +45,7 @@ def test_scores_worked_out_by_hand(spark, points, labels, expected):
 
 
 def test_tiles_add_up_to_the_exact_silhouette_without_a_row_per_pair(spark, monkeypatch):
-    monkeypatch.setattr("tillwise.clustering.silhouette.MAX_BLOCK_CELLS", 50)
+    monkeypatch.setattr("tillwise.clustering.distance_sums.MAX_BLOCK_CELLS", 50)
     points = np.vstack([SHAPES["ball"][:300], np.zeros((150, 3))])
     labels = np.array([9, *np.random.default_rng(0).integers(0, 2, 449) + 2 * (points[1:, 0] > 0)])
     tiled = cluster_silhouettes(assigned(spark, points, labels), AXES).orderBy("cluster")
@@ -71,9 +70,31 @@ def test_the_estimate_holds_for_clusters_of_any_shape(spark, shape):
 
 def test_a_few_house_cards_do_not_blur_the_rest_of_their_cluster(spark):
     random = np.random.default_rng(0)
-    points = np.vstack([SHAPES["ball"], np.outer(random.uniform(1e7, 1e8, 60), (0, 0, 1))])
-    cells = grid_cells(assigned(spark, points, np.zeros(len(points))), AXES, ["cluster"], ESTIMATE_CELLS)
-    assert pandas_of(cells).weight.max() <= len(points) / 8
+    points = np.vstack([SHAPES["ball"], np.outer(random.uniform(1e3, 2e3, 4), (0, 0, 1))])
+    labels = np.array([*(SHAPES["ball"][:, 0] > 0), 0, 1, 0, 1], dtype=int)
+    estimate = estimate_silhouettes(assigned(spark, points, labels), AXES).orderBy("cluster")
+    assert pandas_of(estimate).silhouette.tolist() == pytest.approx(per_cluster(points, labels), abs=0.005)
+
+
+def test_dense_cores_of_one_time_buyers_stay_within_the_tolerance(spark):
+    random, parts = np.random.default_rng(1), []
+    for least_spend in (0, 20):
+        parts.append([random.integers(0, 5, 15_000), np.ones(15_000), least_spend + random.uniform(0, 20, 15_000)])
+        parts.append([random.integers(0, 730, 500), random.integers(1, 300, 500), random.uniform(0, 1500, 500)])
+    frame = assigned(spark, np.hstack(parts).T, np.repeat([0, 1], 15_500))
+    exact, estimate = (pandas_of(silhouette_breakdown(frame, AXES, exact=how).orderBy("cluster")) for how in (True, False))
+    np.testing.assert_allclose(estimate, exact, atol=0.005)
+    sampled = pandas_of(estimate_silhouettes(frame, AXES, tolerance=0.1).orderBy("cluster"))
+    assert sampled.points.tolist() == [15_500] * 2
+    np.testing.assert_allclose(sampled.silhouette, exact.cluster_silhouette, atol=0.1)
+
+
+def test_a_tighter_tolerance_is_met_across_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr("tillwise.clustering.distance_sums.MAX_BLOCK_CELLS", 700)
+    points = SHAPES["heavy tails"]
+    labels = (points[:, 0] > 1).astype(int)
+    estimate = estimate_silhouettes(assigned(spark, points, labels), AXES, tolerance=1e-4).orderBy("cluster")
+    assert pandas_of(estimate).silhouette.tolist() == pytest.approx(per_cluster(points, labels), abs=1e-4)
 
 
 def test_every_stored_cluster_gets_an_estimate(spark, data_dir):

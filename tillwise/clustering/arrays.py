@@ -31,28 +31,29 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("alr,alr->lr", offsets, offsets)
 
 
-def best_centres(
+def propose_starts(
     cells: np.ndarray, weights: np.ndarray, k: int, starts: int, max_iterations: int, random: np.random.Generator
-) -> np.ndarray:
-    """The best of several k-means runs on weighted cells; the cells themselves if there are at most k.
+) -> list[np.ndarray]:
+    """Starting centres, each from its own k-means run on weighted cells. Runs that end alike are given once.
 
-    All starts can share one fault, such as leaving a few trade buyers without a centre. So the winner then tries
-    giving up each centre for a distant cell (Kanungo et al., 2004), and keeps the swaps that pay.
+    All runs can share one fault, such as leaving a few trade buyers without a centre. So one more start comes from
+    the most promising run, after it has tried giving up each centre for a distant cell (Kanungo et al., 2004).
     """
     if len(cells) <= k:
-        return cells
+        return [cells]
 
     def run(centres: np.ndarray) -> tuple[float, np.ndarray]:
         centres = _settle(cells, weights, centres, max_iterations)
-        return squared_distances(centres, cells).min(axis=0) @ weights, centres
+        return squared_distances(centres, cells).min(axis=0) @ weights, centres[np.lexsort(centres.T)]
 
     firsts = random.choice(cells, size=(starts, 1), p=weights / weights.sum())
     tries = 2 + int(math.log(k))
-    best = min((run(_extend(first, cells, weights, k, tries, random)) for first in firsts), key=itemgetter(0))
+    runs = [run(_extend(first, cells, weights, k, tries, random)) for first in firsts]
+    best = min(runs, key=itemgetter(0))
     for swap in range(2 * starts if len(best[1]) == k > 1 else 0):
         others = np.delete(best[1], swap % k, axis=0)
         best = min(best, run(_extend(others, cells, weights, k, 1, random)), key=itemgetter(0))
-    return best[1]
+    return list({centres.tobytes(): centres for _, centres in [best, *runs]}.values())
 
 
 def _extend(

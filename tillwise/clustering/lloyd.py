@@ -134,29 +134,41 @@ def _tally_wide(points: DataFrame, models: Sequence[Model]) -> DataFrame:
     )
 
 
-def _tally_narrow(points: DataFrame, models: Sequence[Model]) -> DataFrame:
+def _tally_narrow(points: DataFrame, models: Sequence[Model], weight: Column) -> DataFrame:
     features = models[0].features
+    doubles = points.withColumns({name: F.col(name).cast("double") for name in features})
+    times = F.col("_weight")
     return (
-        nearest_per_model(points.select(*(F.col(name).cast("double") for name in features)), models)
+        nearest_per_model(doubles, models)
+        .withColumn("_weight", weight)
+        .where(times > 0)
         .groupBy("model", "position")
         .agg(
-            F.count("*").alias("points"),
-            F.sum("squared_distance").alias("inertia"),
-            F.array(*map(F.avg, features)).alias("mean"),
+            F.sum(times).alias("points"),
+            F.sum(times * F.col("squared_distance")).alias("inertia"),
+            F.array(*(F.sum(times * F.col(name)) / F.sum(times) for name in features)).alias("mean"),
         )
     )
 
 
-def measure(points: DataFrame, models: Sequence[Model]) -> list[Fit]:
-    """Measure models over the same features on all points, in one pass."""
+def measure(points: DataFrame, models: Sequence[Model], weight: Column | None = None) -> list[Fit]:
+    """Measure models over the same features on all points, in one pass.
+
+    For narrow models, ``weight`` may say how often a point counts; it can refer to the ``model``'s index.
+    """
     if not models:
         return []
     fits = [
         Fit(model, np.zeros(len(model.clusters), dtype=int), np.zeros(len(model.clusters)), model.centres.copy())
         for model in models
     ]
-    tally = _tally_narrow if models[0].is_narrow else _tally_wide
-    for index, position, size, inertia, mean in tally(points, models).collect():
+    if models[0].is_narrow:
+        totals = _tally_narrow(points, models, F.lit(1) if weight is None else weight)
+    elif weight is None:
+        totals = _tally_wide(points, models)
+    else:
+        raise ValueError("Only points of up to four scalar features can be weighted")
+    for index, position, size, inertia, mean in totals.collect():
         fit = fits[index]
         fit.sizes[position], fit.inertias[position], fit.means[position] = size, inertia, mean
     return fits

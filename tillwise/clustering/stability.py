@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.clustering import arrays
-from tillwise.clustering.kmeans import fit_from_cells, search_starts
+from tillwise.clustering.kmeans import fit_from_cells, fit_resamples
 from tillwise.clustering.lloyd import assign_clusters, cached_features, nearest_per_model
 from tillwise.clustering.model import FitSettings, Model
 from tillwise.clustering.summary import grid_cells
@@ -34,7 +34,7 @@ def membership_stability(
         if fit is None:
             blank = {"cluster": "int", "membership_stability": "double", "cluster_stability": "double"}
             return points.withColumns({name: F.lit(None).cast(kind) for name, kind in blank.items()})
-        refits = _refits(cells, features, k, resamples, settings)
+        refits = [refit.model for refit in fit_resamples(bare, cells, features, k, resamples, settings)]
         similarity = _similarities(assign_clusters(bare, fit.model), refits, k)
 
     trials = [(refit.centres, overlaps.argmax(axis=1)) for refit, overlaps in zip(refits, similarity, strict=True)]
@@ -54,14 +54,6 @@ def membership_stability(
     )
 
 
-def _refits(cells: DataFrame, features: Sequence[str], k: int, resamples: int, settings: FitSettings) -> list[Model]:
-    """One model per resample. Resampling the grid's weights costs no further pass over the points."""
-    seeds = F.explode(F.sequence(F.lit(settings.seed + 1), F.lit(settings.seed + resamples)))
-    cells = cells.select("*", F.lit(k).alias("k"), seeds.alias("seed"))
-    winners = search_starts(cells, ["k", "seed"], settings, groups=resamples, resample=True).collect()
-    return [Model.numbered(features, row.centres) for row in sorted(winners)]
-
-
 def _similarities(assigned: DataFrame, refits: Sequence[Model], k: int) -> np.ndarray:
     """The Jaccard similarity of each cluster with each cluster of each refit, indexed [refit, cluster, other]."""
     shared = np.zeros((len(refits), k, k))

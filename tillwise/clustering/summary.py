@@ -2,7 +2,7 @@
 
 Every point lies in exactly one cell, which records how many it holds (``weight``), their mean (``point``) and
 their mean squared distance from it (``spread``). Nothing is sampled away: a lone outlier keeps its own cell.
-Searches that would cost hundreds of passes over the points run on the cells instead.
+K-means draws its starting centres from the cells, which saves it most of its passes over the points.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate, count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.clustering.lloyd import assign_clusters, measure
-from tillwise.clustering.model import MAX_NARROW_WIDTH, Model
+from tillwise.clustering.model import MAX_NARROW_WIDTH, Fit, Model
 from tillwise.functions.distance import add_up
 from tillwise.functions.numbers import exact_mean, exact_variance
 from tillwise.operators.features import assemble_features
@@ -30,6 +31,7 @@ MAX_PIVOTS = 2_048
 _AIM = 0.25
 _SPAN = 5.0
 _MAX_REFINEMENTS = 8
+_PIVOT_DRAWS = 3
 
 
 def is_narrow(points: DataFrame, features: Sequence[str]) -> bool:
@@ -37,12 +39,6 @@ def is_narrow(points: DataFrame, features: Sequence[str]) -> bool:
     return len(features) <= MAX_NARROW_WIDTH and points.schema[features[0]].dataType.typeName() != "array"
 
 
-def distinct_cells(points: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The lossless summary: one cell per distinct point, however many that makes."""
-    cells = assemble_features(points, features).groupBy(*by, "point").agg(F.count("*").alias("weight"))
-    return cells.withColumn("spread", F.lit(0.0))
-
-
 def grid_cells(
     points: DataFrame, features: Sequence[str], by: Sequence[str] = (), max_cells: int = MAX_GRID_CELLS
 ) -> DataFrame:
@@ -50,7 +46,7 @@ def grid_cells(
 
     Each attempt is one partially aggregated ``groupBy``, and the first usually stands. A group is tried again
     with a shorter edge if outliers squeezed most of it into few cells, or with a longer one if it filled too
-    many. A group of few points gets edge 0, which keeps each distinct point apart.
+    many. A group of equal points has no extent to cut, and gets edge 0.
     """
     axes = [f"_axis{index}" for index in range(len(features))]
     points = points.select(*by, *(F.col(name).cast("double").alias(axis) for name, axis in zip(features, axes)))
@@ -58,11 +54,11 @@ def grid_cells(
     edge, aim = F.col("_edge"), F.lit(_AIM * max_cells)
     slots = [F.when(edge > 0, F.rint(F.col(axis) / edge)).otherwise(F.col(axis)).alias(f"{axis}_slot") for axis in axes]
 
-    whole = points.groupBy(*by).agg(F.count("*").alias("weight"), *variances)
+    whole = points.groupBy(*by).agg(*variances)
     spread = add_up(F.col(f"{axis}_variance") for axis in axes)
     first_edge = (
         F.when(spread >= float("inf"), F.raise_error("The features are too large to square"))
-        .when((F.col("weight") > aim) & (spread > 0), _edge_for(axes, aim))
+        .when(spread > 0, _edge_for(axes, aim))
         .otherwise(0.0)
     )
     trial = Lookup(whole.select(*by, first_edge.alias("_edge"), F.lit(False).alias("_coarsened")), by)
@@ -120,19 +116,17 @@ def pivot_cells(points: DataFrame, features: Sequence[str], seed: int, max_cells
     squared distance from the pivots so far, so remote and rare points are reached.
     """
     vectors = assemble_features(points, features).select("point")
-    if vectors.count() <= max_cells:
-        return distinct_cells(points, features)
-
-    draws = 3
-    per_draw = (max_cells - 1) // draws
-    fit = measure(vectors, [Model.numbered(("point",), [vectors.first()[0]])])[0]
-    for draw in range(draws):
-        if not fit.inertia:
+    per_draw = (max_cells - 1) // _PIVOT_DRAWS
+    fit, drawn = Fit.of_nothing(["point"]), vectors.take(1)
+    for draw in range(_PIVOT_DRAWS + 1):
+        if not drawn:
             break
-        chance = F.pow("distance", 2) * (0.9 * per_draw / fit.inertia)
-        drawn = assign_clusters(vectors, fit.model, "distance").where(F.rand(seed + draw) < chance)
-        pivots = [row[0] for row in drawn.select("point").distinct().limit(per_draw).collect()]
-        fit = measure(vectors, [Model.numbered(("point",), [*fit.model.centres, *pivots])])[0]
+        pivots = np.unique([*fit.model.centres, *(row.point for row in drawn)], axis=0)
+        [fit] = measure(vectors, [Model.numbered(["point"], pivots)])
+        # The first to finish a race at speeds that are the squared distances are a sample weighted by them.
+        others = assign_clusters(vectors, fit.model, "distance").where(F.col("distance") > 0)
+        race = others.withColumn("finish", F.sqrt(-F.log1p(-F.rand(seed + draw))) / F.col("distance"))
+        drawn = race.orderBy("finish").take(per_draw) if fit.inertia and draw < _PIVOT_DRAWS else []
 
     cells = (
         ((mean if inertia else pivot).tolist(), int(size), max(inertia / size - shift, 0.0))
