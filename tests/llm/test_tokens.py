@@ -1,8 +1,10 @@
+import json
 import math
 import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, library_ids, prose, te
 from tillwise.llm import queries
 from tillwise.llm.packing import PackingSettings, assemble_sequences, cut_pieces, pack
 from tillwise.llm.token_counts import count_tokens
-from tillwise.llm.tokenizer import Encoder, ship_tokenizer
+from tillwise.llm.tokenizer import SETTLED_CHARACTERS, Encoder, ship_tokenizer
 from tillwise.session import local_frame
 
 # Fragments whose meeting is hard on the split pattern.
@@ -35,12 +37,22 @@ def assert_gapless(rows, capacity) -> int:
     return len(fills)
 
 
-def test_encoding_word_by_word_gives_the_librarys_ids(spark):
-    encoder = Encoder(ship_tokenizer(spark).value)
-    for batch in range(3):
-        texts = [*ODD_TEXTS, *(jumble(1000 * batch + seed, seed % 40) for seed in range(1000))]
-        ids, offsets = encoder.encode(pa.array(texts))
-        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == library_ids(texts)
+def test_the_encoder_gives_the_librarys_ids(spark):
+    definition, ranks = ship_tokenizer(spark).value
+    settled = (chr(code) for low, high in SETTLED_CHARACTERS for code in range(low, high + 1))
+    texts = [*ODD_TEXTS, *(jumble(seed, seed % 40) for seed in range(3000))]
+    texts += [f" {sign}'s a{sign}a 1{sign}1\n{sign}{sign}!" for sign in settled]
+    encoder = Encoder(definition, ranks)
+    for batch in (texts[::2], texts):
+        ids, offsets = encoder.encode(pa.array(batch))
+        assert ranks and [own.tolist() for own in np.split(ids, offsets[1:-1])] == library_ids(batch)
+
+
+def test_merges_out_of_the_order_of_their_ids_are_left_to_the_library(spark, tmp_path):
+    definition = json.loads(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text())
+    definition["model"]["merges"][:2] = definition["model"]["merges"][1::-1]
+    (tmp_path / "swapped.json").write_text(json.dumps(definition))
+    assert ship_tokenizer(spark, str(tmp_path / "swapped.json")).value[1] is None
 
 
 @pytest.mark.parametrize(("chunk_chars", "overlap_chars"), [(97, 48), (64, 6)])

@@ -51,10 +51,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity: int
     Gives ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit). Null or empty
     text is the end id alone. Repeated rows and rows without an id are documents like any other.
     """
-    definition = ship_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
     pieces = text_function(
         "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>",
-        lambda: partial(_pieces, Encoder(definition.value), capacity, end_id),
+        lambda: partial(_pieces, Encoder(*tokenizer.value), capacity, end_id),
         ENCODE_BYTES,
     )
     return keyed(docs).select("doc_id", F.inline(pieces("text")))

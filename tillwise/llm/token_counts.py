@@ -16,11 +16,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillwise.llm.batches import text_function
 from tillwise.llm.documents import KEY, keyed, parallelism
-from tillwise.llm.tokenizer import ENCODE_BYTES, Encoder, open_tokenizer, ship_tokenizer
+from tillwise.llm.tokenizer import ENCODE_BYTES, Encoder, ship_tokenizer
 from tillwise.operators.joins import rows_with_keys
 from tillwise.sources.scratch import materialise_measured
 
@@ -42,15 +41,15 @@ def count_tokens(
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("Chunks and overlaps have at least one character")
-    definition = ship_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
     texts = keyed(docs).fillna({"text": ""}).withColumn("n_bytes", F.octet_length("text").cast("long"))
     is_huge = (F.col("n_bytes") > chunk_chars) & (F.length("text") > chunk_chars)
-    count = text_function("long", lambda: partial(_count, Encoder(definition.value)), ENCODE_BYTES)
+    count = text_function("long", lambda: partial(_count, Encoder(*tokenizer.value)), ENCODE_BYTES)
     parts = [texts.where(~is_huge).select("doc_id", "n_bytes", count("text").alias("n_tokens"))]
 
     pending, unaligned = texts.where(is_huge), F.col("n_tokens").isNull()
     while True:
-        spliced = _splice(pending, definition, max(chunk_chars, overlap_chars), overlap_chars)
+        spliced = _splice(pending, tokenizer, max(chunk_chars, overlap_chars), overlap_chars)
         totals, failures = materialise_measured(spliced, F.count_if(unaligned))
         each_copy = totals.where(~unaligned).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         parts.append(each_copy.select("doc_id", "n_bytes", "n_tokens"))
@@ -64,11 +63,11 @@ def _count(encoder: Encoder, texts: pa.Array) -> pa.Array:
     return pa.array(np.diff(encoder.encode(texts)[1]))
 
 
-def _splice(texts: DataFrame, definition: Broadcast, stride: int, overlap: int) -> DataFrame:
+def _splice(texts: DataFrame, tokenizer: Broadcast, stride: int, overlap: int) -> DataFrame:
     """Each distinct row's ``copies`` and ``n_tokens``, which is null if one of its overlaps holds no splice."""
     encode = text_function(
         "n_tokens long, head map<long, long>, tail map<long, long>",
-        lambda: partial(_encode_chunks, open_tokenizer(definition.value), stride, overlap),
+        lambda: partial(_encode_chunks, Encoder(*tokenizer.value), stride, overlap),
     )
     chunks = texts.mapInArrow(
         partial(_cut_chunks, stride, overlap), "doc_id long, text_hash long, n_bytes long, chunk long, text string"
@@ -100,16 +99,15 @@ def _cut_chunks(stride: int, overlap: int, batches: Iterator[pa.RecordBatch]) ->
             yield keys.append_column("chunk", pa.array(range(len(chunks)))).append_column("text", pa.array(chunks))
 
 
-def _encode_chunks(tokenizer: Tokenizer, stride: int, overlap: int, chunks: pa.Array) -> pa.Array:
+def _encode_chunks(encoder: Encoder, stride: int, overlap: int, chunks: pa.Array) -> pa.Array:
     """Each chunk's token count and, for both overlaps, the tokens before each word boundary that is safely inside.
 
     The margin also covers a special token's string that the chunk's edge has cut in two.
     """
-    specials = tokenizer.get_added_tokens_decoder().values()
-    margin = _LOOKAHEAD + max((len(token.content) for token in specials), default=0)
+    margin = _LOOKAHEAD + max(map(len, encoder.specials), default=0)
     results = []
     for chunk in chunks.to_pylist():
-        encoding = tokenizer.encode(chunk, add_special_tokens=False)
+        encoding = encoder.library.encode(chunk, add_special_tokens=False)
         firsts = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1))
         places = np.array([start for start, _ in encoding.offsets], np.int64)[firsts]
         result = {"n_tokens": len(encoding)}

@@ -4,66 +4,74 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillwise.llm.batches import binary_array, flat, text_bytes
+from tillwise.llm.batches import binary_array, flat, offsets_of, text_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ENCODE_BYTES = 2**22
 
-_MEMORY_BYTES = 2**25
-# The characters beyond ASCII that the byte-level split pattern may treat as white space.
+# Visible characters that all recent Unicode versions class alike: Latin, Greek, Cyrillic and common punctuation.
+SETTLED_CHARACTERS = [(0x0021, 0x007E), (0x00A1, 0x04FF), (0x2010, 0x2027)]
+
+# The pattern by which every byte-level tokenizer splits a text.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The characters beyond ASCII that it may treat as white space.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_PLAIN_WORD = r"^[ \n][" + "".join(f"{chr(low)}-{chr(high)}" for low, high in SETTLED_CHARACTERS) + "]{1,64}$"
+_MEMORY_BYTES = 2**25
 
 
 def ship_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Broadcast a ``tokenizers`` JSON file, by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``.
+    """Broadcast what an :class:`Encoder` needs of a JSON file, by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``.
 
     Texts are encoded in parts, which gives the same ids only if nothing looks across the borders of the byte-level
     split pattern. Any other kind of tokenizer is refused.
     """
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
     parts = json.loads(definition)
-    split = parts.get("pre_tokenizer") or {}
+    split, model = parts.get("pre_tokenizer") or {}, parts["model"]
     plain_split = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+    plain_model = "merges" in model and not (model.get("dropout") or parts.get("normalizer"))
     plain_specials = not any(
         token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
-        for token in parts.get("added_tokens", [])
+        for token in parts["added_tokens"]
     )
-    if parts.get("normalizer") or parts["model"].get("dropout") or not (plain_split and plain_specials):
-        raise ValueError("Only byte-level tokenizers without normaliser, prefix space or dropout are supported")
-    return spark.sparkContext.broadcast(definition)
-
-
-def open_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer without truncation or padding, and on one thread, since Spark runs one task per core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.post_processor = None
-    return tokenizer
+    if not (plain_split and plain_model and plain_specials):
+        raise ValueError("Only byte-level BPE without normaliser, prefix space or dropout is supported")
+    return spark.sparkContext.broadcast((definition, _ranks(model, Tokenizer.from_str(definition))))
 
 
 class Encoder:
-    """Gives the library's ids for whole texts, but asks it about each distinct word only once.
+    """Gives the ids of the ``tokenizers`` library, without truncation, padding or added special tokens.
 
     The split pattern never joins white space to the visible character before it, and never looks back. So a text
-    can be cut wherever white space follows a visible character, and its parts encoded apart.
+    can be cut wherever white space follows a visible character, and each distinct word encoded once. If the
+    vocabulary has ``ranks``, plain words go to ``tiktoken``, which must agree on them and is several times faster.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = open_tokenizer(definition)
-        self._forget()
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None):
+        self.library = Tokenizer.from_str(definition)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.library.post_processor = None
+        self.specials = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        self._by_rank = None
+        if ranks:
+            self._by_rank = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+            self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int32)
         self._ends_in_space = np.zeros(2**16, bool)
         self._ends_in_space[[int.from_bytes(chr(code).encode()[-2:], "big") for code in _WIDE_SPACES]] = True
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset in them. Null counts as empty."""
@@ -85,14 +93,51 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        spelled = [word.decode(errors="replace") for word in new.to_pylist()]
-        ids = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in spelled]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, pa.array(ids, self._ids.type)])
+        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = np.flatnonzero(places < 0)
+        plain = self._are_plain(words.take(new))
+        for chosen, encode in ((new[plain], self._encode_by_rank), (new[~plain], self._encode_by_library)):
+            if len(chosen):
+                places[chosen] = len(self._words) + np.arange(len(chosen))
+                self._words = pa.concat_arrays([self._words, words.take(chosen)])
+                self._ids = pa.concat_arrays([self._ids, encode(words.take(chosen))])
         return self._ids.take(places)
 
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        plain = pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD)
+        for special in self.specials:
+            plain = pc.and_not(plain, pc.match_substring(words, special))
+        return plain.to_numpy(zero_copy_only=False) & (self._by_rank is not None)
+
+    def _encode_by_rank(self, words: pa.Array) -> pa.Array:
+        data, offsets = text_bytes(words)
+        ids = self._by_rank.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+
+    def _encode_by_library(self, words: pa.Array) -> pa.Array:
+        spelled = (word.decode(errors="replace") for word in words.to_pylist())
+        return pa.array([self.library.encode(word, add_special_tokens=False).ids for word in spelled], self._ids.type)
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
+
+
+def _ranks(model: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if merging by least id is the same as following the model's list of merges.
+
+    It is if ids rise along that list and each token, encoded alone, comes out whole: two neighbours that spell a
+    token are then always the very pair that the list names for it.
+    """
+    vocabulary = model["vocab"]
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    # Visible Latin-1 characters stand for their own byte, and the other bytes follow from code point 256.
+    hidden = [code for code in range(256) if not chr(code).isprintable() or code == ord(" ")]
+    letters = {chr(256 + hidden.index(code) if code in hidden else code): code for code in range(256)}
+    tokens = [*letters, *merged]
+    if any([part.value for part in tokenizer.model.tokenize(token)] != [token] for token in tokens):
+        return None
+    if model.get("ignore_merges") or any(vocabulary[one] >= vocabulary[other] for one, other in pairwise(merged)):
+        return None
+    return {bytes(map(letters.get, token)): vocabulary[token] for token in tokens}
