@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, executed_plan, line, listing, rows_o
 from tillwise.operators import rfm, rfm_variants
 from tillwise.queries import inputs
 from tillwise.session import local_frame
+from tillwise.sources.tables import load
 
 
 @pytest.fixture
@@ -71,6 +72,21 @@ def test_lines_are_scanned_once_for_four_columns(spark, sample_dir):
     assert "store_id" not in scan and "loaded_at" not in scan and "Python" not in plan
 
 
+def test_a_small_price_list_leaves_the_plan_lazy(spark, sample_dir):
+    sales, jobs = inputs.sales(spark, sample_dir), spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs()
+    features = rfm.rfm_dataset(*sales)
+    assert jobs() == before and "BroadcastHashJoin" in executed_plan(features)
+
+
+def test_variants_scan_the_lines_once_and_neither_sort_nor_store_them(spark, awkward_dir):
+    sales, changes = inputs.sales(spark, awkward_dir), load(spark, awkward_dir, "price_changes")
+    for variant in (rfm_variants.deduplicated_rfm(*sales), rfm_variants.sale_price_rfm(*sales, changes)):
+        plan = executed_plan(variant)
+        [scan] = [step for step in plan.splitlines() if "Scan" in step and "customer_id" in step]
+        assert "FileScan" in scan and "Sort" not in plan
+
+
 def test_snapshots_count_purchases_strictly_before_their_date(sales):
     snapshots = rfm_variants.rfm_snapshots(*sales, [date(2024, 12, 2), date(2024, 12, 1), date(2023, 1, 1)])
     assert_same_rows(

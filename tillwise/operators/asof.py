@@ -1,6 +1,8 @@
 """Joining events to the value that was in force when they happened."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.groups import running
@@ -15,30 +17,35 @@ def asof_join(events: DataFrame, history: DataFrame, key: str, time: str, value:
 
     ``history`` has one row per key and time. Events with no such row are left out.
 
-    Most keys change rarely: their events take one equi-join, with at most ``MAX_PERIODS`` comparisons each.
-    For a key that changes more often that would be quadratic, so its times are merged in sorted order.
+    A key's history is cut into slices of at most ``MAX_PERIODS`` rows, and each event is equi-joined to its slice.
+    Finding that slice is the same problem on a far shorter history. The events are read once and never sorted.
     """
-    history = materialise(history.select(key, time, value).where(F.col(key).isNotNull()))
+    history = history.select(key, time, value).dropna(subset=[key, time])
+    return _latest(events, history, key, time, value).where(F.col("_passed") > 0).select(*events.columns, value)
+
+
+def _latest(events: DataFrame, history: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    history = materialise(history)
     busy = Lookup(history.groupBy(key).count().where(F.col("count") > MAX_PERIODS).select(key), [key])
-    quiet = _by_periods(events, busy.without(history), key, time, value)
     if busy.is_empty:
-        return quiet
-    return quiet.unionByName(_by_merging(busy.attach(events), busy.attach(history), key, time, value))
-
-
-def _by_periods(events: DataFrame, history: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    until = F.lead(time).over(Window.partitionBy(key).orderBy(time))
-    periods = history.select(key, value, F.col(time).alias("_from"), until.alias("_until"))
-    within = (F.col(time) >= F.col("_from")) & (F.col("_until").isNull() | (F.col(time) < F.col("_until")))
-    return Lookup(periods, [key]).attach(events).where(within).drop("_from", "_until")
-
-
-def _by_merging(events: DataFrame, history: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    # At equal times the change goes first. Events follow by input partition, so a crowd of them can be cut apart.
-    changes = history.select(key, time, F.lit(-1).alias("_turn"), F.struct(time, value).alias("_change"))
-    timeline = events.withColumn("_turn", F.spark_partition_id()).unionByName(changes, allowMissingColumns=True)
-    return (
-        running(timeline, [key], [time, "_turn"], ["_change"], F.max)
-        .where((F.col("_turn") >= 0) & F.col("_change").isNotNull())
-        .select(*events.columns, f"_change.{value}")
-    )
+        return _search(events, history, [key], time, value)
+    # A key's first slice is named null, which is what events get that precede all others.
+    part = f"_slice_of_{value}"
+    numbered = running(busy.attach(history).withColumn(part, F.lit(1)), [key], [time], [part])
+    sliced = materialise(numbered.withColumn(part, F.nullifzero(F.floor((F.col(part) - 1) / MAX_PERIODS))))
+    beginnings = sliced.dropna(subset=part).groupBy(key, part).agg(F.min(time).alias(time))
+    every_key = sliced.unionByName(busy.without(history), allowMissingColumns=True)
+    return _search(_latest(events, beginnings, key, time, part), every_key, [key, part], time, value)
+
+
+def _search(events: DataFrame, history: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """Find by bisection how many rows of its short history each event has ``_passed``, and the last one's value."""
+    rows = history.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(time, value))).alias("rows"))
+    lists = rows.select(*keys, F.col("rows")[time].alias("_times"), F.col("rows")[value].alias("_values"))
+    events, passed = Lookup(lists, keys).attach(events, "left").withColumn("_passed", F.lit(0)), F.col("_passed")
+    for step in (1 << power for power in reversed(range(MAX_PERIODS.bit_length()))):
+        further = F.when(F.get("_times", passed + step - 1) <= F.col(time), step).otherwise(0)
+        events = events.withColumn("_passed", passed + further)
+    # Coming from a generator, the search runs once; Spark would copy a plain column, step by step, into filters.
+    events = events.withColumn("_passed", F.explode(F.array(passed)))
+    return events.withColumn(value, F.get("_values", passed - 1)).drop("_times", "_values")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
@@ -18,6 +20,12 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 _HEAP_SHARE = 1 / 32
 # What a hash table spends on a row besides its fields, and on a field besides text or array entries.
 _ROW_BYTES, _FIELD_BYTES = 48, 12
+# How many times its recorded size a source is allowed in a hash table: files are compressed, and local rows are
+# recorded with a nominal length of text.
+_UNPACKING = 64
+# Plan nodes that give no more rows than they get, and sources whose size is recorded rather than estimated.
+_BOUNDED_STEPS = {"Aggregate", "Filter", "Project", "Sort", "Union", "Window"}
+_KNOWN_SOURCES = {"LocalRelation", "LogicalRelation"}
 
 
 def skew_safe_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,17 +41,24 @@ def skew_safe_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: s
 
 
 class Lookup:
-    """The lesser side of a join, such as prices per product or means per cluster, computed once and measured.
+    """The lesser side of a join, such as prices per product or means per cluster, with its size checked.
 
-    It is broadcast only if its measured size ``is_small``. Beyond that it takes a :func:`skew_safe_join`. Null is
-    a key like any other. Without key columns, the figures in its one row become constants.
+    It is broadcast only if it ``is_small``. Beyond that it takes a :func:`skew_safe_join`. A side whose sources
+    already show it to be small stays lazy; any other is computed once and measured. Null is a key like any other.
+    Without key columns, the figures in its one row become constants.
     """
 
     def __init__(self, side: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        self.frame, size = materialise_measured(side, F.sum(_bytes_per_row(side.schema)))
-        self.is_empty = size is None
-        self.is_small = self.is_empty or size <= _broadcast_limit(side.sparkSession)
+        self.keys, limit = list(keys), _broadcast_limit(side.sparkSession)
+        self.frame, self._size = side, _size_of_sources(side)
+        self._measured = self._size > limit
+        if self._measured:
+            self.frame, self._size = materialise_measured(side, F.sum(_bytes_per_row(side.schema)))
+        self.is_small = (self._size or 0) <= limit
+
+    @property
+    def is_empty(self) -> bool:
+        return not self._size if self._measured else self.frame.isEmpty()
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the side's columns to the rows; by default, rows with an unknown key are left out."""
@@ -55,9 +70,9 @@ class Lookup:
 
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is unknown."""
-        if self.is_empty:
+        if self._measured and self.is_empty:
             return rows
-        return self.attach(rows, "anti") if self.keys else rows.where(F.lit(False))
+        return self.attach(rows, "anti") if self.keys else rows.where(F.lit(self.is_empty))
 
 
 def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,6 +84,21 @@ def _broadcast_limit(spark: SparkSession) -> float:
     return min(MAX_BROADCAST_BYTES, _HEAP_SHARE * smallest_heap(spark))
 
 
+def _size_of_sources(side: DataFrame) -> float:
+    """The unpacked size of the files and local rows behind a repeatable plan that adds no rows, else infinity."""
+
+    def size_below(step: JavaObject) -> float:
+        if (name := step.nodeName()) in _KNOWN_SOURCES:
+            return _UNPACKING * step.stats().sizeInBytes()
+        if name not in _BOUNDED_STEPS:
+            return math.inf
+        children = step.children()
+        return sum(size_below(children.apply(index)) for index in range(children.size()))
+
+    plan = side._jdf.queryExecution().optimizedPlan()
+    return size_below(plan) if plan.deterministic() else math.inf
+
+
 def _bytes_per_row(schema: StructType) -> Column:
     texts = (F.octet_length(field.name) for field in schema if isinstance(field.dataType, StringType))
     arrays = (8 * F.array_size(field.name) for field in schema if isinstance(field.dataType, ArrayType))

@@ -32,13 +32,10 @@ def deduplicated_rfm(pos: DataFrame, product: DataFrame, at: Moment = ANALYSIS_D
     """RFM with resent lines counted once and one price per code, its greatest.
 
     ``raw_monetary_value`` is the spend of the standard build, to show what the double counting amounts to.
-    Few lines are resent, so their copies are cancelled by extra lines rather than regrouping all the others.
     """
     sent = rfm.identified_sales(pos).drop("loaded_at")
-    resent = sent.groupBy(*sent.columns).count().where(F.col("count") > 1)
-    cancellations = resent.withColumn("quantity", (1 - F.col("count")) * F.col("quantity")).drop("count")
-    lines = sent.withColumn("units_sent", F.col("quantity")).unionByName(cancellations, allowMissingColumns=True)
-    prices = list_prices(product).join(rfm.unit_charges(product).withColumnRenamed("price", "charged"), "product_code")
+    lines = sent.groupBy(*sent.columns).agg(F.sum("quantity").alias("units_sent"))
+    prices = product.groupBy("product_code").agg(F.max("price").alias("price"), F.sum("price").alias("charged"))
     lines = rfm.by_code(prices).attach(lines).select("*", rfm.line_value())
     totals = lines.groupBy("customer_id").agg(
         rfm.last_purchase(),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators import rfm
+from tillwise.sources.scratch import materialise
 
 # A code with more than this share of past lines is a best seller, so there are at most 1,000 of them.
 _BEST_SELLER_SHARE = 0.001
@@ -19,7 +20,7 @@ class StreamPrices:
     """
 
     def __init__(self, past_sales: DataFrame, product: DataFrame):
-        self._charges = rfm.by_code(rfm.unit_charges(product))
+        self._charges = rfm.by_code(materialise(rfm.unit_charges(product)))
         self._best_sellers = []
         if not self._charges.is_small:
             self._best_sellers = past_sales.freqItems(["product_code"], _BEST_SELLER_SHARE).first()[0]

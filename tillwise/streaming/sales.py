@@ -11,6 +11,7 @@ from tillwise.operators import rfm
 from tillwise.operators.audits import ANONYMOUS, UNKNOWN_PRODUCT
 from tillwise.plans.intake import UploadLoader
 from tillwise.sources.folders import Folder
+from tillwise.sources.scratch import materialise
 from tillwise.sources.stored import AppendTable
 from tillwise.streaming.job import StreamJob, UpsertJob, thin_out
 from tillwise.streaming.prices import StreamPrices
@@ -32,7 +33,7 @@ class TransactionStream(StreamJob):
 
     def __init__(self, folder: Folder, product: DataFrame):
         super().__init__(folder)
-        self._listings = rfm.by_code(product.select(*rfm.PRODUCT_COLUMNS))
+        self._listings = rfm.by_code(materialise(product.select(*rfm.PRODUCT_COLUMNS)))
         self.transactions = AppendTable(folder / "transactions", _TRANSACTION)
         self.quarantine = AppendTable(folder / "quarantine", _TRANSACTION)
 
