@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,10 @@ def checked_name(name: str) -> str:
     return name
 
 
+def _name_of(entry: JavaObject) -> str:
+    return entry.getPath().getName()
+
+
 class Folder:
     """A path on a file system that the session can reach."""
 
@@ -44,6 +50,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def absolute(self) -> Folder:
         return Folder(self.spark, self._fs.makeQualified(self._path).toString())
 
@@ -64,9 +74,15 @@ class Folder:
 
         Names are fetched as they are asked for, so finding the newest of many batches stays cheap.
         """
+        return map(_name_of, reversed(self._entries(pattern)))
+
+    def _entries(self, pattern: str) -> Sequence[JavaObject]:
         literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path.rstrip("/"))
-        entries = self._fs.globStatus(self._new_path(f"{literal}/{pattern}")) or []
-        return (entry.getPath().getName() for entry in reversed(entries))
+        return self._fs.globStatus(self._new_path(f"{literal}/{pattern}")) or []
+
+    def size(self) -> int:
+        """The bytes in all files below."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def write_text(self, text: str) -> None:
         stream = self._fs.create(self._path, False)
@@ -102,7 +118,7 @@ class Folder:
         self.parent().create()
         renamed = not self.exists() and self._fs.rename(staged._path, self._path)
         # Had another writer taken the path just now, the rename would have nested the folder inside it.
-        if not renamed or (self / staged._path.getName()).exists():
+        if not renamed or (self / staged.name).exists():
             raise FileExistsError(f"Could not publish {self}: the path is taken")
 
 
@@ -124,10 +140,22 @@ class Versions:
     def __init__(self, folder: Folder):
         self.folder = folder
 
+    def _version(self, name: str) -> Version:
+        number, _, label = name.partition("-")
+        return Version(int(number[1:]), label, self.folder / name)
+
     def newest_first(self) -> Iterator[Version]:
-        for name in self.folder.names(f"{self._NUMBER}*"):
-            number, _, label = name.partition("-")
-            yield Version(int(number[1:]), label, self.folder / name)
+        return map(self._version, self.folder.names(f"{self._NUMBER}*"))
+
+    def chain(self, previous: Callable[[Version], int]) -> list[Version]:
+        """The newest version, the one whose number ``previous`` gives for it, and so on down to number 0."""
+        entries, found = self.folder._entries(f"{self._NUMBER}*"), []
+        end = len(entries)
+        while end:
+            found.append(self._version(_name_of(entries[end - 1])))
+            skips = (number := previous(found[-1])) < found[-1].number - 1
+            end = bisect_left(entries, f"v{number + 1:010d}", hi=end, key=_name_of) if skips else end - 1
+        return found
 
     def has_label(self, label: str) -> bool:
         return any(self.folder.names(f"{self._NUMBER}-{checked_name(label)}"))

@@ -7,20 +7,23 @@ folder's name, data and bookkeeping land together, and a restarted job cannot ap
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillwise.operators.joins import rows_with_keys, skew_safe_join
+from tillwise.operators.joins import Lookup, skew_safe_join
 from tillwise.session import local_frame
 from tillwise.sources.folders import Folder, Version, Versions, checked_name, new_batch_name
 from tillwise.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
+_COMPACTED = re.compile(r"~from(\d+)~in(\d+)")
+
 
 def counted_write(frame: DataFrame, write: Callable[[DataFrame], object]) -> int:
     """Run a write and return how many rows went into it, without a second pass."""
@@ -57,6 +60,10 @@ class AppendTable(_StoredTable):
     def _batch_folder(self, batch: str) -> Folder:
         return self.folder / f"load_batch={checked_name(batch)}"
 
+    def batches(self) -> list[str]:
+        """The names of the batches that have landed, in sorted order."""
+        return sorted(name.partition("=")[2] for name in self.folder.names())
+
     def holds(self, batch: str) -> bool:
         return self._batch_folder(batch).exists()
 
@@ -138,45 +145,50 @@ class DatedTable(_StoredTable):
 class KeyedTable(_StoredTable):
     """A table with one row per key, changed by upserts.
 
-    An upsert writes only the changed rows, and reading picks each key's newest. After ``max_deltas`` upserts
-    the current rows are written out in full, so a read never opens more than that many versions.
+    An upsert writes only the changed rows, and reading picks each key's newest. Beyond ``max_deltas`` versions the
+    newest are compacted into one; an older version joins them only once they have grown to half its size, so small
+    batches never rewrite a large table. Compacted versions are split by key into buckets of ``bucket_bytes``, and
+    a read for given keys opens only theirs.
     """
 
-    _FULL = "~full"
-
     def __init__(
-        self, folder: Folder, key: Sequence[str], schema: str | StructType | None = None, max_deltas: int = 16
+        self,
+        folder: Folder,
+        key: Sequence[str],
+        schema: str | StructType | None = None,
+        max_deltas: int = 16,
+        bucket_bytes: int = 2**25,
     ):
         super().__init__(folder, schema)
         self.key = list(key)
-        self.max_deltas = max_deltas
+        self.max_deltas, self.bucket_bytes = max_deltas, bucket_bytes
         self._versions = Versions(folder)
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, oldest first."""
         labels = [version.label for version in self._versions.newest_first()]
-        return [label for label in reversed(labels) if label and label != self._FULL]
+        return [label for label in reversed(labels) if label and not _COMPACTED.fullmatch(label)]
 
     def holds(self, batch: str | None) -> bool:
         return batch is not None and self._versions.has_label(batch)
 
     def _live_versions(self) -> list[Version]:
-        live = []
-        for version in self._versions.newest_first():
-            live.append(version)
-            if version.label == self._FULL:
-                break
-        return live
+        return self._versions.chain(lambda version: _layout(version)[0] - 1)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys``. Null is a key like any other."""
         live = self._live_versions()
         if not live:
             return self._empty()
-        *later, oldest = live
-        if keys is not None:
-            rows = rows_with_keys(self._scan(live), keys, self.key)
-            return self._newest_per_key(rows) if later else rows.drop("_version")
+        if keys is None:
+            return self._current(live)
+        typed = keys.select(*self.key).to(self._scan([live[0].folder]).select(*self.key).schema)
+        wanted = Lookup(typed.distinct(), self.key)
+        rows = wanted.attach(self._scan(self._folders_with(wanted.frame, live) or [live[0].folder]))
+        return self._newest_per_key(rows) if len(live) > 1 else rows.drop("_version")
+
+    def _current(self, versions: Sequence[Version]) -> DataFrame:
+        *later, oldest = (version.folder for version in versions)
         rows = self._scan([oldest]).drop("_version")
         if not later:
             return rows
@@ -185,25 +197,53 @@ class KeyedTable(_StoredTable):
         untouched = skew_safe_join(rows, changed.select(*self.key), self.key, "anti")
         return untouched.unionByName(self._newest_per_key(changed))
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        return self._reader(StructField("_version", LongType())).parquet(*(v.folder.path for v in versions))
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(buckets)).alias("key_bucket")
+
+    def _folders_with(self, keys: DataFrame, versions: Sequence[Version]) -> list[Folder]:
+        """The folders that can hold the keys. Bucket counts are powers of two, so the finest split tells all."""
+        counts = [_layout(version)[1] for version in versions]
+        touched = keys.select(self._bucket(max(counts))).distinct().collect() if max(counts) > 1 else []
+        folders = []
+        for (_, _, folder), count in zip(versions, counts):
+            own = (folder / f"key_bucket={bucket}" for bucket in {finest % count for [finest] in touched})
+            folders += filter(Folder.exists, own) if count > 1 else [folder]
+        return folders
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        reader = self._reader(StructField("_version", LongType()))
+        return reader.parquet(*map(str, folders), recursiveFileLookup=True)
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*rows.drop("_version").columns), "_version")
         return rows.groupBy(*self.key).agg(newest.alias("newest")).select("newest.*")
 
-    def _write(self, rows: DataFrame, label: str) -> None:
+    def _write(self, rows: DataFrame, label: str, buckets: int = 1) -> None:
         with self._versions.publish(label) as version:
             typed = rows.to(self.schema.toNullable()) if self.schema else rows
-            typed.withColumn("_version", F.lit(version.number).cast("bigint")).write.parquet(version.folder.path)
+            stamped = typed.withColumn("_version", F.lit(version.number).cast("bigint"))
+            if buckets == 1:
+                stamped.write.parquet(version.folder.path)
+            else:
+                split = stamped.select("*", self._bucket(buckets)).repartition("key_bucket")
+                split.write.parquet(version.folder.path, partitionBy="key_bucket")
+
+    def _compact(self) -> None:
+        """Thin out too many versions, or split a large new one into buckets."""
+        live = self._live_versions()
+        if len(live) <= self.max_deltas and live[0].folder.size() <= self.bucket_bytes:
+            return
+        sizes = [version.folder.size() for version in live]
+        count = 1 + max((age for age, size in enumerate(sizes) if size <= 2 * sum(sizes[:age])), default=0)
+        buckets = 1 << (sum(sizes[:count]) // self.bucket_bytes).bit_length()
+        if count > 1 or buckets > 1:
+            self._write(self._current(live[:count]), f"~from{_layout(live[count - 1])[0]}~in{buckets}", buckets)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Let ``rows``, one per key, replace or join the stored ones. A known batch is skipped."""
-        if self.holds(batch):
-            return
-        self._write(rows, batch or "")
-        if len(self._live_versions()) > self.max_deltas:
-            self._write(self.read(), self._FULL)
+        if not self.holds(batch):
+            self._write(rows, batch or "")
+            self._compact()
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
         """Upsert what ``combine`` makes of the new rows together with the stored rows of the same keys."""
@@ -214,3 +254,9 @@ class KeyedTable(_StoredTable):
             return
         with cached(rows):
             self.upsert(combine(self.read(rows).unionByName(rows)), batch)
+
+
+def _layout(version: Version) -> tuple[int, int]:
+    """The oldest version whose rows this one includes, and its number of buckets."""
+    compacted = _COMPACTED.fullmatch(version.label)
+    return (int(compacted[1]), int(compacted[2])) if compacted else (version.number, 1)
