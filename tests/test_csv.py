@@ -12,7 +12,7 @@ from tests.samples import NOTES, NOTES_SCHEMA
 from tests.support import Stopped, assert_same_rows, rows_of, stop_before_publishing
 from tillwise.plans.intake import UploadLoader
 from tillwise.queries.streams import stream_upload_ingest
-from tillwise.queries.transfer import csv_bulk_load
+from tillwise.queries.transfer import csv_bulk_load, csv_export
 from tillwise.session import local_frame
 from tillwise.sources.csv_files import export_csv, read_csv
 from tillwise.sources.tables import load
@@ -28,8 +28,16 @@ def test_another_reader_finds_every_exported_value_intact(spark, awkward_dir, fo
         assert header == product.columns
         records += rest
     assert_same_rows(records, [["" if value is None else str(value) for value in row] for row in rows_of(product)])
+
+
+def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, awkward_dir, sample_dir, folder):
+    csv_export(spark, sample_dir, folder.path)
+    assert csv_export(spark, awkward_dir, folder.path).count() == load(spark, awkward_dir, "product").count()
+    assert len(list((folder / "_superseded").names())) == 1
+    (folder / "theirs" / "kept.txt").write_text("kept")
     with pytest.raises(FileExistsError):
-        export_csv(product, folder)
+        export_csv(spark.range(1), folder / "theirs")
+    assert list((folder / "theirs").names()) == ["kept.txt"]
 
 
 def test_exported_times_keep_their_microseconds(spark, folder):

@@ -12,7 +12,6 @@ from tillwise.plans import upkeep
 from tillwise.plans.incremental import IncrementalRfm
 from tillwise.queries import inputs
 from tillwise.queries import upkeep as statements
-from tillwise.sources.folders import Versions
 from tillwise.sources.tables import load
 
 
@@ -38,6 +37,23 @@ def test_merged_batches_equal_a_full_rebuild_wherever_they_are_cut(spark, awkwar
     assert_same_rows(table.read(), sql(awkward_dir, statements.RFM_INCREMENTAL_MERGE_SQL))
 
 
+def test_a_growing_archive_is_merged_without_losing_the_rest_of_a_year(spark, sample_dir, tmp_path, folder, monkeypatch):
+    pos, product = inputs.sales(spark, sample_dir)
+    product.write.parquet(str(tmp_path / "product.parquet"))
+    pos.where("loaded_at < '2024-07-01'").write.parquet(str(tmp_path / "pos.parquet"))
+    stop_before_publishing(monkeypatch, "/totals/", skip=1)
+    with pytest.raises(Stopped):
+        statements.rfm_incremental_merge(spark, str(tmp_path), folder.path)
+
+    table, rebuilt = IncrementalRfm(folder / "incremental-rfm"), sql(sample_dir, statements.RFM_INCREMENTAL_MERGE_SQL)
+    for _ in range(2):
+        assert_same_rows(statements.rfm_incremental_merge(spark, sample_dir, folder.path), rebuilt)
+        assert [batch[:11] for batch in table.merged_batches()] == [f"loaded-{year}" for year in (2023, 2024, 2024, 2025)]
+    with pytest.raises(ValueError, match="rebuild"):
+        table.merge_load_years(pos.union(pos.limit(1)), product)
+    assert_same_rows(table.read(), rebuilt)
+
+
 def test_a_backfill_completes_missing_dates_and_redoes_only_those_asked_for(spark, awkward_dir, folder):
     pos, product = inputs.sales(spark, awkward_dir)
     dates = [date(2024, month, 1) for month in (2, 3, 10)]
@@ -94,7 +110,13 @@ def test_compacting_again_replaces_the_earlier_table(spark, awkward_dir, folder)
 def test_new_winback_lists_supersede_the_earlier_ones(spark, awkward_dir, folder):
     runs = inputs.runs(spark, awkward_dir)
     listed = upkeep.export_winback_lists(runs, folder)
-    files = list(Path(Versions(folder).newest().folder.path).glob("description=*/*.csv"))
+    files = list(Path(folder.path).glob("description=*/*.csv"))
     assert len({file.parent for file in files}) == listed.select("description").distinct().count() == 2
     assert all(file.read_text().startswith("customer_id,recency_days,monetary_value\n") for file in files)
+
+    fewer = rows_of(upkeep.export_winback_lists(runs.where("cluster = 6"), folder))
+    files = list(Path(folder.path).rglob("*.csv"))
+    assert len({file.parent for file in files}) == 1
+    assert sum(len(file.read_text().splitlines()) - 1 for file in files) == len(fewer) > 0
     assert upkeep.export_winback_lists(runs, folder, quiet_days=10_000).isEmpty()
+    assert not list(Path(folder.path).rglob("*.csv"))

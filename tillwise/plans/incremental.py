@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+import operator
+import re
+from collections.abc import Sequence
+from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import ANALYSIS_DATE, Moment, moment, month_start, recency_days
 from tillwise.operators import rfm
 from tillwise.sources.folders import Folder
-from tillwise.sources.scratch import cached
+from tillwise.sources.scratch import cached, scratch_folder
 from tillwise.sources.stored import AppendTable, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -21,6 +25,7 @@ _JOURNAL = (
     "customer_id bigint, purchase_time timestamp_ntz, load_date date, monetary_value decimal(33,2), "
     "is_new boolean, sale_month date"
 )
+_YEAR_BATCH = re.compile(r"loaded-(\d+)-until-([\dT.]+)-lines-(\d+)")
 
 
 class IncrementalRfm:
@@ -47,21 +52,24 @@ class IncrementalRfm:
         if not self._journal.holds(batch):
             lines = rfm.valued_lines(pos, product).withColumn("load_date", F.col("loaded_at").cast("date"))
             with cached(lines.groupBy(*grain, "purchase_time").agg(rfm.monetary_value(lines))) as arrivals:
-                self._journal.append(self._mark_new_visits(arrivals), batch)
-        entries = self._journal.read(batch).withColumnRenamed("purchase_time", "last_purchase_date")
-        return rfm.combine_totals(entries.withColumn("frequency", F.col("is_new").cast("int")), grain)
+                self._enter(arrivals, arrivals.agg(_sale_months()).first()[0], batch)
+        return self._added_by(batch, grain)
 
-    def _mark_new_visits(self, arrivals: DataFrame) -> DataFrame:
+    def _enter(self, arrivals: DataFrame, months: list[date], batch: str) -> None:
+        """Journal a batch's visits, marking those that are seen for the first time."""
         visit = ["customer_id", "purchase_time"]
         arrivals = arrivals.withColumn("sale_month", month_start(F.col("purchase_time")))
-        months = [row[0] for row in arrivals.select("sale_month").dropna().distinct().collect()]
+        # The batch's size is known, so Spark broadcasts a small one instead of shuffling the journal.
         known = self._journal.read().where(F.col("sale_month").isin(months) & F.col("is_new"))
-        # The batch is cached, so Spark knows its size and broadcasts a small one instead of shuffling the journal.
-        known = known.join(arrivals, visit, "semi")
-        is_new = F.col("is_new").isNull() & F.col("purchase_time").isNotNull()
-        if "load_date" in arrivals.columns:
-            is_new &= F.row_number().over(Window.partitionBy(*visit).orderBy("load_date")) == 1
-        return arrivals.join(known.select(*visit, "is_new"), visit, "left").withColumn("is_new", is_new)
+        sightings = known.join(arrivals, visit, "semi").unionByName(arrivals, allowMissingColumns=True)
+        in_turn = Window.partitionBy(*visit).orderBy(F.desc_nulls_last("is_new"), "load_date")
+        entries = sightings.withColumn("turn", F.row_number().over(in_turn)).where(F.col("is_new").isNull())
+        is_new = (F.col("turn") == 1) & F.col("purchase_time").isNotNull()
+        self._journal.append(entries.withColumn("is_new", is_new).drop("turn"), batch)
+
+    def _added_by(self, batch: str, grain: Sequence[str] = ("customer_id",)) -> DataFrame:
+        entries = self._journal.read(batch).withColumnRenamed("purchase_time", "last_purchase_date")
+        return rfm.combine_totals(entries.withColumn("frequency", F.col("is_new").cast("int")), grain)
 
     def merge(self, pos: DataFrame, product: DataFrame, batch: str) -> None:
         """Update known customers and insert new ones. A batch that is already merged changes nothing."""
@@ -71,16 +79,53 @@ class IncrementalRfm:
         self.totals.merge(self.increments(pos, product, batch), rfm.combine_totals, batch)
 
     def merge_load_years(self, pos: DataFrame, product: DataFrame) -> None:
-        """Merge an archive as one batch per calendar year of ``loaded_at``, oldest first.
+        """Merge what is new in a growing archive, as one batch per calendar year of ``loaded_at``, oldest first.
 
-        A year is merged only once. Lines that are loaded later need a batch of their own, through :meth:`merge`.
+        The archive is priced and scanned once. A batch's name records how far its year had been loaded, and how many
+        lines that made, so later lines of the year follow as a further batch. If the lines up to that mark are no
+        longer as many, nothing new is merged and an error asks for a rebuild.
         """
-        loaded = F.col("loaded_at")
-        for year in sorted(row[0] for row in pos.select(F.year(loaded)).distinct().collect()):
-            within = (loaded >= moment(date(year, 1, 1))) & (loaded < moment(f"{year + 1:04d}-01-01"))
-            self.merge(pos.where(within), product, f"loaded-{year}")
+        merged = set(self.merged_batches())
+        marks = {}
+        for batch in filter(_YEAR_BATCH.fullmatch, self._journal.batches()):
+            if batch not in merged:
+                self.totals.merge(self._added_by(batch), rfm.combine_totals, batch)
+            year, reached, lines = _YEAR_BATCH.fullmatch(batch).groups()
+            marks[int(year)] = datetime.fromisoformat(reached), int(lines)
+
+        visits = _visits_by_year(pos, product, [reached for reached, _ in marks.values()])
+        with scratch_folder(pos.sparkSession, "arrivals").staging() as staged:
+            visits.write.parquet(staged.path, partitionBy=["year", "is_merged"])
+            visits = pos.sparkSession.read.schema(visits.schema).parquet(staged.path)
+            extent = F.sum("lines"), F.max("reached"), _sale_months()
+            parts = sorted(visits.groupBy("year", "is_merged").agg(*extent).collect())
+            found = {year: lines for year, is_merged, lines, *_ in parts if is_merged}
+            if found != (recorded := {year: lines for year, (_, lines) in marks.items()}):
+                raise ValueError(f"Merged lines per year were {recorded} and are now {found}; rebuild the table")
+            for year, _, lines, reached, months in (part for part in parts if not part.is_merged):
+                batch = f"loaded-{year}-until-{reached:%Y%m%dT%H%M%S.%f}-lines-{lines + found.get(year, 0)}"
+                own = visits.where((F.col("year") == year) & ~F.col("is_merged") & F.col("customer_id").isNotNull())
+                self._enter(own.select("customer_id", "purchase_time", "monetary_value"), months, batch)
+                self.totals.merge(self._added_by(batch), rfm.combine_totals, batch)
 
     def read(self, at: Moment = ANALYSIS_DATE) -> DataFrame:
         """The current features. Recency is worked out on reading, so it needs no update as time passes."""
         totals = self.totals.read().withColumn("recency_days", recency_days(F.col("last_purchase_date"), at))
         return totals.select("customer_id", "last_purchase_date", *rfm.FEATURES)
+
+
+def _sale_months() -> Column:
+    return F.collect_set(month_start(F.col("purchase_time")))
+
+
+def _visits_by_year(pos: DataFrame, product: DataFrame, marks: Sequence[datetime]) -> DataFrame:
+    """The visits after each year's mark, with their ``lines``; all other lines are only counted, per year."""
+    loaded = F.col("loaded_at")
+    below_mark = ((F.year(loaded) == mark.year) & (loaded <= moment(mark)) for mark in marks)
+    lines = rfm.by_code(rfm.unit_charges(product)).attach(pos, "left")
+    lines = lines.select("*", rfm.line_value(), reduce(operator.or_, below_mark, F.lit(False)).alias("is_merged"))
+    counts = ~F.col("is_merged") & F.col("listings").isNotNull() & F.col("customer_id").isNotNull()
+    visit = (F.when(counts, F.col(name)).alias(name) for name in ("customer_id", "purchase_time"))
+    return lines.groupBy(F.year(loaded).alias("year"), "is_merged", *visit).agg(
+        rfm.monetary_value(lines), F.count("*").alias("lines"), F.max(loaded).alias("reached")
+    )

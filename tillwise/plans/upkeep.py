@@ -15,7 +15,7 @@ from tillwise.operators.features import latest_rows, usable_points
 from tillwise.operators.rfm import FEATURES_SCHEMA
 from tillwise.operators.rfm_variants import rfm_snapshots
 from tillwise.sources.csv_files import export_csv, read_csv
-from tillwise.sources.folders import Folder, Versions
+from tillwise.sources.folders import Folder
 from tillwise.sources.scratch import materialise
 from tillwise.sources.stored import DatedTable, KeyedTable, ReplacedTable
 
@@ -103,12 +103,9 @@ def _latest_segment(rows: DataFrame) -> DataFrame:
 def export_winback_lists(runs: DataFrame, folder: Folder, quiet_days: int = 90) -> DataFrame:
     """Export the quiet customers of valuable segments, one CSV folder per segment, and read them back.
 
-    The lists are published together as the folder's next version, which supersedes the earlier lists.
+    The lists appear together in ``folder``, in place of all earlier ones.
     """
     quiet = history.gone_quiet(runs, quiet_days)
-    editions = Versions(folder)
-    with editions.publish() as edition:
-        export_csv(quiet, edition.folder, partition_by=["description"])
-    current = editions.newest().folder
-    log.info("The current lists are in %s", current)
-    return read_csv(current, quiet.schema)
+    export_csv(quiet, folder, partition_by=["description"])
+    log.info("The current lists are in %s", folder)
+    return read_csv(folder, quiet.schema)

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillwise.sources.folders import Folder
+from tillwise.sources.folders import Folder, new_batch_name
+
+_MARKER = "_tillwise_export"
 
 # RFC 4180 quoting. Left alone, Spark escapes with backslashes, trims values and drops microseconds.
 _DIALECT = {
@@ -25,12 +27,18 @@ _DIALECT = {
 
 
 def export_csv(frame: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder of UTF-8 files in parallel, each with a header and without an index column.
+    """Write a folder of UTF-8 files in parallel, each with a header and without an index column.
 
-    Null and empty text both become an empty field. The folder appears only when it is complete.
+    Null and empty text both become an empty field. The folder appears only when it is complete. It then takes the
+    place of an earlier export, which is kept beside it under ``_superseded``. Anything else there is an error.
     """
+    if folder.exists() and not (folder / _MARKER).exists():
+        raise FileExistsError(f"{folder} is taken by something other than an earlier export")
     with folder.staging() as staged:
         frame.write.options(**_DIALECT).partitionBy(*partition_by).csv(staged.path)
+        (staged / _MARKER).write_text("")
+        if folder.exists():
+            (folder.parent() / "_superseded" / f"{folder.name}-{new_batch_name()}").publish(folder)
         folder.publish(staged)
 
 
