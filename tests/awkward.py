@@ -65,7 +65,8 @@ def _pos(draw: random.Random) -> list:
         rows += [(*sold, (time or borders[1]) + draw.choice(delays)) for _ in range(draw.choice([1, 1, 3]))]
     timeless, unpriced = (70, "A", 1, None, 1), (71, "C", 1, times[0], 1)
     unlisted, alone_in_store = (72, "unlisted", 1, times[0], 1), (73, "A", 1, times[0], 3)
-    return rows + [(*sold, borders[0]) for sold in (timeless, unpriced, unlisted, alone_in_store)]
+    usual_baskets = [(customer, code, 1, time, 1) for customer in (7, 99) for time in times[:6] for code in "ABD"]
+    return rows + [(*sold, borders[0]) for sold in (timeless, unpriced, unlisted, alone_in_store, *usual_baskets[2:])]
 
 
 def _price_changes(draw: random.Random) -> list:

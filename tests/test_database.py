@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import NOTES, NOTES_SCHEMA
 from tests.support import assert_same_rows, failing_rows, rows_of, sql
+from tillwise.plans.stages import store_statement
 from tillwise.queries.jobs import rfm_database_job
 from tillwise.queries.rfm import RFM_DATASET_SQL
 from tillwise.session import local_frame
@@ -32,7 +33,7 @@ def test_values_survive_and_columns_are_matched_by_name(spark, database):
     assert database.append_table(notes.select(*reversed(notes.columns)), "notes") == 4
     for split_on in (None, "id", "unit price", "SEEN"):
         stored = database.read_table("notes", split_on)
-        assert (stored.rdd.getNumPartitions() > 1) == bool(split_on)
+        assert stored.rdd.getNumPartitions() > 1
         assert_same_rows(stored, NOTES * 2)
     with pytest.raises(ValueError, match="no column extra"):
         database.append_table(notes.selectExpr("id", "1 extra"), "notes")
@@ -67,6 +68,20 @@ def test_a_batch_that_the_database_refuses_leaves_no_rows(spark, database):
     assert user_tables(database) == {"NUMBERS", "LOADED_BATCHES"}
 
 
+def test_a_statement_runs_in_the_database_and_only_a_whole_result_is_stored(spark, database):
+    database.append_table(spark.range(400), "numbers")
+    target, halves = database.in_schema("reports"), 'SELECT "id" / {} AS "half of it" FROM sales.numbers WHERE "id" < {};'
+    for faulty in ("SELECT nonsense FROM sales.numbers", halves.format('(399 - "id")', 400)):
+        with pytest.raises(Exception, match="NONSENSE|divide by zero"):
+            store_statement(database, faulty, target, "halves")
+    assert store_statement(database, halves.format(2, 0), target, "halves") == 0
+    assert database.read_query(halves.format(2, 0)).columns == ["half of it"] and user_tables(database) == {"NUMBERS"}
+
+    assert database.read_query(halves.format(2, 400), "half of it").rdd.getNumPartitions() > 1
+    assert store_statement(database, halves.format(2, 400), target, "halves", "half of it") == 400
+    assert_same_rows(target.read_table("halves"), [(number // 2,) for number in range(400)])
+
+
 def test_a_named_batch_lands_once(spark, database):
     written = [database.append_table(spark.range(3), "numbers", day) for day in ("monday", "monday", "tuesday")]
     assert written == [3, 0, 3] and database.read_table("numbers").count() == 6

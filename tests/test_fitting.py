@@ -45,7 +45,9 @@ def saved_centres(data_dir):
     return dict(list(centres.groupby("model_id")))
 
 
-@pytest.mark.parametrize("query", [fitting.customer_segments, jobs.customer_segments_job, fitting.segments_scaled])
+@pytest.mark.parametrize(
+    "query", [fitting.customer_segments, jobs.customer_segments_job, jobs.segments_database_job, fitting.segments_scaled]
+)
 def test_segments_cover_every_point_with_good_named_clusters(spark, data_dir, query):
     result = query(spark, data_dir).toArrow()
     expected = sql(data_dir, f"WITH {POINTS} SELECT * EXCLUDE (analysis_date) FROM points")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import rfm, rfm_variants
 from tillwise.operators.propensity import repurchase_probability
+from tillwise.operators.lifetime import lifetime_value
 from tillwise.queries import inputs
 from tillwise.queries.sql_parts import COMPLETE, MEASURES, PAIRS, RFM
 from tillwise.sources.tables import load
@@ -168,3 +169,8 @@ FROM complete
 def repurchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of buying in the last quarter of 2024, learnt only from what came before it."""
     return repurchase_probability(*inputs.sales(spark, data_dir), at="2024-10-01")
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is still a customer, and what each is expected to spend in the coming year, under the BG/NBD model."""
+    return lifetime_value(*inputs.sales(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import activity, history, rfm, segment_sales
+from tillwise.operators.baskets import bought_together
 from tillwise.queries import inputs
 from tillwise.queries.sql_parts import LATEST_RUN, MEMBERS, PAIRS, RUNS
 
@@ -134,3 +135,25 @@ SELECT cohort_month, date_diff('month', cohort_month, purchase_time)::INT AS mon
     count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) / max(size) AS retention
 FROM pairs JOIN cohorts USING (customer_id) WHERE purchase_time IS NOT NULL GROUP BY ALL
 """
+
+
+def segment_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that each segment of the latest run has bought together in at least five baskets."""
+    return bought_together(*inputs.sales(spark, data_dir), _latest_clusters(spark, data_dir))
+
+
+SEGMENT_CROSS_SELL_SQL = f"""
+WITH {PAIRS}, {MEMBERS}, items AS (
+    SELECT DISTINCT cluster, customer_id, purchase_time, product_code
+    FROM pairs LEFT JOIN (FROM members WHERE run_date = {LATEST_RUN}) USING (customer_id)
+    WHERE purchase_time IS NOT NULL AND quantity > 0
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY cluster, product_code) AS holding,
+        count(DISTINCT (customer_id, purchase_time)) OVER (PARTITION BY cluster) AS all_baskets
+    FROM items
+)
+SELECT a.cluster, a.product_code, b.product_code AS other_code, count(*) AS baskets,
+    baskets / any_value(a.holding) AS confidence, confidence * any_value(a.all_baskets / b.holding) AS lift
+FROM counted a JOIN counted b USING (customer_id, purchase_time)
+WHERE a.product_code <> b.product_code GROUP BY 1, 2, 3 HAVING baskets >= 5
+"""

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans import upkeep
+from tillwise.plans.erasure import DATED_BY, erase_expired
 from tillwise.plans.incremental import IncrementalRfm
 from tillwise.queries import inputs, outputs
 from tillwise.queries.sql_parts import LATEST_RUN, MEASURES, MEMBERS, PAIRS, POINTS
@@ -98,3 +99,27 @@ WITH {MEMBERS}
 SELECT customer_id, description, recency_days, monetary_value FROM members
 WHERE run_date = {LATEST_RUN} AND description <> 'Inactive customers' AND recency_days >= 90
 """
+
+
+def customer_erasure_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The rows erased and left per table and month, after purging the customers not seen since 2024 began."""
+    tables = {name: load(spark, data_dir, name) for name in DATED_BY}
+    return erase_expired(tables, date(2024, 1, 1), outputs.folder(spark, target, "purged"))
+
+
+ERASURE_ACCOUNT_SQL = """
+WITH dated AS (
+    SELECT 'pos' AS table_name, customer_id, loaded_at AS dated FROM pos
+    UNION ALL SELECT 'rfm_extract', customer_id, analysis_date FROM rfm_extract
+    UNION ALL SELECT 'segment_history', customer_id, run_date FROM segment_history
+), judged AS (
+    SELECT *, customer_id IS NOT NULL AND max(dated) OVER (PARTITION BY customer_id) < DATE '2024-01-01' AS expired,
+        table_name = 'pos' OR NOT expired AS stays
+    FROM dated
+)
+SELECT table_name, date_trunc('month', dated)::DATE AS row_month, count(*) FILTER (expired) AS rows_erased,
+    count(*) FILTER (stays) AS rows_left,
+    count(*) FILTER (stays AND (expired OR customer_id IS NULL)) AS anonymous_left,
+    count(DISTINCT customer_id) FILTER (NOT expired) AS customers_left
+FROM judged GROUP BY ALL
+"""

@@ -15,7 +15,7 @@ from urllib.parse import urlparse
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DecimalType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, NumericType, StructField, StructType, TimestampNTZType
 
 from tillwise.session import is_local
 from tillwise.sources.folders import checked_name
@@ -29,6 +29,7 @@ SETTINGS_PREFIX = "spark.tillwise.jdbc."
 _BATCH_LOG = "loaded_batches"
 _STAGING_ATTEMPTS = 3
 _SAMPLES_PER_RANGE = 200
+_SPLITTABLE = NumericType, DateType, TimestampNTZType
 # A closing semicolon, perhaps with a comment after it, which a subquery may not have.
 _TERMINATOR = re.compile(r";\s*(--[^\n']*)?\s*\Z")
 # Embedded Derby loads a table twice as fast when writers queue for it instead of locking row by row.
@@ -112,26 +113,35 @@ class Database:
             if not found:
                 self.execute(f"CREATE SCHEMA {self._name()}")
 
-    def read_query(self, statement: str) -> DataFrame:
-        """Let the database run a query, and return its rows under the query's own column names."""
-        return self._scan(f"({_TERMINATOR.sub('', statement)}\n) result_rows")
+    def read_query(self, statement: str, split_on: str | None = None) -> DataFrame:
+        """Let the database run a query, and return its rows under the query's own column names.
+
+        With one of its number or time columns to split on, ranges of the result are fetched in parallel. The database
+        then runs the query for each range, so it must give the same rows every time.
+        """
+        relation = f"({_TERMINATOR.sub('', statement)}\n) result_rows"
+        return self._scan_ranges(relation, split_on) if split_on else self._scan(relation)
+
+    def read_table(self, table: str, split_on: str | None = None) -> DataFrame:
+        """Scan a table in parallel ranges of a number or time column; by default, of the first that it has."""
+        return self._scan_ranges(self._name(table), split_on)
 
     def _scan(self, relation: str, slices: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self._url, relation, predicates=slices, properties=self._properties)
 
-    def read_table(self, table: str, split_on: str | None = None) -> DataFrame:
-        """Scan a table. With a number or time column to split on, ranges of it are read in parallel.
+    def _scan_ranges(self, relation: str, split_on: str | None) -> DataFrame:
+        """The ranges hold about equally many rows.
 
-        The ranges hold about equally many rows. Equally wide ones would not: a single till clock that was reset to
-        the year 2000 would push nearly all lines into the last.
+        Equally wide ones would not: a single till clock that was reset to the year 2000 would push nearly all lines
+        into the last.
         """
-        name = self._name(table)
-        whole = self._scan(name)
-        if split_on is None:
+        whole = self._scan(relation)
+        ordered = (field.name for field in whole.schema if isinstance(field.dataType, _SPLITTABLE))
+        if not (split_on := split_on or next(ordered, None)):
             return whole
         column = self._quote({stored.lower(): stored for stored in whole.columns}.get(split_on.lower(), split_on))
-        borders = self._borders(name, column)
-        return self._scan(name, _ranges(column, borders)) if borders else whole
+        borders = self._borders(relation, column)
+        return self._scan(relation, _ranges(column, borders)) if borders else whole
 
     def _borders(self, name: str, column: str) -> list:
         """Quantiles of the column, from a few thousand values that the database draws."""
@@ -150,6 +160,13 @@ class Database:
         entries = f"SELECT entry FROM {self._name(_BATCH_LOG)} WHERE entry = {_log_entry(table, batch)}"
         return not self.read_query(entries).isEmpty()
 
+    def ensure_table(self, frame: DataFrame, table: str) -> None:
+        """Create the schema and an empty table typed like the frame, unless the table exists."""
+        if not self.has_table(table):
+            self._ensure_schema()
+            empty = frame.limit(0).to(self._storable(frame.schema).toNullable())
+            empty.write.jdbc(self._url, self._name(table), properties=self._properties)
+
     def append_table(self, frame: DataFrame, table: str, batch: str | None = None) -> int:
         """Append by column name, all rows or none, and return the number written.
 
