@@ -62,11 +62,16 @@ def row_count(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rows.groupBy(*by).agg(F.count("*").alias("total_rows"))
 
 
-def preview_assignments(assigned: DataFrame, by: Sequence[str] = (), count: int = 10) -> DataFrame:
-    """The first assignments in customer order, each with the clustering's total number of rows."""
+def first_assignments(assigned: DataFrame, by: Sequence[str] = (), count: int = 10) -> DataFrame:
+    """The first assignments in customer order."""
     order = [F.asc_nulls_last("customer_id"), "cluster"]
     first = top_per_group(assigned.select(*by, "customer_id", "cluster"), by, order, count)
-    return Lookup(row_count(assigned, by), by).attach(first.select(*by, "place", "customer_id", "cluster"))
+    return first.select(*by, "place", "customer_id", "cluster")
+
+
+def preview_assignments(assigned: DataFrame, by: Sequence[str] = (), count: int = 10) -> DataFrame:
+    """:func:`first_assignments`, each with the clustering's total number of rows."""
+    return Lookup(row_count(assigned, by), by).attach(first_assignments(assigned, by, count))
 
 
 def with_distance_to_mean(assigned: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

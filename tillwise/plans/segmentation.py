@@ -17,7 +17,6 @@ from tillwise.functions.distance import array_literal, squared_length
 from tillwise.functions.naming import Thresholds
 from tillwise.operators.features import standardise, usable_points
 from tillwise.operators.groups import values_at
-from tillwise.operators.joins import Lookup
 from tillwise.operators.rfm import FEATURES, complete_customers
 from tillwise.session import concurrently, local_frame
 from tillwise.sources.models import centres_frame
@@ -67,17 +66,19 @@ class Segmentation:
 
     def segments(self) -> DataFrame:
         """Every usable row with its ``cluster`` and that cluster's ``description``."""
-        return Lookup(self.clusters.select("cluster", "description"), ["cluster"]).attach(self.assigned)
+        names = [row.description for row in self.clusters.collect()]
+        return self.assigned.withColumn("description", F.get(array_literal(names, "array<string>"), "cluster"))
 
     def scores(self, exact_silhouette: bool = False) -> dict[str, float | None]:
-        """The three quality scores; None where a score is undefined, as with a single cluster."""
-        rows = concurrently(
+        """The three quality scores; None where they are undefined, as with a single cluster."""
+        if not 1 < len(self.fit.sizes) < self.fit.points:
+            return dict.fromkeys(SCORES)
+        mean_score, both_indices = concurrently(
             self.spark,
-            lambda: silhouette(self.assigned, FEATURES, exact=exact_silhouette).first(),
-            lambda: indices.calinski_harabasz(self.assigned, FEATURES).first(),
-            lambda: indices.davies_bouldin(self.assigned, FEATURES).first(),
+            lambda: silhouette(self.assigned, FEATURES, exact=exact_silhouette).first().silhouette,
+            lambda: indices.indices_of_fit(self.assigned, self.fit),
         )
-        return {name: row[name] for name, row in zip(SCORES, rows, strict=True)}
+        return dict(zip(SCORES, (mean_score, *both_indices), strict=True))
 
     def report(self, exact_silhouette: bool = False) -> DataFrame:
         """The clusters, each row with the three scores to three decimals."""
@@ -90,7 +91,7 @@ class Segmentation:
 
     def preview(self) -> DataFrame:
         """The first ten assignments, with the number of all rows."""
-        return profiles.preview_assignments(self.assigned)
+        return profiles.first_assignments(self.assigned).withColumn("total_rows", F.lit(self.fit.points).cast("bigint"))
 
     def scatter(self) -> DataFrame:
         """Rows per cluster and grid cell, for a three-axis plot."""
