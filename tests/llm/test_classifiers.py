@@ -74,7 +74,8 @@ def test_held_out_quality_is_right(spark, sample_dir):
     assert len(found) == len(table(sample_dir, "documents"))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in found if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in found if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
 
 
 def test_preferences_alone_teach_a_graded_ranking(spark):
@@ -103,4 +104,5 @@ def test_pairs_grow_with_the_labels_and_skip_unclear_ones(spark):
 def test_without_both_labels_all_documents_tie(spark, labels, predicted):
     docs, labels = documents(spark, ["a", "B!", None]), local_frame(spark, labels, "doc_id long, quality int")
     ranked = rank_documents(docs, fit_ranker(docs, preferences_from_labels(labels)))
-    assert set(by_id(threshold_by_quantile(ranked, best_drop_share(ranked, labels)), "predicted").values()) == {predicted}
+    scored = threshold_by_quantile(ranked, best_drop_share(ranked, labels))
+    assert set(by_id(scored, "predicted").values()) == {predicted}

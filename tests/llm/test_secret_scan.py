@@ -79,7 +79,7 @@ def test_redaction_masks_secrets_and_nothing_else(spark, forest):
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark, forest):
     docs = with_source(spark, [f'api_key = "{made_up_key(902)}"'] * 2, [None, None])
     docs = docs.withColumns({name: F.lit(1) for name in (*CLASHING, "value", "before", "finding")})
-    assert [(row.doc_id, row.start, row.is_secret) for row in scan_secrets(docs, forest).collect()] == [(None, 11, True)]
+    assert scan_secrets(docs, forest).select("doc_id", "start", "is_secret").collect() == [(None, 11, True)]
     assert redact_secrets(docs, forest).collect() == docs.withColumn("text", F.lit('api_key = "[SECRET]"')).collect()
     assert scan_secrets(docs.limit(0), forest).collect() == []
     assert [row.score for row in scan_secrets(docs, train_forest(local_frame(spark, [], FINDINGS))).collect()] == [1]

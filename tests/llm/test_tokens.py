@@ -20,7 +20,8 @@ from tillwise.session import local_frame
 # Fragments whose meeting is hard on the split pattern.
 FRAGMENTS = [
     *" \n\t\r\x0b\x0c\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000\u200b\ufeff",
-    *["  ", "'", "'s", "'ll", "'r", "e", "l", "word", "7", "42", "!", "é", "à", "漢", "🙂", "<|endoftext|>", "<|end", "|>"],
+    *["  ", "'", "'s", "'ll", "'r", "e", "l", "word", "7", "42", "!", "é", "à", "漢", "🙂"],
+    *["<|endoftext|>", "<|end", "|>"],
 ]
 
 

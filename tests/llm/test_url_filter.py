@@ -1,4 +1,3 @@
-from collections import Counter
 from urllib.parse import urljoin
 
 import duckdb
@@ -74,7 +73,7 @@ def test_links_resolve_as_the_standard_library_resolves_them(spark):
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
     pages = local_frame(spark, [(None, "http://a.com/de/", "")] * 2, PAGES)
     pages = pages.withColumns({name: F.lit(1) for name in ("host", "path", "node", "rule", "verdict", "ruling")})
-    assert Counter((row.page_id, row.verdict) for row in judge_urls(pages, rules(spark)).collect()) == {(None, "block"): 2}
+    assert judge_urls(pages, rules(spark)).select("page_id", "verdict").collect() == [(None, "block")] * 2
     assert [row.verdict for row in judge_urls(pages, rules(spark).limit(0)).collect()] == ["allow"] * 2
     assert judge_urls(pages.limit(0), rules(spark)).collect() == []
 
@@ -83,4 +82,5 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     database = duckdb.connect()
     database.read_parquet(f"{sample_dir}/pages.parquet").create_view("pages")
     found = sorted(queries.url_verdicts(spark, sample_dir).collect())
-    assert [(*row[:4], row.rule and row.verdict) for row in found] == sorted(database.sql(queries.URL_RULINGS_SQL).fetchall())
+    expected = sorted(database.sql(queries.URL_RULINGS_SQL).fetchall())
+    assert [(*row[:4], row.rule and row.verdict) for row in found] == expected

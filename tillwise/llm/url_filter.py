@@ -77,8 +77,8 @@ class _RuleBook:
     def judge(self, rows: DataFrame, how: str) -> DataFrame:
         """Add the winning ``ruling`` for each row's ``host`` and ``path``."""
         suffixes = (F.substring_index("host", ".", -labels) for labels in range(1, self._most_labels + 1))
-        places = rows.select("host", "path").distinct()
-        hosts = self._prefix_lengths.attach(places.withColumn("suffix", F.explode(F.array_distinct(F.array(*suffixes)))))
+        suffix = F.explode(F.array_distinct(F.array(*suffixes)))
+        hosts = self._prefix_lengths.attach(rows.select("host", "path").distinct().withColumn("suffix", suffix))
         prefixes = F.transform("lengths", lambda length: F.left("path", length))
         fitting = self._rules.attach(hosts.select("host", "path", "suffix", F.explode(prefixes).alias("prefix")))
         rule = F.concat("suffix", "prefix")
