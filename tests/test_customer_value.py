@@ -51,12 +51,15 @@ def test_no_random_search_finds_a_likelier_model(spark, data_dir):
     assert found.p_alive.between(0, 1).all() and (found.expected_visits >= 0).all()
 
 
-@pytest.mark.parametrize("parameters", [(0.24, 30, 0.79, 2.4), (2, 90, 1e-5, 0.02), (0.9, 20, 40, 3000), (5, 9, 3, 0.1)])
+@pytest.mark.parametrize(
+    "parameters", [(0.24, 30, 0.79, 2.4), (2, 90, 1e-5, 0.02), (0.9, 20, 40, 3000), (5, 9, 3, 0.1)]
+)
 def test_forecasts_match_the_hypergeometric_series(parameters):
     r, alpha, a, b = parameters
     x, active, observed = np.array([(0, 0, 1), (0, 0, 700), (1, 3, 400), (7, 300, 320), (60, 720, 730)], dtype=float).T
     z, terms = 365 / (alpha + observed + 365), np.arange(20_000)[:, None]
-    series = 1 + np.cumprod((r + x + terms) * (b + x + terms) / (a + b + x - 1 + terms) / (terms + 1) * z, axis=0).sum(0)
+    ratios = (r + x + terms) * (b + x + terms) / (a + b + x - 1 + terms) / (terms + 1) * z
+    series = 1 + np.cumprod(ratios, axis=0).sum(axis=0)
     alive = 1 / (1 + (x > 0) * a / (b + x - 1) * ((alpha + observed) / (alpha + active)) ** (r + x))
     visits = alive * (a + b + x - 1) / (a - 1) * (1 - (1 - z) ** (r + x) * series)
     np.testing.assert_allclose(lifetime.forecast(np.array(parameters), x, active, observed, 365), [alive, visits], 1e-4)
@@ -69,7 +72,8 @@ def test_a_house_card_keeps_buying_at_its_own_pace():
 
 def test_the_fit_recovers_the_parameters_of_simulated_customers(spark):
     random, rows = np.random.default_rng(0), []
-    for rate, leave, observed in zip(random.gamma(0.8, 1 / 20, 8000), random.beta(0.7, 4, 8000), np.linspace(30, 700, 8000)):
+    rates, chances = random.gamma(0.8, 1 / 20, 8000), random.beta(0.7, 4, 8000)
+    for rate, leave, observed in zip(rates, chances, np.linspace(30, 700, 8000)):
         times = np.cumsum(random.exponential(1 / rate, min(random.geometric(leave), 2000)))
         rows.append((int((times < observed).sum()), times[times < observed].max(initial=0), observed))
     customers = local_frame(spark, rows, "repeats bigint, active_days double, observed_days double")
@@ -103,7 +107,9 @@ def test_erasure_survives_a_stop_changes_only_expired_rows_and_can_be_repeated(s
     again = erase_expired({name: load(spark, purged, name) for name in DATED_BY}, date(2024, 1, 1), folder)
     assert again.where("rows_erased > 0").isEmpty()
     assert sum(sql(sample_dir, upkeep.ERASURE_ACCOUNT_SQL)["rows_erased"].to_pylist()) > 0
-    recent = " UNION ".join(f"SELECT customer_id FROM {name} WHERE {day} >= '2024-01-01'" for name, day in DATED_BY.items())
+    recent = " UNION ".join(
+        f"SELECT customer_id FROM {name} WHERE {day} >= '2024-01-01'" for name, day in DATED_BY.items()
+    )
     for name in DATED_BY:
         kept = f"FROM {name} WHERE customer_id IS NULL OR customer_id IN ({recent})"
         anonymised = f"SELECT * REPLACE (if(customer_id IN ({recent}), customer_id, NULL) AS customer_id) FROM pos"

@@ -70,7 +70,8 @@ def test_a_batch_that_the_database_refuses_leaves_no_rows(spark, database):
 
 def test_a_statement_runs_in_the_database_and_only_a_whole_result_is_stored(spark, database):
     database.append_table(spark.range(400), "numbers")
-    target, halves = database.in_schema("reports"), 'SELECT "id" / {} AS "half of it" FROM sales.numbers WHERE "id" < {};'
+    target = database.in_schema("reports")
+    halves = 'SELECT "id" / {} AS "half of it" FROM sales.numbers WHERE "id" < {};'
     for faulty in ("SELECT nonsense FROM sales.numbers", halves.format('(399 - "id")', 400)):
         with pytest.raises(Exception, match="NONSENSE|divide by zero"):
             store_statement(database, faulty, target, "halves")

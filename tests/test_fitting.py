@@ -46,7 +46,8 @@ def saved_centres(data_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [fitting.customer_segments, jobs.customer_segments_job, jobs.segments_database_job, fitting.segments_scaled]
+    "query",
+    [fitting.customer_segments, jobs.customer_segments_job, jobs.segments_database_job, fitting.segments_scaled],
 )
 def test_segments_cover_every_point_with_good_named_clusters(spark, data_dir, query):
     result = query(spark, data_dir).toArrow()

@@ -82,7 +82,8 @@ def test_dense_cores_of_one_time_buyers_stay_within_the_tolerance(spark):
         parts.append([random.integers(0, 5, 15_000), np.ones(15_000), least_spend + random.uniform(0, 20, 15_000)])
         parts.append([random.integers(0, 730, 500), random.integers(1, 300, 500), random.uniform(0, 1500, 500)])
     frame = assigned(spark, np.hstack(parts).T, np.repeat([0, 1], 15_500))
-    exact, estimate = (pandas_of(silhouette_breakdown(frame, AXES, exact=how).orderBy("cluster")) for how in (True, False))
+    exact = pandas_of(silhouette_breakdown(frame, AXES).orderBy("cluster"))
+    estimate = pandas_of(silhouette_breakdown(frame, AXES, exact=False).orderBy("cluster"))
     np.testing.assert_allclose(estimate, exact, atol=0.005)
     sampled = pandas_of(estimate_silhouettes(frame, AXES, tolerance=0.1).orderBy("cluster"))
     assert sampled.points.tolist() == [15_500] * 2

@@ -37,7 +37,7 @@ def test_merged_batches_equal_a_full_rebuild_wherever_they_are_cut(spark, awkwar
     assert_same_rows(table.read(), sql(awkward_dir, statements.RFM_INCREMENTAL_MERGE_SQL))
 
 
-def test_a_growing_archive_is_merged_without_losing_the_rest_of_a_year(spark, sample_dir, tmp_path, folder, monkeypatch):
+def test_the_rest_of_a_half_merged_year_is_not_lost(spark, sample_dir, tmp_path, folder, monkeypatch):
     pos, product = inputs.sales(spark, sample_dir)
     product.write.parquet(str(tmp_path / "product.parquet"))
     pos.where("loaded_at < '2024-07-01'").write.parquet(str(tmp_path / "pos.parquet"))
@@ -48,7 +48,7 @@ def test_a_growing_archive_is_merged_without_losing_the_rest_of_a_year(spark, sa
     table, rebuilt = IncrementalRfm(folder / "incremental-rfm"), sql(sample_dir, statements.RFM_INCREMENTAL_MERGE_SQL)
     for _ in range(2):
         assert_same_rows(statements.rfm_incremental_merge(spark, sample_dir, folder.path), rebuilt)
-        assert [batch[:11] for batch in table.merged_batches()] == [f"loaded-{year}" for year in (2023, 2024, 2024, 2025)]
+        assert [batch.split("-")[1] for batch in table.merged_batches()] == ["2023", "2024", "2024", "2025"]
     with pytest.raises(ValueError, match="rebuild"):
         table.merge_load_years(pos.union(pos.limit(1)), product)
     assert_same_rows(table.read(), rebuilt)

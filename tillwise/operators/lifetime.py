@@ -66,11 +66,13 @@ def fit_parameters(customers: DataFrame) -> np.ndarray:
         return np.ones(len(PARAMETERS))
 
     def likelihoods(logs: np.ndarray) -> np.ndarray:
-        return _summed_likelihoods(customers, np.exp(logs).reshape(-1, len(PARAMETERS))).reshape(logs.shape[:-1]) / count
+        totals = _summed_likelihoods(customers, np.exp(logs).reshape(-1, len(PARAMETERS)))
+        return totals.reshape(logs.shape[:-1]) / count
 
     gap = observed / max(repeats, 1)
-    shapes = list(itertools.product((0.2, 1, 5), (0.01, 0.3, 1), (0.003, 0.05, 1)))
-    grid = np.log([[(r, r * gap * pace, odds * b, b) for r, pace, odds in shapes] for b in np.geomspace(0.5, 200, _STARTS)])
+    shapes = itertools.product(np.geomspace(0.5, 200, _STARTS), (0.2, 1, 5), (0.01, 0.3, 1), (0.003, 0.05, 1))
+    grid = np.log([(r, r * gap * pace, odds * b, b) for b, r, pace, odds in shapes])
+    grid = grid.reshape(_STARTS, -1, len(PARAMETERS))
     points, heights = _highest(grid, likelihoods(grid))
     climbing = np.arange(_STARTS)
     for _ in range(_MAX_STEPS):
@@ -154,8 +156,8 @@ def _log_odds_of_having_left(
     parameters: np.ndarray | tuple, repeats: np.ndarray, active: np.ndarray, observed: np.ndarray
 ) -> np.ndarray:
     r, alpha, a, b = parameters
-    odds = np.log(a / (b + np.maximum(repeats - 1, 0))) + (r + repeats) * np.log1p((observed - active) / (alpha + active))
-    return np.where(repeats > 0, odds, -np.inf)
+    silence = (r + repeats) * np.log1p((observed - active) / (alpha + active))
+    return np.where(repeats > 0, np.log(a / (b + np.maximum(repeats - 1, 0))) + silence, -np.inf)
 
 
 def _log_rising(start: float, terms: int) -> float:

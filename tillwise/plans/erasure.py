@@ -30,7 +30,7 @@ def erase_expired(tables: Mapping[str, DataFrame], cutoff: Moment, folder: Folde
 
     Returns, per table and month, the rows erased, and the rows, anonymous rows and customers that are left.
     """
-    recent = (rows.where(F.col(DATED_BY[name]) >= moment(cutoff)).select("customer_id") for name, rows in tables.items())
+    recent = (tables[name].where(F.col(DATED_BY[name]) >= moment(cutoff)).select("customer_id") for name in tables)
     staying = Lookup(reduce(DataFrame.union, recent).distinct().withColumn("_stays", F.lit(True)), ["customer_id"])
     editions = Versions(folder)
     with editions.publish() as edition:
