@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -49,29 +50,30 @@ class Lookup:
     """
 
     def __init__(self, side: DataFrame, keys: Sequence[str]):
-        self.keys, limit = list(keys), _broadcast_limit(side.sparkSession)
-        self.frame, self._size = side, _size_of_sources(side)
-        self._measured = self._size > limit
-        if self._measured:
-            self.frame, self._size = materialise_measured(side, F.sum(_bytes_per_row(side.schema)))
-        self.is_small = (self._size or 0) <= limit
-
-    @property
+        self.keys, self.frame, self.is_small = list(keys), side, True
+        limit = _broadcast_limit(side.sparkSession)
+        if self.keys and _size_of_sources(side) > limit:
+            self.frame, size = materialise_measured(side, F.sum(_bytes_per_row(side.schema)))
+            self.is_empty, self.is_small = size is None, (size or 0) <= limit
+
+    @cached_property
     def is_empty(self) -> bool:
-        return not self._size if self._measured else self.frame.isEmpty()
+        return self._first_row is None
+
+    @cached_property
+    def _first_row(self) -> Row | None:
+        return self.frame.first()
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the side's columns to the rows; by default, rows with an unknown key are left out."""
         if self.keys:
             return skew_safe_join(rows, F.broadcast(self.frame) if self.is_small else self.frame, self.keys, how)
-        figures = self.frame.first() or [None] * len(self.frame.columns)
+        figures = self._first_row or [None] * len(self.frame.columns)
         constants = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(self.frame.schema, figures)}
         return rows.withColumns(constants)
 
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is unknown."""
-        if self._measured and self.is_empty:
-            return rows
         return self.attach(rows, "anti") if self.keys else rows.where(F.lit(self.is_empty))
 
 

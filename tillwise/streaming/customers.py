@@ -104,8 +104,9 @@ class SegmentAlerts(StreamJob):
             return
         daily = self._customers.increments(rows, self._product, batch, daily=True)
         # The stored totals have no load date, so they sort before the batch's days.
-        self._alerts.append(self._moves(self._customers.totals.read(daily).unionByName(daily, True)), batch)
-        self._customers.merge(rows, self._product, batch)
+        with cached(self._customers.totals.read(daily).unionByName(daily, True)) as steps:
+            self._alerts.append(self._moves(steps), batch)
+            self._customers.totals.upsert(rfm.combine_totals(steps), batch)
 
     def _moves(self, steps: DataFrame) -> DataFrame:
         so_far = Window.partitionBy("customer_id").orderBy("load_date")
