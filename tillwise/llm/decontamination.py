@@ -73,7 +73,9 @@ def _search(rows: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
     rows = rows.withColumn("found", F.lit(None).cast(_FINDINGS))
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        rows = (materialise(rows) if block else rows).withColumn("found", _search_block(own, window))
+        if block:
+            rows = materialise(rows.withColumn("found", F.col("found").dropFields("text")))
+        rows = rows.withColumn("found", _search_block(own, window))
     return rows
 
 
