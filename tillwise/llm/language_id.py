@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +37,14 @@ _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """At most about ``sample_per_language`` distinct texts are drawn; ``calibration_share`` of them set the temperature.
+    """Up to about ``sample_per_language`` distinct texts are drawn; a ``calibration_share`` sets the temperature.
 
     ``learning_rate`` and ``smoothing`` are FTRL's alpha and beta, ``l1`` and ``l2`` the elastic-net penalties.
     """
 
     sample_per_language: int = 4000
     calibration_share: float = 0.15
-    shards: int = 8
+    shards_per_language: int = 2
     epochs: int = 3
     batch_size: int = 8
     learning_rate: float = 2.0
@@ -84,14 +85,16 @@ def train_language_model(docs: DataFrame, settings: TrainingSettings = TrainingS
     label = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     shares = F.lit([settings.sample_per_language / max(count, 1) for count in distinct])
     drawn = labelled.select("text", label.alias("label")).where(uniform("text") < shares[F.col("label")]).distinct()
+    ordered = drawn.withColumn("order", F.xxhash64("text", "label"))
+    shards = settings.shards_per_language * len(languages)
+    sharded = spread_groups(ordered.withColumn("shard", F.pmod("order", F.lit(shards))), ["shard"])
+    # The sample is shuffled once, as text. Its vectors are several times larger, and stay where they are made.
     sample = materialise(
-        drawn.select(
-            "label",
-            (uniform("text", F.lit("split")) < settings.calibration_share).alias("calibrates"),
-            F.xxhash64("text", "label").alias("order"),
-            _vectoriser(docs.sparkSession, idf)("text").alias("vector"),
-        ).select("label", "calibrates", "order", "vector.*")
-    )
+        sharded.sortWithinPartitions("shard", "order")
+        .withColumn("calibrates", uniform("order") < settings.calibration_share)
+        .withColumn("vector", _vectoriser(docs.sparkSession, idf)("text"))
+        .select("shard", "label", "calibrates", "vector.*")
+    ).coalesce(shards)
     active, weights = _fit(sample.where(~F.col("calibrates")), len(languages), settings)
     temperature = _fit_temperature(LanguageModel(languages, idf, active, weights), sample.where("calibrates"))
     return LanguageModel(languages, idf, active, weights, temperature)
@@ -178,15 +181,14 @@ def _vectoriser(spark: SparkSession, idf: np.ndarray) -> Callable[[str], Column]
 
 def _fit(sample: DataFrame, classes: int, settings: TrainingSettings) -> tuple[np.ndarray, np.ndarray]:
     """The features with a weight other than zero, and their weights."""
-    sharded = sample.withColumn("shard", F.pmod("order", F.lit(settings.shards)))
-    shards = spread_groups(sharded, ["shard"]).groupBy("shard")
     # FTRL's two running sums, of adjusted and of squared gradients, for each feature and language.
     state = np.zeros((2, _FEATURES * classes), np.float32)
     for _ in range(settings.epochs):
         cells = np.flatnonzero(state[1])
         shipped = sample.sparkSession.sparkContext.broadcast((cells, state[:, cells]))
-        changes = shards.applyInArrow(
-            lambda shard: _learn_shard(shard, *shipped.value, classes, settings), "cell long, pull float, squares float"
+        changes = sample.mapInArrow(
+            lambda batches: (_learn_shard(shard, *shipped.value, classes, settings) for shard in _shards(batches)),
+            "cell long, pull float, squares float",
         )
         changes = changes.groupBy("cell").agg(F.avg("pull").alias("pull"), F.avg("squares").alias("squares")).toArrow()
         state[:, changes["cell"].to_numpy()] += [changes["pull"].to_numpy(), changes["squares"].to_numpy()]
@@ -196,14 +198,21 @@ def _fit(sample: DataFrame, classes: int, settings: TrainingSettings) -> tuple[n
     return active, weights[active]
 
 
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The shards of a partition that is sorted by them, one at a time."""
+    runs = (batch[start:end] for batch in batches for start, end in pairwise(run_offsets(batch["shard"].to_numpy())))
+    for _, own in groupby(runs, lambda run: run["shard"][0]):
+        yield pa.Table.from_batches(own).combine_chunks()
+
+
 def _learn_shard(
     shard: pa.Table, cells: np.ndarray, known: np.ndarray, classes: int, settings: TrainingSettings
-) -> pa.Table:
+) -> pa.RecordBatch:
     """One pass of FTRL over a shard in mini-batches; gives the changes to the running sums."""
     state = np.zeros((2, _FEATURES * classes), np.float32)
     state[:, cells] = known
     pull, squares = state.reshape(2, _FEATURES, classes)
-    for batch in shard.sort_by("order").to_batches(settings.batch_size):
+    for batch in shard.to_batches(settings.batch_size):
         (features, offsets), values = flat(batch["features"]), flat(batch["values"])[0]
         used, columns = np.unique(features, return_inverse=True)
         inputs = np.zeros((len(batch), len(used)), np.float32)
@@ -216,7 +225,7 @@ def _learn_shard(
         pull[used] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.learning_rate * weights
     state[:, cells] -= known
     changed = np.flatnonzero(state.any(axis=0))
-    return pa.table({"cell": changed, "pull": state[0, changed], "squares": state[1, changed]})
+    return pa.record_batch({"cell": changed, "pull": state[0, changed], "squares": state[1, changed]})
 
 
 def _leader(pull: np.ndarray, squares: np.ndarray, settings: TrainingSettings) -> np.ndarray:
