@@ -41,12 +41,12 @@ def test_repeated_rows_repeat_each_other_and_shared_ids_do_not(spark):
 
 def test_a_frequent_prefix_is_lengthened_until_its_suffixes_spread():
     text = " ".join(f"the same {word}" for word in prose(1, 4000).split())
-    suffixes = Suffixes(pa.record_batch({"document": [0], "text_hash": [0], "text": [text]}), 8)
+    suffixes = Suffixes(pa.record_batch({"document": [0], "tag": [0], "text": [text]}), 8)
     starts = suffixes.words.windows(8)[::3]
 
     def largest_group(frequent):
         dealt = suffixes.deal(starts, range(4), np.sort(np.array(frequent, np.uint64)), 40)
-        return max(map(len, dealt["leaves"].to_pylist())) // leaf_type(4).itemsize
+        return max(map(len, dealt["records"].to_pylist())) // leaf_type(4).itemsize
 
     assert largest_group([]) == len(starts)
     assert largest_group([suffixes.prefixes[0][0], suffixes.prefixes[1][0]]) < len(starts) / 15

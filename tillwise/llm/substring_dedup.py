@@ -21,15 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import flat, owners, ranges, run_offsets, slices
-from tillwise.llm.documents import group_count, keyed
-from tillwise.llm.suffix_tree import LEAVES, REPEATS, Suffixes, contains, repeats_in
+from tillwise.llm.documents import KEY, group_count, keyed
+from tillwise.llm.suffix_tree import CHAINS, PACKETS, Suffixes, chains, contains, deep_leaves
 from tillwise.llm.words import SPANS, doubling_widths
 from tillwise.sources.scratch import materialise_counted
 
 GROUP_SUFFIXES = 2**21
 MAX_FREQUENT_PREFIXES = 2**23
 
-_KEY = ["document", "text_hash"]
+_KEY = ["document", "tag"]
 _BYTES_PER_WORD = 6
 # A prefix is lengthened if it would fill a quarter of a group, which this many sampled suffixes indicate.
 _FREQUENT_IN_SAMPLE = 16
@@ -45,11 +45,12 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = GROU
     """
     if window < 1:
         raise ValueError("A window has at least one word")
-    texts = keyed(docs).withColumn("document", F.coalesce("doc_id", F.lit(0)))
+    short_key = F.coalesce(*KEY).alias("document"), F.hash("text_hash").alias("tag")
+    texts = keyed(docs).select("doc_id", "text", *short_key)
     plan = _plan(texts, window, group_suffixes)
-    anchors = _repeats(_by_slice(texts, plan.deal_anchors, LEAVES), levels=1)
-    suffixes = _by_slice(texts.join(anchors, _KEY, "left"), plan.deal_suffixes, LEAVES)
-    marked = texts.join(_repeats(suffixes, len(doubling_widths(window))), _KEY, "left")
+    anchors = plan.repeats(_by_slice(texts, plan.deal_anchors, PACKETS), levels=1)
+    suffixes = _by_slice(texts.join(anchors, _KEY, "left"), plan.deal_suffixes, PACKETS)
+    marked = texts.join(plan.repeats(suffixes, len(doubling_widths(window))), _KEY, "left")
     return _by_slice(marked, plan.cut, f"doc_id long, n_words long, spans {SPANS}, n_covered long, text string")
 
 
@@ -81,6 +82,12 @@ class _Plan:
         candidates = windows[ranges(runs[:-1][repeats], np.diff(runs)[repeats])]
         return suffixes.deal(candidates, range(len(suffixes.depths)), self.frequent.value, self.groups)
 
+    def repeats(self, leaves: DataFrame, levels: int) -> DataFrame:
+        """Build every group's subtree, and chain the leaves of its deep nodes document by document."""
+        groups = self.groups
+        places = leaves.groupBy("group").applyInArrow(lambda group: deep_leaves(group, levels, groups), PACKETS)
+        return places.groupBy("group").applyInArrow(chains, CHAINS)
+
     def cut(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         suffixes = Suffixes(rows, self.window)
         windows = suffixes.words.windows(self.window)
@@ -91,9 +98,9 @@ class _Plan:
 
     def _known_repeats(self, suffixes: Suffixes, level: int, starts: np.ndarray) -> np.ndarray:
         """Which of the suffixes the subtrees have reported, or have a frequent prefix of that level."""
-        reported, offsets = flat(suffixes.rows["starts"])
+        (reported, offsets), (lengths, _) = flat(suffixes.rows["starts"]), flat(suffixes.rows["lengths"])
         marks = np.zeros(len(suffixes.words.starts), bool)
-        marks[suffixes.words.offsets[owners(offsets)] + reported] = True
+        marks[ranges(suffixes.words.offsets[owners(offsets)] + reported, lengths)] = True
         return marks[starts] | contains(self.frequent.value, suffixes.prefixes[level][starts])
 
 
@@ -123,11 +130,6 @@ def _sample_prefixes(window: int, rate: float, rows: pa.RecordBatch) -> pa.Recor
     return pa.record_batch({"prefix": np.concatenate(names).view(np.int64)})
 
 
-def _repeats(leaves: DataFrame, levels: int) -> DataFrame:
-    found = leaves.groupBy("group").applyInArrow(lambda group: repeats_in(group, levels), REPEATS)
-    return found.groupBy(*_KEY).agg(F.flatten(F.collect_list("starts")).alias("starts"))
-
-
 def _by_slice(rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

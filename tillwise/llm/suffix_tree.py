@@ -7,16 +7,18 @@ its sorted leaves and the depth at which each parts from the one before (Abouelh
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 
 from tillwise.llm.batches import binary_array, ranges, run_offsets, text_bytes
-from tillwise.llm.words import Words, doubling_widths, ngram_names
+from tillwise.llm.words import Words, doubling_widths, hash_pairs, ngram_names
 
-LEAVES = "group long, leaves binary"
-REPEATS = "document long, text_hash long, starts array<int>"
+PACKETS = "group long, records binary"
+CHAINS = "document long, tag int, starts array<int>, lengths array<int>"
 
-_INNER_LABEL, _LAST_LABEL = np.dtype(">u2"), np.dtype(">u8")
+_PLACE = np.dtype([("document", "<i8"), ("tag", "<i4"), ("start", "<i4")])
 
 
 class Suffixes:
@@ -47,15 +49,11 @@ class Suffixes:
 
         leaves, row = np.empty(len(starts), leaf_type(len(levels))), self.words.text_of(starts)
         for edge, name in enumerate(names[:-1]):
-            leaves["inner"][:, edge] = name >> 48
+            leaves["inner"][:, edge] = name >> 56
         leaves["last"], leaves["start"] = names[-1], starts - self.words.offsets[row]
-        for key in ("document", "text_hash"):
+        for key in ("document", "tag"):
             leaves[key] = self.rows[key].to_numpy()[row]
-        group = (prefix % groups).astype(np.int64)
-        order = np.argsort(group, kind="stable")
-        edges = run_offsets(group[order])
-        packed = binary_array(leaves[order], edges).cast(pa.binary())
-        return pa.record_batch({"group": group[order[edges[:-1]]], "leaves": packed})
+        return _packets(leaves, prefix % groups)
 
 
 class Subtree:
@@ -77,21 +75,49 @@ class Subtree:
         return bounds[::2], bounds[1::2] - bounds[::2] + 1
 
 
-def repeats_in(group: pa.Table, levels: int) -> pa.Table:
-    """For each document, the suffixes below the deep internal nodes of one group's subtree."""
-    tree = Subtree(group["leaves"].combine_chunks(), levels)
-    leaves = tree.leaves[ranges(*tree.internal_nodes(levels))]
-    found = pa.table({name: np.ascontiguousarray(leaves[name]) for name in ("document", "text_hash", "start")})
-    per_document = found.group_by(["document", "text_hash"], use_threads=False).aggregate([("start", "distinct")])
-    return per_document.rename_columns({"start_distinct": "starts"})
+def deep_leaves(group: pa.Table, levels: int, groups: int) -> pa.Table:
+    """The places of the leaves below the deep internal nodes of one group's subtree, dealt anew by document."""
+    tree = Subtree(group["records"].combine_chunks(), levels)
+    places = tree.leaves[ranges(*tree.internal_nodes(levels))][list(_PLACE.names)].astype(_PLACE)
+    places = _distinct(places)
+    documents = hash_pairs(places["document"].astype(np.uint64), places["tag"].astype(np.uint64))
+    return pa.table(_packets(places, documents % groups))
+
+
+def chains(group: pa.Table) -> pa.Table:
+    """For each document of a group of places, the ``starts`` and ``lengths`` of its runs of consecutive ones."""
+    places = _distinct(text_bytes(group["records"].combine_chunks())[0].view(_PLACE))
+    per_document = run_offsets(places[["document", "tag"]])
+    runs = np.union1d(per_document, run_offsets(places["start"] - np.arange(len(places))))
+    as_lists = partial(pa.ListArray.from_arrays, np.searchsorted(runs, per_document))
+    return pa.table(
+        {
+            **{key: places[key][per_document[:-1]] for key in ("document", "tag")},
+            "starts": as_lists(places["start"][runs[:-1]]),
+            "lengths": as_lists(np.diff(runs).astype(np.int32)),
+        }
+    )
 
 
 def leaf_type(levels: int) -> np.dtype:
-    path = [("inner", _INNER_LABEL, (levels - 1,)), ("last", _LAST_LABEL)]
-    return np.dtype([*path, ("document", "<i8"), ("text_hash", "<i8"), ("start", "<i4")])
+    """A byte labels each inner edge and 64 bits the last, which makes 112 bits for a window of 35 words."""
+    return np.dtype([("inner", "u1", (levels - 1,)), ("last", ">u8"), *_PLACE.descr])
 
 
 def contains(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
     if not len(ascending):
         return np.zeros(len(values), bool)
     return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
+
+
+def _distinct(places: np.ndarray) -> np.ndarray:
+    places = places[np.lexsort([places[name] for name in reversed(_PLACE.names)])]
+    return places[run_offsets(places)[:-1]]
+
+
+def _packets(records: np.ndarray, group: np.ndarray) -> pa.RecordBatch:
+    """One row per group with its records end to end, which costs a shuffle far less than a row for each."""
+    order = np.argsort(group, kind="stable")
+    edges = run_offsets(group[order])
+    packed = binary_array(records[order], edges).cast(pa.binary())
+    return pa.record_batch({"group": group[order[edges[:-1]]].astype(np.int64), "records": packed})
