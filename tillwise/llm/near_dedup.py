@@ -10,8 +10,10 @@ group of near copies at linear cost. A second pass then compares, across tiles,
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from tillwise.operators.joins import Lookup, rows_with_keys, skew_safe_join
 from tillwise.sources.scratch import materialise, materialise_measured
 
 _TILE = ["lead", "tile"]
+_SURVIVORS = "lead long, tile long, doc_id long, text_hash long, place long, partners binary"
 
 
 def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
@@ -50,10 +53,11 @@ def _judge(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     )
     sketches = materialise(texts.select(*KEY, sketch("text").alias("sketch")).select(*KEY, "sketch.*"))
     usable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    first = F.min(F.struct(*KEY, "n_shingles", "signature"))
-    originals = materialise(usable.groupBy("digest").agg(first.alias("first")).select("digest", "first.*"))
-    copies = skew_safe_join(usable, originals.select("digest", F.col("doc_id").alias("original")), ["digest"])
-    components = _Linker(texts, originals, settings).components(copies.select("doc_id", "original"))
+    sets = usable.groupBy("digest").agg(F.min(F.struct(*KEY, "n_shingles", "signature")).alias("first"), F.count("*"))
+    originals = materialise(sets.toDF("digest", "first", "holders").select("digest", "holders", "first.*"))
+    copied = originals.where(F.col("holders") > 1).select("digest", F.col("doc_id").alias("original"))
+    copies = Lookup(copied, ["digest"]).attach(usable).select("doc_id", "original")
+    components = _Linker(originals, settings).components(texts, copies)
     judged = _with_component(sketches.select(*KEY, "n_shingles"), components)
     judged = judged.withColumnRenamed("component", "component_id")
     return judged.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -62,10 +66,10 @@ def _judge(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
 class _Linker:
     """Finds the links among ``originals``, one sketched document for each distinct shingle set."""
 
-    def __init__(self, texts: DataFrame, originals: DataFrame, settings: MinHashSettings):
-        self.texts, self.originals, self.settings = texts, originals, settings
+    def __init__(self, originals: DataFrame, settings: MinHashSettings):
+        self.originals, self.settings = originals, settings
 
-    def components(self, known_links: DataFrame) -> DataFrame:
+    def components(self, texts: DataFrame, known_links: DataFrame) -> DataFrame:
         members = materialise(self._shared_buckets())
         neighbours = members.drop("bucket").distinct()
         sizes = neighbours.groupBy("lead").agg(self._blocks(F.lit(True)).alias("blocks"))
@@ -73,13 +77,15 @@ class _Linker:
         is_lead = F.col("doc_id") == F.col("lead")
         own_tiles = F.when(is_lead, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block("blocks")))
         tiles = skew_safe_join(neighbours, sizes, ["lead"]).withColumn("tile", F.explode(own_tiles))
-        links = self._links(tiles.withColumns({"side": F.col("doc_id"), "component": F.col("doc_id")}))
-        components = connected_components(links.union(known_links))
+        survivors = self._screen(tiles.withColumns({"side": F.col("doc_id"), "component": F.col("doc_id")}))
         if (most_blocks or 0) <= 1:
-            return components
-        crowded = skew_safe_join(members, sizes.where(F.col("blocks") > 1), ["lead"]).drop("lead", "blocks")
-        crowded = _with_component(self._without_loners(materialise(crowded)), components)
-        return connected_components(self._links(self._tiles_across(materialise(crowded))).union(components))
+            return connected_components(self._confirm(survivors, _texts_of(texts, survivors)).union(known_links))
+
+        crowded = materialise(rows_with_keys(members, sizes.where(F.col("blocks") > 1), ["lead"]).drop("lead"))
+        texts = materialise(_texts_of(texts, survivors.select(*KEY).union(crowded.select(*KEY))))
+        components = connected_components(self._confirm(survivors, texts).union(known_links))
+        crowded = materialise(_with_component(self._without_loners(crowded, texts), components))
+        return connected_components(self._confirm(self._screen(self._tiles_across(crowded)), texts).union(components))
 
     def _shared_buckets(self) -> DataFrame:
         """The members of every band's buckets of two or more, with the least id of the bucket as ``lead``."""
@@ -92,32 +98,39 @@ class _Linker:
         buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("lead"), F.count("*").alias("size"))
         return skew_safe_join(members, buckets.where(F.col("size") > 1).drop("size"), ["bucket"])
 
-    def _without_loners(self, members: DataFrame) -> DataFrame:
-        """Leave out documents with too many shingles that no other member has to reach the threshold with any.
+    def _without_loners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Count each document's shingles that are ``shared`` with any other, and leave out those with too few.
 
         This empties, in linear time, the buckets that a common passage fills with otherwise different documents.
         """
         width, ratio = self.settings.shingle_words, self.settings.ratio
         shingles = text_function("array<bigint>", lambda: partial(minhash.shingle_sets, width))
-        sets = self._texts_of(members).select(*KEY, shingles("text").alias("set"))
-        entries = sets.select(*KEY, F.size("set").cast("long").alias("size"), F.explode_outer("set").alias("shingle"))
-        holder = (F.first(name).alias(name) for name in (*KEY, "size"))
+        entries = rows_with_keys(texts, members, KEY).select(*KEY, F.explode(shingles("text")).alias("shingle"))
+        holder = (F.min(name).alias(name) for name in KEY)
         private = entries.groupBy("shingle").agg(F.count("*").alias("holders"), *holder).where(F.col("holders") == 1)
-        too_few_shared = ratio.denominator * (F.col("size") - F.col("count")) < ratio.numerator * F.col("size")
-        loners = private.groupBy(*KEY, "size").count().where(too_few_shared).select(*KEY)
-        return members.join(loners, KEY, "anti")
+        counted = members.join(private.groupBy(*KEY).count(), KEY, "left")
+        counted = counted.withColumn("shared", F.col("n_shingles") - F.zeroifnull("count")).drop("count")
+        return counted.where(ratio.denominator * F.col("shared") >= ratio.numerator * F.col("n_shingles"))
 
     def _tiles_across(self, members: DataFrame) -> DataFrame:
         """Tiles that bring together any two members of a bucket that lie in different components.
 
         A bucket now follows its largest component. That component's blocks meet only the blocks of the outsiders.
+        A document stays out if its shared shingles would be too few even for the bucket's shortest member.
         """
         weighed = skew_safe_join(members, members.groupBy("component").count(), ["component"])
         buckets = weighed.groupBy("bucket").agg(
             F.max_by("component", F.struct("count", "component")).alias("lead"),
             (F.min("component") < F.max("component")).alias("mixed"),
+            F.min("n_shingles").alias("shortest"),
+        )
+        ratio, least_union = self.settings.ratio, F.col("n_shingles") + F.col("shortest") - F.col("shared")
+        neighbours = (
+            skew_safe_join(members, buckets.where("mixed"), ["bucket"])
+            .where(ratio.denominator * F.col("shared") >= ratio.numerator * least_union)
+            .select("lead", *KEY, "n_shingles", "component")
+            .distinct()
         )
-        neighbours = skew_safe_join(members, buckets.where("mixed"), ["bucket"]).drop("bucket", "mixed").distinct()
         outside = F.col("component") != F.col("lead")
         sizes = neighbours.groupBy("lead").agg(
             self._blocks(outside).alias("outer"), self._blocks(~outside).alias("inner")
@@ -132,22 +145,17 @@ class _Linker:
             }
         )
 
-    def _links(self, tiles: DataFrame) -> DataFrame:
-        """Screen each tile by signatures, then verify what is left on the texts."""
-        settings = self.settings
-        screen = partial(minhash.screen, settings.band_rows, settings.least_matches())
-        confirm = partial(minhash.confirm, settings.shingle_words, settings.ratio)
+    def _screen(self, tiles: DataFrame) -> DataFrame:
+        """The documents of each tile whose signatures leave them a likely partner."""
+        screen = partial(minhash.screen, self.settings.band_rows, self.settings.least_matches())
         tiles = materialise(tiles.select(*_TILE, *KEY, "side", "component"))
         signed = tiles.join(rows_with_keys(self.originals.select(*KEY, "signature"), tiles, KEY), KEY)
-        screened = spread_groups(signed, _TILE).groupBy(*_TILE).applyInArrow(
-            lambda tile: screen(tile), "lead long, tile long, doc_id long, text_hash long, place long, partners binary"
-        )
-        screened = materialise(screened)
-        with_texts = spread_groups(screened.join(self._texts_of(screened), KEY), _TILE)
-        return with_texts.groupBy(*_TILE).applyInArrow(lambda tile: confirm(tile), "node long, component long")
+        return materialise(_per_tile(signed, screen, _SURVIVORS))
 
-    def _texts_of(self, wanted: DataFrame) -> DataFrame:
-        return rows_with_keys(self.texts, wanted, KEY).dropDuplicates(KEY)
+    def _confirm(self, survivors: DataFrame, texts: DataFrame) -> DataFrame:
+        """The links that hold on the full shingle sets."""
+        confirm = partial(minhash.confirm, self.settings.shingle_words, self.settings.ratio)
+        return _per_tile(survivors.join(texts, KEY), confirm, "node long, component long")
 
     def _blocks(self, counted: Column) -> Column:
         """How many blocks the counted documents of a group fill, by their number or by their length."""
@@ -155,6 +163,14 @@ class _Linker:
         return F.ceil(F.sum(F.when(counted, F.greatest(by_length, F.lit(1 / self.settings.block_documents)))))
 
 
+def _per_tile(rows: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return spread_groups(rows, _TILE).groupBy(*_TILE).applyInArrow(lambda tile: compute(tile), schema)
+
+
+def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    return rows_with_keys(texts, wanted, KEY).dropDuplicates(KEY)
+
+
 def _block(blocks: str) -> Column:
     return F.pmod(F.xxhash64(*KEY), F.col(blocks))
 
