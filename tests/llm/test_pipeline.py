@@ -18,3 +18,18 @@ def test_the_pipeline_packs_exactly_what_brute_force_keeps(spark, sample_dir):
 
     tokens = corpus_pipeline.run(spark, sample_dir).groupBy("doc_id").sum("length")
     assert dict(tokens.collect()) == {doc_id: len(ids) + 1 for doc_id, ids in zip(clean, library_ids(clean.values()))}
+
+
+def test_stages_survive_losing_all_shuffle_output_after_every_checkpoint(spark, data_root, monkeypatch):
+    data_dir, frame, environment = str(data_root / "sf0.001"), type(spark.range(0)), spark.sparkContext._jsc.env()
+    undisturbed, checkpoint, losses = corpus_pipeline.run(spark, data_dir), frame.checkpoint, []
+
+    def checkpoint_and_lose(rows):
+        losses.append(checkpoint(rows))
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return losses[-1]
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint_and_lose)
+    pieces = ["doc_id", "piece", "ids_crc32"]
+    disturbed = corpus_pipeline.run(spark, data_dir).select(pieces).collect()
+    assert sorted(disturbed) == sorted(undisturbed.select(pieces).collect()) and len(losses) > 5
