@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.documents import KEY, keyed
 from tillwise.operators.joins import skew_safe_join
+from tillwise.sources.scratch import materialise_counted
 
 CONTEXT_CHARS = 48
 
@@ -39,17 +40,14 @@ _PATH_WORDS = {
     "generated_path": "changelog lock manifest vendor".split(),
 }
 
-_CANDIDATE = "|".join(
-    [
-        # A private key block.
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-        # A value that is assigned, with or without quotes.
-        r"""(?<=[=:] ?["'])[^\s"']{6,}+""",
-        r"""(?<=[=:] ?)(?!//)[^\s"'=:,;@&]{6,}+={0,2}""",
-        # Anywhere else, 16 or more key characters with a digit or an inner capital, and any signed parts after them.
-        r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++(?:\.[\w-]{8,}+){0,2}(?:={1,2}(?!\S))?",
-    ]
+_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+_ASSIGNED_VALUE = r"""(?<=[=:] ?["'])[^\s"']{6,}+|(?<=[=:] ?)(?!//)[^\s"'=:,;@&]{6,}+={0,2}"""
+# Sixteen or more key characters with a digit or an inner capital, and any signed parts or padding after them.
+_LONG_TOKEN = (
+    r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++(?:\.[\w-]{8,}+){0,2}(?:={1,2}(?!\S))?"
 )
+# Values and tokens begin a word of six characters or more, and testing that first passes over most of a text.
+_CANDIDATE = rf"{_KEY_BLOCK}|(?<!\w)(?=\S{{6}})(?:{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
 
 
 @dataclass(frozen=True)
@@ -85,8 +83,9 @@ def train_forest(
     columns = ["value", "before", "after", "path", "is_secret"]
     labelled = findings.select(*columns).dropna(subset=["value", "is_secret"]).distinct()
     sample = labelled.orderBy(F.xxhash64(*columns)).limit(max_findings)
-    rows = sample.select(F.col("is_secret").cast("double").alias("label"), *candidate_features(dictionary))
-    if rows.isEmpty():
+    label = F.col("is_secret").cast("double").alias("label")
+    rows, count = materialise_counted(sample.select(label, *candidate_features(dictionary)))
+    if not count:
         return Forest(("1",), tuple(dictionary))
     names = rows.columns[1:]
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
