@@ -79,10 +79,10 @@ class _Linker:
         tiles = skew_safe_join(neighbours, sizes, ["lead"]).withColumn("tile", F.explode(own_tiles))
         survivors = self._screen(tiles.withColumns({"side": F.col("doc_id"), "component": F.col("doc_id")}))
         if (most_blocks or 0) <= 1:
-            return connected_components(self._confirm(survivors, _texts_of(texts, survivors)).union(known_links))
+            return connected_components(self._confirm(survivors, texts).union(known_links))
 
         crowded = materialise(rows_with_keys(members, sizes.where(F.col("blocks") > 1), ["lead"]).drop("lead"))
-        texts = materialise(_texts_of(texts, survivors.select(*KEY).union(crowded.select(*KEY))))
+        texts = materialise(rows_with_keys(texts, survivors.select(*KEY).union(crowded.select(*KEY)), KEY))
         components = connected_components(self._confirm(survivors, texts).union(known_links))
         crowded = materialise(_with_component(self._without_loners(crowded, texts), components))
         return connected_components(self._confirm(self._screen(self._tiles_across(crowded)), texts).union(components))
@@ -105,7 +105,7 @@ class _Linker:
         """
         width, ratio = self.settings.shingle_words, self.settings.ratio
         shingles = text_function("array<bigint>", lambda: partial(minhash.shingle_sets, width))
-        entries = rows_with_keys(texts, members, KEY).select(*KEY, F.explode(shingles("text")).alias("shingle"))
+        entries = _texts_of(texts, members).select(*KEY, F.explode(shingles("text")).alias("shingle"))
         holder = (F.min(name).alias(name) for name in KEY)
         private = entries.groupBy("shingle").agg(F.count("*").alias("holders"), *holder).where(F.col("holders") == 1)
         counted = members.join(private.groupBy(*KEY).count(), KEY, "left")
@@ -155,7 +155,7 @@ class _Linker:
     def _confirm(self, survivors: DataFrame, texts: DataFrame) -> DataFrame:
         """The links that hold on the full shingle sets."""
         confirm = partial(minhash.confirm, self.settings.shingle_words, self.settings.ratio)
-        return _per_tile(survivors.join(texts, KEY), confirm, "node long, component long")
+        return _per_tile(survivors.join(_texts_of(texts, survivors), KEY), confirm, "node long, component long")
 
     def _blocks(self, counted: Column) -> Column:
         """How many blocks the counted documents of a group fill, by their number or by their length."""
