@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, sha256, texts_of, unrepeated_words, words_of
+from tests.support import executed_plan
 from tillwise.llm import queries
 from tillwise.llm.substring_dedup import remove_repeats
 from tillwise.llm.suffix_tree import Suffixes, leaf_type
@@ -20,6 +21,8 @@ TEXTS = [
     " ".join(random.Random(0).choices("ab", k=3000)),
     f"{prose(6, 120_000)} {prose(7, 36)}",
     prose(7, 40),
+    *[prose(8, 70)] * 3,
+    f"{prose(8, 45)} {prose(9, 45)}",
 ]
 
 
@@ -52,8 +55,10 @@ def test_a_frequent_prefix_is_lengthened_until_its_suffixes_spread():
     assert largest_group([suffixes.prefixes[0][0], suffixes.prefixes[1][0]]) < len(starts) / 15
 
 
-def test_the_query_matches_brute_force(spark, sample_dir):
-    assert by_id(queries.repeated_passages(spark, sample_dir), "n_words", "n_removed", "kept_sha256") == {
+def test_the_query_matches_brute_force_and_shuffles_the_texts_once(spark, sample_dir):
+    result = queries.repeated_passages(spark, sample_dir)
+    assert executed_plan(result).count("FileScan") == 1
+    assert by_id(result, "n_words", "n_removed", "kept_sha256") == {
         doc_id: (count, count - len(kept), sha256(" ".join(kept)))
         for doc_id, (count, kept) in unrepeated_words(texts_of(sample_dir), 35).items()
     }

@@ -1,11 +1,14 @@
 """Removing repeated passages with a suffix tree that is partitioned by variable-length prefixes (Mansour et al., 2011).
 
-1. Prefixes grow until their suffixes fit a task's memory. One that is still too frequent at full depth is a repeat
+1. Of identical texts only one enters the tree, and all of their windows count as repeats.
+2. Prefixes grow until their suffixes fit a task's memory. One that is still too frequent at full depth is a repeat
    already, so its suffixes never travel.
-2. A window can repeat only if its anchor, a shorter phrase that equal windows choose alike, does. Anchors are about
+3. A window can repeat only if its anchor, a shorter phrase that equal windows choose alike, does. Anchors are about
    a tenth of all positions and are checked first, which spares the shuffle all text that is plainly unique.
-3. The remaining suffixes go to their prefix's group, which builds its subtree. Every leaf below an internal node
+4. The remaining suffixes go to their prefix's group, which builds its subtree. Every leaf below an internal node
    of full depth starts a repeat, and chains of such leaves are the maximal repeats.
+
+The texts are shuffled once, by document; each step's findings are joined to that same shuffle.
 """
 
 from __future__ import annotations
@@ -24,7 +27,8 @@ from tillwise.llm.batches import flat, owners, ranges, run_offsets, slices
 from tillwise.llm.documents import KEY, group_count, keyed
 from tillwise.llm.suffix_tree import CHAINS, PACKETS, Suffixes, chains, contains, deep_leaves
 from tillwise.llm.words import SPANS, doubling_widths
-from tillwise.sources.scratch import materialise_counted
+from tillwise.operators.joins import skew_safe_join
+from tillwise.sources.scratch import materialise_counted, materialise_measured
 
 GROUP_SUFFIXES = 2**21
 MAX_FREQUENT_PREFIXES = 2**23
@@ -47,9 +51,13 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = GROU
         raise ValueError("A window has at least one word")
     short_key = F.coalesce(*KEY).alias("document"), F.hash("text_hash").alias("tag")
     texts = keyed(docs).select("doc_id", "text", *short_key)
-    plan = _plan(texts, window, group_suffixes)
-    anchors = plan.repeats(_by_slice(texts, plan.deal_anchors, PACKETS), levels=1)
-    suffixes = _by_slice(texts.join(anchors, _KEY, "left"), plan.deal_suffixes, PACKETS)
+    digests = texts.select(*_KEY, F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("size"))
+    digests, size = materialise_measured(digests, F.sum("size"))
+    plan = _plan(texts, (size or 1) / _BYTES_PER_WORD, window, group_suffixes)
+    texts = texts.join(_copies(digests).hint("merge"), _KEY, "left")
+    distinct = texts.where(~F.col("is_spare").eqNullSafe(True))
+    anchors = plan.repeats(_by_slice(distinct, plan.deal_anchors, PACKETS), levels=1)
+    suffixes = _by_slice(distinct.join(anchors, _KEY, "left"), plan.deal_suffixes, PACKETS)
     marked = texts.join(plan.repeats(suffixes, len(doubling_widths(window))), _KEY, "left")
     return _by_slice(marked, plan.cut, f"doc_id long, n_words long, spans {SPANS}, n_covered long, text string")
 
@@ -91,7 +99,8 @@ class _Plan:
     def cut(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         suffixes = Suffixes(rows, self.window)
         windows = suffixes.words.windows(self.window)
-        starts = windows[self._known_repeats(suffixes, -1, windows)]
+        has_copy = np.repeat(rows["is_spare"].is_valid(), suffixes.words.counts)[windows]
+        starts = windows[has_copy | self._known_repeats(suffixes, -1, windows)]
         removal = suffixes.words.cut(starts, starts + self.window)
         removal["text"] = removal["text"].cast(rows["text"].type)
         return pa.record_batch({"doc_id": rows["doc_id"], "n_words": suffixes.words.counts, **removal})
@@ -104,10 +113,16 @@ class _Plan:
         return marks[starts] | contains(self.frequent.value, suffixes.prefixes[level][starts])
 
 
-def _plan(texts: DataFrame, window: int, group_suffixes: int) -> _Plan:
+def _copies(digests: DataFrame) -> DataFrame:
+    """The rows whose text occurs again, and whether each ``is_spare``; the least key of a text is not."""
+    groups = digests.groupBy("digest").agg(F.min(F.struct(*_KEY)).alias("first"), F.count("*").alias("copies"))
+    copies = skew_safe_join(digests, groups.where(F.col("copies") > 1), ["digest"])
+    return copies.groupBy(*_KEY).agg(F.every(F.struct(*_KEY) != F.col("first")).alias("is_spare"))
+
+
+def _plan(texts: DataFrame, words: float, window: int, group_suffixes: int) -> _Plan:
     """Find the frequent prefixes from a sample of all suffixes; at most ``MAX_FREQUENT_PREFIXES`` are broadcast."""
     spark = texts.sparkSession
-    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _BYTES_PER_WORD
     groups = group_count(spark, words, group_suffixes)
     rate = min(1.0, 4 * _FREQUENT_IN_SAMPLE * groups / words)
     seeded = texts.select("text", F.monotonically_increasing_id().alias("seed"))
