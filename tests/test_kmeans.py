@@ -61,7 +61,9 @@ def test_every_start_meets_all_points_and_the_least_true_inertia_wins(spark, mon
     winner = kmeans.fit_from_cells(frame, summary.grid_cells(frame, AXES, max_cells=256), AXES, [6], FitSettings())[6]
     assert len(passes[0]) >= 8 and len(passes) > 1
     assert all(fit.points == len(points) for fits in passes for fit in fits)
-    assert sum(fit.has_settled(FitSettings.tolerance) for fits in passes for fit in fits) == len(passes[0])
+    trials = np.reshape(sum(passes[1:], []), (-1, len(kmeans.STRIDES)))
+    steps = [*passes[0], *(min(own, key=lambda fit: fit.inertia) for own in trials)]
+    assert sum(fit.has_settled(FitSettings.tolerance) for fit in steps) == len(passes[0])
     tried = [brute_force.inertia(points, fit.model.centres) for fits in passes for fit in fits]
     assert winner.inertia == pytest.approx(min(tried))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillwise.clustering import arrays
 from tillwise.clustering.model import Fit, Model
 from tillwise.functions.distance import array_literal, squared_distances
+from tillwise.functions.identifiers import quoted
 from tillwise.operators.features import assemble_features
 from tillwise.sources.scratch import cached
 
@@ -137,18 +138,10 @@ def _tally_wide(points: DataFrame, models: Sequence[Model]) -> DataFrame:
 def _tally_narrow(points: DataFrame, models: Sequence[Model], weight: Column) -> DataFrame:
     features = models[0].features
     doubles = points.withColumns({name: F.col(name).cast("double") for name in features})
-    times = F.col("_weight")
-    return (
-        nearest_per_model(doubles, models)
-        .withColumn("_weight", weight)
-        .where(times > 0)
-        .groupBy("model", "position")
-        .agg(
-            F.sum(times).alias("points"),
-            F.sum(times * F.col("squared_distance")).alias("inertia"),
-            F.array(*(F.sum(times * F.col(name)) / F.sum(times) for name in features)).alias("mean"),
-        )
-    )
+    means = ", ".join(f"sum(_weight * {quoted(name)}) / sum(_weight)" for name in features)
+    totals = "sum(_weight) AS points", "sum(_weight * squared_distance) AS inertia", f"array({means}) AS mean"
+    counted = nearest_per_model(doubles, models).withColumn("_weight", weight).where("_weight > 0")
+    return counted.groupBy("model", "position").agg(*map(F.expr, totals))
 
 
 def measure(points: DataFrame, models: Sequence[Model], weight: Column | None = None) -> list[Fit]:
