@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, least_reachable, near_copies, prose, texts_of
-from tillwise.llm import minhash, queries
+from tillwise.llm import minhash, near_dedup, queries
 from tillwise.llm.components import connected_components
 from tillwise.llm.minhash import MinHashSettings
 from tillwise.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -39,6 +39,38 @@ def test_components_match_all_pairs_whatever_the_tile_size(spark, block_document
     assert by_id(found, "n_shingles", "component_id") == near_copies(dict(enumerate(texts)), 5)
 
 
+def rival_groups(size: int) -> list[str]:
+    """Two groups of near copies that are about 70% alike, each with a few variants too distant to join it."""
+    passage = prose(1, 250)
+    bases = [f"{passage} {prose(seed, 50)}" for seed in (2, 3)]
+    copies = [f"{base} ending{number}" for number in range(size) for base in bases]
+    return copies + [edited(base, 9, seed) for seed in range(3) for base in bases]
+
+
+def test_large_groups_that_stay_apart_cost_linear_work(spark, monkeypatch):
+    per_tile, work = near_dedup._per_tile, Counter()
+
+    def counting(rows, compute, schema):
+        work[size] += rows.count()
+        return per_tile(rows, compute, schema)
+
+    monkeypatch.setattr(near_dedup, "_per_tile", counting)
+    for size in (100, 400):
+        found = near_duplicates(documents(spark, rival_groups(size)), MinHashSettings(block_documents=8))
+        assert sorted(Counter(by_id(found, "component_id").values()).values()) == [1] * 6 + [size] * 2
+    assert work[400] <= 5 * work[100]
+
+
+def test_a_single_link_between_two_large_groups_is_found(spark):
+    texts = rival_groups(60)
+    passage, one, other = prose(1, 250), prose(2, 50).split(), prose(3, 50).split()
+    texts += [" ".join([passage, *own[:20]]) for own in (one, other)]
+    expected = near_copies(dict(enumerate(texts)), 5)
+    assert expected[1][1] == 0 != near_copies(dict(enumerate(texts[:-1])), 5)[1][1]
+    found = near_duplicates(documents(spark, texts), MinHashSettings(block_documents=4))
+    assert by_id(found, "n_shingles", "component_id") == expected
+
+
 def test_repeated_rows_and_null_ids(spark):
     one, other = prose(1, 100), prose(2, 100)
     docs = documents(spark, [one, one, one, edited(one, 1, 0), other, other], ids=[None, 1, 1, 2, 2, 3])

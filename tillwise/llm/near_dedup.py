@@ -5,7 +5,8 @@ tiles of bounded size. A tile's signatures are screened in one task, the texts o
 checked in another, and only one link per document comes out.
 
 Most neighbourhoods are one tile. In a crowded one every tile also holds the smallest document, which joins a large
-group of near copies at linear cost. A second pass then compares, across tiles, whatever is still unconnected.
+group of near copies at linear cost. A second pass then compares, across tiles, whatever is still unconnected and
+shares enough shingles with other components to be linked at all.
 """
 
 from __future__ import annotations
@@ -84,7 +85,7 @@ class _Linker:
         crowded = materialise(rows_with_keys(members, sizes.where(F.col("blocks") > 1), ["lead"]).drop("lead"))
         texts = materialise(rows_with_keys(texts, survivors.select(*KEY).union(crowded.select(*KEY)), KEY))
         components = connected_components(self._confirm(survivors, texts).union(known_links))
-        crowded = materialise(_with_component(self._without_loners(crowded, texts), components))
+        crowded = materialise(self._without_loners(_with_component(crowded, components), texts))
         return connected_components(self._confirm(self._screen(self._tiles_across(crowded)), texts).union(components))
 
     def _shared_buckets(self) -> DataFrame:
@@ -99,39 +100,53 @@ class _Linker:
         return skew_safe_join(members, buckets.where(F.col("size") > 1).drop("size"), ["bucket"])
 
     def _without_loners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """Count each document's shingles that are ``shared`` with any other, and leave out those with too few.
+        """Count each document's shingles that are ``shared`` with another component, and drop those with too few.
 
         This empties, in linear time, the buckets that a common passage fills with otherwise different documents.
+        A component whose ``size`` exceeds a block is large. Of its documents' shared shingles, only those that
+        another large one holds are ``contested``; in a small component all are.
         """
-        width, ratio = self.settings.shingle_words, self.settings.ratio
+        width, large = self.settings.shingle_words, F.col("size") > self.settings.block_documents
         shingles = text_function("array<bigint>", lambda: partial(minhash.shingle_sets, width))
-        entries = _texts_of(texts, members).select(*KEY, F.explode(shingles("text")).alias("shingle"))
-        holder = (F.min(name).alias(name) for name in KEY)
-        private = entries.groupBy("shingle").agg(F.count("*").alias("holders"), *holder).where(F.col("holders") == 1)
-        counted = members.join(private.groupBy(*KEY).count(), KEY, "left")
-        counted = counted.withColumn("shared", F.col("n_shingles") - F.zeroifnull("count")).drop("count")
-        return counted.where(ratio.denominator * F.col("shared") >= ratio.numerator * F.col("n_shingles"))
+        entry = *KEY, "component", "size", F.explode(shingles("text")).alias("shingle")
+
+        documents = members.select(*KEY, "component").distinct()
+        sizes = documents.groupBy("component").agg(F.count("*").alias("size"))
+        texts = Lookup(skew_safe_join(documents, sizes, ["component"]), KEY).attach(texts)
+        holders = texts.select(*entry).groupBy("shingle")
+        component = F.col("component")
+        spread = holders.agg(_varies(component).alias("crosses"), _varies(F.when(large, component)).alias("rivalled"))
+        shared = Lookup(spread.where("crosses"), ["shingle"]).attach(texts.dropDuplicates(KEY).select(*entry))
+        counts = shared.groupBy(*KEY, "size").agg(
+            F.count("*").alias("shared"), F.count_if(~large | F.col("rivalled")).alias("contested")
+        )
+        return members.join(counts, KEY).where(self._suffices("shared", partner_size="shared"))
+
+    def _suffices(self, overlap: str, partner_size: str) -> Column:
+        """Whether so many common shingles would link a document to a partner of that size."""
+        ratio, union = self.settings.ratio, F.col("n_shingles") + F.col(partner_size) - F.col(overlap)
+        return ratio.denominator * F.col(overlap) >= ratio.numerator * union
 
     def _tiles_across(self, members: DataFrame) -> DataFrame:
-        """Tiles that bring together any two members of a bucket that lie in different components.
+        """Tiles that bring together any two members of a bucket that might link different components.
 
-        A bucket now follows its largest component. That component's blocks meet only the blocks of the outsiders.
+        A bucket now follows its largest component. Its outsiders are the other documents with enough contested
+        shingles, and every link has one of them at an end. So the rest meet only the outsiders, never each other.
         A document stays out if its shared shingles would be too few even for the bucket's shortest member.
         """
-        weighed = skew_safe_join(members, members.groupBy("component").count(), ["component"])
-        buckets = weighed.groupBy("bucket").agg(
-            F.max_by("component", F.struct("count", "component")).alias("lead"),
-            (F.min("component") < F.max("component")).alias("mixed"),
+        buckets = members.groupBy("bucket").agg(
+            F.max_by("component", F.struct("size", "component")).alias("lead"),
+            _varies(F.col("component")).alias("mixed"),
             F.min("n_shingles").alias("shortest"),
         )
-        ratio, least_union = self.settings.ratio, F.col("n_shingles") + F.col("shortest") - F.col("shared")
+        is_outsider = (F.col("component") != F.col("lead")) & self._suffices("contested", "shortest")
         neighbours = (
             skew_safe_join(members, buckets.where("mixed"), ["bucket"])
-            .where(ratio.denominator * F.col("shared") >= ratio.numerator * least_union)
-            .select("lead", *KEY, "n_shingles", "component")
-            .distinct()
+            .where(self._suffices("shared", "shortest"))
+            .groupBy("lead", *KEY, "n_shingles", "component")
+            .agg(F.bool_or(is_outsider).alias("outside"))
         )
-        outside = F.col("component") != F.col("lead")
+        outside = F.col("outside")
         sizes = neighbours.groupBy("lead").agg(
             self._blocks(outside).alias("outer"), self._blocks(~outside).alias("inner")
         )
@@ -175,6 +190,10 @@ def _block(blocks: str) -> Column:
     return F.pmod(F.xxhash64(*KEY), F.col(blocks))
 
 
+def _varies(values: Column) -> Column:
+    return F.min(values) < F.max(values)
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     known = skew_safe_join(rows, components.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
     return known.withColumn("component", F.coalesce("component", "doc_id"))
