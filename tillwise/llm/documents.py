@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def squeeze_whitespace(text: Column | str) -> Column:
     return F.regexp_replace(text, r"[ \t-\r](?:[ \t-\r]+|(?<! ))", " ")
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """A-Z in lower case. Unlike ``lower``, this spares each executor the seconds that Unicode's case tables take."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 

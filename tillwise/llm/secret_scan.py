@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.documents import KEY, keyed
+from tillwise.llm.documents import KEY, keyed, lower_ascii
 from tillwise.operators.joins import skew_safe_join
 from tillwise.sources.scratch import materialise_counted
 
@@ -127,7 +127,7 @@ def redact_secrets(
 def candidate_features(dictionary: Sequence[str] = DICTIONARY) -> list[Column]:
     """A finding's length, character transitions, dictionary coverage, path and neighbouring words, as numbers."""
     value = F.col("value")
-    before, after, path = (F.lower(F.coalesce(name, F.lit(""))) for name in ("before", "after", "path"))
+    before, after, path = (lower_ascii(F.coalesce(name, F.lit(""))) for name in ("before", "after", "path"))
     length = F.greatest(F.length(value), F.lit(1))
     name = F.regexp_extract(before, r"([\w-]+)\W*\z", 1)
 
@@ -144,7 +144,7 @@ def candidate_features(dictionary: Sequence[str] = DICTIONARY) -> list[Column]:
         "case_changes": share("[a-z](?=[A-Z])"),
         "letter_digit_changes": share(r"[A-Za-z](?=\d)|\d(?=[A-Za-z])"),
         "repeats": share(r"(.)(?=\1)"),
-        "dictionary_coverage": 1 - F.length(F.regexp_replace(F.lower(value), _any_of(dictionary), "")) / length,
+        "dictionary_coverage": 1 - F.length(F.regexp_replace(lower_ascii(value), _any_of(dictionary), "")) / length,
         "assigned": before.rlike(r"""[=:] ?["']?\z"""),
         "in_address": before.rlike(r"://[^\s/:]*:\z") & after.startswith("@"),
         "credential_name": name.rlike(_any_of(_CREDENTIAL_WORDS)),

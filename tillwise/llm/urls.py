@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwise.llm.documents import lower_ascii
+
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|(?:link|meta)\s[^<>]*+)"
 _CANONICAL = r"""(?is)^<link.*\srel\s*=\s*["']?\s*canonical\b"""
@@ -17,7 +17,7 @@ _REFRESH_URL = r"""(?i)[\s;,]url\s*=\s*["']?([^\s"']*)"""
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; empty if there is none."""
-    return F.translate(_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
+    return lower_ascii(_part(url, 1))
 
 
 def path_of(url: Column) -> Column:
