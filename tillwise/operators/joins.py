@@ -9,7 +9,7 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from tillwise.functions.distance import add_up
 from tillwise.session import smallest_heap
@@ -51,7 +51,7 @@ class Lookup:
 
     def __init__(self, side: DataFrame, keys: Sequence[str]):
         self.keys, self.frame, self.is_small = list(keys), side, True
-        limit = _broadcast_limit(side.sparkSession)
+        limit = broadcast_limit(side.sparkSession)
         if self.keys and _size_of_sources(side) > limit:
             self.frame, size = materialise_measured(side, F.sum(_bytes_per_row(side.schema)))
             self.is_empty, self.is_small = size is None, (size or 0) <= limit
@@ -82,7 +82,8 @@ def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return Lookup(batch.select(*keys).distinct(), keys).attach(stored)
 
 
-def _broadcast_limit(spark: SparkSession) -> float:
+def broadcast_limit(spark: SparkSession) -> float:
+    """The most bytes that a broadcast hash table may take."""
     return min(MAX_BROADCAST_BYTES, _HEAP_SHARE * smallest_heap(spark))
 
 
@@ -102,7 +103,25 @@ def _size_of_sources(side: DataFrame) -> float:
 
 
 def _bytes_per_row(schema: StructType) -> Column:
-    texts = (F.octet_length(field.name) for field in schema if isinstance(field.dataType, StringType))
-    arrays = (8 * F.array_size(field.name) for field in schema if isinstance(field.dataType, ArrayType))
-    variable = (F.coalesce(size, F.lit(0)) for size in (*texts, *arrays))
-    return add_up([F.lit(_ROW_BYTES + _FIELD_BYTES * len(schema)), *variable])
+    contents = (_content_bytes(F.col(field.name), field.dataType) for field in schema)
+    return add_up([F.lit(_ROW_BYTES + _FIELD_BYTES * len(schema)), *contents])
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes besides its own field, however deeply it is nested."""
+    nothing = F.lit(0).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        size = 8 * F.array_size(value)
+    elif isinstance(kind, ArrayType):
+        entries = F.transform(value, lambda entry: _FIELD_BYTES + _content_bytes(entry, kind.elementType))
+        size = F.aggregate(entries, nothing, lambda total, entry: total + entry)
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        size = _content_bytes(F.map_entries(value), ArrayType(entry))
+    elif isinstance(kind, StructType):
+        size = add_up([nothing, *(_FIELD_BYTES + _content_bytes(value[field.name], field.dataType) for field in kind)])
+    else:
+        return nothing
+    return F.coalesce(size, nothing)
