@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tillwise.llm.batches import run_offsets
 from tillwise.llm.documents import KEY, group_count, keyed, squeeze_whitespace
 from tillwise.llm.quotient_filter import QuotientFilter
-from tillwise.operators.joins import Lookup, skew_safe_join
+from tillwise.llm.selection import Selection
+from tillwise.operators.joins import skew_safe_join
 from tillwise.sources.scratch import materialise_counted
 
 FILTER_ENTRIES = 2**21
@@ -31,7 +32,7 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     """
     texts = keyed(docs)
     digests, suspects = _screen(texts, fingerprint_bits)
-    candidates = suspects.attach(texts).select(*KEY, _normal_form())
+    candidates = suspects.inside(texts).select(*KEY, _normal_form())
     groups = candidates.groupBy("normal").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     verified = skew_safe_join(candidates, groups, ["normal"]).drop("normal").distinct()
     keep_id = F.coalesce("keep_id", "doc_id")
@@ -49,8 +50,9 @@ def drop_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFr
     rows = keyed(docs, whole_row=True)
     _, suspects = _screen(rows, fingerprint_bits)
     first = F.min_by("row", F.struct(F.col("doc_id").isNull(), *KEY))
-    originals = suspects.attach(rows).groupBy(_normal_form()).agg(first.alias("row"))
-    return suspects.without(rows).select("row").union(originals.select("row")).select("row.*")
+    # Taking the text from the row leaves suspects and the rest with the same columns, and so with one shuffle.
+    originals = suspects.inside(rows).groupBy(_normal_form("row.text")).agg(first.alias("row"))
+    return suspects.outside(rows).select("row").union(originals.select("row")).select("row.*")
 
 
 def repeated_fingerprints(fingerprints: DataFrame, shards: int) -> DataFrame:
@@ -85,15 +87,15 @@ def repeated_fingerprints(fingerprints: DataFrame, shards: int) -> DataFrame:
     return filters.groupBy("shard").applyInArrow(merge, "fingerprint long")
 
 
-def _screen(texts: DataFrame, fingerprint_bits: int) -> tuple[DataFrame, Lookup]:
+def _screen(texts: DataFrame, fingerprint_bits: int) -> tuple[DataFrame, Selection]:
     """The digest of every row, and the keys of the rows that may have a copy."""
     digests, rows = materialise_counted(texts.select(*KEY, F.sha2(_normal_form(), 256).alias("text_sha256")))
     prints = digests.select(
         *KEY, F.shiftrightunsigned(F.xxhash64("text_sha256"), 64 - fingerprint_bits).alias("fingerprint")
     )
     repeated = repeated_fingerprints(prints, group_count(texts.sparkSession, rows, FILTER_ENTRIES))
-    return digests, Lookup(skew_safe_join(prints, repeated, ["fingerprint"]).select(*KEY).distinct(), KEY)
+    return digests, Selection(skew_safe_join(prints, repeated, ["fingerprint"]), KEY)
 
 
-def _normal_form() -> Column:
-    return squeeze_whitespace(F.coalesce("text", F.lit(""))).alias("normal")
+def _normal_form(text: str = "text") -> Column:
+    return squeeze_whitespace(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("normal")
