@@ -23,6 +23,7 @@ from tillwise.llm.batches import text_function
 from tillwise.llm.components import connected_components
 from tillwise.llm.documents import KEY, keyed
 from tillwise.llm.minhash import MinHashSettings
+from tillwise.llm.selection import Selection
 from tillwise.operators.groups import spread_groups
 from tillwise.operators.joins import Lookup, rows_with_keys, skew_safe_join
 from tillwise.sources.scratch import materialise, materialise_measured
@@ -44,8 +45,8 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps: those with the least id of their group."""
     rows = keyed(docs, whole_row=True)
-    dropped = _judge(rows.drop("row"), settings).where(~F.col("kept")).select("doc_id")
-    return Lookup(dropped, ["doc_id"]).without(rows).select("row.*")
+    dropped = _judge(rows.drop("row"), settings).where(~F.col("kept"))
+    return Selection(dropped, ["doc_id"]).outside(rows).select("row.*")
 
 
 def _judge(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -83,7 +84,7 @@ class _Linker:
             return connected_components(self._confirm(survivors, texts).union(known_links))
 
         crowded = materialise(rows_with_keys(members, sizes.where(F.col("blocks") > 1), ["lead"]).drop("lead"))
-        texts = materialise(rows_with_keys(texts, survivors.select(*KEY).union(crowded.select(*KEY)), KEY))
+        texts = materialise(Selection(survivors.select(*KEY).union(crowded.select(*KEY)), KEY).inside(texts))
         components = connected_components(self._confirm(survivors, texts).union(known_links))
         crowded = materialise(self._without_loners(_with_component(crowded, components), texts))
         return connected_components(self._confirm(self._screen(self._tiles_across(crowded)), texts).union(components))
@@ -164,7 +165,7 @@ class _Linker:
         """The documents of each tile whose signatures leave them a likely partner."""
         screen = partial(minhash.screen, self.settings.band_rows, self.settings.least_matches())
         tiles = materialise(tiles.select(*_TILE, *KEY, "side", "component"))
-        signed = tiles.join(rows_with_keys(self.originals.select(*KEY, "signature"), tiles, KEY), KEY)
+        signed = tiles.join(Selection(tiles, KEY).inside(self.originals.select(*KEY, "signature")), KEY)
         return materialise(_per_tile(signed, screen, _SURVIVORS))
 
     def _confirm(self, survivors: DataFrame, texts: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def _per_tile(rows: DataFrame, compute: Callable[[pa.Table], pa.Table], schema:
 
 
 def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    return rows_with_keys(texts, wanted, KEY).dropDuplicates(KEY)
+    return Selection(wanted, KEY).inside(texts).dropDuplicates(KEY)
 
 
 def _block(blocks: str) -> Column:
