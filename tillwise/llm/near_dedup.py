@@ -98,7 +98,7 @@ class _Linker:
         )
         members = self.originals.select(*KEY, "n_shingles", F.explode(F.array(*keys)).alias("bucket"))
         buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("lead"), F.count("*").alias("size"))
-        return skew_safe_join(members, buckets.where(F.col("size") > 1).drop("size"), ["bucket"])
+        return Selection(buckets.where(F.col("size") > 1), ["bucket"], carried=["lead"]).inside(members)
 
     def _without_loners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Count each document's shingles that are ``shared`` with another component, and drop those with too few.

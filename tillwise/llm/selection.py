@@ -26,10 +26,13 @@ _BLOCK_BYTES = 8 * _BLOCK_WORDS + 96
 
 
 class Selection:
-    """The distinct values that ``chosen`` has in the whole-number columns ``keys``. Null is a key like any other."""
+    """The distinct values that ``chosen`` has in the whole-number columns ``keys``. Null is a key like any other.
 
-    def __init__(self, chosen: DataFrame, keys: Sequence[str]):
-        self._exact = Lookup(chosen.select(*keys).distinct(), keys)
+    Each key has one value in the ``carried`` columns, which its rows receive.
+    """
+
+    def __init__(self, chosen: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()):
+        self._exact = Lookup(chosen.select(*keys, *carried).distinct(), keys)
         self._filter = None
         if not self._exact.is_small:
             count = self._exact.frame.count()
