@@ -26,7 +26,7 @@ from tillwise.llm.minhash import MinHashSettings
 from tillwise.llm.selection import Selection
 from tillwise.operators.groups import spread_groups
 from tillwise.operators.joins import Lookup, rows_with_keys, skew_safe_join
-from tillwise.sources.scratch import materialise, materialise_measured
+from tillwise.sources.scratch import materialise, materialise_counted, materialise_measured
 
 _TILE = ["lead", "tile"]
 _SURVIVORS = "lead long, tile long, doc_id long, text_hash long, place long, partners binary"
@@ -86,7 +86,9 @@ class _Linker:
         crowded = materialise(rows_with_keys(members, sizes.where(F.col("blocks") > 1), ["lead"]).drop("lead"))
         texts = materialise(Selection(survivors.select(*KEY).union(crowded.select(*KEY)), KEY).inside(texts))
         components = connected_components(self._confirm(survivors, texts).union(known_links))
-        crowded = materialise(self._without_loners(_with_component(crowded, components), texts))
+        crowded, unsettled = materialise_counted(self._without_loners(_with_component(crowded, components), texts))
+        if not unsettled:
+            return components
         return connected_components(self._confirm(self._screen(self._tiles_across(crowded)), texts).union(components))
 
     def _shared_buckets(self) -> DataFrame:
@@ -166,7 +168,7 @@ class _Linker:
         screen = partial(minhash.screen, self.settings.band_rows, self.settings.least_matches())
         tiles = materialise(tiles.select(*_TILE, *KEY, "side", "component"))
         signed = tiles.join(Selection(tiles, KEY).inside(self.originals.select(*KEY, "signature")), KEY)
-        return materialise(_per_tile(signed, screen, _SURVIVORS))
+        return materialise(_per_tile(signed, screen, _SURVIVORS).hint("rebalance", *_TILE))
 
     def _confirm(self, survivors: DataFrame, texts: DataFrame) -> DataFrame:
         """The links that hold on the full shingle sets."""
