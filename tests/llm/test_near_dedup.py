@@ -71,6 +71,15 @@ def test_a_single_link_between_two_large_groups_is_found(spark):
     assert by_id(found, "n_shingles", "component_id") == expected
 
 
+def test_two_short_documents_are_linked_across_the_tiles_of_an_unlinked_crowd(spark):
+    passage, short = prose(1, 90), (150, 151)
+    texts = [f"{passage} {prose(100 + doc_id, 8 if doc_id in short else 20)}" for doc_id in range(400)]
+    expected = near_copies(dict(enumerate(texts)), 4)
+    assert [(root, doc_id) for doc_id, (_, root) in expected.items() if root != doc_id] == [short]
+    found = near_duplicates(documents(spark, texts), MinHashSettings(shingle_words=4, block_documents=4))
+    assert by_id(found, "n_shingles", "component_id") == expected
+
+
 def test_repeated_rows_and_null_ids(spark):
     one, other = prose(1, 100), prose(2, 100)
     docs = documents(spark, [one, one, one, edited(one, 1, 0), other, other], ids=[None, 1, 1, 2, 2, 3])

@@ -150,8 +150,9 @@ class _Linker:
             .agg(F.bool_or(is_outsider).alias("outside"))
         )
         outside = F.col("outside")
+        # The whole leading component may have stayed out, and the outsiders must still meet each other.
         sizes = neighbours.groupBy("lead").agg(
-            self._blocks(outside).alias("outer"), self._blocks(~outside).alias("inner")
+            self._blocks(outside).alias("outer"), F.coalesce(self._blocks(~outside), F.lit(0)).alias("inner")
         )
         block = F.when(outside, _block("outer")).otherwise(F.col("outer") + _block("inner"))
         met = F.sequence(F.lit(0), F.col("outer") + F.when(outside, F.col("inner")).otherwise(0) - 1)
