@@ -8,12 +8,14 @@ repeated rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.llm.decontamination import drop_contaminated
 from tillwise.llm.exact_dedup import drop_exact_duplicates
 from tillwise.llm.language_id import keep_identified, train_language_model
 from tillwise.llm.near_dedup import drop_near_duplicates
-from tillwise.llm.queries import held_out, load, packing_plan
+from tillwise.llm.packing import cut_pieces, pack
+from tillwise.llm.queries import held_out, load
 from tillwise.sources.scratch import scratch_folder
 
 
@@ -38,8 +40,11 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of at most 2,048 tokens. Null text counts as empty."""
-    return packing_plan(docs)
+    """Place every piece of every row in a sequence of at most 2,048 tokens. Null text counts as empty.
+
+    Each piece keeps its token ``ids`` beside their checksum, so ``assemble_sequences`` needs nothing but this result.
+    """
+    return pack(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

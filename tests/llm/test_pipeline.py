@@ -1,7 +1,10 @@
 import re
 
+import numpy as np
+
 import corpus_pipeline
-from tests.llm.corpus import benchmark_hits, by_id, library_ids, near_copies, table, texts_of
+from tests.llm.corpus import benchmark_hits, by_id, documents, library_ids, near_copies, prose, table, texts_of
+from tillwise.llm.packing import assemble_sequences
 from tillwise.llm.queries import load
 
 
@@ -20,6 +23,16 @@ def test_the_pipeline_packs_exactly_what_brute_force_keeps(spark, sample_dir):
     assert dict(tokens.collect()) == {doc_id: len(ids) + 1 for doc_id, ids in zip(clean, library_ids(clean.values()))}
 
 
+def test_the_last_stage_holds_every_token_of_the_training_sequences(spark):
+    texts = [None, prose(1, 2000), *(prose(seed, 10 * seed) for seed in range(2, 12))]
+    packed = corpus_pipeline.packing(spark, documents(spark, texts), "")
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    tokens = [[] for _ in texts]
+    for row in packed.orderBy("piece").collect():
+        tokens[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()
+    assert tokens == [[*ids, 0] for ids in library_ids(texts)]
+
+
 def test_stages_survive_losing_all_shuffle_output_after_every_checkpoint(spark, data_root, monkeypatch):
     data_dir, frame, environment = str(data_root / "sf0.001"), type(spark.range(0)), spark.sparkContext._jsc.env()
     undisturbed, checkpoint, losses = corpus_pipeline.run(spark, data_dir), frame.checkpoint, []
