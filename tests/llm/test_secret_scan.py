@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, ODD_TEXTS, by_id, documents, prose
-from tillwise.llm.secret_scan import find_candidates, redact_secrets, scan_secrets, train_forest
+from tillwise.llm.secret_scan import CONTEXT_CHARS, Forest, find_candidates, redact_secrets, scan_secrets, train_forest
 from tillwise.session import local_frame
 
 FINDINGS = "value string, before string, after string, path string, is_secret boolean"
@@ -68,6 +68,31 @@ def test_candidates_are_found_at_their_places(spark):
     assert all(texts[doc_id][start : start + len(value)] == value for doc_id, start, value in found)
 
 
+def test_keys_of_capitals_and_values_after_any_blanks_or_an_arrow_are_candidates(spark):
+    key = "AKIA" + made_up_key(2, string.ascii_uppercase)[1:17]
+    password, block = made_up_key(3)[:9], f"-----BEGIN PRIVATE KEY-----\n{made_up_key(4)}\n-----END PRIVATE KEY-----"
+    leads = ["pwd:  ", "pwd =\t", "pwd => ", "pwd=>", "'pwd' => '", 'pwd = \t "', "pwd =" + " " * 300]
+    cases = [("use ", key), ("", key), *((lead, value) for lead in leads for value in (password, block))]
+    found = find_candidates(with_source(spark, [f"{lead}{value} IN PLAIN CAPITALS" for lead, value in cases]))
+    assert by_id(found, "start", "value") == {doc_id: (len(lead), value) for doc_id, (lead, value) in enumerate(cases)}
+
+
+def test_the_context_reaches_across_neighbouring_candidates(spark):
+    text = " ".join(f"DATABASEPASSWORD={made_up_key(seed)[:9]}" for seed in range(12))
+    found = find_candidates(with_source(spark, [text])).collect()
+    assert len(found) == 24
+    for row in found:
+        assert row.before == text[: row.start][-CONTEXT_CHARS:]
+        assert row.after == text[row.start + len(row.value) :][:CONTEXT_CHARS]
+
+
+def test_redaction_keeps_the_gap_before_a_value(spark):
+    leads = ["pwd:  ", "pwd =\t", "'pwd' => '"]
+    docs = with_source(spark, [lead + made_up_key(5)[:9] for lead in leads])
+    redacted = redact_secrets(docs, Forest(("1",), ("word",)))
+    assert by_id(redacted, "text") == {doc_id: f"{lead}[SECRET]" for doc_id, lead in enumerate(leads)}
+
+
 def test_redaction_masks_secrets_and_nothing_else(spark, forest):
     key, digest = made_up_key(900), made_up_key(901, "0123456789abcdef")
     text = f'api_key = "{key}" {prose(1, 30)} commit: {digest} {prose(2, 30)}\x01 token: {digest} end'

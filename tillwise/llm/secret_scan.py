@@ -6,6 +6,7 @@ uses only built-in functions and runs no Python on the executors.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -39,15 +40,24 @@ _PATH_WORDS = {
     "settings_path": "conf credential deploy env properties secret settings".split(),
     "generated_path": "changelog lock manifest vendor".split(),
 }
+# How well-known issuers begin their keys.
+_ISSUER_PREFIX = r"\A(?:A[KS]IA[A-Z\d]{16}\z|AIza|gh[oprsu]_|sk_live_|xox[abp]-)"
 
 _KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
-_ASSIGNED_VALUE = r"""(?<=[=:] ?["'])[^\s"']{6,}+|(?<=[=:] ?)(?!//)[^\s"'=:,;@&]{6,}+={0,2}"""
-# Sixteen or more key characters with a digit or an inner capital, and any signed parts or padding after them.
+# What lies between "=", ":" or "=>" and its value: any number of blanks, and perhaps a quote.
+_ASSIGNMENT_GAP = r"""(?<=[=:])(?:(?<==)>)?\h*+["']?+"""
+_ASSIGNED_VALUE = r"""(?<=["'])[^\s"']{6,}+|(?!//)[^\s"'=:,;@&]{6,}+={0,2}"""
+# Sixteen or more key characters with a digit, an inner capital or sixteen capitals in a row, and any signed parts or
+# padding after them.
 _LONG_TOKEN = (
-    r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++(?:\.[\w-]{8,}+){0,2}(?:={1,2}(?!\S))?"
+    r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]|[A-Z]{16}))"
+    r"[\w+/-]++(?:\.[\w-]{8,}+){0,2}(?:={1,2}(?!\S))?"
 )
-# Values and tokens begin a word of six characters or more, and testing that first passes over most of a text.
-_CANDIDATE = rf"{_KEY_BLOCK}|(?<!\w)(?=\S{{6}})(?:{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+# The second group is a gap, and one of the others the candidate. No gap or token begins inside a word, and testing
+# that first passes over most of a text.
+_CANDIDATE = rf"({_KEY_BLOCK})|(?<!\w)(?:({_ASSIGNMENT_GAP})({_KEY_BLOCK}|{_ASSIGNED_VALUE})|({_LONG_TOKEN}))"
+# Every other part of a text is a candidate of six characters or more, so this many parts hold a whole context.
+_CONTEXT_PARTS = 2 * math.ceil(CONTEXT_CHARS / 6)
 
 
 @dataclass(frozen=True)
@@ -125,7 +135,7 @@ def redact_secrets(
 
 
 def candidate_features(dictionary: Sequence[str] = DICTIONARY) -> list[Column]:
-    """A finding's length, character transitions, dictionary coverage, path and neighbouring words, as numbers."""
+    """A finding's length, prefix, character mix, dictionary coverage, path and neighbouring words, as numbers."""
     value = F.col("value")
     before, after, path = (lower_ascii(F.coalesce(name, F.lit(""))) for name in ("before", "after", "path"))
     length = F.greatest(F.length(value), F.lit(1))
@@ -138,6 +148,8 @@ def candidate_features(dictionary: Sequence[str] = DICTIONARY) -> list[Column]:
         "value_length": length,
         "digits": share(r"\d"),
         "capitals": share("[A-Z]"),
+        "vowels": share("[aeiouAEIOU]"),
+        "issuer_prefix": value.rlike(_ISSUER_PREFIX),
         "symbols": share("[^A-Za-z0-9]"),
         "hex_digits": share("[0-9a-fA-F]"),
         "class_changes": share(r"[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|\d(?=\D)|[^A-Za-z0-9](?=[A-Za-z0-9])"),
@@ -145,7 +157,7 @@ def candidate_features(dictionary: Sequence[str] = DICTIONARY) -> list[Column]:
         "letter_digit_changes": share(r"[A-Za-z](?=\d)|\d(?=[A-Za-z])"),
         "repeats": share(r"(.)(?=\1)"),
         "dictionary_coverage": 1 - F.length(F.regexp_replace(lower_ascii(value), _any_of(dictionary), "")) / length,
-        "assigned": before.rlike(r"""[=:] ?["']?\z"""),
+        "assigned": before.rlike(rf"{_ASSIGNMENT_GAP}\z"),
         "in_address": before.rlike(r"://[^\s/:]*:\z") & after.startswith("@"),
         "credential_name": name.rlike(_any_of(_CREDENTIAL_WORDS)),
         "identifier_name": name.rlike(rf"(?<![a-z])(?:{_any_of(_IDENTIFIER_WORDS)})(?![a-z])"),
@@ -166,19 +178,22 @@ def _parts() -> Column:
     The cuts are marked with the text's own hash, which it cannot contain.
     """
     mark = F.concat(F.lit("<"), F.hex("text_hash"), F.lit(">"))
-    return F.split(F.regexp_replace("text", _CANDIDATE, F.concat(mark, F.lit("$0"), mark)), mark)
+    return F.split(F.regexp_replace("text", _CANDIDATE, F.concat(F.lit("$2"), mark, F.lit("$1$3$4"), mark)), mark)
 
 
 def _candidates(docs: DataFrame, path_column: str) -> DataFrame:
     parts = F.col("parts")
 
     def describe(part: Column) -> Column:
+        # The context reaches across other candidates, since the name that a value is assigned to may be one.
+        reach = F.least(part, F.lit(_CONTEXT_PARTS))
+        earlier, later = F.slice(parts, part - reach + 1, reach), F.slice(parts, part + 2, _CONTEXT_PARTS)
         return F.struct(
             part.alias("part"),
             F.length(parts[part - 1]).alias("gap"),
             parts[part].alias("value"),
-            F.right(parts[part - 1], F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(parts[part + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+            F.right(F.array_join(earlier, ""), F.lit(CONTEXT_CHARS)).alias("before"),
+            F.left(F.array_join(later, ""), F.lit(CONTEXT_CHARS)).alias("after"),
         )
 
     odd_parts = F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda part: part % 2 == 1)
