@@ -6,13 +6,18 @@ replacements: a bounded top-n and running totals over sorted ranges.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.sources.scratch import materialise
 
+# In Parquet, this is about a million till lines.
+FILE_BYTES_PER_TASK = 8 * 2**20
+
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
@@ -79,3 +84,25 @@ def spread_groups(rows: DataFrame, by: Sequence[str], groups: int | None = None)
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(min(tasks, groups or tasks), *by)
+
+
+def spread_rows(rows: DataFrame, by: Sequence[str], weight: int = 1, source: DataFrame | None = None) -> DataFrame:
+    """Partition for groups that are nearly as many as the rows, so that a task holds a bounded number of them.
+
+    The tasks grow in number with the files behind the rows, or behind the ``source`` that they were derived from, times
+    the ``weight`` of the work per row. Tiny input, and input of unknown size, is left to the session's partitioning.
+    """
+    plan = (rows if source is None else source)._jdf.queryExecution().optimizedPlan()
+    tasks = weight * _scanned_bytes(plan) / FILE_BYTES_PER_TASK
+    if not 1 < tasks < math.inf:
+        return rows.repartition(*by)
+    return rows.repartition(max(math.ceil(tasks), rows.sparkSession.sparkContext.defaultParallelism), *by)
+
+
+def _scanned_bytes(step: JavaObject) -> float:
+    """The recorded size of the tables that a plan scans, without those it only looks up in; infinity if unknown."""
+    name, children = step.nodeName(), step.children()
+    if children.nonEmpty():
+        return sum(_scanned_bytes(children.apply(index)) for index in range(1 if name == "Join" else children.size()))
+    size = step.stats().sizeInBytes() if name.endswith("Relation") and name != "InMemoryRelation" else math.inf
+    return size if size < step.conf().defaultSizeInBytes() else math.inf

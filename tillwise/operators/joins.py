@@ -47,14 +47,20 @@ class Lookup:
     It is broadcast only if it ``is_small``. Beyond that it takes a :func:`skew_safe_join`. A side whose sources
     already show it to be small stays lazy; any other is computed once and measured. Null is a key like any other.
     Without key columns, the figures in its one row become constants.
+
+    An ``even`` side has few rows per key, so its size tells how much of it a task gets. If that share is small, it
+    is hashed, and the rows stream past it without being held for a sort.
     """
 
-    def __init__(self, side: DataFrame, keys: Sequence[str]):
+    def __init__(self, side: DataFrame, keys: Sequence[str], even: bool = False):
         self.keys, self.frame, self.is_small = list(keys), side, True
         limit = broadcast_limit(side.sparkSession)
         if self.keys and _size_of_sources(side) > limit:
             self.frame, size = materialise_measured(side, F.sum(_bytes_per_row(side.schema)))
             self.is_empty, self.is_small = size is None, (size or 0) <= limit
+            partitions = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            if even and not self.is_small and size <= limit * partitions:
+                self.frame = self.frame.hint("shuffle_hash")
 
     @cached_property
     def is_empty(self) -> bool:

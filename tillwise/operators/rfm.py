@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillwise.functions.dates import ANALYSIS_DATE, Moment, moment, recency_days
+from tillwise.operators.groups import spread_rows
 from tillwise.operators.joins import Lookup
 
 FEATURES = ("recency_days", "frequency", "monetary_value")
@@ -34,7 +35,7 @@ def identified_sales(pos: DataFrame) -> DataFrame:
 
 def by_code(prices: DataFrame) -> Lookup:
     """Price-list rows, ready to be attached to lines of exactly their product code. A null code matches nothing."""
-    return Lookup(prices.where(F.col("product_code").isNotNull()), ["product_code"])
+    return Lookup(prices.where(F.col("product_code").isNotNull()), ["product_code"], even=True)
 
 
 def price_sales(pos: DataFrame, product: DataFrame) -> DataFrame:
@@ -93,13 +94,18 @@ def monetary_value(lines: DataFrame) -> Column:
     return money_total(lines, "transaction_value").alias("monetary_value")
 
 
-def rfm_totals(lines: DataFrame, by: Sequence[str] = ("customer_id",)) -> DataFrame:
-    """Last purchase, frequency and spend per group.
+def by_visit(lines: DataFrame, by: Sequence[str] = ("customer_id",), weight: int = 1) -> DataFrame:
+    """Bring each visit's lines together, in tasks of bounded size. A house card's visits are spread over all tasks.
 
-    Spark reduces the lines to visits and shuffles them by group and time before it shuffles by group, so a
-    house card's lines are spread over all tasks.
+    This comes before any totalling: a join by product scatters the lines of a visit, so that totalling them where
+    they lie would hold every line in memory and merge next to none.
     """
-    return lines.groupBy(*by).agg(last_purchase(), purchase_frequency(), monetary_value(lines))
+    return spread_rows(lines, [*by, "purchase_time"], weight)
+
+
+def rfm_totals(lines: DataFrame, by: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """Last purchase, frequency and spend per group. Lines are reduced to visits before they meet by group."""
+    return by_visit(lines, by).groupBy(*by).agg(last_purchase(), purchase_frequency(), monetary_value(lines))
 
 
 def combine_totals(parts: DataFrame, by: Sequence[str] = ("customer_id",)) -> DataFrame:
