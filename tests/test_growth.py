@@ -59,3 +59,13 @@ def test_lines_are_neither_sorted_nor_totalled_until_they_are_dealt_out_by_visit
     _, before_dealing = executed_plan(features).split(f", {TASKS}), REPARTITION_BY_NUM")
     assert "ShuffledHashJoin" in before_dealing and not re.search("Sort|Aggregate", before_dealing)
     assert_same_rows(features, sql(tills, rfm.RFM_DATASET_SQL))
+
+
+def test_rare_pairs_are_neither_shuffled_nor_stored(spark, tills, monkeypatch):
+    materialise, stored = baskets.materialise, []
+    monkeypatch.setattr(baskets, "materialise", lambda frame: stored.append(frame) or materialise(frame))
+    assert_same_rows(trends.segment_cross_sell(spark, tills), expected := sql(tills, trends.SEGMENT_CROSS_SELL_SQL))
+    [pairs] = [frame for frame in stored if "baskets" in frame.columns]
+    assert 0 < 2 * pairs.count() == expected.num_rows
+    [keys] = re.findall(r"Exchange hashpartitioning\((.*)\)", executed_plan(pairs))
+    assert "other" not in keys

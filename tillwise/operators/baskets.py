@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators import rfm
-from tillwise.operators.groups import top_per_group
+from tillwise.operators.groups import running, spread_rows, top_per_group
 from tillwise.operators.joins import Lookup, skew_safe_join
-from tillwise.sources.scratch import materialise
+from tillwise.sources.scratch import materialise, materialise_counted
 
 LARGE_BASKET = 64
 
-_BASKET = ["customer_id", "purchase_time"]
-_PRODUCT = ["cluster", "product_code"]
-_PAIR = [*_PRODUCT, "holding", "other_code", "other_holding"]
+_VISIT = ["customer_id", "purchase_time"]
+_ITEM = ["cluster", "item"]
+_PAIR = [*_ITEM, "other"]
+# Pairs outnumber lines several times over, so counting them takes as many more tasks.
+_PAIRS_PER_LINE = 3
 
 
 def bought_together(pos: DataFrame, product: DataFrame, clusters: DataFrame, min_baskets: int = 5) -> DataFrame:
@@ -23,21 +25,29 @@ def bought_together(pos: DataFrame, product: DataFrame, clusters: DataFrame, min
     A basket is the listed codes that a customer bought, in positive quantity, at one time. ``clusters`` has at most
     one row per customer; those without one form a group of their own.
     """
-    sold = pos.dropna(subset=_BASKET).where(F.col("quantity") > 0).select(*_BASKET, "product_code")
-    listed = rfm.by_code(product.select("product_code").distinct()).attach(sold).distinct()
-    items = materialise(Lookup(clusters.select("customer_id", "cluster"), ["customer_id"]).attach(listed, "left"))
-    baskets = materialise(items.groupBy("cluster", *_BASKET).agg(F.count("*").alias("size")))
-    support = items.groupBy(*_PRODUCT).agg(F.count("*").alias("holding"))
-    frequent = Lookup(support.where(F.col("holding") >= min_baskets), _PRODUCT).attach(items)
-    large = Lookup(baskets.where(F.col("size") > LARGE_BASKET).drop("cluster"), _BASKET)
-
-    pairs = _count_pairs(frequent, large, min_baskets).where(F.col("baskets") >= min_baskets)
-    sides = [_PAIR[1:], _PAIR[3:] + _PAIR[1:3]]
-    both_ways = F.array(*(F.struct(*(F.col(own).alias(name) for own, name in zip(side, _PAIR[1:]))) for side in sides))
+    sold = pos.dropna(subset=_VISIT).where(F.col("quantity") > 0).select(*_VISIT, "product_code")
+    codes = _numbered_codes(sold, product)
+    members = Lookup(clusters.select("customer_id", "cluster"), ["customer_id"], even=True)
+    baskets = materialise(
+        rfm.by_visit(members.attach(rfm.by_code(codes).attach(sold), "left"))
+        .groupBy(*_VISIT, "cluster")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .select("cluster", "items")
+    )
+    directions = F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other")
+    both_ways = _frequent_pairs(baskets, sold, min_baskets).select("cluster", "baskets", directions)
+
+    held = baskets.select("cluster", F.explode("items").alias("item"))
+    paired = Lookup(both_ways.select(*_ITEM).distinct(), _ITEM, even=True)
+    support = paired.attach(held.groupBy(*_ITEM).agg(F.count("*").alias("holding")))
+    named = materialise(support.join(codes, "item").select(*_ITEM, "product_code", "holding"))
+    described = Lookup(named, _ITEM).attach(both_ways)
+    others = Lookup(named.toDF("cluster", "other", "other_code", "other_holding"), ["cluster", "other"])
     totals = Lookup(baskets.groupBy("cluster").agg(F.count("*").alias("all_baskets")), ["cluster"])
     confidence = F.col("baskets") / F.col("holding")
-    return totals.attach(pairs.select("cluster", "baskets", F.inline(both_ways))).select(
-        *_PRODUCT,
+    return totals.attach(others.attach(described)).select(
+        "cluster",
+        "product_code",
         "other_code",
         "baskets",
         confidence.alias("confidence"),
@@ -45,23 +55,57 @@ def bought_together(pos: DataFrame, product: DataFrame, clusters: DataFrame, min
     )
 
 
-def _count_pairs(items: DataFrame, large: Lookup, min_baskets: int) -> DataFrame:
-    """The ``baskets`` of every pair that may be frequent, counted from its rarer code.
+def _numbered_codes(sold: DataFrame, product: DataFrame) -> DataFrame:
+    """The listed codes that were sold, each with an ``item`` number that rises from the rarest to the best seller."""
+    listed = sold.groupBy("product_code").count().join(product, "product_code", "semi")
+    numbered = running(listed.withColumn("item", F.lit(1)), [], ["count", "product_code"], ["item"])
+    return materialise(numbered.select("product_code", F.col("item").cast("int")))
+
 
-    A frequent pair must also occur outside that code's ``min_baskets - 1`` largest baskets. So these propose no pairs
+def _frequent_pairs(baskets: DataFrame, sold: DataFrame, min_baskets: int) -> DataFrame:
+    """Every frequent pair with its ``baskets``, counted from its rarer item.
+
+    A frequent pair must also occur outside that item's ``min_baskets - 1`` largest baskets. So these propose no pairs
     and are only asked about the pairs found elsewhere: a till whose clock has stopped costs no quadratic work.
     """
-    others = items.select(*_BASKET, F.col("product_code").alias("other_code"), F.col("holding").alias("other_holding"))
-    is_rarer = F.struct("holding", "product_code") < F.struct("other_holding", "other_code")
-
-    def count(proposing: DataFrame) -> DataFrame:
-        return proposing.join(others, _BASKET).where(is_rarer).groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
-
-    if large.is_empty:
-        return count(items)
-    by_size = [F.desc("size"), *_BASKET]
-    deferred = materialise(top_per_group(large.attach(items), _PRODUCT, by_size, min_baskets - 1))
-    proposed = materialise(count(items.join(deferred, [*_BASKET, "product_code"], "anti")))
-    asked = skew_safe_join(proposed, deferred.select(*_PRODUCT, *_BASKET), _PRODUCT)
-    confirmed = asked.join(others, [*_BASKET, "other_code"], "semi").select(*_PAIR, F.lit(1))
-    return proposed.union(confirmed).groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
+    size = F.size("items")
+    offers = (
+        baskets.where(size.between(2, LARGE_BASKET))
+        .select("*", F.posexplode("items").alias("index", "item"))
+        .where(F.col("index") + 1 < size)
+        .select(*_ITEM, F.slice("items", F.col("index") + 2, size).alias("others"))
+    )
+    large, any_large = materialise_counted(
+        baskets.where(size > LARGE_BASKET)
+        .withColumns({"basket": F.monotonically_increasing_id(), "size": size})
+        .select("cluster", "basket", "size", F.explode("items").alias("item"))
+    )
+    if not any_large:
+        return _count_offers(offers.withColumn("deferred", F.lit(0)), sold, min_baskets)
+
+    others = large.select("basket", F.col("item").alias("other"))
+    deferred = materialise(top_per_group(large, _ITEM, [F.desc("size"), "basket"], min_baskets - 1))
+    large_pairs = large.join(deferred, ["basket", "item"], "anti").join(others, "basket").where("item < other")
+    offers = offers.union(large_pairs.select(*_ITEM, F.array("other")))
+    waiting = Lookup(deferred.groupBy(*_ITEM).agg(F.count("*").alias("deferred")), _ITEM, even=True)
+    proposed = _count_offers(waiting.attach(offers, "left").fillna(0, "deferred"), sold, min_baskets)
+    asked = skew_safe_join(proposed, deferred.select(*_ITEM, "basket"), _ITEM)
+    confirmed = asked.join(others, ["basket", "other"], "semi").select(*_PAIR, F.lit(1))
+    counted = proposed.union(confirmed).groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
+    return materialise(counted.where(F.col("baskets") >= min_baskets))
+
+
+def _count_offers(offers: DataFrame, sold: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs that may be frequent once their item's ``deferred`` baskets are added, with their ``baskets`` so far.
+
+    An item travels with the list of ``others`` from its basket, and one task gets all its lists. So pairs are formed,
+    counted and, nearly all of them, discarded within that task, without being shuffled or stored.
+    """
+    return materialise(
+        spread_rows(offers, _ITEM, _PAIRS_PER_LINE, source=sold)
+        .withColumn("other", F.explode("others"))
+        .groupBy(*_PAIR, "deferred")
+        .agg(F.count("*").alias("baskets"))
+        .where(F.col("baskets") + F.col("deferred") >= min_baskets)
+        .drop("deferred")
+    )
