@@ -69,3 +69,10 @@ def test_rare_pairs_are_neither_shuffled_nor_stored(spark, tills, monkeypatch):
     assert 0 < 2 * pairs.count() == expected.num_rows
     [keys] = re.findall(r"Exchange hashpartitioning\((.*)\)", executed_plan(pairs))
     assert "other" not in keys
+
+
+def test_lines_are_doubled_for_the_overall_rows_only_after_their_shuffle(spark, tills):
+    features = rfm.rfm_by_category(spark, tills)
+    after_dealing, before_dealing = executed_plan(features).split(f", {2 * TASKS}), REPARTITION_BY_NUM")
+    assert after_dealing.count("Exchange") == 2 and not re.search("Expand|Generate|Sort|Aggregate", before_dealing)
+    assert_same_rows(features, sql(tills, rfm.RFM_BY_CATEGORY_SQL))

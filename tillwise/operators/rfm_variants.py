@@ -55,12 +55,13 @@ def sale_price_rfm(pos: DataFrame, product: DataFrame, changes: DataFrame, at: M
 
 def category_rfm(pos: DataFrame, product: DataFrame, at: Moment = ANALYSIS_DATE) -> DataFrame:
     """RFM per customer and product category, and one ``overall`` row per customer, from a single scan."""
-    lines = rfm.valued_lines(pos, product, by=["category"])
-    totals = lines.groupingSets([["customer_id", "category"], ["customer_id"]], "customer_id", "category").agg(
-        (F.grouping("category") == 1).alias("overall"),
-        rfm.last_purchase(),
-        rfm.purchase_frequency(),
-        rfm.monetary_value(lines),
+    lines = rfm.by_visit(rfm.valued_lines(pos, product, by=["category"]), weight=2)
+    # Unlike grouping sets, this doubling keeps the partitioning, so visits are counted where they lie.
+    totals = (
+        lines.withColumn("overall", F.explode(F.lit([False, True])))
+        .withColumn("category", F.when(~F.col("overall"), F.col("category")))
+        .groupBy("customer_id", "overall", "category")
+        .agg(rfm.last_purchase(), rfm.purchase_frequency(), rfm.monetary_value(lines))
     )
     return rfm.with_recency(totals, at).select("customer_id", "overall", "category", *rfm.FEATURES)
 
