@@ -76,3 +76,17 @@ def test_lines_are_doubled_for_the_overall_rows_only_after_their_shuffle(spark,
     after_dealing, before_dealing = executed_plan(features).split(f", {2 * TASKS}), REPARTITION_BY_NUM")
     assert after_dealing.count("Exchange") == 2 and not re.search("Expand|Generate|Sort|Aggregate", before_dealing)
     assert_same_rows(features, sql(tills, rfm.RFM_BY_CATEGORY_SQL))
+
+
+def test_best_sellers_are_priced_per_cluster_and_code_rather_than_per_line(spark, tills, monkeypatch):
+    attach, priced = joins.Lookup.attach, []
+
+    def recording(lookup, rows, *how):
+        if "price" in lookup.frame.columns:
+            priced.append(rows.count())
+        return attach(lookup, rows, *how)
+
+    monkeypatch.setattr(joins.Lookup, "attach", recording)
+    clusters = spark.range(90).selectExpr("id customer_id", "int(id % 2) cluster")
+    assert segment_sales.top_products(*inputs.sales(spark, tills), clusters).count() == 20
+    assert 0 < sum(priced) <= 2 * 205

@@ -11,7 +11,7 @@ from tillwise.sources.scratch import materialise
 
 
 def _members(clusters: DataFrame) -> Lookup:
-    return Lookup(clusters.select("customer_id", "cluster"), ["customer_id"])
+    return Lookup(clusters.select("customer_id", "cluster"), ["customer_id"], even=True)
 
 
 def _revenue_by(column: str, lines: DataFrame, members: Lookup) -> DataFrame:
@@ -46,10 +46,14 @@ def monthly_revenue(pos: DataFrame, product: DataFrame, clusters: DataFrame) ->
 def top_products(pos: DataFrame, product: DataFrame, clusters: DataFrame, count: int = 10) -> DataFrame:
     """Each cluster's product codes with the most revenue, and how many of its customers bought them.
 
-    Revenue adds up within tasks, whereas distinct buyers need a shuffle. So they are counted for the winners only.
+    Units add up within tasks, and only their totals are priced, so the lines are shuffled once at most. Distinct
+    buyers would need another shuffle, so they are counted for the winners only.
     """
     members, pos, product = _members(clusters), pos.dropna(subset="quantity"), product.dropna(subset="price")
-    sales = _revenue_by("product_code", rfm.valued_lines(pos, product), members)
+    sold = members.attach(rfm.identified_sales(pos).select("customer_id", "product_code", "quantity"))
+    units = sold.groupBy("cluster", "product_code").agg(F.sum("quantity").alias("quantity"))
+    priced = rfm.by_code(rfm.unit_charges(product)).attach(units)
+    sales = priced.groupBy("cluster", "product_code").agg(rfm.money_total(priced, rfm.line_value()).alias("revenue"))
     order = [F.desc("revenue"), "product_code"]
     best = Lookup(top_per_group(sales, ["cluster"], order, count), ["cluster", "product_code"])
     bought = rows_with_keys(pos, best.frame, ["product_code"]).select("customer_id", "product_code").distinct()
