@@ -90,3 +90,11 @@ def test_best_sellers_are_priced_per_cluster_and_code_rather_than_per_line(spark
     clusters = spark.range(90).selectExpr("id customer_id", "int(id % 2) cluster")
     assert segment_sales.top_products(*inputs.sales(spark, tills), clusters).count() == 20
     assert 0 < sum(priced) <= 2 * 205
+
+
+def test_monthly_trade_neither_sorts_nor_totals_lines_in_its_join(spark, tills):
+    trade = transfer.sql_source(spark, tills)
+    _, before_dealing = executed_plan(trade).split("REBALANCE_PARTITIONS_BY_COL")
+    above_join, _ = before_dealing.split("ShuffledHashJoin")
+    assert "Sort" not in before_dealing and "Aggregate" not in above_join
+    assert_same_rows(trade, sql(tills, transfer.MONTHLY_TRADE_SQL))

@@ -17,16 +17,21 @@ def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 READ_TABLE_SQL = "SELECT customer_id, product_code, quantity, purchase_time FROM pos"
 
+# The hints let the lines stream through the join unsorted, and cut them into tasks of bounded size to be totalled.
 MONTHLY_TRADE_STATEMENT = """
 SELECT trunc(CAST(purchase_time AS DATE), 'month') AS sale_month,
     sum(listings) AS pairs,
     count(DISTINCT customer_id) AS customers,
     CAST(sum(quantity * charge) AS DECIMAL(33, 2)) AS revenue
-FROM pos
-JOIN (
-    SELECT product_code, count(*) AS listings, CAST(sum(price) AS DECIMAL(18, 2)) AS charge
-    FROM product WHERE product_code IS NOT NULL GROUP BY product_code
-) AS listed ON pos.product_code <=> listed.product_code
+FROM (
+    SELECT /*+ SHUFFLE_HASH(listed), REBALANCE(customer_id, purchase_time) */
+        customer_id, purchase_time, quantity, listings, charge
+    FROM pos
+    JOIN (
+        SELECT product_code, count(*) AS listings, CAST(sum(price) AS DECIMAL(18, 2)) AS charge
+        FROM product WHERE product_code IS NOT NULL GROUP BY product_code
+    ) AS listed ON pos.product_code <=> listed.product_code
+) AS priced
 GROUP BY sale_month
 """
 
