@@ -98,3 +98,8 @@ def test_monthly_trade_neither_sorts_nor_totals_lines_in_its_join(spark, tills):
     above_join, _ = before_dealing.split("ShuffledHashJoin")
     assert "Sort" not in before_dealing and "Aggregate" not in above_join
     assert_same_rows(trade, sql(tills, transfer.MONTHLY_TRADE_SQL))
+
+
+def test_purchase_histories_are_totalled_in_bounded_tasks(spark, tills, line_tasks):
+    assert rfm.customer_lifetime_value(spark, tills).count() == 90
+    assert line_tasks == [TASKS]

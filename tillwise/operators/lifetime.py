@@ -34,7 +34,7 @@ _QUADRATURE_STEP = 0.08
 def lifetime_value(pos: DataFrame, product: DataFrame, at: Moment = ANALYSIS_DATE, days: float = 365) -> DataFrame:
     """From the purchases before ``at``: each customer's ``p_alive``, and expected visits and spend over ``days``."""
     time, first = F.col("purchase_time"), F.col("first_purchase")
-    lines = rfm.valued_lines(pos.where(time < moment(at)), product)
+    lines = rfm.by_visit(rfm.valued_lines(pos.where(time < moment(at)), product))
     totals = lines.groupBy("customer_id").agg(
         F.min(time).alias("first_purchase"), rfm.last_purchase(), rfm.purchase_frequency(), rfm.monetary_value(lines)
     )
