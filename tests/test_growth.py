@@ -103,3 +103,8 @@ def test_monthly_trade_neither_sorts_nor_totals_lines_in_its_join(spark, tills):
 def test_purchase_histories_are_totalled_in_bounded_tasks(spark, tills, line_tasks):
     assert rfm.customer_lifetime_value(spark, tills).count() == 90
     assert line_tasks == [TASKS]
+
+
+def test_stage_one_totals_in_bounded_tasks(spark, tills, line_tasks):
+    assert_same_rows(jobs.rfm_dataset_job(spark, tills), sql(tills, rfm.RFM_DATASET_SQL))
+    assert line_tasks == [TASKS]
