@@ -108,3 +108,8 @@ def test_purchase_histories_are_totalled_in_bounded_tasks(spark, tills, line_tas
 def test_stage_one_totals_in_bounded_tasks(spark, tills, line_tasks):
     assert_same_rows(jobs.rfm_dataset_job(spark, tills), sql(tills, rfm.RFM_DATASET_SQL))
     assert line_tasks == [TASKS]
+
+
+def test_quintile_scores_total_in_bounded_tasks(spark, tills, line_tasks):
+    assert_same_rows(rfm.rfm_quintile_scores(spark, tills), sql(tills, rfm.RFM_QUINTILE_SCORES_SQL))
+    assert line_tasks == [TASKS]
