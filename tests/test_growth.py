@@ -113,3 +113,8 @@ def test_stage_one_totals_in_bounded_tasks(spark, tills, line_tasks):
 def test_quintile_scores_total_in_bounded_tasks(spark, tills, line_tasks):
     assert_same_rows(rfm.rfm_quintile_scores(spark, tills), sql(tills, rfm.RFM_QUINTILE_SCORES_SQL))
     assert line_tasks == [TASKS]
+
+
+def test_trimmed_segments_total_in_bounded_tasks(spark, tills, line_tasks):
+    assert fitting.segments_trimmed(spark, tills).count() == 90
+    assert line_tasks == [TASKS]
