@@ -123,3 +123,8 @@ def test_trimmed_segments_total_in_bounded_tasks(spark, tills, line_tasks):
 def test_segments_per_store_total_in_bounded_tasks(spark, tills, line_tasks):
     assert fitting.segments_per_store(spark, tills).count() == 90
     assert line_tasks == [TASKS]
+
+
+def test_propensity_totals_visits_in_bounded_tasks(spark, tills, line_tasks):
+    assert rfm.repurchase_propensity(spark, tills).count() == 90
+    assert line_tasks == [TASKS]

@@ -26,7 +26,7 @@ def repurchase_probability(pos: DataFrame, product: DataFrame, at: Moment, month
     """
     now = moment(at)
     then = now - F.make_ym_interval(months=F.lit(months))
-    lines = rfm.valued_lines(pos.where(F.col("purchase_time") < now), product)
+    lines = rfm.by_visit(rfm.valued_lines(pos.where(F.col("purchase_time") < now), product))
     visits = lines.groupBy("customer_id", "purchase_time").agg(rfm.monetary_value(lines))
     customers = materialise(
         visits.groupBy("customer_id").agg(_standing(visits, now).alias("now"), _standing(visits, then).alias("then"))
