@@ -128,3 +128,8 @@ def test_segments_per_store_total_in_bounded_tasks(spark, tills, line_tasks):
 def test_propensity_totals_visits_in_bounded_tasks(spark, tills, line_tasks):
     assert rfm.repurchase_propensity(spark, tills).count() == 90
     assert line_tasks == [TASKS]
+
+
+def test_monthly_revenue_totals_in_bounded_tasks(spark, tills, line_tasks):
+    assert_same_rows(trends.segment_monthly_revenue(spark, tills), sql(tills, trends.SEGMENT_MONTHLY_REVENUE_SQL))
+    assert line_tasks == [TASKS]
