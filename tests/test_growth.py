@@ -133,3 +133,10 @@ def test_propensity_totals_visits_in_bounded_tasks(spark, tills, line_tasks):
 def test_monthly_revenue_totals_in_bounded_tasks(spark, tills, line_tasks):
     assert_same_rows(trends.segment_monthly_revenue(spark, tills), sql(tills, trends.SEGMENT_MONTHLY_REVENUE_SQL))
     assert line_tasks == [TASKS]
+
+
+def test_the_audit_shuffles_lines_once_into_bounded_tasks(spark, tills):
+    counts = audits.pos_line_audit(spark, tills)
+    _, before_dealing = executed_plan(counts).split(f", {2 * TASKS}), REPARTITION_BY_NUM")
+    assert not re.search("hashpartitioning|Aggregate", before_dealing)
+    assert_same_rows(counts, sql(tills, audits.POS_LINE_AUDIT_SQL))

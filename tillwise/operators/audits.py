@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import ANALYSIS_DATE, Moment, moment
-from tillwise.operators.groups import top_per_group
+from tillwise.operators.groups import spread_rows, top_per_group
+from tillwise.operators.joins import Lookup
 from tillwise.operators.rfm import POS_COLUMNS, by_code
 
 ANONYMOUS = "anonymous"
@@ -27,17 +28,26 @@ def listing_summary(product: DataFrame) -> DataFrame:
 
 
 def line_outcomes(pos: DataFrame, product: DataFrame, at: Moment = ANALYSIS_DATE) -> DataFrame:
-    """Every line, once, with the first thing that is wrong with it as ``outcome``, or 'ok'."""
+    """Every line, once, with the first thing that is wrong with it as ``outcome``, or 'ok'.
+
+    The lines meet only the codes whose listing has a fault, so a long price list alone does not make them shuffle.
+    """
+    fault = (
+        F.when(F.col("listings").isNull(), UNKNOWN_PRODUCT)
+        .when(F.col("listings") > 1, "repeated_product")
+        .when(F.col("highest_price").isNull(), "no_value")
+    )
+    codes = pos.select("product_code").distinct().join(listing_summary(product), "product_code", "left")
+    faults = codes.select("product_code", fault.alias("_fault")).dropna(subset="_fault")
     outcome = (
         F.when(F.col("customer_id").isNull(), ANONYMOUS)
-        .when(F.col("listings").isNull(), UNKNOWN_PRODUCT)
-        .when(F.col("listings") > 1, "repeated_product")
-        .when(F.col("quantity").isNull() | F.col("highest_price").isNull(), "no_value")
+        .when(F.col("_fault").isNotNull(), F.col("_fault"))
+        .when(F.col("quantity").isNull(), "no_value")
         .when(F.col("purchase_time").isNull(), "no_time")
         .when(F.col("purchase_time") > moment(at), "after_analysis_date")
         .otherwise("ok")
     )
-    lines = by_code(listing_summary(product)).attach(pos, "left")
+    lines = Lookup(faults, ["product_code"], even=True).attach(pos, "left")
     return lines.select(*pos.columns, outcome.alias("outcome"))
 
 
@@ -48,7 +58,8 @@ def dropped_lines(outcomes: DataFrame) -> DataFrame:
 
 def count_outcomes(outcomes: DataFrame) -> DataFrame:
     """Lines per store and outcome, and how many of them repeat another."""
-    copies = outcomes.groupBy("store_id", "outcome", *POS_COLUMNS).count()
+    line = ["store_id", *POS_COLUMNS]
+    copies = spread_rows(outcomes, line, weight=2).groupBy("outcome", *line).count()
     return copies.groupBy("store_id", "outcome").agg(
         F.sum("count").alias("line_count"), F.sum(F.col("count") - 1).alias("repeated_lines")
     )
