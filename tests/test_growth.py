@@ -140,3 +140,8 @@ def test_the_audit_shuffles_lines_once_into_bounded_tasks(spark, tills):
     _, before_dealing = executed_plan(counts).split(f", {2 * TASKS}), REPARTITION_BY_NUM")
     assert not re.search("hashpartitioning|Aggregate", before_dealing)
     assert_same_rows(counts, sql(tills, audits.POS_LINE_AUDIT_SQL))
+
+
+def test_a_run_of_both_stages_totals_in_bounded_tasks(spark, tills, line_tasks):
+    assert jobs.sales_to_segments_job(spark, tills).count() == 90
+    assert line_tasks == [TASKS]
