@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import offsets_of, owners, ranges, slices, struct_array
+from tillwise.llm.batches import offsets_of, owners, ranges, releasing_memory, slices, struct_array
 from tillwise.llm.documents import keyed
 from tillwise.llm.fm_index import FmIndex
 from tillwise.llm.words import ASCII_NON_ALPHANUMERIC, SPANS, Words
@@ -82,6 +82,7 @@ def _search(rows: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
 def _search_block(items: DataFrame, window: int) -> Column:
     shipped = items.sparkSession.sparkContext.broadcast(items.toArrow())
 
+    @releasing_memory
     def search(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         phrases = _Phrases(shipped.value, window)
         for texts, spans, item_ids in batches:

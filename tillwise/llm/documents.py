@@ -8,12 +8,18 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.batches import limit_batches
+
 # Ids may be null or repeat, so results find their way back to a row by its id and a hash of its text.
 KEY = ["doc_id", "text_hash"]
 
 
 def keyed(docs: DataFrame, whole_row: bool = False) -> DataFrame:
-    """The ``KEY`` and ``text`` of each row; with ``whole_row``, also all its columns in the struct ``row``."""
+    """The ``KEY`` and ``text`` of each row; with ``whole_row``, also all its columns in the struct ``row``.
+
+    Operators take their texts from here, so this also calls :func:`limit_batches`.
+    """
+    limit_batches(docs.sparkSession)
     text = F.col("text").cast("string")
     columns = [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text")]
     return docs.select(*columns, *[F.struct("*").alias("row")] * whole_row)

@@ -18,7 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import flat, owners, run_offsets, slices, struct_array, text_function
+from tillwise.llm.batches import (
+    flat,
+    limit_batches,
+    owners,
+    releasing_memory,
+    run_offsets,
+    slices,
+    struct_array,
+    text_function,
+)
 from tillwise.llm.documents import keyed, uniform
 from tillwise.operators.groups import spread_groups
 from tillwise.sources.scratch import materialise
@@ -73,6 +82,7 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> LanguageModel:
     """Learn from ``text`` and ``lang``, skipping rows in which either is null. The result ignores row order."""
+    limit_batches(docs.sparkSession)
     labelled = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
     sizes = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text")).head(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
@@ -156,6 +166,7 @@ def _tf_idf(idf: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _document_frequencies(labelled: DataFrame) -> np.ndarray:
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(_FEATURES, np.int64)
         for batch in batches:
@@ -187,7 +198,9 @@ def _fit(sample: DataFrame, classes: int, settings: TrainingSettings) -> tuple[n
         cells = np.flatnonzero(state[1])
         shipped = sample.sparkSession.sparkContext.broadcast((cells, state[:, cells]))
         changes = sample.mapInArrow(
-            lambda batches: (_learn_shard(shard, *shipped.value, classes, settings) for shard in _shards(batches)),
+            releasing_memory(
+                lambda batches: (_learn_shard(shard, *shipped.value, classes, settings) for shard in _shards(batches))
+            ),
             "cell long, pull float, squares float",
         )
         changes = changes.groupBy("cell").agg(F.avg("pull").alias("pull"), F.avg("squares").alias("squares")).toArrow()
@@ -240,6 +253,7 @@ def _fit_temperature(model: LanguageModel, sample: DataFrame) -> float:
     A weak pull towards 1 keeps a sample without mistakes from making every guess certain.
     """
 
+    @releasing_memory
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             (features, offsets), values = flat(batch["features"]), flat(batch["values"])[0]
