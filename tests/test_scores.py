@@ -1,13 +1,14 @@
 """The three quality scores on inputs small enough to check by hand, and the silhouette's two shortcuts."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.samples import AXES, NINE, SHAPES
 from tests.support import executed_plan, pandas_of, sql
-from tillwise.clustering import indices
+from tillwise.clustering import arrays, distance_sums, indices
 from tillwise.clustering.silhouette import cluster_silhouettes, estimate_silhouettes, silhouette, silhouette_breakdown
 from tillwise.queries import runs
 from tillwise.session import local_frame
@@ -53,6 +54,35 @@ def test_tiles_add_up_to_the_exact_silhouette_without_a_row_per_pair(spark, monk
     assert pandas_of(tiled).silhouette.tolist() == pytest.approx(per_cluster(points, labels), abs=1e-12)
 
 
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_a_tile_subtracts_only_close_pairs_and_loses_no_digits(monkeypatch, blocks):
+    random, subtract, subtracted = np.random.default_rng(0), arrays.squared_distances, []
+    labels, block = random.integers(0, 3, 4000), random.integers(0, blocks, 4000)
+    # Made-up clusters that are tiny beside their distance from the origin and from each other.
+    points = 1e9 + 1e6 * labels[:, None] + random.uniform(0, (1e-3, 1e-4, 1e-1), (4000, 3))
+    members = np.eye(3)[labels] * random.integers(1, 5, (4000, 1))
+    meets = (block[:, None] != block) | (blocks == 1)
+    distances = np.sqrt(sum((axis[:, None] - axis) ** 2 for axis in points.T))
+
+    def recording(left, right):
+        subtracted.append(len(left) * len(right))
+        return subtract(left, right)
+
+    monkeypatch.setattr(arrays, "squared_distances", recording)
+    sums, others = distance_sums._sum_both_ways(pa.table({"block": block}), points, members)
+    np.testing.assert_allclose(sums, (distances * meets) @ members, rtol=1e-13)
+    np.testing.assert_array_equal(others, meets @ members)
+    assert sum(subtracted) < meets.sum() / blocks / 2
+
+
+@pytest.mark.parametrize("clusters", [3, 300])
+def test_patches_add_up_to_the_exact_silhouette_for_few_or_many_clusters(spark, clusters):
+    points = np.random.default_rng(0).lognormal(0, 2, (3000, 3))
+    labels = points[:, 0].argsort().argsort() * clusters // len(points)
+    scores = cluster_silhouettes(assigned(spark, points, labels), AXES).orderBy("cluster")
+    assert pandas_of(scores).silhouette.tolist() == pytest.approx(per_cluster(points, labels), abs=1e-12)
+
+
 def test_the_exact_silhouette_takes_wide_vectors(spark):
     wide = assigned(spark, NINE, np.arange(9) // 3).select("cluster", F.array(*AXES, *AXES).alias("embedding"))
     assert silhouette(wide, ["embedding"]).first().silhouette == pytest.approx(0.914359, abs=1e-6)
