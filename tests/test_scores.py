@@ -83,6 +83,16 @@ def test_patches_add_up_to_the_exact_silhouette_for_few_or_many_clusters(spark,
     assert pandas_of(scores).silhouette.tolist() == pytest.approx(per_cluster(points, labels), abs=1e-12)
 
 
+def test_many_tiles_take_more_tasks_rather_than_more_partial_sums_in_each(spark, monkeypatch):
+    monkeypatch.setattr(distance_sums, "MAX_BLOCK_CELLS", 50)
+    monkeypatch.setattr(distance_sums, "SUMS_PER_TASK", 1000)
+    points = spark.range(600).selectExpr("int(id % 3) cluster", "array(double(id)) point", "1L weight")
+    sums = pandas_of(distance_sums.exact_sums(points, []).withColumn("task", F.spark_partition_id()))
+    assert len(sums) == 600 * 12 * 3
+    assert sums.task.value_counts().max() <= 3000
+    assert sums.distance.sum() == pytest.approx(600 * (600**2 - 1) / 3, rel=1e-12)
+
+
 def test_the_exact_silhouette_takes_wide_vectors(spark):
     wide = assigned(spark, NINE, np.arange(9) // 3).select("cluster", F.array(*AXES, *AXES).alias("embedding"))
     assert silhouette(wide, ["embedding"]).first().silhouette == pytest.approx(0.914359, abs=1e-6)
