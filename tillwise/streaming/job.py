stream_daily_activity: thin out customers' daily rows before the shuffle

Symptom: The stream shuffled 72 MB for 55 MB of input, two thirds of it to find repeated visits and customers.
Evidence: That shuffle carried 3.3 million rows in 49 MB. The row for a customer's presence on a day was added after thinning, once per visit, so all copies of it travelled, and to the same task.
Fix: thin_out can add those rows itself and drop their nearby copies too. The keys of the stored state stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1304 -> 1268 s, shuffle 5.79 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 7 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8580 -> 5800 s, shuffle 35.31 -> 23.43 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 7.34 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1494 -> 1338 s, shuffle 5.52 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 8 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -96,16 +96,23 @@ class UpsertJob(StreamJob):
         return self.table.read()
 
 
-def thin_out(stream: DataFrame) -> DataFrame:
+def thin_out(stream: DataFrame, roll_up: str | None = None) -> DataFrame:
     """Drop copies that lie near each other, without a shuffle, ahead of ``dropDuplicates``.
 
     Streaming deduplication has no partial step of its own. This one spares the shuffle the other lines of a
-    basket, and a single task a flood of equal rows.
+    basket, and a single task a flood of equal rows. If ``roll_up`` names a column, the rows follow a second time
+    with null in that column, thinned out again.
     """
 
+    def distinct(rows: pa.Table) -> pa.Table:
+        return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+
     def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
+            rows = distinct(pa.table(batch))
+            yield from rows.to_batches()
+            if roll_up:
+                place, nulls = rows.column_names.index(roll_up), pa.nulls(len(rows), rows[roll_up].type)
+                yield from distinct(rows.set_column(place, roll_up, nulls)).to_batches()
 
     return stream.mapInArrow(distinct_per_batch, stream.schema.toNullable())

@@ -71,9 +71,8 @@ class DailyActivityStream(UpsertJob):
         late = F.col("loaded_at") - time > F.lit(self._grace)
 
         # With its time a sighting stands for a visit, and without it for the customer's presence that day.
-        sighting = F.explode(F.array(time, F.lit(None))).alias("visit")
-        visits = thin_out(lines.where(~late).select(*day, "customer_id", time))
-        sightings = visits.select(*day, "customer_id", sighting).dropDuplicates()
+        visits = lines.where(~late).select(*day, "customer_id", time.alias("visit"))
+        sightings = thin_out(visits, roll_up="visit").dropDuplicates()
         amounts = lines.select(
             *day,
             F.when(~late, F.col("transaction_value")).alias("value"),
