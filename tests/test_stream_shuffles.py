@@ -6,6 +6,7 @@ from typing import NamedTuple
 import pytest
 
 from tests.support import assert_same_rows, line, listing, sql, write_tables
+from tillwise.operators import joins
 from tillwise.queries import inputs, streams
 from tillwise.sources.tables import load_stream
 from tillwise.streaming.prices import StreamPrices
@@ -44,7 +45,24 @@ def tills(spark, tmp_path) -> str:
     return write_tables(tmp_path, pos=pos, product=[listing(f"c{code}", f"{code}.50") for code in range(200)])
 
 
+@pytest.fixture
+def long_list(spark, monkeypatch):
+    """No price list that has a row is short enough to broadcast."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_a_customer_is_shuffled_once_for_the_day_rather_than_for_each_visit(spark, tills, folder):
     job = DailyActivityStream(folder, StreamPrices(*inputs.sales(spark, tills)))
     assert [rows for columns, rows in shuffles_of(job, tills) if "customer_id" in columns] == [VISITS + CUSTOMERS]
     assert_same_rows(job.read(), sql(tills, streams.DAILY_ACTIVITY_SQL))
+
+
+def test_daily_amounts_take_no_times_through_the_price_join(spark, tills, folder, long_list):
+    job = DailyActivityStream(folder, StreamPrices(*inputs.sales(spark, tills)))
+    [priced] = [columns for columns, _ in shuffles_of(job, tills) if "quantity" in columns]
+    assert not priced & {"purchase_time", "loaded_at"}
+    assert_same_rows(job.read(), sql(tills, streams.DAILY_ACTIVITY_SQL))

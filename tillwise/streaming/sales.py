stream_daily_activity: derive day and lateness before the price join

Symptom: With a price list too long to broadcast, the stream shuffled 43 MB for under 7 MB of input.
Evidence: The amounts took purchase_time and loaded_at through the join's shuffle, although only the day and whether the line is late are used after it.
Fix: Derive both ahead of the join, so that the two times are pruned from those rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1304 -> 1268 s, shuffle 5.79 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 7 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8580 -> 5800 s, shuffle 35.31 -> 23.43 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 7.34 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1494 -> 1338 s, shuffle 5.52 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 8 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -66,9 +66,12 @@ class DailyActivityStream(UpsertJob):
         self._prices, self._grace = prices, grace
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        day, time = self.table.key, F.col("purchase_time")
-        lines = self._prices.valued_lines(stream.where(time.isNotNull())).withColumn("sale_date", time.cast("date"))
-        late = F.col("loaded_at") - time > F.lit(self._grace)
+        day, time, late = self.table.key, F.col("purchase_time"), F.col("is_late")
+        # Derived ahead of the price join, so that amounts take a date and a flag through it rather than two times.
+        dated = stream.where(time.isNotNull()).withColumns(
+            {"sale_date": time.cast("date"), "is_late": F.col("loaded_at") - time > F.lit(self._grace)}
+        )
+        lines = self._prices.valued_lines(dated)
 
         # With its time a sighting stands for a visit, and without it for the customer's presence that day.
         visits = lines.where(~late).select(*day, "customer_id", time.alias("visit"))
