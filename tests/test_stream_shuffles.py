@@ -1,11 +1,12 @@
 """What the streams of till lines shuffle, and that odd lines count as they should however little that is."""
 
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import pytest
 
-from tests.support import assert_same_rows, line, listing, sql, write_tables
+from tests.support import assert_same_rows, line, listing, sql, table, write_tables
 from tillwise.operators import joins
 from tillwise.queries import inputs, streams
 from tillwise.sources.tables import load_stream
@@ -14,6 +15,20 @@ from tillwise.streaming.sales import DailyActivityStream
 
 VISITS, BASKET, CUSTOMERS = 300, 6, 10
 
+# Made-up baskets: every sequence of up to three listed, unlisted and missing codes, and then lines with gaps.
+ODD_BASKETS = [codes for size in (1, 2, 3) for codes in product(["A", "", "unpriced", "x", "y", None], repeat=size)]
+ODD_LINES = [line(card, code, 1, "2025-01-04", store=card) for card, codes in enumerate(ODD_BASKETS) for code in codes]
+ODD_LINES += [
+    line(*fields)
+    for fields in product([-1, None], ["x", "A"], [2, None], ["2025-01-04", "2024-01-01", None], [-1, None])
+]
+ODD_LISTINGS = [listing("A", "1"), listing("A", "2"), listing("", "4"), listing("unpriced", None), listing(None, "8")]
+ODD_TABLES = {
+    "odd rows": {"pos": ODD_LINES, "product": ODD_LISTINGS},
+    "no lines": {"pos": [], "product": ODD_LISTINGS},
+    "no listings": {"pos": ODD_LINES, "product": []},
+}
+
 
 class Shuffle(NamedTuple):
     columns: set[str]
@@ -47,12 +62,15 @@ def tills(spark, tmp_path) -> str:
 
 @pytest.fixture
 def long_list(spark, monkeypatch):
-    """No price list that has a row is short enough to broadcast."""
+    """No price list that has a row is short enough to broadcast, and plans are not adapted, as in a stream."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1)
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     yield
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for key, value in before.items():
+        spark.conf.set(key, value)
 
 
 def test_a_customer_is_shuffled_once_for_the_day_rather_than_for_each_visit(spark, tills, folder):
@@ -66,3 +84,22 @@ def test_daily_amounts_take_no_times_through_the_price_join(spark, tills, folder
     [priced] = [columns for columns, _ in shuffles_of(job, tills) if "quantity" in columns]
     assert not priced & {"purchase_time", "loaded_at"}
     assert_same_rows(job.read(), sql(tills, streams.DAILY_ACTIVITY_SQL))
+
+
+def test_daily_visits_meet_a_long_price_list_as_baskets_rather_than_lines(spark, tills, folder, long_list):
+    job = DailyActivityStream(folder, StreamPrices(*inputs.sales(spark, tills)))
+    assert max(rows for columns, rows in shuffles_of(job, tills) if "customer_id" in columns) <= 2 * VISITS
+    assert_same_rows(job.read(), sql(tills, streams.DAILY_ACTIVITY_SQL))
+
+
+def test_baskets_of_one_best_seller_and_one_house_card_are_spread_over_all_tasks(spark, long_list):
+    pos = spark.range(4000).selectExpr("1 customer_id", "id purchase_time", "'A' product_code")
+    prices = StreamPrices(pos, table(spark, "product", ODD_LISTINGS))
+    sizes = prices.listed_baskets(pos, ["customer_id", "purchase_time"]).rdd.glom().map(len).collect()
+    assert sum(sizes) == 4000 and len(sizes) > 1 and max(sizes) < 1.2 * min(sizes)
+
+
+@pytest.mark.parametrize("tables", ODD_TABLES.values(), ids=ODD_TABLES)
+def test_a_daily_visit_counts_if_any_of_its_codes_is_listed(spark, tmp_path, long_list, tables):
+    data_dir = write_tables(tmp_path, **tables)
+    assert_same_rows(streams.stream_daily_activity(spark, data_dir), sql(data_dir, streams.DAILY_ACTIVITY_SQL))

stream_daily_activity: look up a long price list per basket for visits

Symptom: With a price list too long to broadcast, the stream shuffled 378 MB for 55 MB of input.
Evidence: To learn which visits count, all 5.3 million lines were joined by product code (120 MB). That scattered each basket, so little could be thinned out, and 9.0 million rows (130 MB) went on to deduplication.
Fix: A basket goes to that join as one row. Its other codes are looked up only if the first is unlisted. Best sellers stay salted, nothing more is broadcast, and the stored state is the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1304 -> 1268 s, shuffle 5.79 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 7 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8580 -> 5800 s, shuffle 35.31 -> 23.43 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 7.34 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1494 -> 1338 s, shuffle 5.52 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 8 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators import rfm
@@ -30,8 +33,52 @@ class StreamPrices:
         lines = rfm.identified_sales(stream)
         if self._charges.is_small:
             return self._charges.attach(lines).select("*", rfm.line_value())
-        tasks = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(F.col("product_code").isin(self._best_sellers), tasks).otherwise(1)
+        charges, salts = self._salted_charges(stream)
         lines = lines.withColumn("_salt", F.spark_partition_id() % salts)
-        charges = self._charges.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return lines.join(charges, ["product_code", "_salt"]).drop("_salt").select("*", rfm.line_value())
+
+    def listed_baskets(self, stream: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The ``key`` columns of each basket that has a valued line, at least once.
+
+        A shuffle join of the lines would scatter a basket, and its copies could no longer be thinned out. So a
+        basket travels as one row to the listing of one code, and only if there is none are its others looked up.
+        """
+        if self._charges.is_small:
+            return self.valued_lines(stream).select(*key)
+        code, codes, listed = F.col("product_code"), F.col("codes"), F.col("is_listed")
+        baskets = _codes_per_basket(rfm.identified_sales(stream).where(code.isNotNull()), key)
+        first = baskets.withColumns({"product_code": codes[0], "others": F.slice(codes, 2, F.size(codes))})
+        # A basket that is settled goes on as one row without a code.
+        untried = F.when(listed, F.array(F.lit(None))).otherwise(F.col("others"))
+        others = self._mark_listed(first, key).select(*key, F.explode(untried).alias("product_code"))
+        return self._mark_listed(others, key).where(code.isNull() | listed).select(*key)
+
+    def _mark_listed(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add whether the code ``is_listed``. Best sellers and rows without a code are spread out by ``key``."""
+        charges, salts = self._salted_charges(rows)
+        code, listing = F.col("product_code"), F.col("_listing")
+        salt = F.when(code.isNull(), F.hash(*key)).otherwise(F.pmod(F.hash(*key), salts))
+        listings = charges.select(code.alias("_listing"), "_salt")
+        joined = rows.join(listings, [code == listing, salt == F.col("_salt")], "left")
+        return joined.select(*rows.columns, listing.isNotNull().alias("is_listed"))
+
+    def _salted_charges(self, stream: DataFrame) -> tuple[DataFrame, Column]:
+        """The charges, once for each ``_salt`` of their code, and how many salts a row's code has."""
+        tasks = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(F.col("product_code").isin(self._best_sellers), tasks).otherwise(1)
+        return self._charges.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))), salts
+
+
+def _codes_per_basket(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Gather the distinct ``codes`` of lines that lie near each other, without a shuffle.
+
+    A row holds no more than one Arrow batch does; a basket that spans several comes in as many parts.
+    """
+
+    def gather_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            baskets = pa.table(batch).group_by(key, use_threads=False).aggregate([("product_code", "distinct")])
+            yield from baskets.rename_columns([*key, "codes"]).to_batches()
+
+    schema = lines.select(*key, F.array("product_code").alias("codes")).schema
+    return lines.select(*key, "product_code").mapInArrow(gather_per_batch, schema.toNullable())

@@ -71,12 +71,11 @@ class DailyActivityStream(UpsertJob):
         dated = stream.where(time.isNotNull()).withColumns(
             {"sale_date": time.cast("date"), "is_late": F.col("loaded_at") - time > F.lit(self._grace)}
         )
-        lines = self._prices.valued_lines(dated)
 
         # With its time a sighting stands for a visit, and without it for the customer's presence that day.
-        visits = lines.where(~late).select(*day, "customer_id", time.alias("visit"))
-        sightings = thin_out(visits, roll_up="visit").dropDuplicates()
-        amounts = lines.select(
+        visits = self._prices.listed_baskets(dated.where(~late), [*day, "customer_id", "purchase_time"])
+        sightings = thin_out(visits.withColumnRenamed("purchase_time", "visit"), roll_up="visit").dropDuplicates()
+        amounts = self._prices.valued_lines(dated).select(
             *day,
             F.when(~late, F.col("transaction_value")).alias("value"),
             F.when(late, F.col("listings")).alias("late"),
