@@ -9,7 +9,9 @@ import pytest
 from tests.support import assert_same_rows, line, listing, sql, table, write_tables
 from tillwise.operators import joins
 from tillwise.queries import inputs, streams
+from tillwise.queries.rfm import RFM_DATASET_SQL
 from tillwise.sources.tables import load_stream
+from tillwise.streaming.customers import RfmStream
 from tillwise.streaming.prices import StreamPrices
 from tillwise.streaming.sales import DailyActivityStream
 
@@ -103,3 +105,15 @@ def test_baskets_of_one_best_seller_and_one_house_card_are_spread_over_all_tasks
 def test_a_daily_visit_counts_if_any_of_its_codes_is_listed(spark, tmp_path, long_list, tables):
     data_dir = write_tables(tmp_path, **tables)
     assert_same_rows(streams.stream_daily_activity(spark, data_dir), sql(data_dir, streams.DAILY_ACTIVITY_SQL))
+
+
+def test_rfm_visits_meet_a_long_price_list_as_baskets_rather_than_lines(spark, tills, folder, long_list):
+    job = RfmStream(folder, StreamPrices(*inputs.sales(spark, tills)))
+    assert max(rows for columns, rows in shuffles_of(job, tills) if "purchase_time" in columns) == VISITS
+    assert_same_rows(job.read(), sql(tills, RFM_DATASET_SQL))
+
+
+@pytest.mark.parametrize("tables", ODD_TABLES.values(), ids=ODD_TABLES)
+def test_a_visit_counts_towards_rfm_if_any_of_its_codes_is_listed(spark, tmp_path, long_list, tables):
+    data_dir = write_tables(tmp_path, **tables)
+    assert_same_rows(streams.stream_rfm(spark, data_dir), sql(data_dir, RFM_DATASET_SQL))

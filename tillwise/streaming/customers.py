@@ -48,7 +48,8 @@ class RfmStream(UpsertJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         lines = self._prices.valued_lines(stream)
-        facts = _new_visits(lines).unionByName(lines.select("customer_id", "transaction_value"), True)
+        visits = _new_visits(self._prices.listed_baskets(stream, ["customer_id", "purchase_time"]))
+        facts = visits.unionByName(lines.select("customer_id", "transaction_value"), True)
         frequency = F.count("purchase_time").alias("frequency")
         totals = facts.groupBy("customer_id").agg(rfm.last_purchase(), frequency, rfm.monetary_value(facts))
         return rfm.with_recency(totals, self._at)
