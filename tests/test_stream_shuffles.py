@@ -10,12 +10,13 @@ from tests.support import assert_same_rows, line, listing, sql, table, write_tab
 from tillwise.operators import joins
 from tillwise.queries import inputs, streams
 from tillwise.queries.rfm import RFM_DATASET_SQL
-from tillwise.sources.tables import load_stream
-from tillwise.streaming.customers import RfmStream
+from tillwise.sources.tables import load_stream, read_stream
+from tillwise.streaming.customers import LiveSegments, RfmStream
 from tillwise.streaming.prices import StreamPrices
 from tillwise.streaming.sales import DailyActivityStream
 
 VISITS, BASKET, CUSTOMERS = 300, 6, 10
+CENTRES = [(1, 0, 0, 1, 3), (1, 1, 0, 1, 8), (1, 2, 0, 30, 20_000)]
 
 # Made-up baskets: every sequence of up to three listed, unlisted and missing codes, and then lines with gaps.
 ODD_BASKETS = [codes for size in (1, 2, 3) for codes in product(["A", "", "unpriced", "x", "y", None], repeat=size)]
@@ -117,3 +118,21 @@ def test_rfm_visits_meet_a_long_price_list_as_baskets_rather_than_lines(spark, t
 def test_a_visit_counts_towards_rfm_if_any_of_its_codes_is_listed(spark, tmp_path, long_list, tables):
     data_dir = write_tables(tmp_path, **tables)
     assert_same_rows(streams.stream_rfm(spark, data_dir), sql(data_dir, RFM_DATASET_SQL))
+
+
+def test_live_segments_meet_a_long_price_list_as_baskets_rather_than_lines(spark, tills, tmp_path, folder, long_list):
+    write_tables(tmp_path, saved_centres=CENTRES)
+    job = LiveSegments(folder, StreamPrices(*inputs.sales(spark, tills)), inputs.model_in_use(spark, tills))
+    assert max(rows for columns, rows in shuffles_of(job, tills) if "purchase_time" in columns) == VISITS
+    assert_same_rows(job.read(), sql(tills, streams.LIVE_SEGMENTS_SQL))
+
+
+def test_live_segments_resume_split_baskets_however_the_list_is_joined(spark, tmp_path, folder, long_list, monkeypatch):
+    data_dir = write_tables(tmp_path, pos=ODD_LINES, product=ODD_LISTINGS, saved_centres=CENTRES)
+    landing, model = str(tmp_path / "landing"), inputs.model_in_use(spark, data_dir)
+    for piece, limit in enumerate([1, 2**20, 1]):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+        table(spark, "pos", ODD_LINES[piece::3]).write.parquet(landing, mode="append")
+        job = LiveSegments(folder, StreamPrices(*inputs.sales(spark, data_dir)), model)
+        job.catch_up(read_stream(spark, landing, "pos"))
+    assert_same_rows(job.read(), sql(data_dir, streams.LIVE_SEGMENTS_SQL))
